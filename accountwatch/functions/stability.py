@@ -32,8 +32,14 @@ def severity(psi: str) -> Column:
 
 def bin_number(value: str, edges: str) -> Column:
     """The bin of a value, from 0, given the ascending inner edges. Bins hold their upper edge; null has no bin."""
-    passed = " + ".join(f"if({value} > get({edges}, {index}), 1, 0)" for index in range(MAX_BINS - 1))
-    return F.expr(f"if({value} IS NULL, null, {passed})")
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        return f"if({value} > get({edges}, {middle}), {search(middle + 1, last)}, {search(first, middle)})"
+
+    return F.expr(f"if({value} IS NULL, null, {search(0, MAX_BINS - 1)})")
 
 
 def category_label(value: str) -> Column:

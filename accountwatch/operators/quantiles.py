@@ -37,15 +37,21 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], percents: Sequence[i
     ``quantiles``, and ``distinct_values`` where the first pass happens to reveal it (else null).
     """
     values = values.where("value IS NOT NULL").select(*keys, "value", leading_bits("value", CELL_BITS).alias("cell"))
-    wanted = " OR ".join(_holds(rank) for percent in percents for rank in _ranks(percent))
 
-    ranges = Lookup.of(_first_pass(values, keys).where(wanted))
+    # Places are ranks from 0, in hundredths. A range is needed if it holds a rank next to a wanted place.
+    places = f"transform(array({', '.join(f'{percent:d}' for percent in percents)}), p -> p * (observed - 1))"
+    needed = f"exists({places}, place -> place > 100 * (below - 1) AND place < 100 * (below + size))"
+
+    ranges = Lookup.of(_first_pass(values, keys).where(needed))
     while not ranges.frame.where(f"lo < hi AND size > {FAN_OUT}").isEmpty():
-        ranges = Lookup.of(_look_inside(values, ranges, keys).where(wanted))
-    points = _look_inside(values, ranges, keys)
+        ranges = Lookup.of(_look_inside(values, ranges, keys).where(needed))
+    single_values = _look_inside(values, ranges, keys).where(needed)
 
-    quantiles = F.expr(f"array({', '.join(map(_interpolated, percents))}) AS quantiles")
-    return points.groupBy(*keys, *_GROUP_FACTS).agg(quantiles)
+    groups = single_values.groupBy(*keys, *_GROUP_FACTS).agg(F.expr("collect_list(struct(below, lo)) AS found"))
+    lower, upper = (f"array_max(filter(found, v -> 100 * v.below <= place + {reach}).lo)" for reach in (0, 99))
+    neighbours = f"transform({places}, place -> struct({lower} AS a, {upper} AS b, place % 100 / 100D AS weight))"
+    quantiles = f"transform({neighbours}, n -> if(n.a = n.b, n.a, n.a * (1 - n.weight) + n.b * n.weight))"
+    return groups.selectExpr(*keys, *_GROUP_FACTS, f"{quantiles} AS quantiles")
 
 
 def cutoff(rows: DataFrame, column: str, percent: int) -> float | None:
@@ -97,18 +103,3 @@ def _look_inside(values: DataFrame, ranges: Lookup, keys: Sequence[str]) -> Data
     parent = Window.partitionBy(*keys, "below").orderBy("lo")
     finer = parts.unionByName(ranges.frame.where("lo = hi")).repartition(*keys)
     return finer.withColumn("below", F.expr("below - size") + F.sum("size").over(parent))
-
-
-def _ranks(percent: int) -> tuple[str, str]:
-    """The ranks, from 0, of the two values that a quantile lies between."""
-    return f"({percent:d} * (observed - 1)) DIV 100", f"({percent:d} * (observed - 1) + 99) DIV 100"
-
-
-def _holds(rank: str) -> str:
-    return f"({rank} >= below AND {rank} < below + size)"
-
-
-def _interpolated(percent: int) -> str:
-    lower, upper = (f"max(if({_holds(rank)}, lo, null))" for rank in _ranks(percent))
-    weight = f"({percent:d} * (observed - 1)) % 100 / 100D"
-    return f"if({lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * ({weight}))"

@@ -3,7 +3,7 @@
 from accountwatch.plans.drift_sql import FEATURE_REPORT
 from accountwatch.plans.intake_sql import PARSED_UPLOADS
 from accountwatch.plans.shared_sql import ACTION, PRODUCTION, band, cleaned, linear_scores, term_values
-from accountwatch.schema import INPUTS
+from accountwatch.schema import INPUTS, METRICS
 
 _DELIVERED = f"round(p, 6) AS risk_probability, {band('risk_probability')} AS risk_category, {ACTION} AS recommended_action"
 
@@ -20,13 +20,10 @@ UPLOAD_PREDICTIONS = f"""
         if(list_contains(header, 'customer_id'), customer_id, printf('UPLOAD-%06d', place)) AS customer_id, {_DELIVERED}
     FROM good JOIN {linear_scores("good", "upload_id, line_no")} USING (upload_id, line_no)"""
 
+_PANEL = ", ".join(f"(SELECT coalesce(test_metrics.{name}, 0) FROM {PRODUCTION}) AS {name}" for name in METRICS)
+
 DASHBOARD_OVERVIEW = f"""
-    WITH panel AS (
-        SELECT coalesce(model_name, 'unknown') AS best_model, coalesce(test_metrics.accuracy, 0) AS accuracy,
-            coalesce(test_metrics.precision, 0) AS precision, coalesce(test_metrics.recall, 0) AS recall,
-            coalesce(test_metrics.f1, 0) AS f1, coalesce(test_metrics.roc_auc, 0) AS roc_auc
-        FROM {PRODUCTION})
-    SELECT *, unnest((SELECT panel FROM panel))
+    SELECT *, (SELECT coalesce(model_name, 'unknown') FROM {PRODUCTION}) AS best_model, {_PANEL}
     FROM (SELECT batch_date, count(*) AS accounts_scored, count(*) FILTER (risk_probability >= 0.65) AS high_risk,
               avg(risk_probability) AS mean_probability
           FROM ({WEEKLY_PREDICTIONS}) GROUP BY batch_date)
