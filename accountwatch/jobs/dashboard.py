@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from accountwatch.functions.bands import DEFAULT_BANDS, Bands
 from accountwatch.jobs.inputs import read_batches, read_training_data
+from accountwatch.models.model import RiskModel
 from accountwatch.models.registry import Registry
 from accountwatch.models.scoring import score_accounts
 from accountwatch.operators.drift_report import drift_flags, feature_report
-from accountwatch.operators.lookup import settle
-from accountwatch.operators.predictions import action_workload, band_counts, riskiest, scoring_figures
-from accountwatch.schema import BATCH, ID, METRICS
+from accountwatch.operators.lookup import Lookup, settle
+from accountwatch.operators.predictions import (
+    action_workload,
+    band_counts,
+    contenders,
+    riskiest,
+    scoring_figures,
+    with_bands,
+)
+from accountwatch.schema import BATCH, ID, METRICS, PROBABILITY
 from accountwatch.session import run_together
+from accountwatch.sources.workspace import checkpoint
 from accountwatch.sources.writers import write_table
 from accountwatch.validation import require_rows
 
@@ -42,17 +51,37 @@ def refresh_dashboard(
     )
     require_rows(batches, "Scoring data")
 
-    scored = score_accounts(batches, production, bands)
-    tie_break = "row_id" if "row_id" in batches.columns else ID
-    flags, figures, *_ = run_together(
+    flags, figures = run_together(
         spark,
         lambda: settle(drift_flags(feature_report(accounts, batches))),
-        lambda: settle(scoring_figures(scored)),
-        lambda: write_table(band_counts(scored), output, "band_counts"),
-        lambda: write_table(riskiest(scored, tie_break), output, "top_risks"),
-        lambda: write_table(action_workload(scored), output, "action_summary"),
+        lambda: _write_scoring_panels(batches, production, bands, output),
     )
     stored = production.test_metrics or {}
     panel = {"best_model": F.lit("unknown" if production.name is None else production.name)}
     panel |= {name: F.lit(stored.get(name) or 0.0) for name in METRICS}
     return write_table(figures.join(flags, BATCH).withColumns(panel), output, "overview")
+
+
+def _write_scoring_panels(batches: DataFrame, model: RiskModel, bands: Bands, output: str) -> DataFrame:
+    """Write the panels that need the rows scored, and return each batch's ``scoring_figures``.
+
+    The rows are scored once, keeping few columns. Only the riskiest are read again, to be shown with their inputs.
+    """
+    key = "row_id" if "row_id" in batches.columns else ID
+    marked = batches.withColumn("_mark", F.xxhash64(BATCH, key))
+    scores = checkpoint(score_accounts(marked, model).select(BATCH, *dict.fromkeys((ID, key)), "_mark", PROBABILITY))
+    banded = with_bands(scores, bands)
+
+    def write_top_risks() -> None:
+        leaders = Lookup.of(riskiest(contenders(scores, key), key).select("_mark"))
+        rows = leaders.join_to(marked, ["_mark"], "left_semi").drop("_mark")
+        write_table(riskiest(score_accounts(rows, model, bands), key), output, "top_risks")
+
+    figures, *_ = run_together(
+        batches.sparkSession,
+        lambda: settle(scoring_figures(banded)),
+        write_top_risks,
+        lambda: write_table(band_counts(banded), output, "band_counts"),
+        lambda: write_table(action_workload(banded), output, "action_summary"),
+    )
+    return figures

@@ -30,8 +30,12 @@ def read_training_data(spark: SparkSession, path: str, subject: str = "Training
 
 def read_batches(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:
     """Rows to score, without any label. If they carry no date, they form the batch of ``batch_date`` or of today."""
-    rows = read_source(spark, path, "scoring_batches", "Scoring data", REQUIRED_INPUTS)
-    return _dated(with_ids(rows), batch_date).drop(LABEL)
+    return with_ids(open_batches(spark, path, batch_date))
+
+
+def open_batches(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:
+    """``read_batches`` straight from the files, so without generated ids."""
+    return _dated(read_source(spark, path, "scoring_batches", "Scoring data", REQUIRED_INPUTS), batch_date).drop(LABEL)
 
 
 def read_predictions(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:

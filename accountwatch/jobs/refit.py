@@ -16,6 +16,7 @@ from accountwatch.schema import BATCH, PROBABILITY
 from accountwatch.session import run_together
 from accountwatch.sources import files
 from accountwatch.sources.workspace import checkpoint
+from accountwatch.sources.writers import write_table
 from accountwatch.validation import check_training_data
 
 
@@ -31,7 +32,7 @@ def refit_on_schedule(
     """Refit from the first batch date on at fixed intervals, and score each batch with the model current at its date.
 
     A fit uses the snapshot and all outcomes known when its day began. It is saved as ``models/<date>`` and never
-    repeated, so a restart, or next month's run, fits only what is new.
+    repeated, so a restart, or next month's run, fits only what is new. Returns the stored ``probabilities``.
     """
     snapshot, rows, labels = read_history(spark, data, batches, outcomes)
     dates = batch_dates(rows)
@@ -55,4 +56,4 @@ def refit_on_schedule(
         )
 
     periods = run_together(spark, *(partial(score_period, day) for day in refit_dates))
-    return reduce(lambda left, right: left.unionByName(right), periods)
+    return write_table(reduce(lambda left, right: left.unionByName(right), periods), output, "probabilities")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwatch.functions.bands import DEFAULT_BANDS, Bands
-from accountwatch.jobs.inputs import MAX_BATCHES, read_batches, read_upload_lines
+from accountwatch.jobs.inputs import MAX_BATCHES, open_batches, read_upload_lines, with_ids
 from accountwatch.models.registry import Registry
 from accountwatch.models.scoring import score_accounts
 from accountwatch.operators.lookup import collect_bounded
-from accountwatch.operators.uploads import UPLOAD, check_scoring_files, parse_accepted_uploads
+from accountwatch.operators.uploads import UPLOAD, Uploads
 from accountwatch.schema import BATCH, PREDICTION_COLUMNS
 from accountwatch.session import run_together
 from accountwatch.sources.progress import Progress
@@ -37,19 +37,17 @@ def score_batches(
 ) -> DataFrame:
     """Score every row with the production model of the folder ``model``, into ``predictions`` by ``batch_date``.
 
-    Only batches whose rows, model or thresholds differ from what is stored are scored, and they replace only
+    Only batches whose files, model or thresholds differ from what is stored are scored, and they replace only
     themselves. They are committed a few at a time, so a stopped run resumes where it was. Rows without a date form
     the batch of ``batch_date`` or of today. Returns the stored predictions.
     """
     bands = Bands(medium_threshold, high_threshold)
-    batches = read_batches(spark, source, batch_date).drop("received_at")
-    production, contents = run_together(spark, Registry(spark, model).production, lambda: _batch_contents(batches))
-    if not contents:
-        raise InvalidDataError("Scoring data is empty")
+    batches = open_batches(spark, source, batch_date)
+    production, origins = run_together(spark, Registry(spark, model).production, lambda: _batch_origins(batches))
 
-    predictions = score_accounts(batches, production, bands)
+    predictions = score_accounts(with_ids(batches).drop("received_at"), production, bands)
     method = f"{production.fingerprint()} {bands}"
-    signatures = {day: f"{content} {method}" for day, content in contents.items()}
+    signatures = {day: f"{origin} {method}" for day, origin in origins.items()}
     progress = Progress(spark, f"{output}/{PREDICTIONS_TABLE}")
     pending = [day for day in sorted(signatures) if not progress.is_done(str(day), signatures[day])]
     for days in batched(pending, batches_per_commit):
@@ -73,12 +71,12 @@ def score_uploads(
     the bad lines of accepted files in ``quarantine``. Returns the stored predictions.
     """
     bands = Bands(medium_threshold, high_threshold)
-    lines = read_upload_lines(spark, source)
-    production, parsed = run_together(spark, Registry(spark, model).production, lambda: parse_accepted_uploads(lines))
+    uploads = Uploads(read_upload_lines(spark, source))
+    production, parsed = run_together(spark, Registry(spark, model).production, uploads.accepted)
     keys = [UPLOAD, "line_no"]
     scored = checkpoint(score_accounts(parsed, production, bands).select(*keys, "status", "line", *PREDICTION_COLUMNS))
 
-    rejected = check_scoring_files(lines).where("verdict <> 'ok'")
+    rejected = uploads.scoring_checks().where("verdict <> 'ok'")
     quarantined = scored.where("status <> 'ok'").selectExpr(*keys, "status AS reason", "line")
     predictions = scored.where("status = 'ok'").select(*keys, *PREDICTION_COLUMNS)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -92,10 +90,14 @@ def score_uploads(
     return stored
 
 
-def _batch_contents(batches: DataFrame) -> dict[date, str]:
-    """For each batch, a digest of its rows that does not depend on their order."""
-    digest = F.expr("count(*) || ':' || sum(cast(xxhash64(*) AS decimal(28, 0))) AS digest")
-    digests = collect_bounded(batches.groupBy(BATCH).agg(digest), MAX_BATCHES, "batches")
+def _batch_origins(batches: DataFrame) -> dict[date, str]:
+    """For each batch, a digest of the names, sizes and ages of the files that hold it. Reads only the date column."""
+    file = F.expr("xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file")
+    parts = batches.groupBy(BATCH, file).count()
+    digest = F.expr("sum(count) || ':' || hex(bit_xor(file)) AS digest")
+    digests = collect_bounded(parts.groupBy(BATCH).agg(digest), MAX_BATCHES, "batches")
+    if not digests:
+        raise InvalidDataError("Scoring data is empty")
     if digests[BATCH].null_count:
         raise InvalidDataError(f"Scoring data has rows without a {BATCH}")
     return dict(zip(digests[BATCH].to_pylist(), digests["digest"].to_pylist(), strict=True))

@@ -63,6 +63,10 @@ class RiskModel:
     validation_metrics: Metrics | None = None
     test_metrics: Metrics | None = None
 
+    def __post_init__(self) -> None:
+        if len(self.terms) > MAX_TERMS or (self.nodes is not None and len(self.nodes) > MAX_NODES):
+            raise ValueError(f"A model may have at most {MAX_TERMS} terms and {MAX_NODES} tree nodes")
+
     @property
     def threshold(self) -> float:
         """The decision threshold that the model was tested at, or the default if none is stored."""

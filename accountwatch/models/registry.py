@@ -71,6 +71,7 @@ class Registry:
         entries = self._entries()
         for entry in entries:
             if entry["promotion_id"] == promotion_id:
+                self._describe("production/champion", entries[-1])
                 return entry[_VERSION]
 
         version = max((entry[_VERSION] for entry in entries), default=0) + 1
@@ -81,10 +82,11 @@ class Registry:
             entry["promoted_at"] = max(entry["promoted_at"], replaced["promoted_at"] + timedelta(microseconds=1))
             entry["replaces"] = replaced[_VERSION]
             archived = {**replaced, "archived_at": entry["promoted_at"].replace(tzinfo=UTC).isoformat()}
-            files.write_json(self.spark, f"{self.folder}/archive/version-{replaced[_VERSION]}.json", archived)
-        files.write_json(self.spark, f"{self.folder}/staging/champion.json", entry)
+            self._describe(f"archive/version-{replaced[_VERSION]}", archived)
+        self._describe("staging/champion", entry)
         self._write_parts(model, version)
         frame_of(self.spark, [entry], _ENTRY_TYPES).write.parquet(table_path(self.folder, _ENTRIES), mode="append")
+        self._describe("production/champion", entry)
         return version
 
     def save_only(self, model: RiskModel) -> None:
@@ -102,6 +104,10 @@ class Registry:
             write_table(frame_of(self.spark, entries, _ENTRY_TYPES), folder, f"{_ENTRIES}.parquet")
         return copy
 
+    def _describe(self, name: str, entry: Entry) -> None:
+        """Show an entry as JSON, for people and other tools. The library itself goes by the tables alone."""
+        files.write_json(self.spark, f"{self.folder}/{name}.json", entry)
+
     def _copier(self, table: str, folder: str) -> Callable[[], DataFrame]:
         return partial(write_table, read_table(self.spark, self.folder, table), folder, f"{table}.parquet", _VERSION)
 
@@ -121,7 +127,7 @@ class Registry:
 
     def _load(self, entry: Entry) -> RiskModel:
         version, kind = entry[_VERSION], entry["model_type"]
-        terms = self._read_part(_TERMS, version, MAX_TERMS).sort_by("term_no").to_pylist()
+        terms = [] if kind == EXTERNAL else self._read_part(_TERMS, version, MAX_TERMS).sort_by("term_no").to_pylist()
         return RiskModel(
             name=entry["model_name"],
             kind=kind,

@@ -1,5 +1,7 @@
 """Scoring accounts. A model becomes one column expression, so scoring needs no join and no shuffle."""
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,12 +32,13 @@ def probability(spark: SparkSession, model: RiskModel) -> Column:
 
 
 def linear_margin(model: RiskModel) -> Column:
-    """The log-odds of a linear model."""
-    parts = [sql_double(model.intercept)]
+    """The log-odds of a linear model. The size of the expression does not depend on the number of categories."""
+    constant = model.intercept - math.fsum(term.weight * term.center / term.scale for term in model.terms)
+    parts = [sql_double(constant)]
     for term in model.terms:
         if not term.is_indicator:
             filled = f"coalesce(double({sql_name(term.feature)}), {sql_double(term.fill)})"
-            parts.append(f"({filled} - {sql_double(term.center)}) * {sql_double(term.weight / term.scale)}")
+            parts.append(f"{filled} * {sql_double(term.weight / term.scale)}")
     for name in CATEGORICAL_INPUTS:
         if indicators := [term for term in model.terms if term.feature == name]:
             parts.append(_category_effect(name, indicators))
@@ -43,14 +46,13 @@ def linear_margin(model: RiskModel) -> Column:
 
 
 def _category_effect(feature: str, indicators: Sequence[Term]) -> str:
-    """What all indicators of one input add up to, worked out beforehand for each value that it can have."""
-    if_missing = sum(term.weight * (term.fill - term.center) / term.scale for term in indicators)
-    if_unseen = sum(term.weight * -term.center / term.scale for term in indicators)
-    effects = dict.fromkeys((term.category for term in indicators), if_unseen)
+    """What all indicators of one input add, worked out beforehand for each value; an unseen one adds nothing."""
+    effects: dict[str, float] = defaultdict(float)
     for term in indicators:
         effects[term.category] += term.weight / term.scale
-    cases = " ".join(f"WHEN {feature} = {sql_text(name)} THEN {sql_double(value)}" for name, value in effects.items())
-    return f"CASE WHEN {feature} IS NULL THEN {sql_double(if_missing)} {cases} ELSE {sql_double(if_unseen)} END"
+    known = ", ".join(f"{sql_text(category)}, {sql_double(effect)}" for category, effect in effects.items())
+    if_missing = math.fsum(term.weight * term.fill / term.scale for term in indicators)
+    return f"if({feature} IS NULL, {sql_double(if_missing)}, coalesce(map({known})[{feature}], 0D))"
 
 
 def as_delivered(unrounded: Column) -> Column:

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from accountwatch.models.model import NODE_ORDER, Term
-from accountwatch.models.preprocessing import term_vector
 
 LEAF = -1
 
@@ -27,25 +27,37 @@ def sum_of_trees(spark: SparkSession, nodes: pa.Table, terms: Sequence[Term]) ->
 
     A row goes to a node's left child if its value of the node's term is at most ``cut``, else to the right.
     """
-    width = len(terms)
+    tested = set(nodes["term_no"].unique().to_pylist())
+    terms = [term for term in terms if term.term_no in tested] or terms[:1]
+    features = list(dict.fromkeys(term.feature for term in terms))
+    recipes = [
+        (features.index(term.feature), term.category if term.is_indicator else None, term.fill, term.center, term.scale)
+        for term in terms
+    ]
     ensemble = spark.sparkContext.broadcast(_as_arrays(nodes, terms))
 
-    # The function refers to nothing of this package, so executors need only NumPy and Arrow.
+    # The function takes the plain features, so that several models share one transfer of them. It refers to nothing
+    # of this package, so executors need only NumPy and Arrow.
     @F.arrow_udf("double")
-    def descend(vectors: pa.Array) -> pa.Array:
+    def descend(*columns: pa.Array) -> pa.Array:
+        rows = np.arange(len(columns[0]))
+        values = np.empty((len(recipes), len(rows)))
+        for place, (source, category, fill, center, scale) in enumerate(recipes):
+            x = columns[source] if category is None else pc.equal(columns[source], category)
+            values[place] = (x.cast(pa.float64(), safe=False).fill_null(fill).to_numpy() - center) / scale
+
         roots, depths, position, cut, children, leaf_value = ensemble.value
-        values = vectors.flatten().to_numpy()
-        row_starts = np.arange(len(vectors)) * width
-        total = np.zeros(len(vectors))
+        start = position * len(rows)
+        total = np.zeros(len(rows))
         for root, depth in zip(roots, depths, strict=True):
             node = root
             for _ in range(depth):
-                goes_right = values.take(row_starts + position.take(node)) > cut.take(node)
+                goes_right = values.take(start.take(node) + rows) > cut.take(node)
                 node = children.take(2 * node + goes_right)
             total += leaf_value.take(node)
         return pa.array(total)
 
-    return descend(term_vector(terms))
+    return descend(*features)
 
 
 def _as_arrays(nodes: pa.Table, terms: Sequence[Term]) -> tuple[np.ndarray, ...]:

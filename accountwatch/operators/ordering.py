@@ -63,13 +63,18 @@ def rank_summary(summary: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of each group with their ``rank_no``. Each task keeps only so many before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank_no", rank).where(f"rank_no <= {count:d}")
+    """The first ``count`` rows of each group with their ``rank_no``.
+
+    Spark applies such a limit in every task before the shuffle, so even the hottest group sends only ``count`` rows
+    from each. It does so up to a certain count; beyond that the rows are numbered slice by slice.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return ranked.where(f"rank_no <= {count:d}")
+    first = number_rows(rows, order, "rank_no", keys).where(f"rank_no <= {count:d}")
+    return first.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``order`` per key. Each task reduces its own rows first, so hot keys are cheap."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_latest"))
-    return winners.select(*keys, "_latest.*")
+    """The whole row with the greatest ``order`` per key. As in ``top_rows``, a hot key is reduced where it lies."""
+    return top_rows(rows, keys, [F.desc(name) for name in order], 1).drop("rank_no")

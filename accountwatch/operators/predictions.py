@@ -7,6 +7,7 @@ from accountwatch.functions.bands import BAND_NAMES, DEFAULT_BANDS, Bands, recom
 from accountwatch.functions.numeric import finite, share
 from accountwatch.functions.stability import category_label
 from accountwatch.operators.histograms import counts_from_thresholds, equal_width_histogram
+from accountwatch.operators.lookup import Lookup
 from accountwatch.operators.ordering import latest, running_totals, top_rows
 from accountwatch.schema import ACTION, BAND, BATCH, ID, PROBABILITY
 
@@ -73,9 +74,21 @@ def action_workload(banded: DataFrame) -> DataFrame:
     return ranked.select(BATCH, BAND, recommended_action(BAND).alias(ACTION), "predictions", "accounts", "rank_no")
 
 
+def contenders(predictions: DataFrame, key: str, count: int = TOP_RISKS) -> DataFrame:
+    """The few predictions that can be among a batch's ``count`` riskiest, found without sorting or shuffling any.
+
+    The predictions are dealt into ``count`` lots by their ``key``. The lots' best ones are that many different
+    predictions, so nothing below the least of them can make the list.
+    """
+    lots = predictions.groupBy(BATCH, F.expr(f"pmod(xxhash64({key}), {count:d})")).agg(F.max(PROBABILITY).alias("best"))
+    bars = lots.groupBy(BATCH).agg(F.expr(f"if(count(best) = {count:d}, min(best), double('-inf')) AS _bar"))
+    return Lookup.of(bars).join_to(predictions, [BATCH]).where(f"{PROBABILITY} >= _bar").select(predictions.columns)
+
+
 def riskiest(predictions: DataFrame, tie_break: str, count: int = TOP_RISKS) -> DataFrame:
     """Each batch's predictions with the highest probability, with their ``rank_no``."""
-    return top_rows(predictions.where(f"{PROBABILITY} IS NOT NULL"), [BATCH], [F.desc(PROBABILITY), tie_break], count)
+    ranked = top_rows(predictions, [BATCH], [F.desc_nulls_last(PROBABILITY), tie_break], count)
+    return ranked.where(f"{PROBABILITY} IS NOT NULL")
 
 
 def probability_histogram(predictions: DataFrame, ranges: DataFrame | None = None) -> DataFrame:

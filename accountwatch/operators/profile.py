@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwatch.functions.features import renewal_status
@@ -30,6 +30,9 @@ CHARTED_INPUTS = (
 # 2 ** 14 registers give the distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# Every task sends a sketch for each group. They are merged in two steps, so that no task receives them all.
+_SKETCHES_PER_MERGE = 1_000
+
 
 def missing_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: the rows, the nulls, the NaN and infinite values, and the share that is missing."""
@@ -46,12 +49,18 @@ def missing_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def distinct_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: the values observed, an estimate of the distinct ones, and exactly whether they vary."""
 
-    def counts(name: str) -> str:
-        estimate = f"hll_sketch_estimate(hll_sketch_agg(if({name} IS NULL, null, xxhash64({name})), {_SKETCH_BITS}))"
-        varies = f"nvl(min({name}) < max({name}), false)"
-        return f"count({name}) AS observed, {estimate} AS distinct_estimate, {varies} AS varies"
+    def sketched(name: str) -> Column:
+        sketch = f"hll_sketch_agg(if({name} IS NULL, null, xxhash64({name})), {_SKETCH_BITS}) AS sketch"
+        return F.expr(f"struct(count({name}) AS observed, {sketch}, min({name}) AS lo, max({name}) AS hi) AS {name}")
+
+    def merged(name: str) -> str:
+        return f"""sum({name}.observed) AS observed,
+                   hll_sketch_estimate(hll_union_agg({name}.sketch)) AS distinct_estimate,
+                   nvl(min({name}.lo) < max({name}.hi), false) AS varies"""
 
-    return _per_column(null_non_finite(rows), by, {name: counts(sql_name(name)) for name in columns})
+    sharded = null_non_finite(rows).withColumn("_shard", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+    sketches = sharded.groupBy(*by, "_shard").agg(*(sketched(sql_name(name)) for name in columns))
+    return _per_column(sketches, by, {name: merged(sql_name(name)) for name in columns})
 
 
 def _per_column(rows: DataFrame, by: Sequence[str], measures: dict[str, str]) -> DataFrame:

@@ -4,14 +4,15 @@ A header is reduced to the positions of the known columns and joined to the file
 parsed by as many tasks as hold its lines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountwatch.functions.csv import parse_number, split_fields, unless_missing
-from accountwatch.operators.features import UNKNOWN_CATEGORY
+from accountwatch.functions.csv import all_numbers, parse_number, split_fields, unless_missing
+from accountwatch.operators.features import UNKNOWN_CATEGORY, null_non_finite
 from accountwatch.operators.lookup import Lookup
 from accountwatch.operators.ordering import number_rows
 from accountwatch.schema import CATEGORICAL_INPUTS, ID, INPUTS, LABEL, NUMERIC_INPUTS, REQUIRED_INPUTS
+from accountwatch.session import expect_wide_expressions
 
 UPLOAD = "upload_id"
 
@@ -22,112 +23,111 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _IS_DATA = "line_no > 1 AND line <> ''"
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: the ``width`` of its header, and in the struct ``at`` the position of each known column.
+class Uploads:
+    """The lines of any number of uploaded files. Their headers are read once, for all that is asked of them."""
+
+    def __init__(self, lines: DataFrame) -> None:
+        expect_wide_expressions(lines.sparkSession)
+        self._lines = lines
+        self._headers = Lookup.of(_headers(lines))
+
+    def scoring_checks(self) -> DataFrame:
+        """Whether each file can be scored: 'empty', 'missing_columns' (naming them all) or 'ok'."""
+        sizes = self._lines.groupBy(UPLOAD).agg(F.expr(f"count_if({_IS_DATA}) AS data_lines"))
+        absent = ", ".join(f"if(at.{name} IS NULL, '{name}', null)" for name in REQUIRED_INPUTS)
+        return self._headers.join_to(sizes, [UPLOAD]).selectExpr(
+            UPLOAD,
+            "data_lines",
+            f"concat_ws(', ', {absent}) AS missing_columns",
+            f"at.{ID} IS NOT NULL AS has_id",
+            f"at.{LABEL} IS NOT NULL AS has_label",
+            "CASE WHEN data_lines = 0 THEN 'empty' WHEN absent > 0 THEN 'missing_columns' ELSE 'ok' END AS verdict",
+        )
+
+    def training_checks(self) -> DataFrame:
+        """Whether each file is fit for training, with its data lines counted by their label."""
+        rows = self._headers.join_to(self._lines, [UPLOAD])
+        field = F.when(F.expr(f"{_IS_DATA} AND at.{LABEL} IS NOT NULL"), F.get(split_fields("line"), f"at.{LABEL}"))
+        labels = rows.withColumn("field", field).withColumn("label", unless_missing("field"))
+        complete = F.expr(f"absent = 0 AND at.{LABEL} IS NOT NULL AS complete")
+        files = labels.withColumn("number", parse_number("label")).groupBy(UPLOAD, complete)
+        counts = files.agg(
+            F.expr(f"count_if({_IS_DATA}) AS data_lines"),
+            F.expr(f"count_if({_IS_DATA}) - count(label) AS missing_labels"),
+            F.expr("count_if(number = 0) AS zeros"),
+            F.expr("count_if(number = 1) AS ones"),
+            F.expr("count(label) - count_if(number = 0 OR number = 1) AS other_labels"),
+        )
+        verdict = """CASE WHEN data_lines = 0 THEN 'empty'
+                          WHEN NOT complete THEN 'missing_columns'
+                          WHEN missing_labels > 0 THEN 'missing_labels'
+                          WHEN other_labels > 0 OR zeros = 0 OR ones = 0 THEN 'not_binary'
+                          ELSE 'ok' END"""
+        return counts.withColumn("verdict", F.expr(verdict)).drop("complete")
+
+    def parsed(self) -> DataFrame:
+        """Every data line with its ``status`` and, if that is 'ok', its id and inputs; numbers are doubles.
+
+        The other statuses are 'bad_quotes', 'too_many_fields' and 'bad_number'. Columns that the header lacks,
+        fields that a short line lacks, missing-value spellings and infinite numbers are null.
+        """
+        return _parse(self._data_lines()).select(UPLOAD, "line_no", "status", ID, *INPUTS)
+
+    def completed(self) -> DataFrame:
+        """The good lines of all files, with 'unknown' for a categorical input that their file lacks altogether."""
+        good = _parse(self._data_lines()).where("status = 'ok'")
+        categories = (f"if(at.{name} IS NULL, '{UNKNOWN_CATEGORY}', {name}) AS {name}" for name in CATEGORICAL_INPUTS)
+        return good.selectExpr(UPLOAD, "line_no", "absent AS completed_columns", *categories, *NUMERIC_INPUTS)
+
+    def accepted(self) -> DataFrame:
+        """``parsed`` for the files that have all inputs, keeping the text of bad lines as ``line``.
+
+        If a file has no id column, each line gets an id from its position among the file's data lines.
+        """
+        named = self._data_lines(f"absent = 0 AND at.{ID} IS NOT NULL")
+        nameless = self._headers.where(f"absent = 0 AND at.{ID} IS NULL")
+        to_number = nameless.join_to(self._lines.where(_IS_DATA), [UPLOAD], "left_semi")
+        numbered = nameless.join_to(number_rows(to_number, ["line_no"], "position", [UPLOAD]), [UPLOAD])
+        return _parse(named.unionByName(numbered, allowMissingColumns=True)).selectExpr(
+            UPLOAD,
+            "line_no",
+            "status",
+            "if(status = 'ok', null, line) AS line",
+            f"if(position IS NULL, {ID}, format_string('{GENERATED_ID}', position)) AS {ID}",
+            *INPUTS,
+        )
+
+    def _data_lines(self, of_files: str = "true") -> DataFrame:
+        return self._headers.where(of_files).join_to(self._lines.where(_IS_DATA), [UPLOAD])
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file: the header's ``width``, the position of each known column ``at``, and how many inputs are ``absent``.
 
     Positions count from 0 and are null for absent columns. Of two columns with one name the first counts.
     """
     text = f"if(startswith(line, '{_BYTE_ORDER_MARK}'), substr(line, 2), line)"
     names = lines.where("line_no = 1").select(UPLOAD, split_fields(text).alias("names"))
     positions = (f"int(nullif(array_position(names, '{name}'), 0)) - 1 AS {name}" for name in (ID, *INPUTS, LABEL))
-    return names.selectExpr(UPLOAD, "nvl(array_size(names), 0) AS width", f"struct({', '.join(positions)}) AS at")
-
-
-def check_scoring_files(lines: DataFrame) -> DataFrame:
-    """Whether each file can be scored: 'empty', 'missing_columns' (naming them all) or 'ok'."""
-    sizes = lines.groupBy(UPLOAD).agg(F.expr(f"count_if({_IS_DATA}) AS data_lines"))
-    absent = ", ".join(f"if(at.{name} IS NULL, '{name}', null)" for name in REQUIRED_INPUTS)
-    described = Lookup.of(headers(lines)).join_to(sizes, [UPLOAD]).selectExpr(
-        UPLOAD,
-        "data_lines",
-        f"concat_ws(', ', {absent}) AS missing_columns",
-        f"at.{ID} IS NOT NULL AS has_id",
-        f"at.{LABEL} IS NOT NULL AS has_label",
-    )
-    verdict = "CASE WHEN data_lines = 0 THEN 'empty' WHEN missing_columns <> '' THEN 'missing_columns' ELSE 'ok' END"
-    return described.withColumn("verdict", F.expr(verdict))
-
-
-def check_training_files(lines: DataFrame) -> DataFrame:
-    """Whether each file is fit for training, with its data lines counted by their label."""
-    rows = Lookup.of(headers(lines)).join_to(lines, [UPLOAD])
-    field = F.when(F.expr(f"{_IS_DATA} AND at.{LABEL} IS NOT NULL"), F.get(split_fields("line"), f"at.{LABEL}"))
-    labels = rows.withColumn("field", field).withColumn("label", unless_missing("field"))
-    complete = F.expr(f"{_absent_inputs()} = 0 AND at.{LABEL} IS NOT NULL AS complete")
-    counts = labels.withColumn("number", parse_number("label")).groupBy(UPLOAD, complete).agg(
-        F.expr(f"count_if({_IS_DATA}) AS data_lines"),
-        F.expr(f"count_if({_IS_DATA}) - count(label) AS missing_labels"),
-        F.expr("count_if(number = 0) AS zeros"),
-        F.expr("count_if(number = 1) AS ones"),
-        F.expr("count(label) - count_if(number = 0 OR number = 1) AS other_labels"),
-    )
-    verdict = """CASE WHEN data_lines = 0 THEN 'empty'
-                      WHEN NOT complete THEN 'missing_columns'
-                      WHEN missing_labels > 0 THEN 'missing_labels'
-                      WHEN other_labels > 0 OR zeros = 0 OR ones = 0 THEN 'not_binary'
-                      ELSE 'ok' END"""
-    return counts.withColumn("verdict", F.expr(verdict)).drop("complete")
-
-
-def parse_uploads(lines: DataFrame) -> DataFrame:
-    """Every data line with its ``status`` and, if that is 'ok', its id and inputs; numbers are doubles.
-
-    The other statuses are 'bad_quotes', 'too_many_fields' and 'bad_number'. Columns that the header lacks, fields
-    that a short line lacks, missing-value spellings and infinite numbers are null.
-    """
-    return _parse(_data_lines(lines)).select(UPLOAD, "line_no", "status", ID, *INPUTS)
-
-
-def complete_uploads(lines: DataFrame) -> DataFrame:
-    """The good lines of all files, with 'unknown' for a categorical input that their file lacks altogether."""
-    good = _parse(_data_lines(lines)).where("status = 'ok'")
-    categories = (f"if(at.{name} IS NULL, '{UNKNOWN_CATEGORY}', {name}) AS {name}" for name in CATEGORICAL_INPUTS)
-    return good.selectExpr(UPLOAD, "line_no", f"{_absent_inputs()} AS completed_columns", *categories, *NUMERIC_INPUTS)
+    located = names.selectExpr(UPLOAD, "nvl(array_size(names), 0) AS width", f"struct({', '.join(positions)}) AS at")
+    return located.withColumn("absent", F.expr(" + ".join(f"int(at.{name} IS NULL)" for name in INPUTS)))
 
 
-def parse_accepted_uploads(lines: DataFrame) -> DataFrame:
-    """``parse_uploads`` for the files that have all inputs, keeping the text of bad lines as ``line``.
-
-    If a file has no id column, each line gets an id from its position among the file's data lines.
-    """
-    accepted = _data_lines(lines).where(f"{_absent_inputs()} = 0")
-    numbered = number_rows(accepted.where(f"at.{ID} IS NULL"), ["line_no"], "position", [UPLOAD])
-    parsed = _parse(accepted.where(f"at.{ID} IS NOT NULL").unionByName(numbered, allowMissingColumns=True))
-    return parsed.selectExpr(
-        UPLOAD,
-        "line_no",
-        "status",
-        "if(status = 'ok', null, line) AS line",
-        f"if(position IS NULL, {ID}, format_string('{GENERATED_ID}', position)) AS {ID}",
-        *INPUTS,
+def _parse(data_lines: DataFrame) -> DataFrame:
+    """Add each line's ``status``, id and inputs."""
+    texts = {name: unless_missing(f"get(fields, at.{name})") for name in (ID, *INPUTS)}
+    status = (
+        F.when(F.expr("fields IS NULL"), "bad_quotes")
+        .when(F.expr("size(fields) > width"), "too_many_fields")
+        .when(all_numbers([texts[name] for name in NUMERIC_INPUTS]), "ok")
+        .otherwise("bad_number")
     )
+    judged = data_lines.withColumn("fields", split_fields("line")).withColumn("status", _computed_once(status))
+    usable = judged.withColumn("fields", F.expr("if(status = 'ok', fields, null)"))
+    values = {name: text.try_cast("double") if name in NUMERIC_INPUTS else text for name, text in texts.items()}
+    return null_non_finite(usable.withColumns(values))
 
 
-def _absent_inputs() -> str:
-    return "(" + " + ".join(f"if(at.{name} IS NULL, 1, 0)" for name in INPUTS) + ")"
-
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return Lookup.of(headers(lines)).join_to(lines.where(_IS_DATA), [UPLOAD])
-
-
-def _parse(data_lines: DataFrame) -> DataFrame:
-    split = data_lines.withColumn("fields", split_fields("line"))
-    texts = split.withColumns({name: unless_missing(f"get(fields, at.{name})") for name in (ID, *INPUTS)})
-    numbers = texts.withColumns({f"{name}_number": parse_number(name) for name in NUMERIC_INPUTS})
-
-    unreadable = " OR ".join(f"({name} IS NOT NULL AND {name}_number IS NULL)" for name in NUMERIC_INPUTS)
-    status = f"""CASE WHEN fields IS NULL THEN 'bad_quotes'
-                      WHEN size(fields) > width THEN 'too_many_fields'
-                      WHEN {unreadable} THEN 'bad_number'
-                      ELSE 'ok' END"""
-    # As a generator's output, the status is computed once. A filter on a plain column would be pushed below the
-    # projections above, and there split the line again for every input.
-    judged = numbers.withColumn("status", F.expr(f"explode(array({status}))"))
-
-    def value(name: str) -> str:
-        if name in NUMERIC_INPUTS:
-            return f"if(status = 'ok' AND abs({name}_number) < double('inf'), {name}_number, null) AS {name}"
-        return f"if(status = 'ok', {name}, null) AS {name}"
-
-    return judged.selectExpr(*data_lines.columns, "status", *map(value, (ID, *INPUTS)))
+def _computed_once(value: Column) -> Column:
+    """A filter on a plain column would be pushed down to the line, and there split it again for every input."""
+    return F.explode(F.array(value))

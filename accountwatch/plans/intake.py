@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from accountwatch.functions.features import DERIVED_FEATURES
 from accountwatch.jobs import datasets
-from accountwatch.operators import profile, tickets, uploads
+from accountwatch.operators import profile, tickets
 from accountwatch.operators.features import add_features
+from accountwatch.operators.uploads import UPLOAD, Uploads
 from accountwatch.operators.whatif import STRESSED_INPUTS
 from accountwatch.schema import BATCH, CATEGORICAL_INPUTS, ID, INPUTS
 from accountwatch.sources.readers import read_table, table_path
@@ -17,24 +18,23 @@ from accountwatch.sources.workspace import new_folder
 
 def upload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of all uploaded files as typed account rows, each with a status that tells good from bad."""
-    return uploads.parse_uploads(read_table(spark, data_dir, "upload_lines"))
+    return _uploads(spark, data_dir).parsed()
 
 
 def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file can be scored, and which required columns it lacks."""
-    return uploads.check_scoring_files(read_table(spark, data_dir, "upload_lines"))
+    return _uploads(spark, data_dir).scoring_checks()
 
 
 def training_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file is fit for training: not empty, complete, and with a binary label in every line."""
-    return uploads.check_training_files(read_table(spark, data_dir, "upload_lines"))
+    return _uploads(spark, data_dir).training_checks()
 
 
 def upload_column_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk features of every good upload line, even where its file lacks some inputs."""
-    completed = uploads.complete_uploads(read_table(spark, data_dir, "upload_lines"))
-    keys = (uploads.UPLOAD, "line_no")
-    return add_features(completed).select(*keys, "completed_columns", *CATEGORICAL_INPUTS, *DERIVED_FEATURES)
+    featured = add_features(_uploads(spark, data_dir).completed())
+    return featured.select(UPLOAD, "line_no", "completed_columns", *CATEGORICAL_INPUTS, *DERIVED_FEATURES)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +76,7 @@ def whatif_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support and usage figures of a stressed copy of the batches."""
     stressed = datasets.stress_batches(spark, table_path(data_dir, "scoring_batches"), new_folder(spark, "whatif"))
     return stressed.select("row_id", BATCH, "shifted", *STRESSED_INPUTS)
+
+
+def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    return Uploads(read_table(spark, data_dir, "upload_lines"))

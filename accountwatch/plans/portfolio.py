@@ -32,7 +32,8 @@ def action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's 25 riskiest predictions with their band and action."""
-    top = predictions.riskiest(delivered_once(_log(spark, data_dir), ID), "prediction_id")
+    few = predictions.contenders(_log(spark, data_dir), "prediction_id")
+    top = predictions.riskiest(delivered_once(few, ID), "prediction_id")
     return with_bands(top).select(BATCH, "rank_no", "prediction_id", *PREDICTION_COLUMNS)
 
 

@@ -42,7 +42,8 @@ TREE_MODEL_SCORING = f"""
         FROM visited JOIN model_trees USING (model_version, tree_no, node_no)
         JOIN inputs USING (row_id, model_version, term_no))
     SELECT row_id, model_version,
-        if(model_type = 'forest', avg(leaf_value), 1 / (1 + exp(-(intercept + sum(leaf_value))))) AS risk_probability
+        if(model_type = 'forest', sum(leaf_value ORDER BY tree_no) / count(*),
+           1 / (1 + exp(-(intercept + sum(leaf_value ORDER BY tree_no))))) AS risk_probability
     FROM visited JOIN model_trees USING (model_version, tree_no, node_no) JOIN model_registry USING (model_version)
     WHERE term_no = -1 GROUP BY row_id, model_version, model_type, intercept"""
 

@@ -7,8 +7,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 6
+MAX_CONCURRENT_ACTIONS = 8
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,6 +28,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expect_wide_expressions(spark: SparkSession) -> None:
+    """Have Spark split a stage whose generated code would be too large to run fast, unless the session has chosen.
+
+    A model or a row of CSV fields can fuse into one method of over 8,000 bytes, which the JVM only interprets,
+    several times slower. The setting changes no result.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, 8000)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last stages overlap with the others' scans.
 

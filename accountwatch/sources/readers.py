@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from accountwatch.functions.csv import parse_number, unless_missing
 from accountwatch.schema import ID, TABLES, ddl
+from accountwatch.session import expect_wide_expressions
 from accountwatch.sources import files
 from accountwatch.validation import InvalidDataError, require_columns
 
@@ -52,10 +53,7 @@ def read_source(
     if not rows.columns:
         raise InvalidDataError(f"{subject} is empty: {path}")
     require_columns(rows.columns, tuple(types) if required is None else required, subject)
-    conversions = {
-        name: _converted(name, found, types[name]) for name, found in rows.dtypes if types.get(name, found) != found
-    }
-    return rows.withColumns(conversions) if conversions else rows
+    return _with_declared_types(rows, types)
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
@@ -68,21 +66,37 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
 
 def _read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """All columns as text, with the missing-value spellings as null in the declared ones."""
+    expect_wide_expressions(spark)
     # Spark cannot split a file whose fields hold line breaks, so that mode is used only if some field does.
     open_quotes = spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
     rows = spark.read.options(**_CSV_OPTIONS, multiLine=not open_quotes.isEmpty()).csv(path)
     return rows.withColumns({name: unless_missing(name) for name in rows.columns if name in types and name != ID})
 
 
-def _converted(name: str, found: str, declared: str) -> Column:
-    """The column in its declared type. Text that is no number, or a fraction in a count, is an error."""
-    original = F.col(name)
-    failure = F.expr(f"raise_error('{name} must be of type {declared}, but holds: ' || string({name}))")
-    if declared not in ("int", "double"):
-        return F.when(original.isNotNull(), F.coalesce(original.try_cast(declared), failure))
-    number = parse_number(name) if found == "string" else original.cast("double")
-    if declared == "double":
-        return F.when(original.isNotNull(), F.coalesce(number, failure))
-    whole = number.try_cast("int")
-    missing = original.isNull() | (F.abs(number) >= float("inf"))
-    return F.when(whole == number, whole).when(missing, None).otherwise(failure)
+def _with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert the columns that have another type. Counts go by way of doubles, since exports may write 3 as '3.0'."""
+    found = {name: kind for name, kind in rows.dtypes if types.get(name, kind) != kind}
+    if not found:
+        return rows
+    counts = [name for name in found if types[name] == "int"]
+    targets = {**types, **dict.fromkeys(counts, "double")}
+    converted = rows.withColumns({name: _converted(name, kind, targets[name]) for name, kind in found.items()})
+    return converted.withColumns({name: _whole_number(name) for name in counts})
+
+
+def _converted(name: str, found: str, target: str) -> Column:
+    value = parse_number(name) if (found, target) == ("string", "double") else F.col(name).try_cast(target)
+    expected = "a number" if target == "double" else f"of type {target}"
+    return F.when(F.col(name).isNotNull(), F.coalesce(value, F.expr(_failure(name, expected))))
+
+
+def _whole_number(name: str) -> Column:
+    """NaN and infinite numbers become null; a fraction is an error."""
+    return F.expr(
+        f"""CASE WHEN rint({name}) = {name} AND abs({name}) < {2**31} THEN int({name})
+                 WHEN abs({name}) < double('inf') THEN {_failure(name, "a whole number")} END"""
+    )
+
+
+def _failure(name: str, expected: str) -> str:
+    return f"raise_error('{name} must be {expected}, but holds: ' || string({name}))"

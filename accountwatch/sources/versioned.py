@@ -1,12 +1,12 @@
 """A Parquet table that is updated by adding numbered folders, so that a stopped update never harms a reader."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from accountwatch.operators.ordering import latest
 from accountwatch.sources import files
 from accountwatch.sources.writers import write_table
 
@@ -46,17 +46,19 @@ class VersionedTable:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
         return self._merged(self.spark.read.parquet(*(version.path for version in versions)), versions)
 
-    def read_before(self, number: int, like: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    def read_before(
+        self, number: int, like: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The rows as they were before a version, typed as in ``like``; none before the first.
 
-        ``only`` restricts them, ahead of any shuffle, to the values that it holds for some of the key columns.
+        ``narrow`` picks the rows that are needed, by their keys alone, and is applied ahead of any shuffle.
         """
         versions = self._versions(before=number)
         if not versions:
             return like.where("false")
         schema = _numbered(like, number).schema
         rows = like.sparkSession.read.schema(schema).parquet(*(version.path for version in versions))
-        return self._merged(rows if only is None else rows.join(only, only.columns, "left_semi"), versions)
+        return self._merged(narrow(rows), versions)
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Store the whole table as a version."""
@@ -74,7 +76,7 @@ class VersionedTable:
             self._write(number, _CHANGES, rows)
         else:
             kept = self.read_before(number, rows).join(rows, list(self.keys), "left_anti")
-            self._write(number, _WHOLE, rows.unionByName(kept))
+            self._write(number, _WHOLE, rows.unionByName(kept).sortWithinPartitions(*self.keys))
 
     def _write(self, number: int, kind: str, rows: DataFrame) -> None:
         write_table(_numbered(rows, number), self.path, f"{number:09d}.{kind}")
@@ -90,11 +92,7 @@ class VersionedTable:
         return needed
 
     def _merged(self, rows: DataFrame, versions: list[_Version]) -> DataFrame:
-        columns = [name for name in rows.columns if name != _NUMBER]
-        if len(versions) > 1:
-            values = F.struct(*(name for name in columns if name not in self.keys))
-            rows = rows.groupBy(*self.keys).agg(F.max_by(values, _NUMBER).alias("row")).select(*self.keys, "row.*")
-        return rows.select(columns)
+        return (latest(rows, self.keys, [_NUMBER]) if len(versions) > 1 else rows).drop(_NUMBER)
 
 
 def _numbered(rows: DataFrame, number: int) -> DataFrame:

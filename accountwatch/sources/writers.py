@@ -3,32 +3,42 @@
 A job replaces only its own tables, by name; the folder that it was given, and all else in it, stays as it is.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from accountwatch.functions.literals import sql_name
+
+_log = logging.getLogger(__name__)
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_table(rows: DataFrame, output: str, table: str, partition_by: str | None = None) -> DataFrame:
     """Replace a Parquet table, and return it as stored."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(
-        f"{output}/{table}", mode="overwrite", partitionBy=partition_by
-    )
-    return read_back(rows, output, table)
+    return _write_parquet(rows, output, table, partition_by, overwrite="static")
 
 
 def replace_partitions(rows: DataFrame, output: str, table: str, partition_by: str) -> DataFrame:
     """Replace the partitions that ``rows`` covers, leave the others, and return the whole table as stored."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-        f"{output}/{table}", mode="overwrite", partitionBy=partition_by
-    )
-    return read_back(rows, output, table)
+    return _write_parquet(rows, output, table, partition_by, overwrite="dynamic")
 
 
 def write_csv(rows: DataFrame, output: str, table: str) -> None:
-    """Replace a folder of UTF-8 CSV files with headers. White space, commas and quotes in texts survive."""
-    rows.write.options(**_CSV_OPTIONS).csv(f"{output}/{table}", mode="overwrite")
+    """Replace a folder of UTF-8 CSV files with headers. Texts survive exactly, and nested values become JSON."""
+    nested = {name: F.to_json(sql_name(name)) for name, kind in rows.dtypes if kind.endswith(">")}
+    rows.withColumns(nested).write.options(**_CSV_OPTIONS).csv(f"{output}/{table}", mode="overwrite")
+    _log.info("Wrote %s/%s", output, table)
 
 
 def read_back(like: DataFrame, output: str, table: str) -> DataFrame:
     """A stored table with the columns of ``like``, in their order and with their types."""
     return like.sparkSession.read.schema(like.schema).parquet(f"{output}/{table}").to(like.schema.toNullable())
+
+
+def _write_parquet(rows: DataFrame, output: str, table: str, partition_by: str | None, overwrite: str) -> DataFrame:
+    writer = rows.write.option("partitionOverwriteMode", overwrite)
+    writer.parquet(f"{output}/{table}", mode="overwrite", partitionBy=partition_by)
+    _log.info("Wrote %s/%s", output, table)
+    return read_back(rows, output, table)

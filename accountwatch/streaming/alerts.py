@@ -9,12 +9,14 @@ from accountwatch.functions.literals import sql_double
 from accountwatch.operators.predictions import PREDICTION_ORDER, usable_predictions
 from accountwatch.schema import BATCH, ID, PROBABILITY
 from accountwatch.sources.versioned import VersionedTable
-from accountwatch.streaming.feeds import for_each_increment, merge_latest
+from accountwatch.streaming.feeds import for_each_increment, track_latest
 
 _KEYS = (ID, BATCH)
 
 
-def start_alerts(prediction_log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_alerts(
+    prediction_log: DataFrame, output: str, high_threshold: float = DEFAULT_BANDS.high, interval: str | None = None
+) -> StreamingQuery:
     """Keep an alert for each week in which an account is high risk while in its previous scored week it was not.
 
     A late or corrected prediction can change the alert of its own week and of the next scored one. Each version of
@@ -23,13 +25,14 @@ def start_alerts(prediction_log: DataFrame, output: str, interval: str | None =
     spark = prediction_log.sparkSession
     standing = VersionedTable(spark, f"{output}/standing_predictions", _KEYS)
 
-    def apply(increment: DataFrame, number: int) -> None:
-        weeks = merge_latest(standing, number, increment, scope=[ID])
-        alerts = weeks.select(*_KEYS, _alert("prediction").alias("alert"), _alert("prediction_before").alias("before"))
+    def revise(weeks: DataFrame, number: int) -> None:
+        now, before = (_alert(name, high_threshold) for name in ("prediction", "prediction_before"))
+        alerts = weeks.select(*_KEYS, now.alias("alert"), before.alias("before"))
         _table(spark, output).upsert(number, alerts.where("NOT (alert <=> before)").drop("before"))
 
     prediction = F.struct(*PREDICTION_ORDER, PROBABILITY).alias("prediction")
-    return for_each_increment(usable_predictions(prediction_log).select(*_KEYS, prediction), apply, output, interval)
+    predictions = usable_predictions(prediction_log).select(*_KEYS, prediction)
+    return for_each_increment(predictions, track_latest(standing, [ID], revise), output, interval)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -37,9 +40,9 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read().where("alert IS NOT NULL").select(*_KEYS, "alert.*")
 
 
-def _alert(prediction: str) -> Column:
+def _alert(prediction: str, threshold: float) -> Column:
     """The week's alert, or null, going by one of the prediction columns. An account has at most one row a week."""
-    high = sql_double(DEFAULT_BANDS.high)
+    high = sql_double(threshold)
     probability = f"{prediction}.{PROBABILITY}"
     earlier = f"IGNORE NULLS OVER (PARTITION BY {ID} ORDER BY {BATCH})"
     previous_date = f"lag(if({prediction} IS NULL, null, {BATCH})) {earlier}"

@@ -9,9 +9,9 @@ from accountwatch.operators.outcomes import OUTCOME_ORDER
 from accountwatch.operators.predictions import PREDICTION_ORDER, usable_predictions
 from accountwatch.schema import BATCH, ID, LABEL, PROBABILITY
 from accountwatch.sources.versioned import VersionedTable
-from accountwatch.streaming.feeds import for_each_increment, merge_latest
+from accountwatch.streaming.feeds import for_each_increment, track_latest
 
-_KEYS = (ID, BATCH)
+_KEYS = (BATCH, ID)
 _CELLS = {**confusion_conditions(), "pending": f"{LABEL} IS NULL"}
 
 
@@ -26,16 +26,17 @@ def start_confusion(
     matches = VersionedTable(spark, f"{output}/matches", _KEYS)
     counts = _table(spark, output)
 
-    def apply(increment: DataFrame, number: int) -> None:
-        moves = _moves(merge_latest(matches, number, increment, scope=_KEYS))
+    def recount(touched: DataFrame, number: int) -> None:
+        moves = _moves(touched)
         weeks = counts.read_before(number, moves).unionByName(moves).groupBy(BATCH)
         counts.replace(number, weeks.agg(*(F.expr(f"sum({cell}) AS {cell}") for cell in _CELLS)))
 
-    predictions = usable_predictions(prediction_log).select(
-        *_KEYS, F.struct(*PREDICTION_ORDER, PROBABILITY).alias("prediction")
-    )
-    outcomes = account_outcomes.where(f"{ID} IS NOT NULL").select(*_KEYS, F.struct(*OUTCOME_ORDER, LABEL).alias("outcome"))
-    return for_each_increment(predictions.unionByName(outcomes, allowMissingColumns=True), apply, output, interval)
+    prediction = F.struct(*PREDICTION_ORDER, PROBABILITY).alias("prediction")
+    outcome = F.struct(*OUTCOME_ORDER, LABEL).alias("outcome")
+    predictions = usable_predictions(prediction_log).select(*_KEYS, prediction)
+    outcomes = account_outcomes.where(f"{ID} IS NOT NULL").select(*_KEYS, outcome)
+    both = predictions.unionByName(outcomes, allowMissingColumns=True)
+    return for_each_increment(both, track_latest(matches, _KEYS, recount), output, interval)
 
 
 def read_confusion(spark: SparkSession, output: str) -> DataFrame:

@@ -5,18 +5,24 @@ No stream has a watermark. Rows come weeks late and outcomes are revised for mon
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from accountwatch.schema import TABLES, ddl
+from accountwatch.session import run_together
 from accountwatch.sources.versioned import VersionedTable
 from accountwatch.sources.workspace import checkpoint
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def open_feed(spark: SparkSession, folder: str, table: str, files_per_increment: int | None = None) -> DataFrame:
@@ -41,7 +47,7 @@ def for_each_increment(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started inside keep their state in RocksDB instead of the heap, unless the session has chosen."""
-    settings = {} if spark.conf.get(_STATE_STORE, None) else {_STATE_STORE: _ROCKSDB, _CHANGELOG: "true"}
+    settings = {key: value for key, value in _ON_DISK.items() if spark.conf.get(key, None) is None}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
@@ -51,20 +57,37 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def merge_latest(table: VersionedTable, number: int, incoming: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Merge an increment into a table that keeps the greatest value of each column per key, and tell what changed.
+def track_latest(
+    table: VersionedTable, scope: Sequence[str], on_change: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """A step for ``for_each_increment`` that keeps each key's latest values in ``table``, and reports what changed.
 
-    Every value column is a struct whose first fields order its versions. The result has the keys, the values, and
-    the earlier values as ``<column>_before``. It covers the increment's keys and all that share their ``scope``
-    columns, so that a caller can take back what the earlier values contributed.
+    Every column besides the keys is a struct whose first fields order its versions. ``on_change`` gets the keys, the
+    values, and the earlier values as ``<column>_before``, so that it can take back what those contributed; Spark's
+    own streaming aggregation does not tell them. It gets the increment's keys and all that share their ``scope``.
     """
-    values = [name for name in incoming.columns if name not in table.keys]
-    stored = table.read_before(number, incoming, only=incoming.select(*scope).distinct())
-    earlier = stored.withColumns({f"{name}_before": F.col(name) for name in values})
-    both = earlier.unionByName(incoming, allowMissingColumns=True)
-    greatest = (F.expr(f"max({name}) AS {name}") for name in both.columns if name not in table.keys)
-    merged = checkpoint(both.groupBy(*table.keys).agg(*greatest))
-
-    changed = " OR ".join(f"NOT ({name} <=> {name}_before)" for name in values)
-    table.upsert(number, merged.where(changed).select(incoming.columns))
-    return merged
+
+    def apply(increment: DataFrame, number: int) -> None:
+        values = [name for name in increment.columns if name not in table.keys]
+        stored = table.read_before(number, increment, partial(_touched, by=increment.select(*scope)))
+        earlier = stored.withColumns({f"{name}_before": F.col(name) for name in values})
+        both = earlier.unionByName(increment, allowMissingColumns=True)
+        greatest = (F.expr(f"max({name}) AS {name}") for name in both.columns if name not in table.keys)
+        merged = checkpoint(both.groupBy(*table.keys).agg(*greatest))
+
+        changed = merged.where(" OR ".join(f"NOT ({name} <=> {name}_before)" for name in values))
+        run_together(
+            increment.sparkSession,
+            lambda: table.upsert(number, changed.select(increment.columns)),
+            lambda: on_change(merged, number),
+        )
+
+    return apply
+
+
+def _touched(stored: DataFrame, by: DataFrame) -> DataFrame:
+    """The stored rows that match. Weeks and serial numbers rise with time, so their range spares reading old files."""
+    first, kind = by.dtypes[0]
+    if kind != "string":
+        stored = stored.where(F.col(first).between(*by.select(F.min(first), F.max(first)).first()))
+    return stored.join(by.distinct(), by.columns, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accountwatch.operators.tickets import SUPPORT_MEASURES, TALLIES, account_tallies, version_tallies
 from accountwatch.schema import ID
 from accountwatch.sources.versioned import VersionedTable
-from accountwatch.streaming.feeds import for_each_increment, merge_latest
+from accountwatch.streaming.feeds import for_each_increment, track_latest
 
 
 def start_ticket_measures(support_tickets: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -20,17 +20,17 @@ def start_ticket_measures(support_tickets: DataFrame, output: str, interval: str
     tickets = VersionedTable(spark, f"{output}/tickets", ["ticket_id"])
     measures = _table(spark, output)
 
-    def apply(increment: DataFrame, number: int) -> None:
-        changed = merge_latest(tickets, number, increment, scope=["ticket_id"]).where("NOT (ticket <=> ticket_before)")
+    def retally(touched: DataFrame, number: int) -> None:
+        changed = touched.where("NOT (ticket <=> ticket_before)")
         signed = changed.selectExpr("stack(2, 1, ticket, -1, ticket_before) AS (sign, ticket)")
-        differences = account_tallies(
-            signed.selectExpr(f"ticket.{ID}", *(f"if(sign = 1, ticket.{n}, -ticket.{n}) AS {n}" for n in TALLIES))
-        )
-        stored = measures.read_before(number, differences, only=differences.select(ID))
+        amounts = (f"if(sign = 1, ticket.{name}, -ticket.{name}) AS {name}" for name in TALLIES)
+        differences = account_tallies(signed.selectExpr(f"ticket.{ID}", *amounts))
+        stored = measures.read_before(number, differences, lambda rows: rows.join(differences, ID, "left_semi"))
         measures.upsert(number, account_tallies(stored.unionByName(differences)).to(differences.schema))
 
-    versions = version_tallies(support_tickets).select("ticket_id", F.struct("updated_at", ID, *TALLIES).alias("ticket"))
-    return for_each_increment(versions, apply, output, interval)
+    ticket = F.struct("updated_at", ID, *TALLIES).alias("ticket")
+    versions = version_tallies(support_tickets).select("ticket_id", ticket)
+    return for_each_increment(versions, track_latest(tickets, ["ticket_id"], retally), output, interval)
 
 
 def read_ticket_measures(spark: SparkSession, output: str) -> DataFrame:
