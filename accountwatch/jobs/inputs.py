@@ -11,7 +11,7 @@ from accountwatch.operators.predictions import delivered_once, with_bands
 from accountwatch.operators.uploads import GENERATED_ID, UPLOAD
 from accountwatch.schema import BATCH, ID, LABEL, PREDICTION_COLUMNS, PROBABILITY, REQUIRED_INPUTS
 from accountwatch.session import run_together
-from accountwatch.sources.readers import holds_csv, read_source
+from accountwatch.sources.readers import holds_csv, read_source, require_source
 from accountwatch.sources.workspace import checkpoint
 from accountwatch.validation import InvalidDataError, LabelCounts, check_training_data, require_columns
 
@@ -68,10 +68,16 @@ def batch_dates(batches: DataFrame) -> list[date]:
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     """A table of upload lines, or uploaded CSV files themselves; then a file's name is its ``upload_id``."""
+    require_source(spark, path, "Upload data")
     if not holds_csv(spark, path):
-        return read_source(spark, path, "upload_lines", "Uploads")
-    lines = number_rows(_with_file_position(spark.read.text(path)), _FILE_POSITION[1:], "line_no", ["_file"])
-    return lines.selectExpr(f"substring_index(_file, '/', -1) AS {UPLOAD}", "line_no", "value AS line")
+        return read_source(spark, path, "upload_lines", "Upload data")
+    text = spark.read.text(path)
+    names = [file.rsplit("/", 1)[-1] for file in text.inputFiles()]
+    if len(set(names)) < len(names):
+        raise InvalidDataError(f"Uploads need names of their own, but some in {path} share one")
+    lines = number_rows(_with_file_position(text), _FILE_POSITION[1:], "line_no", ["_file"])
+    name = "url_decode(replace(substring_index(_file, '/', -1), '+', '%2B'))"
+    return lines.selectExpr(f"{name} AS {UPLOAD}", "line_no", "value AS line")
 
 
 def with_ids(rows: DataFrame) -> DataFrame:

@@ -65,10 +65,10 @@ def score_uploads(
     medium_threshold: float = DEFAULT_BANDS.medium,
     high_threshold: float = DEFAULT_BANDS.high,
 ) -> DataFrame:
-    """Score uploaded CSV files, each read by its own header, into ``predictions`` by ``upload_id``.
+    """Score uploaded CSV files, each read by its own header, into ``upload_predictions`` by ``upload_id``.
 
     A bad file or line stops no other: empty files and those that lack inputs are listed in ``rejected_files``, and
-    the bad lines of accepted files in ``quarantine``. Returns the stored predictions.
+    the bad lines of accepted files in ``quarantine``. A run replaces all three tables, and returns the predictions.
     """
     bands = Bands(medium_threshold, high_threshold)
     uploads = Uploads(read_upload_lines(spark, source))
@@ -83,7 +83,7 @@ def score_uploads(
     by_file = predictions.repartition(tasks, UPLOAD, F.expr(f"line_no DIV {_LINES_PER_FILE}"))
     stored, *_ = run_together(
         spark,
-        lambda: replace_partitions(by_file, output, PREDICTIONS_TABLE, UPLOAD),
+        lambda: write_table(by_file, output, "upload_predictions", partition_by=UPLOAD),
         lambda: write_table(rejected, output, "rejected_files"),
         lambda: write_table(quarantined, output, "quarantine"),
     )

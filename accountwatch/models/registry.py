@@ -5,6 +5,7 @@ single file that holds its entry, and readers find exactly one production model
 is assumed. A model that is saved on its own is a registry with one entry.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -25,6 +26,7 @@ from accountwatch.sources.records import frame_of
 from accountwatch.sources.writers import write_table
 
 MAX_VERSIONS = 100_000
+_NODES_PER_FILE = 250_000
 
 _ENTRIES, _TERMS, _TREES = "model_registry", "model_terms", "model_trees"
 _VERSION = "model_version"
@@ -153,7 +155,8 @@ class Registry:
             terms = frame_of(self.spark, [term._asdict() for term in model.terms], types)
             write_table(terms, table_path(self.folder, _TERMS), f"{_VERSION}={version}")
         if model.nodes is not None:
-            write_table(self.spark.createDataFrame(model.nodes), table_path(self.folder, _TREES), f"{_VERSION}={version}")
+            nodes = self.spark.createDataFrame(model.nodes).coalesce(math.ceil(len(model.nodes) / _NODES_PER_FILE))
+            write_table(nodes, table_path(self.folder, _TREES), f"{_VERSION}={version}")
 
 
 def _entry(model: RiskModel, version: int, **more: Any) -> Entry:

@@ -72,7 +72,9 @@ def prediction_report(predictions: DataFrame, batches: DataFrame) -> DataFrame:
     rows = predictions.select(BATCH, PROBABILITY, BAND).unionByName(batches, allowMissingColumns=True)
     means = rows.groupBy(BATCH).agg(F.avg(PROBABILITY).alias("current_value"))
     means = means.withColumns({"feature": F.lit(PROBABILITY), "category": F.lit("mean")})
-    shares = band_counts(rows).selectExpr(BATCH, f"'{BAND}' AS feature", f"{BAND} AS category", "share AS current_value")
+    shares = band_counts(rows).selectExpr(
+        BATCH, f"'{BAND}' AS feature", f"{BAND} AS category", "share AS current_value"
+    )
     report = _as_report(means, [BATCH], "prediction_distribution_shift")
     return report.unionByName(_as_report(shares, [BATCH], "prediction_category_share")).join(batches, BATCH, "semi")
 
@@ -129,7 +131,12 @@ def prediction_drift(log: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
         lambda: categorical_drift(baseline, scored, [BAND], [BATCH]),
     )
     return numbers.join(categories.selectExpr(BATCH, "psi_score AS band_psi"), BATCH).selectExpr(
-        BATCH, "current_rows AS predictions", "current_mean AS mean_probability", "psi_score", "band_psi", "drift_severity"
+        BATCH,
+        "current_rows AS predictions",
+        "current_mean AS mean_probability",
+        "psi_score",
+        "band_psi",
+        "drift_severity",
     )
 
 

@@ -106,7 +106,7 @@ def band_counts_by_thresholds(predictions: DataFrame) -> DataFrame:
     choices = choices.withColumn("high", F.expr(f"explode(sequence(medium + 1, {last}))"))
     return choices.selectExpr(
         BATCH,
-        *(f"int(({_BAND_GRID.start} + {_BAND_GRID.step} * {band}) DIV 10) AS {band}_percent" for band in BAND_NAMES[1:]),
+        *(f"{_BAND_GRID.start // 10} + {_BAND_GRID.step // 10} * {band} AS {band}_percent" for band in BAND_NAMES[1:]),
         "n_total - reaching[medium] AS low_count",
         "reaching[medium] - reaching[high] AS medium_count",
         "reaching[high] AS high_count",

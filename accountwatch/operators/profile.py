@@ -40,7 +40,8 @@ def missing_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
     def counts(name: str) -> str:
         non_finite = f"count_if(abs({sql_name(name)}) >= double('inf'))" if name in floating else "0L"
-        return f"count(*) AS row_count, count(*) - count({sql_name(name)}) AS null_rows, {non_finite} AS non_finite_rows"
+        nulls = f"count(*) - count({sql_name(name)})"
+        return f"count(*) AS row_count, {nulls} AS null_rows, {non_finite} AS non_finite_rows"
 
     profile = _per_column(rows, by, {name: counts(name) for name in columns})
     return profile.withColumn("missing_share", F.expr("try_divide(null_rows + non_finite_rows, row_count)"))
@@ -96,15 +97,18 @@ def label_distribution(accounts: DataFrame) -> DataFrame:
 
 def risk_rates(accounts: DataFrame, segment: str = "customer_segment") -> DataFrame:
     """The segments ranked by their share of high-risk accounts. Accounts without a segment form one of their own."""
-    counts = accounts.groupBy(segment).agg(F.expr("count(*) AS accounts"), F.expr(f"count_if({LABEL} = 1) AS high_risk"))
-    rates = counts.withColumn("risk_rate", F.expr("high_risk / accounts"))
+    counts = F.expr("count(*) AS accounts"), F.expr(f"count_if({LABEL} = 1) AS high_risk")
+    rates = accounts.groupBy(segment).agg(*counts).withColumn("risk_rate", F.expr("high_risk / accounts"))
     ranked = rank_summary(rates, [F.desc("risk_rate"), F.asc_nulls_last(segment)], "rank_no")
     return ranked.select("rank_no", *rates.columns)
 
 
 def audit_renewal_status(batches: DataFrame) -> DataFrame:
     """Count each batch's rows by their exported renewal status and the one that their days to renewal imply."""
-    derived = batches.withColumn("derived", renewal_status("renewal_due_days"))
-    statuses = category_label("renewal_status").alias("stored_status"), category_label("derived").alias("derived_status")
-    counts = derived.groupBy(BATCH, *statuses).agg(F.expr("count(*) AS row_count"))
+    statuses = batches.withColumn("derived", renewal_status("renewal_due_days")).groupBy(
+        BATCH,
+        category_label("renewal_status").alias("stored_status"),
+        category_label("derived").alias("derived_status"),
+    )
+    counts = statuses.agg(F.expr("count(*) AS row_count"))
     return counts.withColumn("agrees", F.expr("stored_status = derived_status"))

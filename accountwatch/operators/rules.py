@@ -18,7 +18,8 @@ HIGH_RISK_PERCENT = 80
 def add_rule_score(accounts: DataFrame) -> DataFrame:
     """Add ``rule_score``, rounded to six decimals and never null."""
     score = rule_score(high_spend=cutoff(accounts, "monthly_spend", HIGH_SPEND_PERCENT))
-    return null_non_finite(accounts).withColumn("rule_score", score).withColumn("rule_score", round_fast("rule_score", 6))
+    scored = null_non_finite(accounts).withColumn("rule_score", score)
+    return scored.withColumn("rule_score", round_fast("rule_score", 6))
 
 
 def add_rule_label(scored: DataFrame, percent: int = HIGH_RISK_PERCENT) -> DataFrame:

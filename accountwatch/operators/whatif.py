@@ -20,6 +20,9 @@ class _Rise(NamedTuple):
     least: int
     most: int
 
+    def amount(self, draw: Column) -> Column:
+        return (self.least + draw * (self.most - self.least + 1)).cast("int")
+
 
 class _Fall(NamedTuple):
     least: float
@@ -27,6 +30,9 @@ class _Fall(NamedTuple):
     floor: float
     ceiling: float
 
+    def amount(self, draw: Column) -> Column:
+        return self.least + draw * (self.most - self.least)
+
 
 # By how much the counts of a stressed row rise, and by how much and within what scale its scores fall.
 _RISES = {"support_ticket_count": _Rise(1, 4), "failed_interactions": _Rise(0, 2)}
@@ -44,9 +50,8 @@ def sample_accounts(accounts: DataFrame, size: int = SAMPLE_SIZE, seed: int = SE
 
 def stress_at_random(rows: DataFrame, key: str, share: float = STRESSED_SHARE, seed: int = SEED) -> DataFrame:
     """Worsen a random share of the rows, marked as ``shifted``, by random amounts that depend only on key and seed."""
-    draws = {name: uniform(key, seed, stream) for stream, name in enumerate(STRESSED_INPUTS, start=1)}
-    amounts = {name: (rise.least + draws[name] * (rise.most - rise.least + 1)).cast("int") for name, rise in _RISES.items()}
-    amounts |= {name: fall.least + draws[name] * (fall.most - fall.least) for name, fall in _FALLS.items()}
+    changes = enumerate((_RISES | _FALLS).items(), start=1)
+    amounts = {name: change.amount(uniform(key, seed, stream)) for stream, (name, change) in changes}
     marked = null_non_finite(rows).withColumn("shifted", uniform(key, seed, 0) < share)
     return marked.withColumns(
         {name: F.when(F.col("shifted"), _worsened(name, by)).otherwise(F.col(name)) for name, by in amounts.items()}

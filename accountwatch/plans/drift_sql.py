@@ -7,7 +7,8 @@ from accountwatch.schema import CATEGORICAL_INPUTS, NUMERIC_INPUTS, REQUIRED_INP
 
 
 def _term(before: str, after: str) -> str:
-    return f"(greatest({after}, 1e-6) - greatest({before}, 1e-6)) * ln(greatest({after}, 1e-6) / greatest({before}, 1e-6))"
+    before, after = f"greatest({before}, 1e-6)", f"greatest({after}, 1e-6)"
+    return f"({after} - {before}) * ln({after} / {before})"
 
 
 def _numeric(baseline: str, current: str, result: str) -> str:

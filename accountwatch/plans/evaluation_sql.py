@@ -99,7 +99,8 @@ _SIDE_BY_SIDE = ", ".join(
 
 MODEL_SCORECARD = f"""
     WITH tuned AS MATERIALIZED {_TUNED},
-    measured AS (SELECT *, tp + fp + fn + tn AS n FROM {_metrics_at("tuned", "model_name, split, threshold", "threshold")})
+    measured AS (
+        SELECT *, tp + fp + fn + tn AS n FROM {_metrics_at("tuned", "model_name, split, threshold", "threshold")})
     SELECT model_name, row_number() OVER (
             ORDER BY validation.f1 DESC, validation.roc_auc DESC, validation.recall DESC, model_name)::INT AS rank_no,
         {_SIDE_BY_SIDE}, validation.n AS validation_rows, test.n AS test_rows
@@ -124,7 +125,9 @@ _SCORED_SNAPSHOT = f"""(
     FROM account_snapshots JOIN {linear_scores("account_snapshots", "customer_id")} USING (customer_id)
     JOIN model_registry USING (model_version))"""
 
-_GROUPED = texts(_SCORED_SNAPSHOT, ("region", "customer_segment", "contract_type"), "risk_probability, threshold, risk_label")
+_GROUPED = texts(
+    _SCORED_SNAPSHOT, ("region", "customer_segment", "contract_type"), "risk_probability, threshold, risk_label"
+)
 
 FAIRNESS_BY_GROUP = f"""
     SELECT feature AS attribute, coalesce(category, 'missing') AS group_value, count(*) AS accounts,

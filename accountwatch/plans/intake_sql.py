@@ -67,7 +67,9 @@ TRAINING_DATA_CHECKS = f"""
              WHEN other_labels > 0 OR zeros = 0 OR ones = 0 THEN 'not_binary' ELSE 'ok' END AS verdict
     FROM headers LEFT JOIN labels USING (upload_id) GROUP BY upload_id, header, absent"""
 
-_COMPLETED = ", ".join(f"if(list_contains(absent, '{name}'), 'unknown', {name}) AS {name}" for name in CATEGORICAL_INPUTS)
+_COMPLETED = ", ".join(
+    f"if(list_contains(absent, '{name}'), 'unknown', {name}) AS {name}" for name in CATEGORICAL_INPUTS
+)
 
 UPLOAD_COLUMN_COMPLETION = f"""
     WITH {PARSED_UPLOADS}
@@ -75,7 +77,8 @@ UPLOAD_COLUMN_COMPLETION = f"""
     FROM {featured("parsed")} WHERE status = 'ok'"""
 
 NULL_PROFILE = " UNION ALL ".join(
-    f"""SELECT {source} AS source, '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_rows,
+    f"""SELECT {source} AS source, '{name}' AS column_name, count(*) AS row_count,
+        count(*) - count({name}) AS null_rows,
             count(*) FILTER ({f"NOT isfinite({name})" if name in CONTINUOUS_INPUTS else "false"}) AS non_finite_rows,
             (null_rows + non_finite_rows) / row_count AS missing_share
         FROM {table} GROUP BY 1"""

@@ -5,7 +5,8 @@ from accountwatch.plans.intake_sql import PARSED_UPLOADS
 from accountwatch.plans.shared_sql import ACTION, PRODUCTION, band, cleaned, linear_scores, term_values
 from accountwatch.schema import INPUTS, METRICS
 
-_DELIVERED = f"round(p, 6) AS risk_probability, {band('risk_probability')} AS risk_category, {ACTION} AS recommended_action"
+_DELIVERED = f"""
+    round(p, 6) AS risk_probability, {band("risk_probability")} AS risk_category, {ACTION} AS recommended_action"""
 
 WEEKLY_PREDICTIONS = f"""
     SELECT customer_id, {_DELIVERED}, row_id, batch_date, {", ".join(INPUTS)}

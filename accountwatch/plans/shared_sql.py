@@ -13,7 +13,8 @@ def finite(value: str) -> str:
 
 def cleaned(accounts: str) -> str:
     """Account rows with NaN and infinite inputs as null."""
-    return f"(SELECT * REPLACE ({', '.join(f'{finite(name)} AS {name}' for name in CONTINUOUS_INPUTS)}) FROM {accounts})"
+    replaced = ", ".join(f"{finite(name)} AS {name}" for name in CONTINUOUS_INPUTS)
+    return f"(SELECT * REPLACE ({replaced}) FROM {accounts})"
 
 
 def featured(accounts: str) -> str:
@@ -47,7 +48,8 @@ def numbers(rows: str, columns: Sequence[str], keep: str = "1") -> str:
 
 def texts(rows: str, columns: Sequence[str], keep: str = "1") -> str:
     """One row of ``keep``, ``feature`` and the text ``category`` per row and column."""
-    return f"(SELECT {keep}, unnest({list(columns)}) AS feature, unnest([{', '.join(columns)}]) AS category FROM {rows})"
+    values = ", ".join(columns)
+    return f"(SELECT {keep}, unnest({list(columns)}) AS feature, unnest([{values}]) AS category FROM {rows})"
 
 
 def band(probability: str, medium: float = 0.35, high: float = 0.65) -> str:

@@ -42,8 +42,7 @@ def read_source(
     absent. Other columns are kept as they are. A value that does not fit its type fails the action that reads it.
     """
     types = TABLES[table]
-    if not files.any_match(spark, path):
-        raise FileNotFoundError(f"{subject} does not exist: {path}")
+    require_source(spark, path, subject)
     try:
         rows = _read_csv(spark, path, types) if holds_csv(spark, path) else spark.read.parquet(path)
     except AnalysisException as error:
@@ -56,6 +55,12 @@ def read_source(
     return _with_declared_types(rows, types)
 
 
+def require_source(spark: SparkSession, path: str, subject: str) -> None:
+    """Fail if nothing matches the path."""
+    if not files.any_match(spark, path):
+        raise FileNotFoundError(f"{subject} does not exist: {path}")
+
+
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path names CSV files or a folder of them, going by their extension."""
     name = path.rstrip("/").rsplit("/", 1)[-1].lower()
@@ -74,8 +79,12 @@ def _read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataF
 
 
 def _with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert the columns that have another type. Counts go by way of doubles, since exports may write 3 as '3.0'."""
-    found = {name: kind for name, kind in rows.dtypes if types.get(name, kind) != kind}
+    """Convert the columns that have another type.
+
+    Counts go by way of doubles, since exports may write 3 as '3.0'. Those that are stored as bigint stay so.
+    """
+    differing = ((name, kind) for name, kind in rows.dtypes if types.get(name, kind) != kind)
+    found = {name: kind for name, kind in differing if (kind, types[name]) != ("bigint", "int")}
     if not found:
         return rows
     counts = [name for name in found if types[name] == "int"]

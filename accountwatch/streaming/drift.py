@@ -52,7 +52,8 @@ def _cell_counts(rows: DataFrame, bins: Bins, by: list[str]) -> DataFrame:
     categories = labelled_categories(rows, CATEGORICAL_INPUTS, by).selectExpr(
         *by, f"{FEATURE_NO} + {len(NUMERIC_INPUTS)} AS {FEATURE_NO}", "category", "true AS counted"
     )
-    return numbers.unionByName(categories).groupBy(*by, FEATURE_NO, "category").agg(F.expr("count_if(counted) AS count"))
+    cells = numbers.unionByName(categories).groupBy(*by, FEATURE_NO, "category")
+    return cells.agg(F.expr("count_if(counted) AS count"))
 
 
 def _table(spark: SparkSession, output: str) -> VersionedTable:

@@ -11,12 +11,13 @@ from math import inf, nan
 from pathlib import Path
 
 from accountwatch.functions.features import NUMERIC_FEATURES
-from accountwatch.schema import CATEGORICAL_INPUTS, CONTINUOUS_INPUTS, ID, INPUTS, LABEL, NUMERIC_INPUTS
+from accountwatch.schema import CATEGORICAL_INPUTS, CONTINUOUS_INPUTS, ID, INPUTS, LABEL, NUMERIC_INPUTS, TABLES
 from tests.support import Record, made_up_accounts, store
 
 WEEKS = [date(2025, 3, 3) + timedelta(weeks=week) for week in (0, 1, 2, 4)]
-ODD_TEXTS = ["", " annual", "ANNUAL", "missing", "NA", 'a,"b"', "it's \\ ${x}", "Café", "Café", "\U0001f600", "￮"]
-ODD_FIELDS = [" 7 ", "1e2", "+.5", "5.", "-INF", "Infinity", "1e999", "n/a", '"NA"', '"3"', "ten", "1d", "0x1p3", "NAN", " ", "٣"]
+ODD_TEXTS = ["", " annual", "smb", "missing", "NA", 'a,"b"', "it's \\ ${x}", "\xe9", "é", "\U0001f600", "￮"]
+ODD_NUMBERS = [" 7 ", "1e2", "+.5", "5.", "-INF", "Infinity", "1e999", "n/a", '"NA"', '"3"']
+ODD_FIELDS = [*ODD_NUMBERS, "ten", "1d", "0x1p3", "NAN", " ", "٣", '"1,2"', "\t1", " inf "]
 ON_THRESHOLDS = [0.0, 0.1, 0.3, 0.35, 0.5, 0.57, 0.6, 0.649999, 0.65, 0.7, 0.9, 0.95, 1.0]
 
 
@@ -93,14 +94,16 @@ def _upload_lines(draw: random.Random) -> list[Record]:
     def line(names: list[str], account: Record) -> str:
         fields = [draw.choice(ODD_FIELDS) if draw.random() < 0.03 else str(account.get(name, "x")) for name in names]
         whole = ",".join(fields)
-        damaged = ["", ",".join(fields[:7]), whole + ",", whole + '"', '"a"b' + whole, ",".join(f'"{f}"' for f in fields)]
+        quoted = ",".join(f'"{field}"' for field in fields)
+        damaged = ["", ",".join(fields[:7]), whole + ",", whole + '"', '"a"b' + whole, quoted]
         return draw.choice(damaged) if draw.random() < 0.25 else whole
 
     layouts = [[ID, *INPUTS, LABEL], [*INPUTS][::-1], [*INPUTS, "region", "note"], [ID, *NUMERIC_INPUTS[2:], "Region"]]
     files = [[",".join(names), *(line(names, account) for account in made_up_accounts(50))] for names in layouts]
     header = files[0][0]
     clean = [",".join(map(str, account.values())) for account in made_up_accounts(12)]
-    files += [[header], [header, ""], ["﻿" + header, *clean], [header, *clean, header], ['"' + header, "1"], ["", "1"]]
+    files += [[header], [header, ""], ["\ufeff" + header, *clean], [header, *clean, header]]
+    files += [['"' + header, "1"], ["", "1"]]
     return [
         {"upload_id": upload, "line_no": 3 * number + 1, "line": text}
         for upload, lines in enumerate(files)
@@ -148,11 +151,9 @@ def _holdout_scores(draw: random.Random) -> list[Record]:
         "Perfect": lambda label: draw.uniform(0.8, 1) if label else draw.uniform(0, 0.2),
         "noisy": lambda label: (draw.random() + 0.4 * label) / 1.4,
     }
-    cases = product(models, ("validation", "test"), [0, 0, 0, 1] * 16)
-    return [
-        {"score_id": n, "model_name": name, "split": split, ID: "ACC-00001", "risk_probability": models[name](label), LABEL: label}
-        for n, (name, split, label) in enumerate(cases)
-    ]
+    cases = enumerate(product(models, ("validation", "test"), [0, 0, 0, 1] * 16))
+    rows = ((number, name, split, "ACC-00001", models[name](label), label) for number, (name, split, label) in cases)
+    return [dict(zip(TABLES["holdout_scores"], row, strict=True)) for row in rows]
 
 
 def _tickets(draw: random.Random) -> list[Record]:
@@ -179,11 +180,11 @@ def _tickets(draw: random.Random) -> list[Record]:
 
 
 def _contracts(draw: random.Random) -> list[Record]:
-    as_of = date(2025, 3, 31)
+    days = [None, *(date(2025, 3, 31) + timedelta(offset) for offset in (-400, -60, -1, 0, 45, 46, 120, 121))]
     changes = {}
     for account in soiled(made_up_accounts(120, seed=3), draw):
         key = (_someone(draw) or "ACC-99999", _moment(draw, date(2025, 2, 28), 35))
-        started, renewal = (draw.choice([None, as_of + timedelta(draw.choice([-400, -60, -1, 0, 45, 46, 120, 121]))]) for _ in range(2))
+        started, renewal = draw.choices(days, k=2)
         changes[key] = {**account, ID: key[0], "changed_at": key[1], "started_on": started, "renewal_on": renewal}
     return _with_repeats(list(changes.values()), draw)
 
@@ -217,6 +218,7 @@ def _registry(draw: random.Random) -> list[Record]:
 
 
 def _terms(draw: random.Random) -> list[Record]:
+    scales = {name: draw.uniform(20, 90) for name in NUMERIC_FEATURES} | {"monthly_spend": 2000.0}
     features = [(name, "") for name in NUMERIC_FEATURES]
     features += product(CATEGORICAL_INPUTS[:3], ["annual", "North", "SMB", *ODD_TEXTS[::2]])
     return [
@@ -227,7 +229,7 @@ def _terms(draw: random.Random) -> list[Record]:
             "category": category,
             "fill": draw.random(),
             "center": draw.random(),
-            "scale": 2000.0 if feature == "monthly_spend" else draw.uniform(20, 90) if feature in NUMERIC_FEATURES else 1.5,
+            "scale": scales.get(feature, 1.5),
             "weight": draw.uniform(-1, 1),
         }
         for version in (1, 2, 3, 7)

@@ -1,7 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -25,6 +25,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configured(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session for one test."""
+    earlier: dict[str, str | None] = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

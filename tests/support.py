@@ -1,21 +1,33 @@
 """Building small tables, and comparing results with plain SQL and brute force."""
 
+import csv
 import math
 import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
-from typing import Any
+from typing import Any, NoReturn
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from accountwatch.schema import STORED_METRICS, TABLES
+from accountwatch.functions.features import NUMERIC_FEATURES
+from accountwatch.models.training import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST
+from accountwatch.plans.shared_sql import featured
+from accountwatch.schema import CATEGORICAL_INPUTS, STORED_METRICS, TABLES
 
 Record = dict[str, Any]
 
+# For tests of how models are stored, chosen and promoted. Their accuracy is tested at full size.
+QUICK_CANDIDATES = (
+    LOGISTIC_REGRESSION,
+    RANDOM_FOREST.using(numTrees=4, maxDepth=6),
+    GRADIENT_BOOSTING.using(maxIter=4),
+)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -46,6 +58,20 @@ def store(folder: Path, table: str, records: Iterable[Record], name: str | None
     return str(path)
 
 
+def store_csv(path: Path, records: Sequence[Record], without: Sequence[str] = ()) -> str:
+    """Write records as one CSV file with a header, and return its path."""
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, [name for name in records[0] if name not in without], extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(records)
+    return str(path)
+
+
+def stop(*args: Any, **kwargs: Any) -> NoReturn:
+    """Stands in for a step at which a job is stopped, or that it must not reach."""
+    raise InterruptedError
+
+
 def records_of(rows: DataFrame, *order: str) -> list[Record]:
     table = rows.toArrow()
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
@@ -85,6 +111,26 @@ def made_up_accounts(count: int, seed: int = 1) -> list[Record]:
     return accounts
 
 
+def featured_accounts(tables: str) -> pd.DataFrame:
+    """The snapshot with its derived features, ordered by id."""
+    return run_sql(f"FROM {featured('account_snapshots')} ORDER BY customer_id", tables).to_pandas()
+
+
+def design_matrix(accounts: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+    """The accounts imputed, standardised and one-hot encoded as ``train`` dictates, by (feature, category)."""
+    columns = {}
+    for name in NUMERIC_FEATURES:
+        observed = train[name].dropna().astype(float)
+        median = observed.median() if len(observed) else 0.0
+        filled = train[name].astype(float).fillna(median)
+        scaled = (accounts[name].astype(float).fillna(median) - filled.mean()) / (filled.std(ddof=0) or 1.0)
+        columns[name, ""] = scaled * bool(len(observed))
+    for name in CATEGORICAL_INPUTS:
+        for category in sorted(train[name].dropna().unique()):
+            columns[name, category] = (accounts[name].fillna(train[name].mode().min()) == category).astype(float)
+    return pd.DataFrame(columns)
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The area under the ROC curve, by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -92,6 +138,30 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean((positives > negatives) + (positives == negatives) / 2))
 
 
+def sigmoid(margin: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margin / 2)) / 2
+
+
+def newton_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | float = 1.0, penalty: float = 0.0) -> np.ndarray:
+    """The coefficients, then the intercept, with the least weighted log loss plus ``penalty / 2`` times squares."""
+    center, spread = x.mean(axis=0), np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), 1)
+    design = np.column_stack([(x - center) / spread, np.ones(len(x))])
+    ridge = np.diag([*(penalty / spread**2), 0])
+    point = np.zeros(design.shape[1])
+    for _ in range(100):
+        p = sigmoid(design @ point)
+        hessian = design.T @ (design * (weight * p * (1 - p))[:, None]) + ridge
+        point -= np.linalg.solve(hessian, design.T @ (weight * (p - y)) + ridge @ point) / 2
+    coefficients = point[:-1] / spread
+    return np.append(coefficients, point[-1] - coefficients @ center)
+
+
+def assert_near_in_rank(estimates: Sequence[float], sample: np.ndarray, quantile: float) -> None:
+    """One of the estimates is a value of the sample within 0.1% of the quantile in rank."""
+    least, most = (quantile - 0.001) * len(sample) - 1, (quantile + 0.001) * len(sample) + 1
+    assert any(x in sample and np.sum(sample < x) <= most and np.sum(sample <= x) >= least for x in estimates)
+
+
 def run_sql(sql: str, tables: str) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
