@@ -7,13 +7,12 @@ from accountwatch.functions.metrics import CONFUSION_CELLS
 from accountwatch.jobs.inputs import read_training_data
 from accountwatch.models.registry import Registry
 from accountwatch.models.scoring import add_probability
-from accountwatch.operators.evaluation import confusion_matrix, metrics_at
+from accountwatch.operators.evaluation import confusion_matrix, metrics_on_curve
 from accountwatch.operators.lookup import settle
 from accountwatch.operators.roc import roc_points
-from accountwatch.schema import LABEL, METRICS, PROBABILITY
+from accountwatch.schema import METRICS
 from accountwatch.session import run_together
 from accountwatch.sources import files
-from accountwatch.sources.workspace import checkpoint
 from accountwatch.sources.writers import write_table
 
 HOLDOUT_METRICS = "holdout_metrics.json"
@@ -34,15 +33,11 @@ def evaluate_holdout(
     )
     threshold = float(production.threshold if threshold is None else threshold)
     keys = ["model_version"]
-    scored = add_probability(accounts, production)
-    scores = checkpoint(scored.selectExpr(f"{production.version:d}L AS model_version", PROBABILITY, LABEL))
+    scores = add_probability(accounts, production).withColumn("model_version", F.lit(production.version).cast("bigint"))
+    curve = write_table(roc_points(scores, keys), output, "roc_curve")
 
-    def write_metrics() -> DataFrame:
-        measured = metrics_at(scores, keys, threshold)
-        row = settle(measured.select(*keys, F.lit(threshold).alias("threshold"), *CONFUSION_CELLS, *METRICS))
-        files.write_json(spark, f"{output}/{HOLDOUT_METRICS}", row.first().asDict())
-        write_table(confusion_matrix(row, keys), output, "confusion_matrix")
-        return row
-
-    metrics, _ = run_together(spark, write_metrics, lambda: write_table(roc_points(scores, keys), output, "roc_curve"))
+    measured = metrics_on_curve(curve, keys, threshold)
+    metrics = settle(measured.select(*keys, F.lit(threshold).alias("threshold"), *CONFUSION_CELLS, *METRICS))
+    files.write_json(spark, f"{output}/{HOLDOUT_METRICS}", metrics.first().asDict())
+    write_table(confusion_matrix(metrics, keys), output, "confusion_matrix")
     return metrics

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accountwatch.functions.literals import sql_double
 from accountwatch.functions.metrics import (
     CONFUSION_CELLS,
     DEFAULT_THRESHOLD,
@@ -17,7 +18,7 @@ from accountwatch.operators.category_drift import labelled_categories
 from accountwatch.operators.histograms import counts_from_thresholds
 from accountwatch.operators.ordering import rank_summary, top_rows
 from accountwatch.operators.reshape import FEATURE_NO, feature_name
-from accountwatch.operators.roc import roc_auc
+from accountwatch.operators.roc import area_under_points, roc_auc
 from accountwatch.schema import LABEL, METRICS, PROBABILITY, STORED_METRICS
 
 MODEL = "model_name"
@@ -33,7 +34,22 @@ SCORECARD_METRICS = tuple(f"{split}_{metric}" for split in HELD_OUT for metric i
 
 def metrics_at(scores: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each group's confusion counts and its five rounded metrics at one threshold."""
-    counts = roc_auc(scores, keys, confusion_conditions(threshold))
+    return _reported(roc_auc(scores, keys, confusion_conditions(threshold)), keys)
+
+
+def metrics_on_curve(points: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """``metrics_at`` from the scores' ``roc_points``, which takes one small aggregation."""
+    flagged = f"threshold >= {sql_double(threshold)}"
+    cells = (
+        f"sum(if({flagged}, positives, 0)) AS tp",
+        f"sum(if({flagged}, negatives, 0)) AS fp",
+        f"sum(if({flagged}, 0, positives)) AS fn",
+        f"sum(if({flagged}, 0, negatives)) AS tn",
+    )
+    return _reported(points.groupBy(*keys).agg(*map(F.expr, cells), area_under_points().alias("roc_auc")), keys)
+
+
+def _reported(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     metrics = rounded({**classification_metrics(), "roc_auc": F.col("roc_auc")})
     return counts.withColumns(metrics).select(*keys, *CONFUSION_CELLS, *METRICS)
 

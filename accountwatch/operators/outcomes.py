@@ -47,6 +47,8 @@ def labels_known_on(snapshot: DataFrame, batches: DataFrame, outcomes: DataFrame
 def realised_quality(standing: DataFrame, outcomes: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """How good each week's standing predictions proved to be, among the accounts that have an outcome."""
     judged = standing.select(ID, BATCH, PROBABILITY).join(standing_outcomes(outcomes), [ID, BATCH], "left")
+    # Accounts without an outcome are only counted. Giving them one score lets them be summed before the shuffle.
+    judged = judged.withColumn(PROBABILITY, F.expr(f"if({LABEL} IS NULL, 0D, {PROBABILITY})"))
     counts = roc_auc(judged, [BATCH], {"predicted": "true", **confusion_conditions(threshold)})
     metrics = counts.withColumns(classification_metrics())
     return metrics.select(BATCH, "predicted", *CONFUSION_CELLS, "precision", "recall", "f1", "roc_auc")

@@ -57,7 +57,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points of the ROC curve of each candidate and split."""
-    return roc.roc_points(_scores(spark, data_dir), MODEL_AND_SPLIT)
+    return roc.roc_points(_scores(spark, data_dir), MODEL_AND_SPLIT).drop("positives", "negatives")
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

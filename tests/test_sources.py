@@ -26,8 +26,13 @@ def read_accounts(spark, path):
 
 @pytest.mark.parametrize(
     "texts",
-    [[" padded ", 'a "b", c', "back\\slash\\", "#hash", "\U0001f600", " ", '"', "\t"], ["two\nlines", 'and "a\nquote']],
-    ids=["one line", "several lines"],
+    [
+        [" padded ", 'a "b", c', "back\\slash\\", "#hash", " ", '"', '""', '\\"', '","', "\t", "x" * 50_000],
+        ["\U0001f600", "e\u0301", "\ufeffmarked", "a\u2028b", "a\x85b", "\xa0", "a\0b"],
+        ["two\nlines", 'and "a\nquote', "\n"],
+        ["carriage\rreturn", "both\r\nkinds", "feed\n"],
+    ],
+    ids=["quotes and spaces", "unicode", "line feeds", "carriage returns"],
 )
 def test_csv_round_trip_is_exact(spark, tmp_path, texts):
     accounts = made_up_accounts(len(texts))

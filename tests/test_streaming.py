@@ -1,99 +1,121 @@
-"""Each stream ends in the state that a query over the whole table gives, whatever the increments and restarts."""
+"""Each stream ends in the state that a batch query over the whole tables gives, whatever increments and restarts."""
 
 from collections.abc import Callable
 from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accountwatch.plans.intake_sql import TICKET_MEASURES
-from accountwatch.sources.readers import table_path
+from accountwatch.operators.category_drift import categorical_drift
+from accountwatch.operators.numeric_drift import numeric_drift
+from accountwatch.operators.predictions import standing_predictions, with_previous
+from accountwatch.plans.evaluation import model_quality_by_week
+from accountwatch.plans.intake import ticket_measures
+from accountwatch.plans.portfolio import risk_bands
+from accountwatch.plans.scoring import weekly_scoring_job
+from accountwatch.schema import BAND, BATCH, CATEGORICAL_INPUTS, NUMERIC_INPUTS, PROBABILITY
+from accountwatch.sources.readers import read_table, table_path
 from accountwatch.sources.versioned import VersionedTable
 from accountwatch.streaming.alerts import read_alerts, start_alerts
 from accountwatch.streaming.band_counts import read_band_counts, start_band_counts
 from accountwatch.streaming.confusion import read_confusion, start_confusion
 from accountwatch.streaming.drift import read_drift, start_drift
 from accountwatch.streaming.feeds import open_feed
-from accountwatch.streaming.final_state_sql import ALERTS, BAND_COUNTS, INPUT_DRIFT, OUTCOME_CONFUSION, SCORES
 from accountwatch.streaming.scoring import read_scores, start_scoring
 from accountwatch.streaming.tickets import read_ticket_measures, start_ticket_measures
 from accountwatch.validation import InvalidDataError
-from tests.support import assert_matches_sql, run_sql, store
+from tests.support import assert_same_rows, run_sql, store
 
 INCREMENTS = 3
 
 
 class Stream(NamedTuple):
-    """How a stream that keeps state is started and read, its final state, and the tables that feed it."""
+    """How a stream that keeps state is started and read, the batch query for that state, and the tables it follows."""
 
     start: Callable[..., StreamingQuery]
-    read: Callable[..., DataFrame]
-    final_state: str
+    read: Callable[[SparkSession, str], DataFrame]
+    in_batch: Callable[[SparkSession, str], DataFrame]
     tables: tuple[str, ...] = ("prediction_log",)
 
 
+def all_band_counts(spark, folder):
+    bands = risk_bands(spark, folder, 0.35, 0.65).dropna(subset=BAND).groupBy(BATCH, BAND)
+    return bands.agg(F.expr("count(*) AS predictions"), F.avg(PROBABILITY).alias("mean_probability"))
+
+
+def all_drift(spark, folder):
+    sides = [read_table(spark, folder, name) for name in ("account_snapshots", "scoring_batches")]
+    columns = [BATCH, "feature", "current_rows", "psi_score", "drift_severity"]
+    numbers = numeric_drift(*sides, NUMERIC_INPUTS, [BATCH]).select(columns)
+    return numbers.union(categorical_drift(*sides, CATEGORICAL_INPUTS, [BATCH]).select(columns))
+
+
+def all_alerts(spark, folder):
+    weeks = with_previous(standing_predictions(read_table(spark, folder, "prediction_log")))
+    entering = f"{PROBABILITY} >= 0.65D AND nvl(previous_probability, 0) < 0.65D"
+    return weeks.where(entering).drop("prediction_id", "scored_at")
+
+
+def all_confusion(spark, folder):
+    weeks = model_quality_by_week(spark, folder)
+    return weeks.selectExpr(BATCH, "tp", "fp", "fn", "tn", "predicted - tp - fp - fn - tn AS pending")
+
+
 STATEFUL = {
-    "bands": Stream(start_band_counts, read_band_counts, BAND_COUNTS),
-    "drift": Stream(start_drift, read_drift, INPUT_DRIFT, ("scoring_batches",)),
-    "alerts": Stream(start_alerts, read_alerts, ALERTS),
-    "confusion": Stream(start_confusion, read_confusion, OUTCOME_CONFUSION, ("prediction_log", "account_outcomes")),
-    "tickets": Stream(start_ticket_measures, read_ticket_measures, TICKET_MEASURES, ("support_tickets",)),
+    "bands": Stream(start_band_counts, read_band_counts, all_band_counts),
+    "drift": Stream(start_drift, read_drift, all_drift, ("scoring_batches",)),
+    "alerts": Stream(start_alerts, read_alerts, all_alerts),
+    "confusion": Stream(start_confusion, read_confusion, all_confusion, ("prediction_log", "account_outcomes")),
+    "tickets": Stream(start_ticket_measures, read_ticket_measures, ticket_measures, ("support_tickets",)),
 }
 
 
 @pytest.fixture
 def land(spark, awkward_tables, tmp_path, configured):
-    """Lands some thirds of a table, whose rows are in no order, and opens the feed."""
+    """Lands some thirds of a table, whose rows are in no order, and opens the feed. Further parts are empty."""
     configured("spark.sql.shuffle.partitions", "2")
 
     def landed(table, parts=range(INCREMENTS)):
         rows = run_sql(f"FROM {table}", awkward_tables).to_pylist()
         for part in parts:
-            store(tmp_path / table, table, rows[part::INCREMENTS], f"part-{part}")
+            store(tmp_path / table, table, rows[part::INCREMENTS] if part < INCREMENTS else [], f"part-{part}")
         return open_feed(spark, str(tmp_path / table), table, files_per_increment=1)
 
     return landed
 
 
 @pytest.mark.parametrize("name", STATEFUL)
-def test_a_stop_in_mid_increment_changes_nothing(spark, awkward_tables, tmp_path, monkeypatch, land, name):
-    start, read, sql, tables = STATEFUL[name]
-    inputs = [*map(land, tables), *([table_path(awkward_tables, "account_snapshots")] if name == "drift" else [])]
-    output, write = f"{tmp_path}/out", VersionedTable._write
+def test_stops_and_empty_increments_change_nothing(spark, awkward_tables, tmp_path, monkeypatch, land, name):
+    stream, output, write = STATEFUL[name], f"{tmp_path}/out", VersionedTable._write
+    baseline = [table_path(awkward_tables, "account_snapshots")] if name == "drift" else []
+
+    def run(*parts):
+        stream.start(*(land(table, parts) for table in stream.tables), *baseline, output).awaitTermination()
 
     def stop_after_writing(table, number, *args):
         write(table, number, *args)
-        if number == 1:
+        if number == 2:
             raise InterruptedError
 
+    run(INCREMENTS)
+    assert stream.read(spark, output).isEmpty()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(VersionedTable, "_write", stop_after_writing)
-        start(*inputs, output).awaitTermination()
-    assert not read(spark, output).isEmpty()
-
-    start(*inputs, output).awaitTermination()
-    assert_matches_sql(read(spark, output), sql, awkward_tables)
+        run(0, 1, 2)
+    assert not stream.read(spark, output).isEmpty()
+    run(INCREMENTS + 1)
+    assert_same_rows(stream.read(spark, output).toArrow(), stream.in_batch(spark, awkward_tables).toArrow())
 
 
 def test_scores_are_appended_once_across_restarts(spark, awkward_tables, tmp_path, land):
     output = f"{tmp_path}/out"
     for parts in ([2], [], [0, 1]):
         start_scoring(land("scoring_batches", parts), awkward_tables, output).awaitTermination()
-    assert_matches_sql(read_scores(spark, output), SCORES, awkward_tables)
-
-
-@pytest.mark.parametrize("name", ["bands", "alerts", "confusion", "tickets"])
-def test_empty_increments_change_nothing(spark, awkward_tables, tmp_path, configured, name):
-    configured("spark.sql.shuffle.partitions", "2")
-    start, read, sql, tables = STATEFUL[name]
-    for part, limit in enumerate(["LIMIT 0", "", "LIMIT 0"]):
-        for table in tables:
-            store(tmp_path / table, table, run_sql(f"FROM {table} {limit}", awkward_tables).to_pylist(), f"part-{part}")
-        feeds = (open_feed(spark, str(tmp_path / table), table) for table in tables)
-        start(*feeds, f"{tmp_path}/out").awaitTermination()
-    assert_matches_sql(read(spark, f"{tmp_path}/out"), sql, awkward_tables)
+    streamed = read_scores(spark, output)
+    assert_same_rows(streamed.toArrow(), weekly_scoring_job(spark, awkward_tables).select(streamed.columns).toArrow())
 
 
 def test_streams_check_their_inputs_before_starting(awkward_tables, tmp_path, land):
