@@ -10,7 +10,8 @@ SHARE_FLOOR = 1e-6
 MODERATE_PSI = 0.10
 HIGH_PSI = 0.25
 
-MAX_BINS = 10
+# Numbers are binned by the baseline's deciles unless another number of bins is asked for.
+DEFAULT_BINS = 10
 
 # Reports show a null category under this name.
 MISSING_CATEGORY = "missing"
@@ -30,8 +31,11 @@ def severity(psi: str) -> Column:
     )
 
 
-def bin_number(value: str, edges: str) -> Column:
-    """The bin of a value, from 0, given the ascending inner edges. Bins hold their upper edge; null has no bin."""
+def bin_number(value: str, edges: str, bins: int) -> Column:
+    """The bin of a value, from 0, given the ascending inner edges of at most ``bins`` bins.
+
+    Bins hold their upper edge, and null has no bin. The binary search is spelled out so that it compiles.
+    """
 
     def search(first: int, last: int) -> str:
         if first == last:
@@ -39,7 +43,7 @@ def bin_number(value: str, edges: str) -> Column:
         middle = (first + last) // 2
         return f"if({value} > get({edges}, {middle}), {search(middle + 1, last)}, {search(first, middle)})"
 
-    return F.expr(f"if({value} IS NULL, null, {search(0, MAX_BINS - 1)})")
+    return F.expr(f"if({value} IS NULL, null, {search(0, bins - 1)})")
 
 
 def category_label(value: str) -> Column:

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from accountwatch.jobs.inputs import read_batches, read_predictions, read_training_data
-from accountwatch.operators.drift_report import feature_report, prediction_report, summarise_drift
+from accountwatch.operators.drift_report import feature_report, in_reading_order, prediction_report, summarise_drift
 from accountwatch.operators.lookup import settle
 from accountwatch.operators.predictions import band_counts, probability_histogram
-from accountwatch.operators.reshape import FEATURE_NO
 from accountwatch.schema import BATCH
 from accountwatch.session import run_together
 from accountwatch.sources.writers import replace_partitions, write_table
@@ -43,7 +42,7 @@ def monitor_drift(
     )
     report, _ = run_together(
         spark,
-        lambda: replace_partitions(features.drop(FEATURE_NO).unionByName(shift), output, "drift_report", BATCH),
+        lambda: replace_partitions(in_reading_order(features, shift), output, "drift_report", BATCH),
         lambda: write_table(summarise_drift(features, sizes, labels.rows), output, SUMMARY_TABLE),
     )
     return report

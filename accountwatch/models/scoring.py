@@ -1,6 +1,5 @@
 """Scoring accounts. A model becomes one column expression, so scoring needs no join and no shuffle."""
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -32,27 +31,40 @@ def probability(spark: SparkSession, model: RiskModel) -> Column:
 
 
 def linear_margin(model: RiskModel) -> Column:
-    """The log-odds of a linear model. The size of the expression does not depend on the number of categories."""
-    constant = model.intercept - math.fsum(term.weight * term.center / term.scale for term in model.terms)
-    parts = [sql_double(constant)]
+    """The log-odds of a linear model."""
+    return F.expr(" + ".join([sql_double(model.intercept), *contributions(model).values()]))
+
+
+def contributions(model: RiskModel) -> dict[str, str]:
+    """The SQL for what each feature adds to a linear model's log-odds."""
+    if model.kind != LINEAR:
+        raise ValueError(f"Only a linear model splits into contributions, but {model.name!r} is of type {model.kind!r}")
+    by_feature = defaultdict(list)
     for term in model.terms:
-        if not term.is_indicator:
-            filled = f"coalesce(double({sql_name(term.feature)}), {sql_double(term.fill)})"
-            parts.append(f"{filled} * {sql_double(term.weight / term.scale)}")
-    for name in CATEGORICAL_INPUTS:
-        if indicators := [term for term in model.terms if term.feature == name]:
-            parts.append(_category_effect(name, indicators))
-    return F.expr(" + ".join(parts))
-
-
-def _category_effect(feature: str, indicators: Sequence[Term]) -> str:
-    """What all indicators of one input add, worked out beforehand for each value; an unseen one adds nothing."""
-    effects: dict[str, float] = defaultdict(float)
-    for term in indicators:
+        by_feature[term.feature].append(term)
+    return {
+        feature: (_category_effect if feature in CATEGORICAL_INPUTS else _number_effect)(sql_name(feature), terms)
+        for feature, terms in by_feature.items()
+    }
+
+
+def _number_effect(column: str, terms: Sequence[Term]) -> str:
+    return " + ".join(
+        f"(coalesce(double({column}), {sql_double(term.fill)}) - {sql_double(term.center)})"
+        f" * {sql_double(term.weight / term.scale)}"
+        for term in terms
+    )
+
+
+def _category_effect(column: str, terms: Sequence[Term]) -> str:
+    """What all indicators of one input add up to, looked up in a table that is worked out beforehand."""
+    if_missing = sum(term.weight * (term.fill - term.center) / term.scale for term in terms)
+    if_unseen = sum(term.weight * -term.center / term.scale for term in terms)
+    effects = dict.fromkeys((term.category for term in terms), if_unseen)
+    for term in terms:
         effects[term.category] += term.weight / term.scale
     known = ", ".join(f"{sql_text(category)}, {sql_double(effect)}" for category, effect in effects.items())
-    if_missing = math.fsum(term.weight * term.fill / term.scale for term in indicators)
-    return f"if({feature} IS NULL, {sql_double(if_missing)}, coalesce(map({known})[{feature}], 0D))"
+    return f"if({column} IS NULL, {sql_double(if_missing)}, coalesce(map({known})[{column}], {sql_double(if_unseen)}))"
 
 
 def as_delivered(unrounded: Column) -> Column:

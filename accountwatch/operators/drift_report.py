@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from accountwatch.functions.bands import DEFAULT_BANDS, Bands
+from accountwatch.functions.bands import BAND_NAMES, DEFAULT_BANDS, Bands
 from accountwatch.functions.stability import severity
 from accountwatch.operators.category_drift import categorical_drift, category_psi, category_shares
+from accountwatch.operators.lookup import settle
 from accountwatch.operators.numeric_drift import numeric_drift
 from accountwatch.operators.ordering import top_rows
-from accountwatch.operators.predictions import band_counts, delivered_once
+from accountwatch.operators.predictions import delivered_once
 from accountwatch.operators.reshape import FEATURE_NO
 from accountwatch.schema import BAND, BATCH, ID, LABEL, PROBABILITY
 from accountwatch.session import run_together
@@ -23,7 +24,6 @@ from accountwatch.sources.workspace import checkpoint
 _BOOKKEEPING = (ID, LABEL, BATCH, "row_id", "received_at", "split")
 
 _VALUES = ("reference_value", "current_value", "absolute_change", "percent_change", "psi_score")
-REPORT_COLUMNS = ("metric_type", "feature", "category", *_VALUES, "drift_severity")
 
 
 class Watched(NamedTuple):
@@ -68,15 +68,18 @@ def feature_report(
 
 def prediction_report(predictions: DataFrame, batches: DataFrame) -> DataFrame:
     """The mean probability and the three band shares of each batch in ``batches``, even one without predictions."""
-    batches = batches.select(BATCH)
-    rows = predictions.select(BATCH, PROBABILITY, BAND).unionByName(batches, allowMissingColumns=True)
-    means = rows.groupBy(BATCH).agg(F.avg(PROBABILITY).alias("current_value"))
-    means = means.withColumns({"feature": F.lit(PROBABILITY), "category": F.lit("mean")})
-    shares = band_counts(rows).selectExpr(
-        BATCH, f"'{BAND}' AS feature", f"{BAND} AS category", "share AS current_value"
-    )
-    report = _as_report(means, [BATCH], "prediction_distribution_shift")
-    return report.unionByName(_as_report(shares, [BATCH], "prediction_category_share")).join(batches, BATCH, "semi")
+    shares = (F.expr(f"avg(double({BAND} = '{band}')) AS {band}") for band in BAND_NAMES)
+    figures = predictions.groupBy(BATCH).agg(F.avg(PROBABILITY).alias("mean"), *shares)
+    lines = [f"'prediction_distribution_shift', '{PROBABILITY}', 'mean', mean"]
+    lines += [f"'prediction_category_share', '{BAND}', '{band}', nvl({band}, 0D)" for band in BAND_NAMES]
+    stacked = f"stack({len(lines)}, {', '.join(lines)}) AS (metric_type, feature, category, current_value)"
+    return _as_report(batches.select(BATCH).join(figures, BATCH, "left").selectExpr(BATCH, stacked), [BATCH])
+
+
+def in_reading_order(features: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Both reports as one, batch by batch: each feature followed by its categories, and the predictions last."""
+    report = features.unionByName(predictions, allowMissingColumns=True).hint("rebalance", BATCH)
+    return report.sortWithinPartitions(BATCH, F.asc_nulls_last(FEATURE_NO), "metric_type", "category").drop(FEATURE_NO)
 
 
 def summarise_drift(report: DataFrame, batch_sizes: DataFrame, baseline_rows: int) -> DataFrame:
@@ -128,7 +131,7 @@ def prediction_drift(log: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
     numbers, categories = run_together(
         log.sparkSession,
         lambda: numeric_drift(baseline, scored, [PROBABILITY], [BATCH]),
-        lambda: categorical_drift(baseline, scored, [BAND], [BATCH]),
+        lambda: settle(categorical_drift(baseline, scored, [BAND], [BATCH])),
     )
     return numbers.join(categories.selectExpr(BATCH, "psi_score AS band_psi"), BATCH).selectExpr(
         BATCH,
@@ -144,6 +147,7 @@ def _numeric_rows(baseline: DataFrame, current: DataFrame, watched: Watched, by:
     changes = numeric_drift(baseline, current, watched.numeric, by).selectExpr(
         *by,
         FEATURE_NO,
+        "'numeric_mean_and_psi' AS metric_type",
         "feature",
         "reference_mean AS reference_value",
         "current_mean AS current_value",
@@ -151,30 +155,31 @@ def _numeric_rows(baseline: DataFrame, current: DataFrame, watched: Watched, by:
         "try_divide(current_mean - reference_mean, reference_mean) AS percent_change",
         "psi_score",
     )
-    return _as_report(changes, [*by, FEATURE_NO], "numeric_mean_and_psi")
+    return _as_report(changes, [*by, FEATURE_NO])
 
 
 def _categorical_rows(baseline: DataFrame, current: DataFrame, watched: Watched, by: Sequence[str]) -> DataFrame:
     keys = [*by, FEATURE_NO]
-    shares = category_shares(baseline, current, watched.categorical, by)
+    shares = settle(category_shares(baseline, current, watched.categorical, by))
     indices = category_psi(shares, watched.categorical, by).select(*keys, "feature", "psi_score")
     changes = shares.join(indices, keys).selectExpr(
         "*",
+        "'category_distribution_change' AS metric_type",
         "reference_share AS reference_value",
         "current_share AS current_value",
         "current_share - reference_share AS absolute_change",
     )
-    rows = _as_report(indices, keys, "categorical_psi")
-    rows = rows.unionByName(_as_report(changes, keys, "category_distribution_change"))
+    overall = indices.selectExpr("*", "'categorical_psi' AS metric_type")
+    rows = _as_report(overall, keys).unionByName(_as_report(changes, keys))
     return rows.withColumn(FEATURE_NO, F.col(FEATURE_NO) + len(watched.numeric))
 
 
-def _as_report(rows: DataFrame, keys: Sequence[str], metric_type: str) -> DataFrame:
+def _as_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring rows into the report's shape: a number that has no meaning for them is null, a category ''."""
     present = set(rows.columns)
     category = "category" if "category" in present else "'' AS category"
     values = (name if name in present else f"double(null) AS {name}" for name in _VALUES)
-    shaped = rows.selectExpr(*keys, f"'{metric_type}' AS metric_type", "feature", category, *values)
+    shaped = rows.selectExpr(*keys, "metric_type", "feature", category, *values)
     return shaped.withColumn("drift_severity", severity("psi_score"))
 
 

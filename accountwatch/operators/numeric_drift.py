@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountwatch.functions.stability import MAX_BINS, bin_number, psi_term, severity
+from accountwatch.functions.stability import DEFAULT_BINS, bin_number, psi_term, severity
 from accountwatch.operators.lookup import Lookup
 from accountwatch.operators.quantiles import CUTOFF_DECIMALS, INNER_DECILES, estimated_quantiles, exact_quantiles
 from accountwatch.operators.reshape import FEATURE_NO, feature_name, stack_numbers
@@ -17,11 +17,15 @@ from accountwatch.operators.reshape import FEATURE_NO, feature_name, stack_numbe
 
 @dataclass(frozen=True)
 class Bins:
-    """The inner bin ``edges`` of each feature, separately for each segment named by the columns ``within``."""
+    """The inner bin ``edges`` of each feature, separately for each segment named by the columns ``within``.
+
+    Ties in the baseline can leave a feature fewer bins than the ``most`` that were asked for.
+    """
 
     features: tuple[str, ...]
     within: tuple[str, ...]
     table: Lookup
+    most: int = DEFAULT_BINS
 
     @property
     def keys(self) -> list[str]:
@@ -31,26 +35,30 @@ class Bins:
         """One row per input row and feature, with its ``value`` and ``bin``; both are null where it is missing."""
         values = stack_numbers(rows, self.features, [*keep, *self.within])
         joined = self.table.join_to(values, self.keys, "left")
-        return joined.select(*keep, *self.keys, "value", bin_number("value", "edges").alias("bin"))
+        return joined.select(*keep, *self.keys, "value", bin_number("value", "edges", self.most).alias("bin"))
 
 
-def decile_bins(baseline: DataFrame, features: Sequence[str], within: Sequence[str] = ()) -> Bins:
-    """Bins between the baseline's distinct exact deciles.
+def quantile_bins(
+    baseline: DataFrame, features: Sequence[str], within: Sequence[str] = (), bins: int = DEFAULT_BINS
+) -> Bins:
+    """Bins between the baseline's distinct exact quantiles, by default its deciles.
 
-    Where ties leave no decile between the least and the greatest value, the range is cut into equal widths instead:
-    as many as there are distinct values, ten at most. The ``within`` columns must not be null.
+    Where ties leave no quantile between the least and the greatest value, the range is cut into equal widths
+    instead: as many as there are distinct values, ``bins`` at most. The ``within`` columns must not be null.
     """
+    if bins < 2:
+        raise ValueError(f"Drift needs at least two bins, not {bins}")
     keys = [*within, FEATURE_NO]
     values = stack_numbers(baseline, features, within)
-    table = Lookup.of(_with_edges(exact_quantiles(values, keys, INNER_DECILES)))
+    table = Lookup.of(_with_edges(exact_quantiles(values, keys, range(1, bins), bins), bins))
 
     undecided = table.where("edges IS NULL")
     if not undecided.frame.isEmpty():
         tied = undecided.join_to(values, keys, "left_semi")
         counted = tied.groupBy(*keys).agg(F.count_distinct("value").alias("distinct_values"))
-        decided = _with_edges(undecided.frame.drop("distinct_values").join(counted, keys))
+        decided = _with_edges(undecided.frame.drop("distinct_values").join(counted, keys), bins)
         table = Lookup.of(table.frame.where("edges IS NOT NULL").unionByName(decided))
-    return Bins(tuple(features), tuple(within), table)
+    return Bins(tuple(features), tuple(within), table, bins)
 
 
 def estimated_bins(baseline: DataFrame, features: Sequence[str]) -> Bins:
@@ -60,15 +68,15 @@ def estimated_bins(baseline: DataFrame, features: Sequence[str]) -> Bins:
     return Bins(tuple(features), (), Lookup.of(table))
 
 
-def _with_edges(deciles: DataFrame) -> DataFrame:
+def _with_edges(quantiles: DataFrame, bins: int) -> DataFrame:
     """Add ``edges``, null if they need the number of distinct values and that is not known yet."""
     marks = f"array_distinct(transform(array(least) || quantiles || array(greatest), q -> round(q, {CUTOFF_DECIMALS})))"
-    widths = f"int(if(distinct_values > {MAX_BINS}, {MAX_BINS}, distinct_values))"
+    widths = f"int(if(distinct_values > {bins}, {bins}, distinct_values))"
     even = f"""transform(
         array_repeat(0, {widths} - 1),
         (_, i) -> round(least + (i + 1) * (greatest - least) / {widths}, {CUTOFF_DECIMALS}))"""
     edges = f"if(size({marks}) >= 3, slice({marks}, 2, size({marks}) - 2), {even})"
-    return deciles.withColumns({"edges": F.expr(edges), "varies": F.expr("least < greatest")})
+    return quantiles.withColumns({"edges": F.expr(edges), "varies": F.expr("least < greatest")})
 
 
 def compare_numbers(baseline: DataFrame, current: DataFrame, bins: Bins, by: Sequence[str] = ()) -> DataFrame:
@@ -92,10 +100,15 @@ def compare_numbers(baseline: DataFrame, current: DataFrame, bins: Bins, by: Seq
 
 
 def numeric_drift(
-    baseline: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str] = (), within: Sequence[str] = ()
+    baseline: DataFrame,
+    current: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    within: Sequence[str] = (),
+    bins: int = DEFAULT_BINS,
 ) -> DataFrame:
-    """``compare_numbers`` over the baseline's exact decile bins."""
-    return compare_numbers(baseline, current, decile_bins(baseline, features, within), by)
+    """``compare_numbers`` over the baseline's ``quantile_bins``."""
+    return compare_numbers(baseline, current, quantile_bins(baseline, features, within, bins), by)
 
 
 def bin_details(compared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +127,7 @@ def bin_details(compared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _profile(rows: DataFrame, bins: Bins, by: Sequence[str], side: str) -> DataFrame:
-    counts = ", ".join(f"count_if(bin = {number})" for number in range(MAX_BINS))
+    counts = ", ".join(f"count_if(bin = {number})" for number in range(bins.most))
     measures = (f"count(value) AS {side}_rows", f"avg(value) AS {side}_mean", f"array({counts}) AS {side}_counts")
     return bins.assign(rows, by).groupBy(*by, *bins.keys).agg(*map(F.expr, measures))
 

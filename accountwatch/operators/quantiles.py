@@ -30,17 +30,17 @@ SKETCH_ACCURACY = 2_000
 _GROUP_FACTS = ("observed", "least", "greatest", "distinct_values")
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """The linearly interpolated quantiles of the finite column ``value``, per group of non-null ``keys``.
+def exact_quantiles(values: DataFrame, keys: Sequence[str], parts: Sequence[int], whole: int = 100) -> DataFrame:
+    """The linearly interpolated quantiles ``part / whole`` of the finite ``value``, per group of non-null ``keys``.
 
     Returns one row for each group that has a value: the keys, ``observed``, ``least``, ``greatest``, the array
     ``quantiles``, and ``distinct_values`` where the first pass happens to reveal it (else null).
     """
     values = values.where("value IS NOT NULL").select(*keys, "value", leading_bits("value", CELL_BITS).alias("cell"))
 
-    # Places are ranks from 0, in hundredths. A range is needed if it holds a rank next to a wanted place.
-    places = f"transform(array({', '.join(f'{percent:d}' for percent in percents)}), p -> p * (observed - 1))"
-    needed = f"exists({places}, place -> place > 100 * (below - 1) AND place < 100 * (below + size))"
+    # Places are ranks from 0, times ``whole``. A range is needed if it holds a rank next to a wanted place.
+    places = f"transform(array({', '.join(f'{part:d}' for part in parts)}), part -> part * (observed - 1))"
+    needed = f"exists({places}, place -> place > {whole:d} * (below - 1) AND place < {whole:d} * (below + size))"
 
     ranges = Lookup.of(_first_pass(values, keys).where(needed))
     while not ranges.frame.where(f"lo < hi AND size > {FAN_OUT}").isEmpty():
@@ -48,8 +48,9 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], percents: Sequence[i
     single_values = _look_inside(values, ranges, keys).where(needed)
 
     groups = single_values.groupBy(*keys, *_GROUP_FACTS).agg(F.expr("collect_list(struct(below, lo)) AS found"))
-    lower, upper = (f"array_max(filter(found, v -> 100 * v.below <= place + {reach}).lo)" for reach in (0, 99))
-    neighbours = f"transform({places}, place -> struct({lower} AS a, {upper} AS b, place % 100 / 100D AS weight))"
+    lower, upper = (f"array_max(filter(found, v -> {whole} * v.below <= place + {n}).lo)" for n in (0, whole - 1))
+    weight = f"place % {whole} / {whole}D"
+    neighbours = f"transform({places}, place -> struct({lower} AS a, {upper} AS b, {weight} AS weight))"
     quantiles = f"transform({neighbours}, n -> if(n.a = n.b, n.a, n.a * (1 - n.weight) + n.b * n.weight))"
     return groups.selectExpr(*keys, *_GROUP_FACTS, f"{quantiles} AS quantiles")
 

@@ -27,3 +27,8 @@ def stack_texts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 def feature_name(columns: Sequence[str]) -> Column:
     """The name behind ``feature_no``. Positions are cheaper to hash, so names are attached after aggregating."""
     return F.expr(f"array({', '.join(map(sql_text, columns))})[{FEATURE_NO}]")
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value to filter on. As a plain column, it would be copied into the filter with all that it rests on."""
+    return F.explode(F.array(value))

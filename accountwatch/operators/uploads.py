@@ -4,13 +4,14 @@ A header is reduced to the positions of the known columns and joined to the file
 parsed by as many tasks as hold its lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountwatch.functions.csv import all_numbers, parse_number, split_fields, unless_missing
 from accountwatch.operators.features import UNKNOWN_CATEGORY, null_non_finite
 from accountwatch.operators.lookup import Lookup
 from accountwatch.operators.ordering import number_rows
+from accountwatch.operators.reshape import computed_once
 from accountwatch.schema import CATEGORICAL_INPUTS, ID, INPUTS, LABEL, NUMERIC_INPUTS, REQUIRED_INPUTS
 from accountwatch.session import expect_wide_expressions
 
@@ -122,12 +123,7 @@ def _parse(data_lines: DataFrame) -> DataFrame:
         .when(all_numbers([texts[name] for name in NUMERIC_INPUTS]), "ok")
         .otherwise("bad_number")
     )
-    judged = data_lines.withColumn("fields", split_fields("line")).withColumn("status", _computed_once(status))
+    judged = data_lines.withColumn("fields", split_fields("line")).withColumn("status", computed_once(status))
     usable = judged.withColumn("fields", F.expr("if(status = 'ok', fields, null)"))
     values = {name: text.try_cast("double") if name in NUMERIC_INPUTS else text for name, text in texts.items()}
     return null_non_finite(usable.withColumns(values))
-
-
-def _computed_once(value: Column) -> Column:
-    """A filter on a plain column would be pushed down to the line, and there split it again for every input."""
-    return F.explode(F.array(value))

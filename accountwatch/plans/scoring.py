@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from accountwatch.jobs import dashboard, score
-from accountwatch.models import scoring
+from accountwatch.models import explanation, scoring
 from accountwatch.models.model import TREE_KINDS
 from accountwatch.models.registry import Registry
-from accountwatch.schema import PROBABILITY
+from accountwatch.schema import BATCH, ID, PROBABILITY
 from accountwatch.session import run_together
 from accountwatch.sources.readers import read_table, table_path
 from accountwatch.sources.workspace import new_folder
@@ -46,3 +46,15 @@ def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 def whatif_band_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows would change band if support and usage worsened everywhere."""
     return scoring.stress_impact(read_table(spark, data_dir, "scoring_batches"), Registry(spark, data_dir).production())
+
+
+def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to talk to each high-risk account about: the three features that raise its risk the most."""
+    batches = read_table(spark, data_dir, "scoring_batches")
+    return explanation.risk_reasons(batches, Registry(spark, data_dir).production(), ["row_id", BATCH, ID])
+
+
+def drift_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features have moved the production model's scores each week, compared with the snapshot."""
+    snapshot, batches = (read_table(spark, data_dir, table) for table in ("account_snapshots", "scoring_batches"))
+    return explanation.drift_impact(snapshot, batches, Registry(spark, data_dir).production())

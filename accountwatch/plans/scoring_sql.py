@@ -76,3 +76,23 @@ WHATIF_BAND_IMPACT = f"""
     SELECT batch_date, {band("p_before")} AS band_before, {band("p_after")} AS band_after, count(*) AS row_count,
         avg(p_before) AS mean_before, avg(p_after) AS mean_after
     FROM outcomes GROUP BY ALL"""
+
+
+def _contributions(accounts: str, key: str) -> str:
+    return f"""(
+        SELECT {key}, feature, sum(weight * value ORDER BY term_no) AS contribution
+        FROM {term_values(accounts, key)} GROUP BY ALL)"""
+
+
+RISK_REASONS = f"""
+    SELECT row_id, batch_date, customer_id, risk_probability, feature, contribution,
+        row_number() OVER (PARTITION BY row_id ORDER BY contribution DESC, feature)::INT AS rank_no
+    FROM ({WEEKLY_PREDICTIONS}) JOIN {_contributions("scoring_batches", "row_id")} USING (row_id)
+    WHERE risk_category = 'high' AND contribution > 0 QUALIFY rank_no <= 3"""
+
+DRIFT_IMPACT = f"""
+    SELECT batch_date, feature, reference_mean, current_mean, current_mean - reference_mean AS log_odds_shift
+    FROM (SELECT batch_date, feature, avg(contribution) AS current_mean
+          FROM {_contributions("scoring_batches", "row_id, batch_date")} GROUP BY ALL)
+    JOIN (SELECT feature, avg(contribution) AS reference_mean
+          FROM {_contributions("account_snapshots", "customer_id")} GROUP BY ALL) USING (feature)"""

@@ -94,7 +94,7 @@ PRODUCTION = "(SELECT * FROM model_registry ORDER BY promoted_at DESC, model_ver
 def term_values(accounts: str, key: str, models: str = PRODUCTION) -> str:
     """The ``value`` of every term of the models for every row."""
     return f"""(
-        SELECT {key}, model_version, term_no, weight,
+        SELECT {key}, model_version, term_no, feature, weight,
             (coalesce(x, (inputs.category = terms.category)::DOUBLE, fill) - center) / scale AS value
         FROM ({numbers(featured(accounts), NUMERIC_FEATURES, key)}
               UNION ALL BY NAME {texts(accounts, CATEGORICAL_INPUTS, key)}) inputs

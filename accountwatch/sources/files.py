@@ -29,6 +29,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """Some file in or below the folder that Spark would read, found without listing all of them."""
+    file_system, location = _locate(spark, folder)
+    root = file_system.makeQualified(location).toString()
+    found = file_system.listFiles(location, True)
+    while found.hasNext():
+        path = found.next().getPath().toString()
+        if not any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
+            return path
+    return None
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write one small JSON document as a single file."""
     file_system, location = _locate(spark, path)

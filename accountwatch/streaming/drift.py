@@ -8,7 +8,7 @@ from accountwatch.functions.stability import severity
 from accountwatch.jobs.inputs import read_training_data
 from accountwatch.operators.category_drift import category_psi, compare_counts, labelled_categories
 from accountwatch.operators.lookup import settle
-from accountwatch.operators.numeric_drift import Bins, decile_bins
+from accountwatch.operators.numeric_drift import Bins, quantile_bins
 from accountwatch.operators.reshape import FEATURE_NO
 from accountwatch.schema import BATCH, CATEGORICAL_INPUTS, NUMERIC_INPUTS, REQUIRED_INPUTS
 from accountwatch.sources.versioned import VersionedTable
@@ -26,7 +26,7 @@ def start_drift(scoring_batches: DataFrame, baseline: str, output: str, interval
     spark = scoring_batches.sparkSession
     require_columns(scoring_batches.columns, (BATCH, *REQUIRED_INPUTS), "Scoring feed")
     accounts, _ = read_training_data(spark, baseline, "Drift baseline")
-    bins = decile_bins(accounts, NUMERIC_INPUTS)
+    bins = quantile_bins(accounts, NUMERIC_INPUTS)
     expected = settle(_cell_counts(accounts, bins, []))
 
     def store(counts: DataFrame, number: int) -> None:

@@ -13,8 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from accountwatch.schema import TABLES, ddl
 from accountwatch.session import run_together
+from accountwatch.sources import files
+from accountwatch.sources.readers import require_source
 from accountwatch.sources.versioned import VersionedTable
 from accountwatch.sources.workspace import checkpoint
+from accountwatch.validation import require_columns
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ON_DISK = {
@@ -26,7 +29,15 @@ _ON_DISK = {
 
 
 def open_feed(spark: SparkSession, folder: str, table: str, files_per_increment: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the types declared for ``table``."""
+    """The Parquet files that land in a folder, as a stream with the types declared for ``table``.
+
+    Files that are there already must have the declared columns, since a stream would read an absent one as null.
+    """
+    subject = f"The feed of {table}"
+    require_source(spark, folder, subject)
+    if landed := files.first_data_file(spark, folder):
+        partitioned = spark.read.option("basePath", folder).parquet(landed)
+        require_columns(partitioned.columns, tuple(TABLES[table]), subject)
     reader = spark.readStream.schema(ddl(TABLES[table]))
     return (reader.option("maxFilesPerTrigger", files_per_increment) if files_per_increment else reader).parquet(folder)
 

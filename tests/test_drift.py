@@ -35,8 +35,8 @@ def index_over(edges, baseline, current):
 
 
 def samples(spark, named):
-    rows = [{"case": name, "x": float(value)} for name, sample in named.items() for value in sample]
-    return spark.createDataFrame(pa.Table.from_pylist(rows)).withColumnRenamed("case", "segment")
+    rows = [{"segment": name, "x": float(value)} for name, sample in named.items() for value in sample]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def test_edges_and_index_of_each_segment(spark):
@@ -47,6 +47,15 @@ def test_edges_and_index_of_each_segment(spark):
         assert rows[name]["psi_score"] == pytest.approx(index_over(edges, before, after)), name
 
 
+@pytest.mark.parametrize("bins", [3, 25])
+def test_any_number_of_bins(spark, bins):
+    before, after, _ = CASES["spread out"]
+    (row,) = records_of(numeric_drift(*(samples(spark, {"all": side}) for side in (before, after)), ["x"], bins=bins))
+    edges = np.quantile(before, np.arange(1, bins) / bins).round(9)
+    assert row["edges"] == pytest.approx(edges)
+    assert row["psi_score"] == pytest.approx(index_over(edges, before, after))
+
+
 def test_nothing_to_compare_is_no_drift(spark):
     baseline = samples(spark, {"constant": [4, 4], "emptied": [1, 2, 3]})
     current = samples(spark, {"constant": [1, 9], "emptied": [math.nan, math.inf], "new": [1, 2]})

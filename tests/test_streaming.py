@@ -118,6 +118,16 @@ def test_scores_are_appended_once_across_restarts(spark, awkward_tables, tmp_pat
     assert_same_rows(streamed.toArrow(), weekly_scoring_job(spark, awkward_tables).select(streamed.columns).toArrow())
 
 
+def test_a_feed_is_checked_by_the_files_that_have_landed(spark, awkward_tables, tmp_path):
+    with pytest.raises(FileNotFoundError, match="feed of prediction_log does not exist"):
+        open_feed(spark, f"{tmp_path}/log", "prediction_log")
+    assert open_feed(spark, str(tmp_path), "prediction_log").isStreaming
+    narrow = read_table(spark, awkward_tables, "prediction_log").drop("scored_at", PROBABILITY)
+    narrow.write.parquet(f"{tmp_path}/log", partitionBy=BATCH)
+    with pytest.raises(InvalidDataError, match="columns: scored_at, risk_probability$"):
+        open_feed(spark, f"{tmp_path}/log", "prediction_log")
+
+
 def test_streams_check_their_inputs_before_starting(awkward_tables, tmp_path, land):
     feed, output = land("scoring_batches"), tmp_path / "out"
     with pytest.raises(ValueError, match="medium is 0.8"):
