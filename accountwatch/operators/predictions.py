@@ -8,8 +8,9 @@ from accountwatch.functions.numeric import finite, share
 from accountwatch.functions.stability import category_label
 from accountwatch.operators.histograms import counts_from_thresholds, equal_width_histogram
 from accountwatch.operators.lookup import Lookup
-from accountwatch.operators.ordering import latest, running_totals, top_rows
+from accountwatch.operators.ordering import latest, number_rows, top_rows
 from accountwatch.schema import ACTION, BAND, BATCH, ID, PROBABILITY
+from accountwatch.sources.workspace import checkpoint
 
 HISTOGRAM_BINS = 25
 TOP_RISKS = 25
@@ -19,6 +20,7 @@ PREDICTION_ORDER = ("scored_at", "prediction_id")
 
 # The band thresholds on offer, in thousandths: 5% to 95% in steps of 5%.
 _BAND_GRID = range(50, 951, 50)
+_QUEUE_GRID = range(0, 1001, 5)
 
 
 def delivered_once(log: DataFrame, *columns: str) -> DataFrame:
@@ -122,11 +124,17 @@ def band_moves(standing: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
 
 
 def review_queue(standing: DataFrame, capacity_percent: int = 10) -> DataFrame:
-    """Each batch's riskiest accounts in order, as many as the given share of its accounts, rounded up."""
-    accounts = standing.select(BATCH, ID, PROBABILITY)
-    ranked = running_totals(accounts, [BATCH], [F.desc(PROBABILITY), ID], {"queue_no": "1"})
-    queued = ranked.where(f"100 * (queue_no - 1) < {capacity_percent:d} * queue_no_total")
-    return queued.select(BATCH, "queue_no", ID, PROBABILITY)
+    """Each batch's riskiest accounts in order, as many as the given share of its accounts, rounded up.
+
+    A histogram first finds a probability that enough accounts reach, so that only those have to be sorted.
+    """
+    accounts = checkpoint(standing.select(BATCH, ID, PROBABILITY))
+    steps = counts_from_thresholds(accounts, [BATCH], PROBABILITY, _QUEUE_GRID, {"n": "true"})
+    enough = steps.withColumn("places", F.expr(f"least(({capacity_percent:d} * n_total + 99) DIV 100, n_total)"))
+    bars = enough.where("n >= places").groupBy(BATCH, "places").agg(F.max("threshold").alias("bar"))
+    reaching = Lookup.of(bars).join_to(accounts, [BATCH]).where(f"{PROBABILITY} >= bar")
+    ranked = number_rows(reaching, [F.desc(PROBABILITY), ID], "queue_no", [BATCH])
+    return ranked.where("queue_no <= places").select(BATCH, "queue_no", ID, PROBABILITY)
 
 
 def spend_at_risk(standing: DataFrame, contracts: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:

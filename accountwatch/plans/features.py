@@ -7,6 +7,7 @@ from accountwatch.functions.features import DERIVED_FEATURES, NUMERIC_FEATURES
 from accountwatch.jobs import prepare
 from accountwatch.models import preprocessing
 from accountwatch.models.registry import Registry
+from accountwatch.models.vectors import term_vector
 from accountwatch.operators import profile, rules, splits
 from accountwatch.operators.features import add_features
 from accountwatch.schema import ID, LABEL
@@ -73,7 +74,7 @@ def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_features(read_table(spark, data_dir, "scoring_batches")).select(
         "row_id",
         F.lit(model.version).cast("bigint").alias("model_version"),
-        preprocessing.term_vector(model.terms).alias("features"),
+        term_vector(model.terms).alias("features"),
     )
 
 
