@@ -28,12 +28,21 @@ from accountwatch.jobs import (
     train,
 )
 from accountwatch.models.training import CANDIDATES, Candidate
+from accountwatch.plans.catalog import QUERIES
 from accountwatch.schema import TABLES
 from accountwatch.session import build_session
-from accountwatch.sources.writers import write_csv
+from accountwatch.sources.writers import write_csv, write_table
 from accountwatch.streaming import alerts, band_counts, confusion, drift, scoring, tickets
 from accountwatch.streaming.feeds import open_feed
 
+
+def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
+    """Run a ready-made query over a folder of tables, and store its result under its name."""
+    if name not in QUERIES:
+        raise ValueError(f"There is no query {name!r}; 'accountwatch query --help' lists them")
+    return write_table(QUERIES[name](spark, tables), output, name)
+
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ingest": ingest.ingest_snapshot,
     "assemble": datasets.assemble_batch,
@@ -55,6 +64,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "retraining-set": datasets.build_retraining_set,
     "refit": refit.refit_on_schedule,
     "retrain": retrain.retrain_on_drift,
+    "query": run_query,
 }
 
 STREAMS: dict[str, Callable[..., StreamingQuery]] = {
@@ -93,6 +103,8 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "tickets": (str, "the versions of help-desk tickets"),
     "scores": (str, "the candidates' probabilities for held-out accounts"),
     "loads": (str, "a glob pattern that matches one file or folder per load of predictions"),
+    "tables": (str, "a folder that holds <table>.parquet for each table"),
+    "name": (str, "one of the queries below"),
     "model": (str, "a registry, or the folder of a saved model"),
     "registry": (str, "the registry to promote into"),
     "output": (str, "the folder for the job's tables"),
@@ -121,7 +133,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in (JOBS | STREAMS).items():
         purpose = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            epilog=_list_of_queries() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is not SparkSession:
                 _add_option(command, parameter)
@@ -147,6 +165,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _list_of_queries() -> str:
+    return "queries:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(query)}" for name, query in QUERIES.items())
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     parse, meaning = _OPTIONS[parameter.name]
     if isinstance(parameter.default, str | int | float):

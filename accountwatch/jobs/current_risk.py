@@ -33,7 +33,7 @@ def update_current_risk(spark: SparkSession, loads: str, output: str) -> DataFra
     A load is a file or folder that does not change once it has landed. A merge that is stopped leaves the previous
     table readable, and the next run begins with that load. Returns the table.
     """
-    paths = [path for path in files.matching(spark, loads) if not path.rsplit("/", 1)[-1].startswith(("_", "."))]
+    paths = [path for path in files.matching(spark, loads) if not files.is_hidden(path)]
     if not paths:
         raise FileNotFoundError(f"No load of predictions matches {loads}")
     table = current_risk_table(spark, output)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwatch.jobs.evaluate import HOLDOUT_METRICS, evaluate_holdout
+from accountwatch.jobs.inputs import open_batches, today
 from accountwatch.jobs.monitor import SUMMARY_TABLE, monitor_drift
 from accountwatch.jobs.prepare import SPLITS_TABLE
 from accountwatch.jobs.promote import CHAMPION_METRICS
@@ -38,6 +39,8 @@ def run_cycle(
     Each stage works from what the earlier ones stored. An ``output`` folder is one cycle: running it again resumes
     at the first unfinished stage and promotes no second model. Returns one row of key figures per batch.
     """
+    # Unusable batches are better found before the training than after it.
+    open_batches(spark, batches)
     training, evaluation, scoring, monitoring = (
         f"{output}/{stage}" for stage in ("training", "evaluation", "scoring", "monitoring")
     )
@@ -46,20 +49,24 @@ def run_cycle(
     predictions = f"{scoring}/{PREDICTIONS_TABLE}"
     run_id = "cycle-" + hashlib.sha256(f"{output}\n{data}".encode()).hexdigest()[:16]
 
+    progress = Progress(spark, output)
+    day = batch_date or date.fromisoformat(progress.pinned("begun on", str(today())))
+    dated = f"{batches} {day}"
+
+    # Each stage with what it is run on. If that changes, the stage and all later ones are run again.
     stages = (
         ("training", data, lambda: train_and_promote(spark, data, training, experiment, registry, run_id, candidates)),
         ("evaluation", data, lambda: evaluate_holdout(spark, registry, test_rows, evaluation)),
-        ("scoring", batches, lambda: score_batches(spark, batches, scoring, registry, batch_date=batch_date)),
-        ("monitoring", batches, lambda: monitor_drift(spark, train_rows, batches, predictions, monitoring, batch_date)),
+        ("scoring", dated, lambda: score_batches(spark, batches, scoring, registry, batch_date=day)),
+        ("monitoring", dated, lambda: monitor_drift(spark, train_rows, batches, predictions, monitoring, day)),
     )
-    progress = Progress(spark, output)
-    for position, (name, source, run) in enumerate(stages):
-        if progress.is_done(name, source):
+    for position, (name, signature, run) in enumerate(stages):
+        if progress.is_done(name, signature):
             _log.info("Stage %s is finished already", name)
             continue
         progress.forget(later for later, _, _ in stages[position:])
         run()
-        progress.record({name: source})
+        progress.record({name: signature})
 
     holdout = files.read_json(spark, f"{evaluation}/{HOLDOUT_METRICS}")
     figures = scoring_figures(spark.read.parquet(predictions))

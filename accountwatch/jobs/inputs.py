@@ -1,6 +1,7 @@
 """Reading and checking the inputs that several jobs share. Each may be a Parquet table or CSV files."""
 
 from datetime import UTC, date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from accountwatch.operators.predictions import delivered_once, with_bands
 from accountwatch.operators.uploads import GENERATED_ID, UPLOAD
 from accountwatch.schema import BATCH, ID, LABEL, PREDICTION_COLUMNS, PROBABILITY, REQUIRED_INPUTS
 from accountwatch.session import run_together
-from accountwatch.sources.readers import holds_csv, read_source, require_source
+from accountwatch.sources.readers import holds_csv, read_source
+from accountwatch.sources.records import frame_of
 from accountwatch.sources.workspace import checkpoint
 from accountwatch.validation import InvalidDataError, LabelCounts, check_training_data, require_columns
 
@@ -40,11 +42,11 @@ def open_batches(spark: SparkSession, path: str, batch_date: date | None = None)
 
 def read_predictions(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:
     """Banded predictions: the output of a scoring job, or a prediction log, in which each id counts once."""
-    rows = _dated(read_source(spark, path, "prediction_log", "Predictions", required=()), batch_date)
+    rows = read_source(spark, path, "prediction_log", "Prediction data", required=())
     if "prediction_id" not in rows.columns:
-        require_columns(rows.columns, PREDICTION_COLUMNS, "Predictions")
-        return rows
-    require_columns(rows.columns, (ID, PROBABILITY), "Predictions")
+        require_columns(rows.columns, PREDICTION_COLUMNS, "Prediction data")
+        return _dated(rows, batch_date)
+    require_columns(rows.columns, (ID, PROBABILITY, BATCH), "Prediction data")
     return with_bands(checkpoint(delivered_once(rows)))
 
 
@@ -68,16 +70,20 @@ def batch_dates(batches: DataFrame) -> list[date]:
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     """A table of upload lines, or uploaded CSV files themselves; then a file's name is its ``upload_id``."""
-    require_source(spark, path, "Upload data")
-    if not holds_csv(spark, path):
+    if not holds_csv(spark, path, "Upload data"):
         return read_source(spark, path, "upload_lines", "Upload data")
     text = spark.read.text(path)
-    names = [file.rsplit("/", 1)[-1] for file in text.inputFiles()]
+    names = [unquote(file.rsplit("/", 1)[-1]) for file in text.inputFiles()]
     if len(set(names)) < len(names):
         raise InvalidDataError(f"Uploads need names of their own, but some in {path} share one")
-    lines = number_rows(_with_file_position(text), _FILE_POSITION[1:], "line_no", ["_file"])
-    name = "url_decode(replace(substring_index(_file, '/', -1), '+', '%2B'))"
-    return lines.selectExpr(f"{name} AS {UPLOAD}", "line_no", "value AS line")
+    numbered = number_rows(_with_file_position(text), _FILE_POSITION[1:], "line_no", ["_file"])
+    file_name = "url_decode(replace(substring_index(_file, '/', -1), '+', '%2B'))"
+    lines = checkpoint(numbered.selectExpr(f"{file_name} AS {UPLOAD}", "line_no", "value AS line"))
+
+    # A file without any line gets a blank header, so that it is reported as empty instead of overlooked.
+    uploads = frame_of(spark, [{UPLOAD: name} for name in names], {UPLOAD: "string"})
+    blank = uploads.join(lines.where("line_no = 1"), UPLOAD, "left_anti")
+    return lines.unionByName(blank.selectExpr(UPLOAD, "1L AS line_no", "'' AS line"))
 
 
 def with_ids(rows: DataFrame) -> DataFrame:
@@ -88,6 +94,11 @@ def with_ids(rows: DataFrame) -> DataFrame:
     return numbered.select(F.format_string(GENERATED_ID, "_number").alias(ID), "*").drop(*_FILE_POSITION, "_number")
 
 
+def today() -> date:
+    """The current date in UTC."""
+    return datetime.now(UTC).date()
+
+
 def _with_file_position(rows: DataFrame) -> DataFrame:
     """A task reads its blocks of files in order, also when it is run again, so these three order the rows."""
     position = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
@@ -95,4 +106,4 @@ def _with_file_position(rows: DataFrame) -> DataFrame:
 
 
 def _dated(rows: DataFrame, batch_date: date | None) -> DataFrame:
-    return rows if BATCH in rows.columns else rows.withColumn(BATCH, F.lit(batch_date or datetime.now(UTC).date()))
+    return rows if BATCH in rows.columns else rows.withColumn(BATCH, F.lit(batch_date or today()))

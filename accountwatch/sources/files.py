@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,33 +31,43 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def first_data_file(spark: SparkSession, folder: str) -> str | None:
-    """Some file in or below the folder that Spark would read, found without listing all of them."""
-    file_system, location = _locate(spark, folder)
-    root = file_system.makeQualified(location).toString()
-    found = file_system.listFiles(location, True)
-    while found.hasNext():
-        path = found.next().getPath().toString()
-        if not any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
-            return path
-    return None
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return path.rsplit("/", 1)[-1].startswith(("_", "."))
+
+
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """Some file that Spark would read for the path or glob pattern, unless all are empty."""
+    file_system, location = _locate(spark, pattern)
+
+    def data_files(statuses: Iterable[Any]) -> Iterator[str]:
+        for status in statuses:
+            path = status.getPath()
+            if status.isDirectory():
+                inside = file_system.listStatus(path)
+                yield from data_files(entry for entry in inside if not is_hidden(entry.getPath().getName()))
+            elif status.getLen() and not is_hidden(path.getName()):
+                yield path.toString()
+
+    return next(data_files(file_system.globStatus(location) or ()), None)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file, which tells its format."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write one small JSON document as a single file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(json.dumps(document, indent=2, sort_keys=True, default=str).encode() + b"\n")
-    finally:
-        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read one small JSON document."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()

@@ -27,6 +27,11 @@ class Progress:
         """Whether the step was finished under this very signature."""
         return self._steps.get(step) == signature
 
+    def pinned(self, choice: str, value: str) -> str:
+        """The value that the first run took for a choice, such as the date, so that a restart makes the same."""
+        self._store({choice: value, **self._steps})
+        return self._steps[choice]
+
     def record(self, signatures: Mapping[str, str]) -> None:
         """Mark steps as finished."""
         self._store({**self._steps, **signatures})

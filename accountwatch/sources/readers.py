@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from accountwatch.session import expect_wide_expressions
 from accountwatch.sources import files
 from accountwatch.validation import InvalidDataError, require_columns
 
+_PARQUET_MARK = b"PAR1"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -42,13 +42,7 @@ def read_source(
     absent. Other columns are kept as they are. A value that does not fit its type fails the action that reads it.
     """
     types = TABLES[table]
-    require_source(spark, path, subject)
-    try:
-        rows = _read_csv(spark, path, types) if holds_csv(spark, path) else spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        raise InvalidDataError(f"{subject} is empty: {path}") from error
+    rows = _read_csv(spark, path, types) if holds_csv(spark, path, subject) else spark.read.parquet(path)
     if not rows.columns:
         raise InvalidDataError(f"{subject} is empty: {path}")
     require_columns(rows.columns, tuple(types) if required is None else required, subject)
@@ -61,12 +55,13 @@ def require_source(spark: SparkSession, path: str, subject: str) -> None:
         raise FileNotFoundError(f"{subject} does not exist: {path}")
 
 
-def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether the path names CSV files or a folder of them, going by their extension."""
-    name = path.rstrip("/").rsplit("/", 1)[-1].lower()
-    if name.endswith(".parquet"):
-        return False
-    return ".csv" in name or files.any_match(spark, f"{path}/*.csv*")
+def holds_csv(spark: SparkSession, path: str, subject: str) -> bool:
+    """Whether the path holds CSV files rather than Parquet, going by one of them. Fails if there are none."""
+    file = files.first_data_file(spark, path)
+    if file is None:
+        require_source(spark, path, subject)
+        raise InvalidDataError(f"{subject} is empty: {path}")
+    return not file.endswith(".parquet") and files.first_bytes(spark, file, len(_PARQUET_MARK)) != _PARQUET_MARK
 
 
 def _read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -75,7 +70,8 @@ def _read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataF
     # Spark cannot split a file whose fields hold line breaks, so that mode is used only if some field does.
     open_quotes = spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
     rows = spark.read.options(**_CSV_OPTIONS, multiLine=not open_quotes.isEmpty()).csv(path)
-    return rows.withColumns({name: unless_missing(name) for name in rows.columns if name in types and name != ID})
+    texts = (name for name, kind in rows.dtypes if kind == "string" and name in types and name != ID)
+    return rows.withColumns({name: unless_missing(name) for name in texts})
 
 
 def _with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -42,6 +42,13 @@ def test_train_evaluate_score_and_monitor_csv_files(spark, tmp_path):
     assert high_share == sum(float(row["risk_probability"]) >= 0.6 for row in predictions) / 400
 
 
+def test_a_ready_made_query_is_run_by_name(spark, awkward_tables, tmp_path):
+    arguments = ["query", "--tables", awkward_tables, "--output", str(tmp_path), "--csv", "--name"]
+    assert main([*arguments, "target_distribution"]) == 0
+    assert [row["label_name"] for row in exported(tmp_path / "query.csv")] == ["Low risk", "High risk"]
+    assert main([*arguments, "read_table"]) == 1
+
+
 def test_a_stream_runs_until_its_feed_is_used_up(spark, awkward_tables, tmp_path):
     store(tmp_path / "feed", "prediction_log", run_sql("FROM prediction_log", awkward_tables).to_pylist())
     assert main(["stream-bands", "--prediction-log", f"{tmp_path}/feed", "--output", f"{tmp_path}/out"]) == 0

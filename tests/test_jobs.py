@@ -104,7 +104,7 @@ def test_uploaded_files_are_scored_rejected_or_quarantined(spark, awkward_tables
     store_csv(uploads / "reversed.csv", [dict(reversed(account.items())) for account in accounts])
     store_csv(uploads / "nameless.csv", [accounts[0] | {"monthly_spend": "1,200"}, accounts[1]], without=(ID,))
     store_csv(uploads / "narrow.csv", accounts, without=("region", "monthly_spend"))
-    (uploads / "blank.csv").write_text("customer_id\n")
+    (uploads / "blank.csv").touch()
 
     rows = records_of(score.score_uploads(spark, str(uploads), str(tmp_path), awkward_tables), "upload_id", "line_no")
     assert [row["upload_id"] for row in rows] == ["nameless.csv"] + ["reversed.csv"] * 3 + ["week 1.csv"] * 3
@@ -168,7 +168,7 @@ def test_monitoring_again_replaces_the_report_and_its_side_tables(spark, awkward
 
 def test_monitoring_checks_the_columns_of_the_predictions(spark, table, tmp_path):
     predictions = store_csv(tmp_path / "predictions.csv", [{ID: "a", PROBABILITY: 0.5}])
-    with pytest.raises(InvalidDataError, match="Predictions lacks required columns: risk_category, recommended_action"):
+    with pytest.raises(InvalidDataError, match="Prediction data lacks .*: risk_category, recommended_action"):
         monitor_drift(spark, table("account_snapshots"), table("scoring_batches"), predictions, str(tmp_path))
 
 

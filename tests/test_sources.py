@@ -55,6 +55,14 @@ def test_compressed_csv_with_a_byte_order_mark(spark, tmp_path):
     assert records_of(read_accounts(spark, tmp_path), ID) == accounts
 
 
+def test_csv_is_recognised_under_any_name_and_in_partitions(spark, tmp_path):
+    week = tmp_path / "batch_date=2025-01-06"
+    week.mkdir()
+    store_csv(week / "export.txt", made_up_accounts(2))
+    assert [str(row["batch_date"]) for row in records_of(read_batches(spark, str(tmp_path)))] == ["2025-01-06"] * 2
+    assert read_batches(spark, f"{week}/*").count() == 2
+
+
 @pytest.mark.parametrize(("column", "text"), [("monthly_spend", "lots"), ("support_ticket_count", "2.5")])
 def test_a_value_that_does_not_fit_its_type_is_named(spark, tmp_path, column, text):
     rows = read_accounts(spark, store_csv(tmp_path / "a.csv", [made_up_accounts(1)[0] | {column: text}]))

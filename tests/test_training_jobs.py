@@ -81,7 +81,7 @@ def test_a_training_run_promotes_a_model_that_reproduces_its_metrics(spark, snap
     assert written >= {"exploration", "scorecard", "confusion_matrix", "roc_curve", "model", "preprocessing"}
 
 
-def test_a_cycle_resumes_at_the_first_unfinished_stage(spark, snapshot, tmp_path, monkeypatch):
+def test_a_cycle_resumes_at_the_first_unfinished_stage_even_days_later(spark, snapshot, tmp_path, monkeypatch):
     batches, _ = history(tmp_path)
 
     def run():
@@ -92,6 +92,7 @@ def test_a_cycle_resumes_at_the_first_unfinished_stage(spark, snapshot, tmp_path
         run()
     for finished in ("train_and_promote", "evaluate_holdout", "score_batches"):
         monkeypatch.setattr(cycle, finished, stop)
+    monkeypatch.setattr(cycle, "today", lambda: date.max)
     weeks = records_of(run(), BATCH)
 
     (model,) = Registry(spark, f"{tmp_path}/cycle/registry").models()
