@@ -30,7 +30,8 @@ from accountwatch.jobs import (
 from accountwatch.models.training import CANDIDATES, Candidate
 from accountwatch.plans.catalog import QUERIES
 from accountwatch.schema import TABLES
-from accountwatch.session import build_session
+from accountwatch.session import build_session, size_shuffles
+from accountwatch.sources import files
 from accountwatch.sources.writers import write_csv, write_table
 from accountwatch.streaming import alerts, band_counts, confusion, drift, scoring, tickets
 from accountwatch.streaming.feeds import open_feed
@@ -90,20 +91,26 @@ def _candidates(names: str) -> list[Candidate]:
     return [_candidate(name) for name in names.split(",")]
 
 
+# The parameters that name a job's input, and what each holds.
+_INPUTS = {
+    "source": "the rows to work on, as Parquet or CSV",
+    "data": "labelled accounts, as Parquet or CSV",
+    "baseline": "the labelled accounts that drift is measured against",
+    "current": "the batches to compare with the baseline",
+    "batches": "the weekly batches",
+    "predictions": "the output of a scoring job, or a prediction log",
+    "outcomes": "the labels that became known later",
+    "contracts": "the contract history",
+    "tickets": "the versions of help-desk tickets",
+    "scores": "the candidates' probabilities for held-out accounts",
+    "loads": "a glob pattern that matches one file or folder per load of predictions",
+    "tables": "a folder that holds <table>.parquet for each table",
+    **{table: f"the folder in which Parquet files of {table} land" for table in TABLES},
+}
+
 # How each parameter of a job is read from the command line, and what it means.
 _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
-    "source": (str, "the rows to work on, as Parquet or CSV"),
-    "data": (str, "labelled accounts, as Parquet or CSV"),
-    "baseline": (str, "the labelled accounts that drift is measured against"),
-    "current": (str, "the batches to compare with the baseline"),
-    "batches": (str, "the weekly batches"),
-    "predictions": (str, "the output of a scoring job, or a prediction log"),
-    "outcomes": (str, "the labels that became known later"),
-    "contracts": (str, "the contract history"),
-    "tickets": (str, "the versions of help-desk tickets"),
-    "scores": (str, "the candidates' probabilities for held-out accounts"),
-    "loads": (str, "a glob pattern that matches one file or folder per load of predictions"),
-    "tables": (str, "a folder that holds <table>.parquet for each table"),
+    **{name: (str, meaning) for name, meaning in _INPUTS.items()},
     "name": (str, "one of the queries below"),
     "model": (str, "a registry, or the folder of a saved model"),
     "registry": (str, "the registry to promote into"),
@@ -157,6 +164,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    size_shuffles(spark, sum(files.total_bytes(spark, path) for name, path in options.items() if name in _INPUTS))
     try:
         (_run_job if command in JOBS else _run_stream)(spark, command, **options)
     except (FileNotFoundError, ValueError) as error:

@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+# Compressed files swell several times over in memory.
+_BYTES_PER_PARTITION = 64 * 1024 * 1024
+_MAX_PARTITIONS = 200_000
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,14 +31,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session has chosen one.
+
+    Spark's default of 200 is too many for a laptop and far too few for terabytes. Too generous a number does little
+    harm, since small partitions are merged at run time.
+    """
+    partitions = max(spark.sparkContext.defaultParallelism, min(input_bytes // _BYTES_PER_PARTITION, _MAX_PARTITIONS))
+    _set_unless_chosen(spark, "spark.sql.shuffle.partitions", partitions)
+
+
 def expect_wide_expressions(spark: SparkSession) -> None:
     """Have Spark split a stage whose generated code would be too large to run fast, unless the session has chosen.
 
     A model or a row of CSV fields can fuse into one method of over 8,000 bytes, which the JVM only interprets,
     several times slower. The setting changes no result.
     """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, 8000)
+    _set_unless_chosen(spark, "spark.sql.codegen.hugeMethodLimit", 8000)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -46,3 +58,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _set_unless_chosen(spark: SparkSession, key: str, value: int) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)

@@ -31,6 +31,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of everything in or below the paths that match the glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    statuses = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in statuses)
+
+
 def is_hidden(path: str) -> bool:
     """Whether Spark's readers skip a file or folder of this name."""
     return path.rsplit("/", 1)[-1].startswith(("_", "."))

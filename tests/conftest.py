@@ -26,21 +26,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def configured(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Changes a setting of the session for one test."""
+def configured(spark: SparkSession) -> Iterator[Callable[[str, str | None], None]]:
+    """Changes a setting of the session for one test; None unsets it."""
     earlier: dict[str, str | None] = {}
 
-    def change(key: str, value: str) -> None:
+    def change(key: str, value: str | None) -> None:
         earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
         if value is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
 
+    yield change
+    for key, value in earlier.items():
+        change(key, value)
+
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
