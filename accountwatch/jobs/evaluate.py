@@ -14,6 +14,7 @@ from accountwatch.schema import METRICS
 from accountwatch.session import run_together
 from accountwatch.sources import files
 from accountwatch.sources.writers import write_table
+from accountwatch.validation import require_probability
 
 HOLDOUT_METRICS = "holdout_metrics.json"
 
@@ -26,8 +27,8 @@ def evaluate_holdout(
     The decision threshold is ``threshold``, else the stored one, else 0.5. Writes the metrics as JSON, the confusion
     matrix and the ROC curve, and returns the metrics as one row.
     """
-    if threshold is not None and not 0 <= threshold <= 1:
-        raise ValueError(f"The decision threshold must lie between 0 and 1, but is {threshold}")
+    if threshold is not None:
+        require_probability(threshold, "The decision threshold")
     production, (accounts, _) = run_together(
         spark, Registry(spark, model).production, lambda: read_training_data(spark, data, "Evaluation data")
     )

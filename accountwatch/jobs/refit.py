@@ -34,6 +34,8 @@ def refit_on_schedule(
     A fit uses the snapshot and all outcomes known when its day began. It is saved as ``models/<date>`` and never
     repeated, so a restart, or next month's run, fits only what is new. Returns the stored ``probabilities``.
     """
+    if every_days < 1:
+        raise ValueError(f"Refits must be at least a day apart, not {every_days} days")
     snapshot, rows, labels = read_history(spark, data, batches, outcomes)
     dates = batch_dates(rows)
     interval = timedelta(days=every_days)

@@ -10,6 +10,7 @@ from accountwatch.functions.rules import TYPICAL_VALUES
 from accountwatch.operators.features import null_non_finite
 from accountwatch.operators.ordering import rank_summary
 from accountwatch.schema import ID, INPUTS
+from accountwatch.validation import require_probability
 
 SEED = 2026
 SAMPLE_SIZE = 750
@@ -50,6 +51,7 @@ def sample_accounts(accounts: DataFrame, size: int = SAMPLE_SIZE, seed: int = SE
 
 def stress_at_random(rows: DataFrame, key: str, share: float = STRESSED_SHARE, seed: int = SEED) -> DataFrame:
     """Worsen a random share of the rows, marked as ``shifted``, by random amounts that depend only on key and seed."""
+    require_probability(share, "The stressed share")
     changes = enumerate((_RISES | _FALLS).items(), start=1)
     amounts = {name: change.amount(uniform(key, seed, stream)) for stream, (name, change) in changes}
     marked = null_non_finite(rows).withColumn("shifted", uniform(key, seed, 0) < share)

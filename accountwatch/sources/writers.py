@@ -12,6 +12,9 @@ from accountwatch.functions.literals import sql_name
 
 _log = logging.getLogger(__name__)
 
+# Versioned tables go by the _SUCCESS file, which some clusters switch off.
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -38,7 +41,7 @@ def read_back(like: DataFrame, output: str, table: str) -> DataFrame:
 
 
 def _write_parquet(rows: DataFrame, output: str, table: str, partition_by: str | None, overwrite: str) -> DataFrame:
-    writer = rows.write.option("partitionOverwriteMode", overwrite)
+    writer = rows.write.option("partitionOverwriteMode", overwrite).option(_MARK_COMPLETE, True)
     writer.parquet(f"{output}/{table}", mode="overwrite", partitionBy=partition_by)
     _log.info("Wrote %s/%s", output, table)
     return read_back(rows, output, table)

@@ -10,6 +10,7 @@ from accountwatch.operators.predictions import PREDICTION_ORDER, usable_predicti
 from accountwatch.schema import BATCH, ID, PROBABILITY
 from accountwatch.sources.versioned import VersionedTable
 from accountwatch.streaming.feeds import for_each_increment, track_latest
+from accountwatch.validation import require_probability
 
 _KEYS = (ID, BATCH)
 
@@ -22,6 +23,7 @@ def start_alerts(
     A late or corrected prediction can change the alert of its own week and of the next scored one. Each version of
     the table ``alerts`` holds just the alerts that an increment added, corrected or (as null) withdrew.
     """
+    require_probability(high_threshold, "The high threshold")
     spark = prediction_log.sparkSession
     standing = VersionedTable(spark, f"{output}/standing_predictions", _KEYS)
 

@@ -36,6 +36,12 @@ def require_rows(rows: DataFrame, subject: str) -> None:
         raise InvalidDataError(f"{subject} is empty")
 
 
+def require_probability(value: float, subject: str) -> None:
+    """Fail unless the value lies between 0 and 1."""
+    if not 0 <= value <= 1:
+        raise ValueError(f"{subject} must lie between 0 and 1, but is {value}")
+
+
 def check_training_data(accounts: DataFrame, subject: str = "Training data") -> LabelCounts:
     """Require all inputs and a complete 0/1 label with both classes. Reads only the label column, once."""
     require_columns(accounts.columns, (*REQUIRED_INPUTS, LABEL), subject)

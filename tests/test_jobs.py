@@ -12,9 +12,11 @@ from accountwatch.jobs import current_risk, score
 from accountwatch.jobs.dashboard import refresh_dashboard
 from accountwatch.jobs.datasets import assemble_batch
 from accountwatch.jobs.evaluate import evaluate_holdout
+from accountwatch.jobs.explore import explore_snapshot
 from accountwatch.jobs.ingest import ingest_snapshot
 from accountwatch.jobs.monitor import monitor_drift
-from accountwatch.plans import drift_sql, portfolio_sql
+from accountwatch.jobs.promote import promote_champion
+from accountwatch.plans import drift_sql, exploration_sql, portfolio_sql
 from accountwatch.plans.scoring_sql import WEEKLY_PREDICTIONS
 from accountwatch.schema import BAND, BATCH, ID, LABEL, PREDICTION_COLUMNS, PROBABILITY
 from accountwatch.sources.readers import table_path
@@ -143,6 +145,15 @@ def test_the_dashboard_panels(spark, awkward_tables, table, tmp_path):
         assert_matches_sql(stored.select(BATCH, BAND, "predictions"), counts, awkward_tables)
 
 
+def test_the_dashboard_takes_a_csv_batch_in_which_ids_repeat(spark, awkward_tables, table, tmp_path):
+    accounts = [account | {ID: ["ACC-1", None, account[ID]][n % 3]} for n, account in enumerate(made_up_accounts(300))]
+    source = store_csv(tmp_path / "batch.csv", accounts)
+    refresh_dashboard(spark, source, table("account_snapshots"), awkward_tables, str(tmp_path))
+    scored = records_of(score.score_batches(spark, source, str(tmp_path), awkward_tables), PROBABILITY)
+    top = records_of(spark.read.parquet(f"{tmp_path}/top_risks"), "rank_no")
+    assert [row[PROBABILITY] for row in top] == [row[PROBABILITY] for row in scored[:-26:-1]]
+
+
 def test_evaluation_at_a_given_threshold(spark, awkward_tables, table, tmp_path):
     (row,) = records_of(evaluate_holdout(spark, awkward_tables, table("account_snapshots"), str(tmp_path), 0.0))
     assert (row["threshold"], row["recall"], row["tn"]) == (0.0, 1.0, 0)
@@ -153,6 +164,29 @@ def test_evaluation_at_a_given_threshold(spark, awkward_tables, table, tmp_path)
     assert (last["fpr"], last["tpr"]) == (1.0, 1.0)
 
 
+def test_evaluation_rejects_an_impossible_threshold(spark, awkward_tables, table, tmp_path):
+    with pytest.raises(ValueError, match="between 0 and 1, but is 65"):
+        evaluate_holdout(spark, awkward_tables, table("account_snapshots"), str(tmp_path), 65)
+
+
+def test_exploration_writes_the_data_behind_every_chart(spark, awkward_tables, table, tmp_path):
+    explore_snapshot(spark, table("account_snapshots"), str(tmp_path))
+    for name in ("target_distribution", "numeric_histograms", "risk_rate_by_segment", "correlation_matrix"):
+        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        assert_matches_sql(stored, getattr(exploration_sql, name.upper()), awkward_tables)
+    assert spark.read.csv(f"{tmp_path}/risk_indicators", header=True).count() == 14
+
+
+def test_a_champion_from_elsewhere_is_registered_once_and_cannot_score(spark, table, tmp_path):
+    registry = f"{tmp_path}/registry"
+    for _ in range(2):
+        (entry,) = records_of(promote_champion(spark, table("holdout_scores"), registry, str(tmp_path), "run 1"))
+    assert (entry["model_version"], entry["stage"]) == (1, "production")
+    assert json.loads((tmp_path / "champion_metrics.json").read_text())["best_model"] == entry["model_name"]
+    with pytest.raises(ValueError, match="cannot be applied here"):
+        score.score_batches(spark, table("scoring_batches"), str(tmp_path), registry)
+
+
 def test_monitoring_again_replaces_the_report_and_its_side_tables(spark, awkward_tables, table, tmp_path):
     sources = table("account_snapshots"), table("scoring_batches"), table("prediction_log")
     monitor_drift(spark, store(tmp_path, "account_snapshots", made_up_accounts(50)), *sources[1:], str(tmp_path))

@@ -123,7 +123,8 @@ def test_versions_merge_compact_and_are_written_once(spark, tmp_path, monkeypatc
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_a_failed_update_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path):
+def test_a_failed_update_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path, configured):
+    configured("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     table = VersionedTable(spark, str(tmp_path), ["id"])
     table.replace(0, spark.range(3))
     with pytest.raises(PySparkException):

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from accountwatch.models.registry import Registry
+from accountwatch.models.scoring import score_accounts
 from accountwatch.operators.category_drift import categorical_drift
 from accountwatch.operators.numeric_drift import numeric_drift
 from accountwatch.operators.predictions import standing_predictions, with_previous
@@ -118,6 +120,16 @@ def test_scores_are_appended_once_across_restarts(spark, awkward_tables, tmp_pat
     assert_same_rows(streamed.toArrow(), weekly_scoring_job(spark, awkward_tables).select(streamed.columns).toArrow())
 
 
+def test_a_forest_in_production_scores_a_stream(spark, awkward_tables, tmp_path, land):
+    (forest,) = Registry(spark, awkward_tables).models(["forest"])
+    registry = Registry(spark, f"{tmp_path}/registry")
+    registry.promote(forest, "forest")
+    start_scoring(land("scoring_batches"), registry.folder, f"{tmp_path}/out").awaitTermination()
+    streamed = read_scores(spark, f"{tmp_path}/out")
+    in_batch = score_accounts(read_table(spark, awkward_tables, "scoring_batches"), forest)
+    assert_same_rows(streamed.toArrow(), in_batch.select(streamed.columns).toArrow())
+
+
 def test_a_feed_is_checked_by_the_files_that_have_landed(spark, awkward_tables, tmp_path):
     with pytest.raises(FileNotFoundError, match="feed of prediction_log does not exist"):
         open_feed(spark, f"{tmp_path}/log", "prediction_log")
