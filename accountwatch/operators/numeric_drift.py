@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from accountwatch.functions.stability import DEFAULT_BINS, bin_number, psi_term, severity
 from accountwatch.operators.lookup import Lookup
+from accountwatch.operators.ordering import rank_summary
 from accountwatch.operators.quantiles import CUTOFF_DECIMALS, INNER_DECILES, estimated_quantiles, exact_quantiles
 from accountwatch.operators.reshape import FEATURE_NO, feature_name, stack_numbers
 
+_SEGMENT = "_segment"
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -107,8 +110,18 @@ def numeric_drift(
     within: Sequence[str] = (),
     bins: int = DEFAULT_BINS,
 ) -> DataFrame:
-    """``compare_numbers`` over the baseline's ``quantile_bins``."""
-    return compare_numbers(baseline, current, quantile_bins(baseline, features, within, bins), by)
+    """``compare_numbers`` over the baseline's ``quantile_bins``, separately for each segment named by ``within``.
+
+    A row with a null in those columns belongs to no segment; ``category_label`` gives such rows one.
+    """
+    if not within:
+        return compare_numbers(baseline, current, quantile_bins(baseline, features, bins=bins), by)
+
+    # A segment is looked up and hashed once for each feature of a row, which takes half the time with a number.
+    segments = Lookup.of(rank_summary(current.select(*within).distinct(), within, _SEGMENT))
+    before, after = (segments.join_to(side, within) for side in (baseline, current))
+    compared = compare_numbers(before, after, quantile_bins(before, features, [_SEGMENT], bins), by)
+    return segments.join_to(compared, [_SEGMENT]).drop(_SEGMENT)
 
 
 def bin_details(compared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

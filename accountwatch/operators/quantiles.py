@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the values are only ever counted:
 a first pass counts them in fixed cells and finds the cells that hold the wanted ranks, and each further pass looks
-inside just those cells. Two passes are enough up to about a hundred million values a group, and each further one
+inside just those cells. Two passes are enough for tens of millions of values in a group, and each further one
 multiplies that by ``FAN_OUT``. The values are never sorted or shuffled, and ties cost nothing.
 """
 

@@ -61,8 +61,8 @@ def support_measures(versions: DataFrame) -> DataFrame:
 
     A ticket counts by its latest version alone. A response or resolution before the opening is skipped.
     """
-    tickets = latest(version_tallies(versions), ["ticket_id"], ["updated_at"])
-    return account_tallies(tickets).select(ID, *SUPPORT_MEASURES)
+    tickets = latest(versions, ["ticket_id"], ["updated_at"])
+    return account_tallies(version_tallies(tickets)).select(ID, *SUPPORT_MEASURES)
 
 
 def assemble_accounts(contracts: DataFrame, ticket_versions: DataFrame, as_of: date) -> DataFrame:
