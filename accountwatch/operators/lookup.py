@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from accountwatch.functions.literals import sql_name
 from accountwatch.sources.workspace import checkpoint
 
 MAX_SMALL_ROWS = 50_000
@@ -31,11 +32,11 @@ class Lookup:
 
     @classmethod
     def of(cls, summary: DataFrame) -> Self:
-        """Compute and measure a summary."""
-        head = summary.limit(MAX_SMALL_ROWS + 1).toArrow()
-        if head.num_rows <= MAX_SMALL_ROWS and head.nbytes <= MAX_SMALL_BYTES:
-            return cls(summary.sparkSession.createDataFrame(head, summary.schema), small=True)
-        return cls(checkpoint(summary), small=False)
+        """Compute a summary once, and measure it on the way. No row of it leaves the cluster."""
+        size = Observation()
+        stored = checkpoint(summary.observe(size, F.count("*").alias("rows"), _total_bytes(summary).alias("bytes")))
+        small = size.get["rows"] <= MAX_SMALL_ROWS and size.get["bytes"] <= MAX_SMALL_BYTES
+        return cls(stored.coalesce(1) if small else stored, small)
 
     def where(self, condition: str | Column) -> Self:
         """A part of this lookup, without computing or measuring it again."""
@@ -51,7 +52,9 @@ class Lookup:
 def settle(summary: DataFrame) -> DataFrame:
     """Compute a summary once for several uses. A small one gets a single partition, which spares later shuffles."""
     measured = Lookup.of(summary)
-    return measured.frame.coalesce(1) if measured.small else measured.frame
+    if not measured.small:
+        return measured.frame
+    return summary.sparkSession.createDataFrame(measured.frame.toArrow(), summary.schema).coalesce(1)
 
 
 def collect_bounded(rows: DataFrame, limit: int, subject: str) -> pa.Table:
@@ -62,6 +65,13 @@ def collect_bounded(rows: DataFrame, limit: int, subject: str) -> pa.Table:
     return table
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of the rows: eight bytes a value, plus the text of those that vary in length."""
+    varying = (sql_name(name) for name, kind in rows.dtypes if kind in ("string", "binary") or kind.endswith(">"))
+    sizes = [f"{8 * len(rows.columns)}L", *(f"nvl(octet_length(string({name})), 0)" for name in varying)]
+    return F.expr(f"nvl(sum({' + '.join(sizes)}), 0)")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over several tasks, and give each of them a copy of the key's lookup rows."""
     salts = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts")).where("_salts > 1")
