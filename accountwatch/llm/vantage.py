@@ -6,11 +6,12 @@ within reach of each other meet in at least one child, so the children never hav
 
 Distances over all 64 bits crowd around 32, and with a reach of 4 such a tree would prune almost nothing. So the
 bits are dealt among a few trees, each measuring on its own bits only: fingerprints that differ in at most 4 bits
-differ in at most 1 of the first third, or 1 of the second, or none of the last.
+differ in at most 1 of the first tree's 24, or 1 of the second's 24, or none of the last's 16.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,8 +20,8 @@ LEAF_SIZE = 256
 
 _VANTAGE_TRIES = 6
 _TRIAL_POINTS = 512
-# A split has to save at least a tenth of the comparisons.
-_WORTHWHILE = 0.9
+# A split may leave this share of the comparisons. In a dense cluster, small gains open the way to larger ones.
+_WORTHWHILE = 0.97
 _COMPARISONS_AT_ONCE = 1 << 20
 
 
@@ -111,8 +112,13 @@ def _grow(points: np.ndarray, max_distance: int, leaf_size: int) -> Iterator[_No
     varying = int(np.bitwise_or.reduce(points ^ points[:1]))
     bits = [1 << int(bit) for bit in random.permutation(64) if varying >> int(bit) & 1]
     reaches = _reaches(max_distance)
-    numbered = len(reaches)
-    pending = [(tree, np.arange(len(points)), sum(bits[tree::numbered]), reach) for tree, reach in enumerate(reaches)]
+    masks = [0] * len(reaches)
+    turns = [tree for tree, reach in enumerate(reaches) for _ in range(2 + reach)]
+    for bit, tree in zip(bits, cycle(turns), strict=False):
+        masks[tree] |= bit
+
+    pending = [(tree, np.arange(len(points)), masks[tree], reach) for tree, reach in enumerate(reaches)]
+    numbered = len(pending)
     while pending:
         number, members, mask, reach = pending.pop()
         split = _choose_split(points[members], mask, reach, random) if len(members) > leaf_size else None
