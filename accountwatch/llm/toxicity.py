@@ -33,15 +33,15 @@ Patterns = Sequence[tuple[int, ...]]
 class Ftrl(NamedTuple):
     """A feature's learning rate is ``alpha / (beta + the root of its summed squared gradients)``.
 
-    ``l1`` and ``l2`` are the penalties. A pattern lists the positions of its words: (0, 1) is a bigram, and (0, 2)
-    a pair that skips one word.
+    ``l1`` and ``l2`` are the penalties; with ``l1`` at least ``epochs``, no single document can give a feature a
+    weight. A pattern lists the positions of its words: (0, 1) is a bigram, and (0, 2) a pair that skips one word.
     """
 
-    alpha: float = 1.0
+    alpha: float = 12.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 6.0
     l2: float = 0.1
-    epochs: int = 4
+    epochs: int = 6
     patterns: Patterns = ((0,), (0, 1), (0, 2), (0, 3))
 
 
