@@ -21,7 +21,7 @@ BLOCK_BYTES = 4 << 20
 UNKNOWN_ITEM = -1
 
 _MATCHES = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
-_ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()}))
+_ARROW_MATCH = pa.struct({"item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()})
 
 
 def flag_contaminated(
@@ -76,4 +76,4 @@ def _indexes(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Iter
 
 def _matches_in(spark: SparkSession, index: PassageIndex) -> Column:
     shared = share(spark, index)
-    return map_texts(lambda texts: pa.array(shared().search(texts), _ARROW_MATCHES), _MATCHES)
+    return map_texts(lambda texts: pa.array(shared().search(texts), pa.list_(_ARROW_MATCH)), _MATCHES)

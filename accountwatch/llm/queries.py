@@ -79,7 +79,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, with the target of its source."""
-    return mixed(read(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    documents = read(spark, data_dir, "documents")
+    return mixed(documents).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
