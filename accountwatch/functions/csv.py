@@ -32,6 +32,7 @@ _MISSING_LIST = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
 # Possessive quantifiers keep the matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_AT_END = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER = rf" *+[+-]?+(?:{_DECIMAL}|(?i:inf(?:inity)?+)) *+"
 
@@ -50,6 +51,16 @@ def split_fields(line: str) -> Column:
     )
 
 
+def well_quoted(line: str) -> Column:
+    """Whether ``split_fields`` can read the line."""
+    return F.expr(line).rlike(_LINE)
+
+
+def leaves_field_open(line: str) -> Column:
+    """Whether the line ends inside a quoted field. A quote in the middle of a field opens none."""
+    return F.expr(line).rlike(_OPEN_AT_END)
+
+
 def unless_missing(text: str) -> Column:
     """The text, or null if it is exactly one of the missing-value spellings."""
     return F.expr(f"if({text} IN ({_MISSING_LIST}), null, {text})")

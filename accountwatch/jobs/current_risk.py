@@ -1,6 +1,7 @@
 """Keeping a table of every account's current risk."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accountwatch.operators.ordering import latest
 from accountwatch.operators.predictions import PREDICTION_ORDER, usable_predictions, with_bands
@@ -9,6 +10,7 @@ from accountwatch.sources import files
 from accountwatch.sources.progress import Progress
 from accountwatch.sources.readers import read_source
 from accountwatch.sources.versioned import VersionedTable
+from accountwatch.sources.workspace import checkpoint
 
 # A late prediction for an old week never replaces a newer week's.
 _RECENCY = (BATCH, *PREDICTION_ORDER)
@@ -20,11 +22,16 @@ def current_risk_table(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def merge_load(table: VersionedTable, load: DataFrame) -> None:
-    """Merge predictions into the table as its next version. Neither the order of loads nor repeats matter."""
-    incoming = usable_predictions(load).select(ID, *_RECENCY, PROBABILITY)
+    """Merge predictions into the table as its next version. Neither the order of loads nor repeats matter.
+
+    Only the stored rows of the load's accounts are read, and only those that it supersedes are written.
+    """
+    newest = latest(usable_predictions(load).select(ID, *_RECENCY, PROBABILITY), [ID], _RECENCY)
+    incoming = with_bands(checkpoint(newest))
     version = table.next_version()
-    merged = latest(table.read_before(version, incoming).unionByName(incoming), [ID], _RECENCY)
-    table.replace(version, with_bands(merged))
+    stored = table.read_before(version, incoming, only=incoming.select(ID))
+    compared = incoming.join(stored.select(ID, F.struct(*_RECENCY).alias("stored")), ID, "left")
+    table.upsert(version, compared.where(F.isnull("stored") | (F.struct(*_RECENCY) > F.col("stored"))).drop("stored"))
 
 
 def update_current_risk(spark: SparkSession, loads: str, output: str) -> DataFrame:

@@ -17,7 +17,7 @@ def ingest_snapshot(spark: SparkSession, source: str, output: str) -> DataFrame:
     Missing-value spellings, NaN and infinite numbers become null; all other values survive exactly. If any check
     fails, the table that was there before stays as it is.
     """
-    rows = read_source(spark, source, "account_snapshots", "Snapshot", (*REQUIRED_INPUTS, LABEL))
+    rows = read_source(spark, source, "account_snapshots", "Snapshot", (*REQUIRED_INPUTS, LABEL), whole_counts=True)
     # Parsing everything first means that a malformed value stops the job before the old table is touched.
     parsed = checkpoint(null_non_finite(with_ids(rows).selectExpr(*TABLES["account_snapshots"])))
     check_training_data(parsed, "Snapshot")

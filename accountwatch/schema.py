@@ -35,6 +35,7 @@ INPUT_TYPES = {
 }
 INPUTS = tuple(INPUT_TYPES)
 NUMERIC_INPUTS = tuple(name for name, kind in INPUT_TYPES.items() if kind != "string")
+COUNT_INPUTS = tuple(name for name, kind in INPUT_TYPES.items() if kind == "int")
 CONTINUOUS_INPUTS = tuple(name for name, kind in INPUT_TYPES.items() if kind == "double")
 CATEGORICAL_INPUTS = tuple(name for name, kind in INPUT_TYPES.items() if kind == "string")
 

@@ -27,6 +27,10 @@ class Progress:
         """Whether the step was finished under this very signature."""
         return self._steps.get(step) == signature
 
+    def recalled(self, step: str) -> str | None:
+        """What was recorded for a step or choice, if anything."""
+        return self._steps.get(step)
+
     def pinned(self, choice: str, value: str) -> str:
         """The value that the first run took for a choice, such as the date, so that a restart makes the same."""
         self._store({choice: value, **self._steps})

@@ -1,16 +1,22 @@
 """Reading Parquet tables and CSV files under their declared column types."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountwatch.functions.csv import parse_number, unless_missing
-from accountwatch.schema import ID, TABLES, ddl
+from accountwatch.functions.csv import leaves_field_open, parse_number, unless_missing, well_quoted
+from accountwatch.functions.numeric import finite
+from accountwatch.schema import COUNT_INPUTS, ID, TABLES, ddl
 from accountwatch.session import expect_wide_expressions
 from accountwatch.sources import files
 from accountwatch.validation import InvalidDataError, require_columns
 
+# A hash of the name, size and age of the file that a row comes from.
+FILE_STAMP = "_file_stamp"
+
+_STAMP_SQL = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 _PARQUET_MARK = b"PAR1"
 _CSV_OPTIONS = {
     "header": True,
@@ -34,19 +40,42 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_source(
-    spark: SparkSession, path: str, table: str, subject: str, required: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    subject: str,
+    required: Sequence[str] | None = None,
+    whole_counts: bool = False,
+    stamped: bool = False,
 ) -> DataFrame:
-    """A job's input, in Parquet or CSV, with the types declared for ``table``.
+    """A job's input, in Parquet or CSV, with the types declared for ``table``, and if ``stamped`` its ``FILE_STAMP``.
 
-    Fails, naming ``subject``, if nothing is there or if required columns (by default all declared ones) are
-    absent. Other columns are kept as they are. A value that does not fit its type fails the action that reads it.
+    Fails, naming ``subject``, if nothing is there, if required columns (by default all declared ones) are absent, or
+    if a quoted CSV field is never closed. Other columns are kept as they are. A value that does not fit its type
+    fails the action that reads it. The models take any number, so counts among their inputs that are not stored as
+    integers are read as doubles, unless ``whole_counts`` are asked for.
     """
+    expect_wide_expressions(spark)
     types = TABLES[table]
-    rows = _read_csv(spark, path, types) if holds_csv(spark, path, subject) else spark.read.parquet(path)
-    if not rows.columns:
+    is_csv = holds_csv(spark, path, subject)
+    scans = _csv_scans(spark, path, subject) if is_csv else [spark.read.parquet(path)]
+    if not scans[0].columns:
         raise InvalidDataError(f"{subject} is empty: {path}")
-    require_columns(rows.columns, tuple(types) if required is None else required, subject)
-    return _with_declared_types(rows, types)
+    require_columns(scans[0].columns, tuple(types) if required is None else required, subject)
+
+    if stamped:
+        scans = [scan.withColumn(FILE_STAMP, F.expr(_STAMP_SQL)) for scan in scans]
+    rows = reduce(lambda left, right: left.union(right), scans)
+    if is_csv:
+        texts = (name for name, kind in rows.dtypes if kind == "string" and name in types and name != ID)
+        rows = rows.withColumns({name: unless_missing(name) for name in texts})
+    return _with_declared_types(rows, types, fractional=() if whole_counts else COUNT_INPUTS)
+
+
+def source_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and ages of a source's files, which changes when one lands or is replaced."""
+    listed = spark.read.format("binaryFile").load(path)
+    return listed.selectExpr(f"count(*) || ':' || hex(nvl(bit_xor({_STAMP_SQL}), 0))").first()[0]
 
 
 def require_source(spark: SparkSession, path: str, subject: str) -> None:
@@ -64,20 +93,40 @@ def holds_csv(spark: SparkSession, path: str, subject: str) -> bool:
     return not file.endswith(".parquet") and files.first_bytes(spark, file, len(_PARQUET_MARK)) != _PARQUET_MARK
 
 
-def _read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """All columns as text, with the missing-value spellings as null in the declared ones."""
-    expect_wide_expressions(spark)
-    # Spark cannot split a file whose fields hold line breaks, so that mode is used only if some field does.
-    open_quotes = spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
-    rows = spark.read.options(**_CSV_OPTIONS, multiLine=not open_quotes.isEmpty()).csv(path)
-    texts = (name for name, kind in rows.dtypes if kind == "string" and name in types and name != ID)
-    return rows.withColumns({name: unless_missing(name) for name in texts})
-
-
-def _with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def _csv_scans(spark: SparkSession, path: str, subject: str) -> list[DataFrame]:
+    """All columns as text. Spark cannot split a file whose fields hold line breaks, so those get their own scan."""
+    broken = _files_with_line_breaks(spark, path, subject)
+    rows = spark.read.options(**_CSV_OPTIONS, multiLine=bool(broken)).csv(path)
+    if not broken:
+        return [rows]
+    has_breaks = F.col("_metadata.file_path").isin(broken)
+    splittable = spark.read.options(**_CSV_OPTIONS).schema(rows.schema).csv(path)
+    return [splittable.where(~has_breaks), rows.where(has_breaks)]
+
+
+def _files_with_line_breaks(spark: SparkSession, path: str, subject: str) -> list[str]:
+    """The files in which a quoted field spans lines. One that is not properly closed would swallow the next rows."""
+    quoting = spark.read.text(path).selectExpr("_metadata.file_path AS file", "_metadata.file_block_start", "value")
+    quoting = quoting.where(F.col("value").contains('"'))
+    broken = [row.file for row in quoting.where(leaves_field_open("value")).select("file").distinct().collect()]
+    if not broken:
+        return []
+
+    toggles = """(length(value) - length(replace(value, '"'))) % 2 AS toggles"""
+    lines = quoting.where(F.col("file").isin(broken)).selectExpr("*", "monotonically_increasing_id() AS line", toggles)
+    still_open = "sum(toggles) OVER (PARTITION BY file ORDER BY file_block_start, line) % 2 AS still_open"
+    completed = """if(still_open <> toggles, '"', '') || value || if(still_open = 1, '"', '')"""
+    sound = F.bool_and(well_quoted(completed)) & (F.sum("toggles") % 2 == 0)
+    if bad := lines.selectExpr("*", still_open).groupBy("file").agg(sound.alias("sound")).where("NOT sound").first():
+        raise InvalidDataError(f"{subject} has a quoted field that is not properly closed: {bad.file}")
+    return broken
+
+
+def _with_declared_types(rows: DataFrame, types: Mapping[str, str], fractional: Sequence[str]) -> DataFrame:
     """Convert the columns that have another type.
 
-    Counts go by way of doubles, since exports may write 3 as '3.0'. Those that are stored as bigint stay so.
+    Counts go by way of doubles, since exports may write 3 as '3.0', and the ``fractional`` ones stay doubles. Those
+    that are stored as bigint stay so.
     """
     differing = ((name, kind) for name, kind in rows.dtypes if types.get(name, kind) != kind)
     found = {name: kind for name, kind in differing if (kind, types[name]) != ("bigint", "int")}
@@ -86,7 +135,7 @@ def _with_declared_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame
     counts = [name for name in found if types[name] == "int"]
     targets = {**types, **dict.fromkeys(counts, "double")}
     converted = rows.withColumns({name: _converted(name, kind, targets[name]) for name, kind in found.items()})
-    return converted.withColumns({name: _whole_number(name) for name in counts})
+    return converted.withColumns({name: (finite if name in fractional else _whole_number)(name) for name in counts})
 
 
 def _converted(name: str, found: str, target: str) -> Column:

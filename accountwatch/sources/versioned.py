@@ -1,99 +1,132 @@
 """A Parquet table that is updated by adding numbered folders, so that a stopped update never harms a reader."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accountwatch.operators.ordering import latest
 from accountwatch.sources import files
 from accountwatch.sources.writers import write_table
 
-# After this many versions of changes the table is written whole again, which bounds the work of reading it.
-COMPACT_EVERY = 16
+# Folders are merged only so many at a time, or more.
+MERGE_AT_LEAST = 4
 
-_WHOLE, _CHANGES = "whole", "changes"
-_NUMBER = "_version"
+# Parquet tests every range against every page's statistics, so beyond this many, neighbouring ranges are joined.
+MAX_RANGES = 128
 
+_NUMBER, _PLACE = "_version", "_place"
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
+
+class _Folder(NamedTuple):
+    """The rows that changed in versions ``first`` to ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Rows that are unique by ``keys``. A version holds the whole table or just changed rows.
+    """Rows that are unique by ``keys``, whose updates cost in proportion to their own size.
+
+    Rows are stored in order of ``place``, a bigint expression of the keys, so looking up a few skips nearly all
+    pages. By default it is the hash of the first key.
 
-    A version counts once Spark has marked it complete, and is never written again after that; so repeating an update
-    under the same number is harmless. Nothing is deleted: folders before the last whole version can be expired.
+    A folder counts once Spark has marked it complete, and is never written again after that; so repeating an update
+    under the same number is harmless. Nothing is deleted: a folder whose versions a later one covers can be expired.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    place: str | None = None
 
     def next_version(self) -> int:
         """The number after that of the last complete version."""
-        return max((version.number for version in self._versions()), default=-1) + 1
+        return max((folder.last for folder in self._folders()), default=-1) + 1
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._versions()
-        if not versions:
+        folders = self._folders()
+        if not folders:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        return self._merged(self.spark.read.parquet(*(version.path for version in versions)), versions)
+        return self._current(self.spark.read.parquet(*(folder.path for folder in folders)), folders)
 
-    def read_before(
-        self, number: int, like: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def read_before(self, number: int, like: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """The rows as they were before a version, typed as in ``like``; none before the first.
 
-        ``narrow`` picks the rows that are needed, by their keys alone, and is applied ahead of any shuffle.
+        ``only`` narrows them to those that match one of its rows. Its columns are keys, and determine the place.
         """
-        versions = self._versions(before=number)
-        if not versions:
+        folders = self._folders(before=number)
+        if not folders:
             return like.where("false")
-        schema = _numbered(like, number).schema
-        rows = like.sparkSession.read.schema(schema).parquet(*(version.path for version in versions))
-        return self._merged(narrow(rows), versions)
+        rows = self._scan(folders, like)
+        if only is not None:
+            rows = rows.where(self._ranges(only)).join(only.distinct(), only.columns, "left_semi")
+        return self._current(rows, folders).select(like.columns)
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Store the whole table as a version."""
         if number >= self.next_version():
-            self._write(number, _WHOLE, rows)
+            self._write(number, 0, self._stamped(rows, number))
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Store new and changed rows as a version; all other rows stay."""
-        versions = self._versions()
-        if not versions:
-            self._write(number, _WHOLE, rows)
-        elif number <= versions[-1].number:
+        folders = self._folders()
+        if folders and number <= folders[0].last:
             return
-        elif len(versions) <= COMPACT_EVERY:
-            self._write(number, _CHANGES, rows)
-        else:
-            kept = self.read_before(number, rows).join(rows, list(self.keys), "left_anti")
-            self._write(number, _WHOLE, rows.unionByName(kept).sortWithinPartitions(*self.keys))
-
-    def _write(self, number: int, kind: str, rows: DataFrame) -> None:
-        write_table(_numbered(rows, number), self.path, f"{number:09d}.{kind}")
-
-    def _versions(self, before: int | None = None) -> list[_Version]:
-        """The complete versions that make up the table: the last whole one and the changes since."""
-        needed: list[_Version] = []
-        for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind = folder.rsplit("/", 1)[-1].split(".")
-            if before is None or int(number) < before:
-                needed = [*(needed if kind == _CHANGES else ()), _Version(int(number), kind, folder)]
+        first, stamped = number, self._stamped(rows, number)
+        if merged := self._outgrown(folders):
+            first, stamped = merged[-1].first, latest(stamped.union(self._scan(merged, rows)), self.keys, [_NUMBER])
+        self._write(number, first, stamped.repartitionByRange(_PLACE).sortWithinPartitions(_PLACE))
+
+    def _write(self, number: int, first: int, stamped: DataFrame) -> None:
+        write_table(stamped, self.path, f"{first:09d}-{number:09d}")
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The complete folders that make up the table, newest first."""
+        paths = (marker.removesuffix("/_SUCCESS") for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"))
+        complete = (_Folder(*map(int, path.rsplit("/", 1)[-1].split("-")), path) for path in paths)
+        needed = []
+        for folder in sorted(complete, key=lambda folder: -folder.last):
+            if before is None or folder.last < before:
+                needed.append(folder)
+                before = folder.first
         return needed
 
-    def _merged(self, rows: DataFrame, versions: list[_Version]) -> DataFrame:
-        return (latest(rows, self.keys, [_NUMBER]) if len(versions) > 1 else rows).drop(_NUMBER)
+    def _outgrown(self, folders: list[_Folder]) -> list[_Folder]:
+        """The folders to merge: back to the oldest that is no larger than all newer ones together.
 
-
-def _numbered(rows: DataFrame, number: int) -> DataFrame:
-    return rows.selectExpr("*", f"{number:d}L AS {_NUMBER}")
+        So a row is rewritten only when as much again has been added after it, and the folders stay few.
+        """
+        newer = count = 0
+        for position, folder in enumerate(folders if len(folders) >= MERGE_AT_LEAST else (), start=1):
+            size = files.total_bytes(self.spark, folder.path)
+            count = position if size <= newer and position >= MERGE_AT_LEAST else count
+            newer += size
+        return folders[:count]
+
+    def _ranges(self, keys: DataFrame) -> str:
+        """A filter of a few narrow ranges that hold the places of all keys. A stray key gets a range of its own."""
+        places = keys.selectExpr(self._place_column())
+        shifts = range(0, 64, 4)
+        counts = places.selectExpr(*(f"approx_count_distinct(shiftright({_PLACE}, {bits}), 0.2)" for bits in shifts))
+        shift = next(bits for bits, count in zip(shifts, counts.first(), strict=True) if count <= MAX_RANGES)
+        ranges = places.groupBy(F.shiftright(_PLACE, shift)).agg(F.min(_PLACE), F.max(_PLACE)).collect()
+        return " OR ".join(f"({_PLACE} >= {low}L AND {_PLACE} <= {high}L)" for _, low, high in ranges) or "false"
+
+    def _place_column(self) -> str:
+        return f"bigint({self.place or f'xxhash64({self.keys[0]})'}) AS {_PLACE}"
+
+    def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.selectExpr("*", f"{number:d}L AS {_NUMBER}", self._place_column())
+
+    def _scan(self, folders: list[_Folder], like: DataFrame) -> DataFrame:
+        reader = like.sparkSession.read.schema(self._stamped(like, 0).schema)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _current(self, rows: DataFrame, folders: list[_Folder]) -> DataFrame:
+        return (latest(rows, self.keys, [_NUMBER]) if len(folders) > 1 else rows).drop(_NUMBER, _PLACE)

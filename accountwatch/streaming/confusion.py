@@ -12,6 +12,7 @@ from accountwatch.sources.versioned import VersionedTable
 from accountwatch.streaming.feeds import for_each_increment, track_latest
 
 _KEYS = (BATCH, ID)
+_BY_WEEK_AND_ACCOUNT = f"shiftleft(bigint(unix_date({BATCH})), 32) + shiftrightunsigned(xxhash64({ID}), 32)"
 _CELLS = {**confusion_conditions(), "pending": f"{LABEL} IS NULL"}
 
 
@@ -23,7 +24,7 @@ def start_confusion(
     Either side of a match may come first. A revision moves its account from one count to another.
     """
     spark = prediction_log.sparkSession
-    matches = VersionedTable(spark, f"{output}/matches", _KEYS)
+    matches = VersionedTable(spark, f"{output}/matches", _KEYS, _BY_WEEK_AND_ACCOUNT)
     counts = _table(spark, output)
 
     def recount(touched: DataFrame, number: int) -> None:

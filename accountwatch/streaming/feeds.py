@@ -5,7 +5,6 @@ No stream has a watermark. Rows come weeks late and outcomes are revised for mon
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +79,7 @@ def track_latest(
 
     def apply(increment: DataFrame, number: int) -> None:
         values = [name for name in increment.columns if name not in table.keys]
-        stored = table.read_before(number, increment, partial(_touched, by=increment.select(*scope)))
+        stored = table.read_before(number, increment, only=increment.select(*scope))
         earlier = stored.withColumns({f"{name}_before": F.col(name) for name in values})
         both = earlier.unionByName(increment, allowMissingColumns=True)
         greatest = (F.expr(f"max({name}) AS {name}") for name in both.columns if name not in table.keys)
@@ -94,11 +93,3 @@ def track_latest(
         )
 
     return apply
-
-
-def _touched(stored: DataFrame, by: DataFrame) -> DataFrame:
-    """The stored rows that match. Weeks and serial numbers rise with time, so their range spares reading old files."""
-    first, kind = by.dtypes[0]
-    if kind != "string":
-        stored = stored.where(F.col(first).between(*by.select(F.min(first), F.max(first)).first()))
-    return stored.join(by.distinct(), by.columns, "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accountwatch.operators.tickets import SUPPORT_MEASURES, TALLIES, account_tallies, version_tallies
 from accountwatch.schema import ID
 from accountwatch.sources.versioned import VersionedTable
+from accountwatch.sources.workspace import checkpoint
 from accountwatch.streaming.feeds import for_each_increment, track_latest
 
 
@@ -17,15 +18,15 @@ def start_ticket_measures(support_tickets: DataFrame, output: str, interval: str
     applied, so an account with very many tickets is never summed up again.
     """
     spark = support_tickets.sparkSession
-    tickets = VersionedTable(spark, f"{output}/tickets", ["ticket_id"])
+    tickets = VersionedTable(spark, f"{output}/tickets", ["ticket_id"], place="ticket_id")
     measures = _table(spark, output)
 
     def retally(touched: DataFrame, number: int) -> None:
         changed = touched.where("NOT (ticket <=> ticket_before)")
         signed = changed.selectExpr("stack(2, 1, ticket, -1, ticket_before) AS (sign, ticket)")
         amounts = (f"if(sign = 1, ticket.{name}, -ticket.{name}) AS {name}" for name in TALLIES)
-        differences = account_tallies(signed.selectExpr(f"ticket.{ID}", *amounts))
-        stored = measures.read_before(number, differences, lambda rows: rows.join(differences, ID, "left_semi"))
+        differences = checkpoint(account_tallies(signed.selectExpr(f"ticket.{ID}", *amounts)))
+        stored = measures.read_before(number, differences, only=differences.select(ID))
         measures.upsert(number, account_tallies(stored.unionByName(differences)).to(differences.schema))
 
     ticket = F.struct("updated_at", ID, *TALLIES).alias("ticket")

@@ -7,7 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from accountwatch.jobs.ingest import ingest_snapshot
 from accountwatch.jobs.inputs import read_batches, read_training_data
 from accountwatch.schema import ID, INPUTS, LABEL
 from accountwatch.sources import versioned
@@ -65,11 +67,41 @@ def test_csv_is_recognised_under_any_name_and_in_partitions(spark, tmp_path):
 
 @pytest.mark.parametrize(("column", "text"), [("monthly_spend", "lots"), ("support_ticket_count", "2.5")])
 def test_a_value_that_does_not_fit_its_type_is_named(spark, tmp_path, column, text):
-    rows = read_accounts(spark, store_csv(tmp_path / "a.csv", [made_up_accounts(1)[0] | {column: text}]))
+    path = store_csv(tmp_path / "a.csv", [made_up_accounts(1)[0] | {column: text}])
+    rows = read_source(spark, path, "account_snapshots", "Snapshot", whole_counts=True)
     with pytest.raises(PySparkException, match=f"{column} must be .* but holds: {text}"):
         rows.collect()
 
 
+def with_raw_notes(path, notes):
+    """200 accounts with a last column that is written as given, so that it can be ill-quoted on purpose."""
+    store_csv(path, [account | {"note": f"<{number}>"} for number, account in enumerate(made_up_accounts(200))])
+    text = path.read_text()
+    for number, note in notes.items():
+        text = text.replace(f"<{number}>", note)
+    path.write_text(text)
+
+
+@pytest.mark.parametrize("later_note", ["plain", '"call again', '"closed, properly"'])
+def test_an_unclosed_quote_fails_by_file_name_and_stores_nothing(spark, tmp_path, later_note):
+    with_raw_notes(tmp_path / "fine.csv", {3: '"two\nlines"'})
+    with_raw_notes(tmp_path / "torn.csv", {50: '"call back', 120: later_note})
+    with pytest.raises(InvalidDataError, match="not properly closed: .*/torn.csv"):
+        ingest_snapshot(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_line_breaks_in_one_file_leave_the_others_splittable(spark, tmp_path, configured):
+    configured("spark.sql.files.maxPartitionBytes", "4000")
+    with_raw_notes(tmp_path / "broken.csv", {3: '"two ""real""\n\nlines"'})
+    with_raw_notes(tmp_path / "plain.csv", {7: 'a 5" disk'})
+    placed = {"file": F.expr("substring_index(input_file_name(), '/', -1)"), "task": F.spark_partition_id()}
+    rows = read_accounts(spark, tmp_path).withColumns(placed).toPandas()
+    assert rows["file"].value_counts().to_dict() == {"broken.csv": 200, "plain.csv": 200}
+    assert {'two "real"\n\nlines', 'a 5" disk'} < set(rows["note"])
+    assert rows.loc[rows["file"] == "plain.csv", "task"].nunique() > 1
+
+
 def test_absent_and_empty_sources_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Snapshot does not exist"):
         read_accounts(spark, tmp_path / "nowhere")
@@ -113,14 +145,17 @@ def test_writing_a_table_leaves_the_rest_of_its_folder(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
-def test_versions_merge_compact_and_are_written_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
+def test_small_versions_merge_without_the_large_one_and_are_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_AT_LEAST", 3)
     table = VersionedTable(spark, str(tmp_path), ["id"])
-    for number in range(5):
+    table.upsert(0, spark.range(50_000).selectExpr("id", "0 AS written"))
+    for number in range(1, 5):
         table.upsert(number, spark.range(number, number + 2).selectExpr("id", f"{number} AS written"))
     table.upsert(4, spark.range(9).selectExpr("id", "-1 AS written"))
-    assert [row["written"] for row in records_of(table.read(), "id")] == [0, 1, 2, 3, 4, 4]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert [row["written"] for row in records_of(table.read(), "id")] == [0, 1, 2, 3, 4, 4] + [0] * 49_994
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {f"{0:09}-{0:09}", f"{1:09}-{4:09}"}
+    earlier = table.read_before(3, table.read(), only=spark.range(5))
+    assert [row["written"] for row in records_of(earlier, "id")] == [0, 1, 2, 2, 0]
 
 
 def test_a_failed_update_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path, configured):
