@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from accountwatch.jobs import (
+    cross_validate,
     current_risk,
     cycle,
     dashboard,
@@ -24,6 +25,8 @@ from accountwatch.jobs import (
     promote,
     refit,
     retrain,
+    review,
+    rollback,
     score,
     train,
 )
@@ -38,10 +41,14 @@ from accountwatch.streaming.feeds import open_feed
 
 
 def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
-    """Run a ready-made query over a folder of tables, and store its result under its name."""
+    """Run a ready-made query over a folder of tables, and store its result under its name.
+
+    A query that runs a job also keeps that job's tables and models in ``output``.
+    """
     if name not in QUERIES:
         raise ValueError(f"There is no query {name!r}; 'accountwatch query --help' lists them")
-    return write_table(QUERIES[name](spark, tables), output, name)
+    kept = {"output": output} if "output" in inspect.signature(QUERIES[name]).parameters else {}
+    return write_table(QUERIES[name](spark, tables, **kept), output, name)
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -54,10 +61,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "prepare": prepare.prepare_features,
     "fit": train.train_candidate,
     "train": train.train_and_promote,
+    "cross-validate": cross_validate.cross_validate,
     "promote": promote.promote_champion,
+    "rollback": rollback.roll_back_model,
     "evaluate": evaluate.evaluate_holdout,
+    "importance": evaluate.rank_inputs,
     "score": score.score_batches,
     "score-uploads": score.score_uploads,
+    "review-uploads": review.review_uploads,
     "monitor": monitor.monitor_drift,
     "dashboard": dashboard.refresh_dashboard,
     "cycle": cycle.run_cycle,
@@ -113,7 +124,13 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     **{name: (str, meaning) for name, meaning in _INPUTS.items()},
     "name": (str, "one of the queries below"),
     "model": (str, "a registry, or the folder of a saved model"),
-    "registry": (str, "the registry to promote into"),
+    "registry": (str, "the registry whose production model is to change"),
+    "saved_models": (str, "the folder 'candidates' of the training run"),
+    "version": (int, "the model version to put back into production"),
+    "since": (date.fromisoformat, "the first batch date to score again"),
+    "drift_report": (str, "the table 'drift_report' of a monitoring job"),
+    "folds": (int, "into how many parts the accounts are dealt"),
+    "repeats": (int, "how often each input is shuffled"),
     "output": (str, "the folder for the job's tables"),
     "experiment": (str, "the name under which the run is logged"),
     "run_id": (str, "repeating a run under the same id promotes no second model"),

@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from accountwatch.operators.predictions import scoring_figures
 from accountwatch.schema import BATCH
 from accountwatch.sources import files
 from accountwatch.sources.progress import Progress
+from accountwatch.sources.readers import require_source, source_digest
 
 _log = logging.getLogger(__name__)
 
@@ -36,27 +38,31 @@ def run_cycle(
 ) -> DataFrame:
     """Train and promote a model, evaluate it on the test split, score the batches, and monitor them for drift.
 
-    Each stage works from what the earlier ones stored. An ``output`` folder is one cycle: running it again resumes
-    at the first unfinished stage and promotes no second model. Returns one row of key figures per batch.
+    Each stage works from what the earlier ones stored. Running it again in the same ``output`` resumes at the first
+    stage that is unfinished or whose files have changed. So a newly landed batch is scored and monitored, and only
+    new training data promotes another model. Returns one row of key figures per batch.
     """
     # Unusable batches are better found before the training than after it.
     open_batches(spark, batches)
+    require_source(spark, data, "Training data")
+    labelled, landed = source_digest(spark, data), source_digest(spark, batches)
     training, evaluation, scoring, monitoring = (
         f"{output}/{stage}" for stage in ("training", "evaluation", "scoring", "monitoring")
     )
     registry = registry or f"{output}/registry"
     train_rows, test_rows = (f"{training}/{SPLITS_TABLE}/split={split}" for split in ("train", "test"))
     predictions = f"{scoring}/{PREDICTIONS_TABLE}"
-    run_id = "cycle-" + hashlib.sha256(f"{output}\n{data}".encode()).hexdigest()[:16]
+    run_id = "cycle-" + hashlib.sha256(f"{output}\n{labelled}".encode()).hexdigest()[:16]
 
     progress = Progress(spark, output)
-    day = batch_date or date.fromisoformat(progress.pinned("begun on", str(today())))
-    dated = f"{batches} {day}"
+    day = batch_date or date.fromisoformat(progress.pinned(f"date of {landed}", str(today())))
+    dated = f"{landed} {day}"
 
     # Each stage with what it is run on. If that changes, the stage and all later ones are run again.
+    train = partial(train_and_promote, spark, data, training, experiment, registry, run_id, candidates)
     stages = (
-        ("training", data, lambda: train_and_promote(spark, data, training, experiment, registry, run_id, candidates)),
-        ("evaluation", data, lambda: evaluate_holdout(spark, registry, test_rows, evaluation)),
+        ("training", labelled, train),
+        ("evaluation", labelled, lambda: evaluate_holdout(spark, registry, test_rows, evaluation)),
         ("scoring", dated, lambda: score_batches(spark, batches, scoring, registry, batch_date=day)),
         ("monitoring", dated, lambda: monitor_drift(spark, train_rows, batches, predictions, monitoring, day)),
     )

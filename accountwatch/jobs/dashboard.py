@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwatch.functions.bands import DEFAULT_BANDS, Bands
@@ -10,7 +10,7 @@ from accountwatch.jobs.inputs import read_batches, read_training_data
 from accountwatch.models.model import RiskModel
 from accountwatch.models.registry import Registry
 from accountwatch.models.scoring import score_accounts
-from accountwatch.operators.drift_report import drift_flags, feature_report
+from accountwatch.operators.drift_report import drift_flags, feature_report, without_drift_flags
 from accountwatch.operators.lookup import Lookup, settle
 from accountwatch.operators.predictions import (
     action_workload,
@@ -30,9 +30,9 @@ from accountwatch.validation import require_rows
 def refresh_dashboard(
     spark: SparkSession,
     source: str,
-    baseline: str,
     model: str,
     output: str,
+    baseline: str | None = None,
     medium_threshold: float = DEFAULT_BANDS.medium,
     high_threshold: float = DEFAULT_BANDS.high,
     batch_date: date | None = None,
@@ -40,26 +40,31 @@ def refresh_dashboard(
     """Score the batches with the production model and write one table for each dashboard panel.
 
     The panels are ``band_counts``, ``top_risks``, ``action_summary`` and the returned ``overview``: per batch the
-    scoring figures, the drift flags against ``baseline``, and the model's stored test metrics (0 where unknown).
+    scoring figures, the drift flags against ``baseline`` (null without one), and the ``model_panel``.
     """
     bands = Bands(medium_threshold, high_threshold)
-    production, batches, (accounts, _) = run_together(
+    production, batches, accounts = run_together(
         spark,
         Registry(spark, model).production,
         lambda: read_batches(spark, source, batch_date),
-        lambda: read_training_data(spark, baseline, "Drift baseline"),
+        lambda: None if baseline is None else read_training_data(spark, baseline, "Drift baseline")[0],
     )
     require_rows(batches, "Scoring data")
 
     flags, figures = run_together(
         spark,
-        lambda: settle(drift_flags(feature_report(accounts, batches))),
+        lambda: None if accounts is None else settle(drift_flags(feature_report(accounts, batches))),
         lambda: _write_scoring_panels(batches, production, bands, output),
     )
-    stored = production.test_metrics or {}
-    panel = {"best_model": F.lit("unknown" if production.name is None else production.name)}
-    panel |= {name: F.lit(stored.get(name) or 0.0) for name in METRICS}
-    return write_table(figures.join(flags, BATCH).withColumns(panel), output, "overview")
+    overview = without_drift_flags(figures) if flags is None else figures.join(flags, BATCH)
+    return write_table(overview.withColumns(model_panel(production)), output, "overview")
+
+
+def model_panel(model: RiskModel) -> dict[str, Column]:
+    """Columns for a model's name and its stored test metrics, which are 0 where unknown."""
+    stored = model.test_metrics or {}
+    name = F.lit("unknown" if model.name is None else model.name)
+    return {"best_model": name, **{metric: F.lit(stored.get(metric) or 0.0) for metric in METRICS}}
 
 
 def _write_scoring_panels(batches: DataFrame, model: RiskModel, bands: Bands, output: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from accountwatch.functions.metrics import CONFUSION_CELLS
 from accountwatch.jobs.inputs import read_training_data
+from accountwatch.models.importance import REPEATS, SEED, permutation_importance
 from accountwatch.models.registry import Registry
 from accountwatch.models.scoring import add_probability
 from accountwatch.operators.evaluation import confusion_matrix, metrics_on_curve
@@ -42,3 +43,13 @@ def evaluate_holdout(
     files.write_json(spark, f"{output}/{HOLDOUT_METRICS}", metrics.first().asDict())
     write_table(confusion_matrix(metrics, keys), output, "confusion_matrix")
     return metrics
+
+
+def rank_inputs(
+    spark: SparkSession, model: str, data: str, output: str, repeats: int = REPEATS, seed: int = SEED
+) -> DataFrame:
+    """Rank the inputs by the ROC-AUC that the production model loses when each is shuffled, as ``input_importance``."""
+    production, (accounts, _) = run_together(
+        spark, Registry(spark, model).production, lambda: read_training_data(spark, data, "Evaluation data")
+    )
+    return write_table(permutation_importance(accounts, production, repeats, seed), output, "input_importance")

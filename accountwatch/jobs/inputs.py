@@ -32,12 +32,17 @@ def read_training_data(spark: SparkSession, path: str, subject: str = "Training
 
 def read_batches(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:
     """Rows to score, without any label. If they carry no date, they form the batch of ``batch_date`` or of today."""
-    return with_ids(open_batches(spark, path, batch_date))
+    return with_ids(dated(open_batches(spark, path), batch_date))
 
 
-def open_batches(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:
-    """``read_batches`` straight from the files, so without generated ids."""
-    return _dated(read_source(spark, path, "scoring_batches", "Scoring data", REQUIRED_INPUTS), batch_date).drop(LABEL)
+def open_batches(spark: SparkSession, path: str, stamped: bool = False) -> DataFrame:
+    """``read_batches`` straight from the files, so without generated ids or dates."""
+    return read_source(spark, path, "scoring_batches", "Scoring data", REQUIRED_INPUTS, stamped=stamped).drop(LABEL)
+
+
+def dated(rows: DataFrame, batch_date: date | None) -> DataFrame:
+    """If the rows carry no date, make them the batch of ``batch_date`` or of today."""
+    return rows if BATCH in rows.columns else rows.withColumn(BATCH, F.lit(batch_date or today()))
 
 
 def read_predictions(spark: SparkSession, path: str, batch_date: date | None = None) -> DataFrame:
@@ -45,7 +50,7 @@ def read_predictions(spark: SparkSession, path: str, batch_date: date | None = N
     rows = read_source(spark, path, "prediction_log", "Prediction data", required=())
     if "prediction_id" not in rows.columns:
         require_columns(rows.columns, PREDICTION_COLUMNS, "Prediction data")
-        return _dated(rows, batch_date)
+        return dated(rows, batch_date)
     require_columns(rows.columns, (ID, PROBABILITY, BATCH), "Prediction data")
     return with_bands(checkpoint(delivered_once(rows)))
 
@@ -103,7 +108,3 @@ def _with_file_position(rows: DataFrame) -> DataFrame:
     """A task reads its blocks of files in order, also when it is run again, so these three order the rows."""
     position = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
     return rows.withColumns(dict(zip(_FILE_POSITION, position, strict=True)))
-
-
-def _dated(rows: DataFrame, batch_date: date | None) -> DataFrame:
-    return rows if BATCH in rows.columns else rows.withColumn(BATCH, F.lit(batch_date or today()))

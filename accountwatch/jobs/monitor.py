@@ -10,7 +10,7 @@ from accountwatch.operators.lookup import settle
 from accountwatch.operators.predictions import band_counts, probability_histogram
 from accountwatch.schema import BATCH
 from accountwatch.session import run_together
-from accountwatch.sources.writers import replace_partitions, write_table
+from accountwatch.sources.writers import write_table
 from accountwatch.validation import require_rows
 
 SUMMARY_TABLE = "monitoring_summary"
@@ -21,8 +21,8 @@ def monitor_drift(
 ) -> DataFrame:
     """Compare each batch of ``current`` with the labelled ``baseline``, and describe the batch's predictions.
 
-    Writes ``drift_report`` by ``batch_date``, replacing earlier reports of the same batches, and for this run a
-    one-line summary per batch, the histogram of the probabilities and the band counts. Returns the stored report.
+    Writes ``drift_report`` by ``batch_date``, a one-line summary per batch, the histogram of the probabilities and
+    the band counts. A run replaces all four tables, so they never mix baselines. Returns the stored report.
     """
     (accounts, labels), batches, banded = run_together(
         spark,
@@ -42,7 +42,7 @@ def monitor_drift(
     )
     report, _ = run_together(
         spark,
-        lambda: replace_partitions(in_reading_order(features, shift), output, "drift_report", BATCH),
+        lambda: write_table(in_reading_order(features, shift), output, "drift_report", BATCH),
         lambda: write_table(summarise_drift(features, sizes, labels.rows), output, SUMMARY_TABLE),
     )
     return report

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from accountwatch.jobs.inputs import read_training_data
-from accountwatch.models.preprocessing import Preprocessing
-from accountwatch.operators.features import add_features
+from accountwatch.models.preprocessing import (
+    STATISTICS_TABLE,
+    VOCABULARY_TABLE,
+    model_vectors,
+    numeric_statistics,
+    vocabulary,
+)
 from accountwatch.operators.splits import SEED, stratified_split
 from accountwatch.schema import ID, LABEL
 from accountwatch.session import run_together
@@ -28,11 +33,10 @@ def write_splits(accounts: DataFrame, labels: LabelCounts, output: str, seed: in
 def prepare_features(spark: SparkSession, data: str, output: str, seed: int = SEED) -> DataFrame:
     """Split labelled accounts, fit the preprocessing on the train rows alone, and write vectors for all splits."""
     splits = split_snapshot(spark, data, output, seed)
-    preprocessing = Preprocessing.fit(splits.where("split = 'train'"))
-    vectors = add_features(splits).select(ID, "split", LABEL, preprocessing.vector().alias("features"))
-    stored, _ = run_together(
+    train = splits.where("split = 'train'")
+    fitted = run_together(
         spark,
-        lambda: write_table(vectors, output, "vectors", partition_by="split"),
-        lambda: preprocessing.save(spark, f"{output}/preprocessing"),
+        lambda: write_table(numeric_statistics(train), f"{output}/preprocessing", STATISTICS_TABLE),
+        lambda: write_table(vocabulary(train), f"{output}/preprocessing", VOCABULARY_TABLE),
     )
-    return stored
+    return write_table(model_vectors(splits, *fitted, [ID, "split", LABEL]), output, "vectors", partition_by="split")

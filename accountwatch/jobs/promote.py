@@ -14,16 +14,21 @@ from accountwatch.sources.writers import write_csv
 CHAMPION_METRICS = "champion_metrics.json"
 
 
-def promote_champion(spark: SparkSession, scores: str, registry: str, output: str, run_id: str) -> DataFrame:
+def promote_champion(
+    spark: SparkSession, scores: str, registry: str, output: str, run_id: str, saved_models: str | None = None
+) -> DataFrame:
     """Choose the champion from a run's held-out scores and enter it into the registry as the production model.
 
-    This is for models that are trained and served elsewhere: only the name and the metrics are registered. The
-    champion need not beat the model that it replaces. Retrying a ``run_id`` adds no second version.
+    Given the run's ``saved_models``, a folder for each name, the champion's is stored and scoring uses it. Without
+    them only its name and metrics are registered, for a model that is served elsewhere, and scoring here fails until
+    a rollback. The champion need not beat the model that it replaces. Retrying a ``run_id`` adds no second version.
     """
     held_out = read_source(spark, scores, "holdout_scores", "Held-out scores", (*MODEL_AND_SPLIT, PROBABILITY, LABEL))
     cards = scorecard(held_out)
     card = champion_card(cards)
-    champion = with_metrics(RiskModel(card[MODEL], EXTERNAL), card)
+    name = card[MODEL]
+    fitted = Registry(spark, f"{saved_models}/{name}").production() if saved_models else RiskModel(name, EXTERNAL)
+    champion = with_metrics(fitted, card)
     write_selection(cards, champion, output, validation_rows=card.validation_rows, test_rows=card.test_rows)
 
     models = Registry(spark, registry)

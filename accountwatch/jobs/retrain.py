@@ -1,8 +1,9 @@
 """Retraining when drift calls for it."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from accountwatch.operators.outcomes import labels_known_on
 from accountwatch.operators.splits import hash_split
 from accountwatch.schema import BATCH
 from accountwatch.session import run_together
+from accountwatch.sources.progress import Progress
 from accountwatch.sources.records import frame_of
 from accountwatch.sources.workspace import checkpoint, new_folder
 from accountwatch.sources.writers import write_table
@@ -68,26 +70,29 @@ def retrain_on_drift(
     candidates on the labels known when the batch's day began. Their champion is promoted, into a copy of the registry
     ``model``, only if it beats the production model on the same validation accounts, both at tuned thresholds.
     Accounts are split by their id, so that none is ever validated on that an earlier retraining has learnt from.
+
+    Alarms are handled one at a time and recorded, so a restart, or next month's run, fits only for the new ones.
     """
     snapshot, rows, labels = read_history(spark, data, batches, outcomes)
     origin = Registry(spark, model)
-    production = origin.production()
+    version = origin.versions()[-1]
     registry, log = run_together(spark, lambda: origin.copy_to(f"{output}/registry"), lambda: _watch(snapshot, rows))
 
-    # Alarms depend on the data alone, so all retrainings can be fitted at once; only promotions need their order.
-    alarms = [week[BATCH] for week in log if week["retrained"]]
-    fits = (partial(_retrain, labels_known_on(snapshot, rows, labels, day), candidates) for day in alarms)
-    retrainings = dict(zip(alarms, run_together(spark, *fits), strict=True))
+    def answer(day: date, incumbent: int) -> dict[str, Any]:
+        retraining = _retrain(labels_known_on(snapshot, rows, labels, day), candidates)
+        champion, verdict = _challenge(registry.model(incumbent), retraining)
+        winner = registry.promote(champion, f"drift-{day}") if verdict["promoted"] else incumbent
+        return {**verdict, "production_version": winner}
 
-    version = production.version
+    progress = Progress(spark, output)
     for week in log:
-        week["promoted"] = False
-        if retraining := retrainings.get(week[BATCH]):
-            champion, verdict = _challenge(production, retraining)
-            week.update(verdict)
-            if week["promoted"]:
-                production, version = champion, registry.promote(champion, f"drift-{week[BATCH]}")
-        week["production_version"] = version
+        week.update(promoted=False, production_version=version)
+        if week["retrained"]:
+            step = f"alarm of {week[BATCH]} under version {version}"
+            if not progress.recalled(step):
+                progress.record({step: json.dumps(answer(week[BATCH], version))})
+            week.update(json.loads(progress.recalled(step)))
+            version = week["production_version"]
     decisions = frame_of(spark, log, _LOG_TYPES).withColumn("drift_status", severity("max_psi"))
     return write_table(decisions, output, "decisions")
 

@@ -1,5 +1,6 @@
 """Scoring weekly batches and uploaded files with the production model."""
 
+from collections.abc import Mapping
 from datetime import date
 from itertools import batched
 
@@ -7,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwatch.functions.bands import DEFAULT_BANDS, Bands
-from accountwatch.jobs.inputs import MAX_BATCHES, open_batches, read_upload_lines, with_ids
-from accountwatch.models.registry import Registry
+from accountwatch.jobs.inputs import MAX_BATCHES, dated, open_batches, read_upload_lines, today, with_ids
+from accountwatch.models.model import RiskModel
+from accountwatch.models.registry import VERSION, Registry
 from accountwatch.models.scoring import score_accounts
 from accountwatch.operators.lookup import collect_bounded
 from accountwatch.operators.uploads import UPLOAD, Uploads
-from accountwatch.schema import BATCH, PREDICTION_COLUMNS
+from accountwatch.schema import BATCH, COUNT_INPUTS
 from accountwatch.session import run_together
 from accountwatch.sources.progress import Progress
+from accountwatch.sources.readers import FILE_STAMP, source_digest
 from accountwatch.sources.workspace import checkpoint
 from accountwatch.sources.writers import read_back, replace_partitions, write_table
 from accountwatch.validation import InvalidDataError
 
 PREDICTIONS_TABLE = "predictions"
-
-# The predictions of one upload are written in files of at most this many lines.
-_LINES_PER_FILE = 2_000_000
+BATCHES_PER_COMMIT = 13
 
 
 def score_batches(
@@ -33,28 +34,22 @@ def score_batches(
     medium_threshold: float = DEFAULT_BANDS.medium,
     high_threshold: float = DEFAULT_BANDS.high,
     batch_date: date | None = None,
-    batches_per_commit: int = 13,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
 ) -> DataFrame:
     """Score every row with the production model of the folder ``model``, into ``predictions`` by ``batch_date``.
 
     Only batches whose files, model or thresholds differ from what is stored are scored, and they replace only
     themselves. They are committed a few at a time, so a stopped run resumes where it was. Rows without a date form
-    the batch of ``batch_date`` or of today. Returns the stored predictions.
+    the batch of ``batch_date``, or of the day on which their files were first scored. Returns the stored predictions.
     """
     bands = Bands(medium_threshold, high_threshold)
-    batches = open_batches(spark, source, batch_date)
-    production, origins = run_together(spark, Registry(spark, model).production, lambda: _batch_origins(batches))
-
-    predictions = score_accounts(with_ids(batches).drop("received_at"), production, bands)
-    method = f"{production.fingerprint()} {bands}"
-    signatures = {day: f"{origin} {method}" for day, origin in origins.items()}
-    progress = Progress(spark, f"{output}/{PREDICTIONS_TABLE}")
-    pending = [day for day in sorted(signatures) if not progress.is_done(str(day), signatures[day])]
-    for days in batched(pending, batches_per_commit):
-        progress.forget(map(str, days))
-        replace_partitions(predictions.where(F.col(BATCH).isin(*days)), output, PREDICTIONS_TABLE, BATCH)
-        progress.record({str(day): signatures[day] for day in days})
-    return read_back(predictions, output, PREDICTIONS_TABLE)
+    store = PredictionStore(spark, output)
+    (batches, origins), production = run_together(
+        spark, lambda: store.open_source(source, batch_date), Registry(spark, model).production
+    )
+    predictions = score_accounts(batches, production, bands)
+    store.update(predictions, origins, production, bands, batches_per_commit)
+    return store.read(predictions)
 
 
 def score_uploads(
@@ -65,36 +60,85 @@ def score_uploads(
     medium_threshold: float = DEFAULT_BANDS.medium,
     high_threshold: float = DEFAULT_BANDS.high,
 ) -> DataFrame:
-    """Score uploaded CSV files, each read by its own header, into ``upload_predictions`` by ``upload_id``.
+    """Score uploaded CSV files, each read by its own header, into ``upload_predictions`` in order of upload and line.
 
-    A bad file or line stops no other: empty files and those that lack inputs are listed in ``rejected_files``, and
-    the bad lines of accepted files in ``quarantine``. A run replaces all three tables, and returns the predictions.
+    Each prediction is stored with its inputs and its file's further columns. A bad file or line stops no other:
+    empty files and those that lack inputs are listed in ``rejected_files``, and the bad lines of accepted files in
+    ``quarantine``. A run replaces all three tables, and returns the predictions.
     """
     bands = Bands(medium_threshold, high_threshold)
-    uploads = Uploads(read_upload_lines(spark, source))
-    production, parsed = run_together(spark, Registry(spark, model).production, uploads.accepted)
-    keys = [UPLOAD, "line_no"]
-    scored = checkpoint(score_accounts(parsed, production, bands).select(*keys, "status", "line", *PREDICTION_COLUMNS))
+    uploads, production = run_together(
+        spark, lambda: Uploads(read_upload_lines(spark, source)), Registry(spark, model).production
+    )
+    scored = checkpoint(score_accounts(uploads.accepted(), production, bands))
 
+    keys = [UPLOAD, "line_no"]
     rejected = uploads.scoring_checks().where("verdict <> 'ok'")
     quarantined = scored.where("status <> 'ok'").selectExpr(*keys, "status AS reason", "line")
-    predictions = scored.where("status = 'ok'").select(*keys, *PREDICTION_COLUMNS)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_file = predictions.repartition(tasks, UPLOAD, F.expr(f"line_no DIV {_LINES_PER_FILE}"))
+    # Ranges split a huge upload and pack tiny ones together, and a filter on one upload still skips the other files.
+    predictions = scored.where("status = 'ok'").drop("status", "line").orderBy(*keys)
     stored, *_ = run_together(
         spark,
-        lambda: write_table(by_file, output, "upload_predictions", partition_by=UPLOAD),
+        lambda: write_table(predictions, output, "upload_predictions"),
         lambda: write_table(rejected, output, "rejected_files"),
         lambda: write_table(quarantined, output, "quarantine"),
     )
     return stored
 
 
+class PredictionStore:
+    """The table ``predictions`` of an output folder, which remembers what each of its batches was made from."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark = spark
+        self._output = output
+        self._progress = Progress(spark, f"{output}/{PREDICTIONS_TABLE}")
+        self._choices: dict[str, str] = {}
+
+    def open_source(self, source: str, batch_date: date | None) -> tuple[DataFrame, dict[date, str]]:
+        """The rows to score, dated and with ids, and a digest of each batch's files. Nothing is written yet."""
+        rows = open_batches(self._spark, source, stamped=True)
+        if BATCH not in rows.columns and batch_date is None:
+            choice = f"date of {source_digest(self._spark, source)}"
+            self._choices[choice] = self._progress.recalled(choice) or str(today())
+            batch_date = date.fromisoformat(self._choices[choice])
+        batches = dated(rows, batch_date)
+        origins = _batch_origins(batches)
+        return with_ids(batches).drop("received_at", FILE_STAMP), origins
+
+    def update(
+        self,
+        predictions: DataFrame,
+        origins: Mapping[date, str],
+        model: RiskModel,
+        bands: Bands,
+        batches_per_commit: int = BATCHES_PER_COMMIT,
+    ) -> None:
+        """Store, with the ``model_version``, those batches of ``origins`` that are not stored like this already."""
+        if any(kind == "double" for name, kind in predictions.dtypes if name in COUNT_INPUTS):
+            self._choices["counts"] = "fractional"
+        self._progress.record(self._choices)
+
+        rows = predictions.withColumn(VERSION, F.lit(model.version).cast("bigint"))
+        method = f"{model.version} {model.fingerprint()} {bands}"
+        signatures = {day: f"{origin} {method}" for day, origin in origins.items()}
+        pending = [day for day in sorted(signatures) if not self._progress.is_done(str(day), signatures[day])]
+        for days in batched(pending, batches_per_commit):
+            self._progress.forget(map(str, days))
+            replace_partitions(rows.where(F.col(BATCH).isin(*days)), self._output, PREDICTIONS_TABLE, BATCH)
+            self._progress.record({str(day): signatures[day] for day in days})
+
+    def read(self, like: DataFrame) -> DataFrame:
+        """All stored predictions with the columns of ``like``. Once any batch had fractional counts, all have."""
+        if self._progress.is_done("counts", "fractional"):
+            like = like.withColumns({name: F.col(name).cast("double") for name in COUNT_INPUTS})
+        return read_back(like, self._output, PREDICTIONS_TABLE)
+
+
 def _batch_origins(batches: DataFrame) -> dict[date, str]:
     """For each batch, a digest of the names, sizes and ages of the files that hold it. Reads only the date column."""
-    file = F.expr("xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file")
-    parts = batches.groupBy(BATCH, file).count()
-    digest = F.expr("sum(count) || ':' || hex(bit_xor(file)) AS digest")
+    parts = batches.groupBy(BATCH, FILE_STAMP).count()
+    digest = F.expr(f"sum(count) || ':' || hex(bit_xor({FILE_STAMP})) AS digest")
     digests = collect_bounded(parts.groupBy(BATCH).agg(digest), MAX_BATCHES, "batches")
     if not digests:
         raise InvalidDataError("Scoring data is empty")

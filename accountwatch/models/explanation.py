@@ -1,20 +1,28 @@
-"""Why a linear model scores as it does. Its log-odds are its intercept plus one contribution from each feature."""
+"""Why a model scores as it does, as each feature's contribution to its log-odds.
+
+A linear model's log-odds are its intercept plus these contributions. For trees, a feature's contribution is how much
+the log-odds fall when it alone is replaced by its fill value; those need not add up, since features interact.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwatch.functions.bands import DEFAULT_BANDS, Bands
 from accountwatch.functions.literals import sql_text
-from accountwatch.models.model import RiskModel
+from accountwatch.models.model import FOREST, TREE_KINDS, RiskModel
 from accountwatch.models.scoring import as_delivered, contributions, probability
+from accountwatch.models.trees import tree_count, tree_sums
 from accountwatch.operators.features import add_features
 from accountwatch.operators.reshape import FEATURE_NO, computed_once, feature_name
 from accountwatch.schema import BATCH, PROBABILITY
 
 REASONS = 3
 
+# A forest can be certain, and to have log-odds it is taken to be this far from certain.
+_LEAST_DOUBT = 1e-6
+
 
 def risk_reasons(
     accounts: DataFrame, model: RiskModel, keep: Sequence[str], bands: Bands = DEFAULT_BANDS, count: int = REASONS
@@ -22,9 +30,10 @@ def risk_reasons(
     """For each row in the high band, the features that raise its log-odds the most, ranked from 1."""
     delivered = as_delivered(probability(accounts.sparkSession, model))
     scored = add_features(accounts).withColumn(PROBABILITY, computed_once(delivered))
-    high = scored.where(F.col(PROBABILITY) >= bands.high)
-    parts = (f"struct(-({sql}) AS relief, {sql_text(name)} AS feature)" for name, sql in contributions(model).items())
-    largest = f"posexplode(slice(sort_array(array({', '.join(parts)})), 1, {count:d})) AS (place, reason)"
+    features, parts = _contributions(accounts.sparkSession, model)
+    high = scored.where(F.col(PROBABILITY) >= bands.high).select(*keep, PROBABILITY, parts.alias("parts"))
+    named = (f"struct(-parts[{place}] AS relief, {sql_text(name)} AS feature)" for place, name in enumerate(features))
+    largest = f"posexplode(slice(sort_array(array({', '.join(named)})), 1, {count:d})) AS (place, reason)"
     reasons = high.selectExpr(*keep, PROBABILITY, largest).where("reason.relief < 0")
     return reasons.selectExpr(
         *keep, PROBABILITY, "place + 1 AS rank_no", "reason.feature", "-reason.relief AS contribution"
@@ -32,18 +41,37 @@ def risk_reasons(
 
 
 def drift_impact(baseline: DataFrame, batches: DataFrame, model: RiskModel) -> DataFrame:
-    """How far each feature has moved each batch's mean log-odds from the baseline's.
+    """How far each feature's mean contribution in each batch has moved from the baseline's.
 
-    A batch's shifts add up to its whole move. Unlike the stability index, they tell whether a drift matters to the
-    model, and in which direction.
+    Unlike the stability index, that tells whether a drift matters to the model, and in which direction. For a linear
+    model, a batch's shifts add up to the whole move of its mean log-odds.
     """
-    parts = contributions(model)
+    features, parts = _contributions(batches.sparkSession, model)
 
     def means(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-        averaged = F.expr(f"array({', '.join(f'avg({sql})' for sql in parts.values())}) AS means")
-        return add_features(rows).groupBy(*by).agg(averaged).select(*by, F.posexplode("means").alias(FEATURE_NO, name))
+        averaged = F.expr(f"array({', '.join(f'avg(parts[{place}])' for place in range(len(features)))}) AS means")
+        groups = add_features(rows).select(*by, parts.alias("parts")).groupBy(*by)
+        return groups.agg(averaged).select(*by, F.posexplode("means").alias(FEATURE_NO, name))
 
     sides = means(batches, [BATCH], "current_mean").join(means(baseline, [], "reference_mean"), FEATURE_NO)
-    return sides.withColumn("feature", feature_name(list(parts))).selectExpr(
+    return sides.withColumn("feature", feature_name(features)).selectExpr(
         BATCH, "feature", "reference_mean", "current_mean", "current_mean - reference_mean AS log_odds_shift"
     )
+
+
+def _contributions(spark: SparkSession, model: RiskModel) -> tuple[list[str], Column]:
+    """The model's features and an array of their contributions, over rows that went through ``add_features``."""
+    if model.kind not in TREE_KINDS:
+        parts = contributions(model)
+        return list(parts), F.expr(f"array({', '.join(parts.values())})")
+
+    def log_odds(total: Column) -> Column:
+        if model.kind != FOREST:
+            return total
+        chance = F.least(F.greatest(total / tree_count(model.nodes), F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
+        return F.log(chance / (1 - chance))
+
+    features = list(dict.fromkeys(term.feature for term in model.terms))
+    sums = tree_sums(spark, model.nodes, model.terms, features)
+    whole, blanked = F.array_repeat(sums[0], len(features)), F.slice(sums, 2, len(features))
+    return features, F.zip_with(whole, blanked, lambda one, other: log_odds(one) - log_odds(other))

@@ -16,10 +16,6 @@ TREE_KINDS = (FOREST, BOOSTED)
 # A model of which only the metrics are known, because it is kept and served elsewhere.
 EXTERNAL = "external"
 
-# A model is sent to every executor, so its size is checked. 260 full trees of depth 14 have 8.5 million nodes.
-MAX_TERMS = 10_000
-MAX_NODES = 10_000_000
-
 NODE_ORDER = [("tree_no", "ascending"), ("node_no", "ascending")]
 
 Metrics = Mapping[str, float | None]
@@ -63,10 +59,6 @@ class RiskModel:
     validation_metrics: Metrics | None = None
     test_metrics: Metrics | None = None
 
-    def __post_init__(self) -> None:
-        if len(self.terms) > MAX_TERMS or (self.nodes is not None and len(self.nodes) > MAX_NODES):
-            raise ValueError(f"A model may have at most {MAX_TERMS} terms and {MAX_NODES} tree nodes")
-
     @property
     def threshold(self) -> float:
         """The decision threshold that the model was tested at, or the default if none is stored."""

@@ -1,8 +1,9 @@
 """The model registry: a folder with the tables ``model_registry``, ``model_terms`` and ``model_trees``.
 
 Entries are only ever added. The production model is the one promoted last, so a promotion takes effect with the
-single file that holds its entry, and readers find exactly one production model at all times. One writer at a time
-is assumed. A model that is saved on its own is a registry with one entry.
+single file that holds its entry, and readers find exactly one production model at all times. A rollback enters an
+earlier version once more, and of a version's entries the last counts. One writer at a time is assumed. A model that
+is saved on its own is a registry with one entry.
 """
 
 import math
@@ -12,10 +13,12 @@ from functools import partial
 from typing import Any, Self
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountwatch.models.model import EXTERNAL, MAX_NODES, MAX_TERMS, TREE_KINDS, RiskModel, Term
+from accountwatch.models.fetching import fetch_model_parts
+from accountwatch.models.model import EXTERNAL, TREE_KINDS, RiskModel, Term
 from accountwatch.operators.evaluation import SELECTION_RULE
 from accountwatch.operators.lookup import collect_bounded
 from accountwatch.schema import TABLES, ddl
@@ -25,11 +28,12 @@ from accountwatch.sources.readers import read_table, table_path
 from accountwatch.sources.records import frame_of
 from accountwatch.sources.writers import write_table
 
+VERSION = "model_version"
+
 MAX_VERSIONS = 100_000
 _NODES_PER_FILE = 250_000
 
 _ENTRIES, _TERMS, _TREES = "model_registry", "model_terms", "model_trees"
-_VERSION = "model_version"
 _ENTRY_TYPES = {**TABLES[_ENTRIES], "promotion_id": "string", "selection_rule": "string", "replaces": "bigint"}
 
 Entry = dict[str, Any]
@@ -44,22 +48,29 @@ class Registry:
 
     def production(self) -> RiskModel:
         """The model promoted last; after a rollback that is not the newest version."""
-        return self._load(self._required_entries()[-1])
+        return self._load(self._required_entries()[-1:])[0]
+
+    def model(self, version: int) -> RiskModel:
+        """The model that is stored under a version."""
+        return self._load([self._entry_of(version, self._required_entries())])[0]
+
+    def versions(self) -> list[int]:
+        """All versions in the order of their promotion, so the one in production comes last."""
+        return [entry[VERSION] for entry in self._required_entries()]
 
     def models(self, kinds: Sequence[str] | None = None) -> list[RiskModel]:
         """The stored models of these kinds, or all that can be applied, in the order of their promotion."""
         entries = [entry for entry in self._required_entries() if entry["model_type"] != EXTERNAL]
-        wanted = [entry for entry in entries if kinds is None or entry["model_type"] in kinds]
-        return run_together(self.spark, *(partial(self._load, entry) for entry in wanted))
+        return self._load([entry for entry in entries if kinds is None or entry["model_type"] in kinds])
 
     def stages(self) -> DataFrame:
         """Every version with its ``stage``, and whether it is the one that the production model ``replaced``."""
-        production = self._required_entries()[-1]
-        return self._entry_table().select(
-            _VERSION,
+        *_, production = entries = self._required_entries()
+        return frame_of(self.spark, entries, _ENTRY_TYPES).select(
+            VERSION,
             "model_name",
-            F.when(F.col(_VERSION) == production[_VERSION], "production").otherwise("archive").alias("stage"),
-            F.col(_VERSION).eqNullSafe(production["replaces"]).alias("replaced"),
+            F.when(F.col(VERSION) == production[VERSION], "production").otherwise("archive").alias("stage"),
+            F.col(VERSION).eqNullSafe(production["replaces"]).alias("replaced"),
             "validation_metrics.threshold",
             F.expr("validation_metrics.f1 AS validation_f1"),
             F.expr("test_metrics.f1 AS test_f1"),
@@ -74,23 +85,27 @@ class Registry:
         for entry in entries:
             if entry["promotion_id"] == promotion_id:
                 self._describe("production/champion", entries[-1])
-                return entry[_VERSION]
+                return entry[VERSION]
 
-        version = max((entry[_VERSION] for entry in entries), default=0) + 1
-        entry = _entry(model, version, promotion_id=promotion_id, selection_rule=SELECTION_RULE)
-        if entries:
-            replaced = entries[-1]
-            # Even with a clock that lags, the new entry has to be the latest.
-            entry["promoted_at"] = max(entry["promoted_at"], replaced["promoted_at"] + timedelta(microseconds=1))
-            entry["replaces"] = replaced[_VERSION]
-            archived = {**replaced, "archived_at": entry["promoted_at"].replace(tzinfo=UTC).isoformat()}
-            self._describe(f"archive/version-{replaced[_VERSION]}", archived)
-        self._describe("staging/champion", entry)
+        version = max((entry[VERSION] for entry in entries), default=0) + 1
         self._write_parts(model, version)
-        frame_of(self.spark, [entry], _ENTRY_TYPES).write.parquet(table_path(self.folder, _ENTRIES), mode="append")
-        self._describe("production/champion", entry)
+        self._enter(_entry(model, version, promotion_id=promotion_id, selection_rule=SELECTION_RULE), entries)
         return version
 
+    def roll_back(self, version: int) -> datetime:
+        """Make a stored version the production model again, unless it is; return since when, in UTC, it has been.
+
+        Fails before any change if the version is absent or cannot score.
+        """
+        entries = self._required_entries()
+        target = self._entry_of(version, entries)
+        if self._load([target])[0].kind == EXTERNAL:
+            raise ValueError(f"Version {version} has no stored model to roll back to")
+        if target is entries[-1]:
+            self._describe("production/champion", target)
+            return target["promoted_at"]
+        return self._enter({**target, "promoted_at": _now(), "selection_rule": "rollback"}, entries)["promoted_at"]
+
     def save_only(self, model: RiskModel) -> None:
         """Make this folder hold just the one model."""
         self._write_parts(model, 1)
@@ -106,65 +121,106 @@ class Registry:
             write_table(frame_of(self.spark, entries, _ENTRY_TYPES), folder, f"{_ENTRIES}.parquet")
         return copy
 
+    def _enter(self, entry: Entry, earlier: Sequence[Entry]) -> Entry:
+        """Put an entry into production, archiving the one that it replaces."""
+        if earlier:
+            replaced = earlier[-1]
+            # Even with a clock that lags, the new entry has to be the latest.
+            moment = max(entry["promoted_at"], replaced["promoted_at"] + timedelta(microseconds=1))
+            entry = {**entry, "promoted_at": moment, "replaces": replaced[VERSION]}
+            archived = {**replaced, "archived_at": moment.replace(tzinfo=UTC).isoformat()}
+            self._describe(f"archive/version-{replaced[VERSION]}", archived)
+        self._describe("staging/champion", entry)
+        frame_of(self.spark, [entry], _ENTRY_TYPES).write.parquet(table_path(self.folder, _ENTRIES), mode="append")
+        self._describe("production/champion", entry)
+        return entry
+
     def _describe(self, name: str, entry: Entry) -> None:
         """Show an entry as JSON, for people and other tools. The library itself goes by the tables alone."""
         files.write_json(self.spark, f"{self.folder}/{name}.json", entry)
 
     def _copier(self, table: str, folder: str) -> Callable[[], DataFrame]:
-        return partial(write_table, read_table(self.spark, self.folder, table), folder, f"{table}.parquet", _VERSION)
-
-    def _entry_table(self) -> DataFrame:
-        return self.spark.read.schema(ddl(_ENTRY_TYPES)).parquet(table_path(self.folder, _ENTRIES))
+        return partial(write_table, read_table(self.spark, self.folder, table), folder, f"{table}.parquet", VERSION)
 
     def _entries(self) -> list[Entry]:
-        if not files.exists(self.spark, table_path(self.folder, _ENTRIES)):
+        """The last entry of each version, in the order of their promotion."""
+        path = table_path(self.folder, _ENTRIES)
+        if not files.exists(self.spark, path):
             return []
-        entries = collect_bounded(self._entry_table(), MAX_VERSIONS, "model versions").to_pylist()
-        return sorted(entries, key=lambda entry: (entry["promoted_at"], entry[_VERSION]))
+        stored = collect_bounded(self.spark.read.schema(ddl(_ENTRY_TYPES)).parquet(path), MAX_VERSIONS, "promotions")
+        entries = sorted(stored.to_pylist(), key=lambda entry: (entry["promoted_at"], entry[VERSION]))
+        last = {entry[VERSION]: entry for entry in entries}
+        return [entry for entry in entries if entry is last[entry[VERSION]]]
+
+    def _entry_of(self, version: int, entries: Sequence[Entry]) -> Entry:
+        for entry in entries:
+            if entry[VERSION] == version:
+                return entry
+        raise FileNotFoundError(f"There is no model version {version} in {self.folder}")
 
     def _required_entries(self) -> list[Entry]:
         if entries := self._entries():
             return entries
         raise FileNotFoundError(f"There is no production model in {self.folder}")
 
-    def _load(self, entry: Entry) -> RiskModel:
-        version, kind = entry[_VERSION], entry["model_type"]
-        terms = [] if kind == EXTERNAL else self._read_part(_TERMS, version, MAX_TERMS).sort_by("term_no").to_pylist()
-        return RiskModel(
-            name=entry["model_name"],
-            kind=kind,
-            terms=tuple(Term(**term) for term in terms),
-            intercept=entry["intercept"],
-            nodes=self._read_part(_TREES, version, MAX_NODES) if kind in TREE_KINDS else None,
-            version=version,
-            validation_metrics=entry["validation_metrics"],
-            test_metrics=entry["test_metrics"],
-        )
-
-    def _read_part(self, table: str, version: int, limit: int) -> pa.Table:
-        if files.exists(self.spark, table_path(self.folder, table)):
-            rows = read_table(self.spark, self.folder, table).where(f"{_VERSION} = {version:d}").drop(_VERSION)
-            if part := collect_bounded(rows, limit, f"rows for version {version} in {table}"):
-                return part
-        raise FileNotFoundError(f"Model version {version} has no rows in {table_path(self.folder, table)}")
+    def _load(self, entries: Sequence[Entry]) -> list[RiskModel]:
+        """Fetch the models at once, so that the limit on their size holds for all of them together."""
+        needs = {
+            _TERMS: [entry[VERSION] for entry in entries if entry["model_type"] != EXTERNAL],
+            _TREES: [entry[VERSION] for entry in entries if entry["model_type"] in TREE_KINDS],
+        }
+        stored = {
+            table: read_table(self.spark, self.folder, table).where(F.col(VERSION).isin(versions))
+            for table, versions in needs.items()
+            if versions and files.exists(self.spark, table_path(self.folder, table))
+        }
+        fetched = dict(zip(stored, fetch_model_parts(*stored.values()), strict=True)) if stored else {}
+
+        def part(table: str, version: int) -> pa.Table | None:
+            if version not in needs[table]:
+                return None
+            if table in fetched and (rows := fetched[table].filter(pc.field(VERSION) == version)):
+                return rows.drop_columns(VERSION)
+            raise FileNotFoundError(f"Model version {version} has no rows in {table_path(self.folder, table)}")
+
+        return [_model(entry, part(_TERMS, entry[VERSION]), part(_TREES, entry[VERSION])) for entry in entries]
 
     def _write_parts(self, model: RiskModel, version: int) -> None:
         """Each version has its own partitions, so a retry replaces whatever a stopped attempt left."""
         if model.terms:
-            types = {name: kind for name, kind in TABLES[_TERMS].items() if name != _VERSION}
+            types = {name: kind for name, kind in TABLES[_TERMS].items() if name != VERSION}
             terms = frame_of(self.spark, [term._asdict() for term in model.terms], types)
-            write_table(terms, table_path(self.folder, _TERMS), f"{_VERSION}={version}")
+            write_table(terms, table_path(self.folder, _TERMS), f"{VERSION}={version}")
         if model.nodes is not None:
-            nodes = self.spark.createDataFrame(model.nodes).coalesce(math.ceil(len(model.nodes) / _NODES_PER_FILE))
-            write_table(nodes, table_path(self.folder, _TREES), f"{_VERSION}={version}")
+            declared = ddl({name: TABLES[_TREES][name] for name in model.nodes.column_names})
+            file_count = math.ceil(len(model.nodes) / _NODES_PER_FILE)
+            nodes = self.spark.createDataFrame(model.nodes, declared).coalesce(file_count)
+            write_table(nodes, table_path(self.folder, _TREES), f"{VERSION}={version}")
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _model(entry: Entry, terms: pa.Table | None, nodes: pa.Table | None) -> RiskModel:
+    return RiskModel(
+        name=entry["model_name"],
+        kind=entry["model_type"],
+        terms=tuple(Term(**term) for term in terms.sort_by("term_no").to_pylist()) if terms else (),
+        intercept=entry["intercept"],
+        nodes=nodes,
+        version=entry[VERSION],
+        validation_metrics=entry["validation_metrics"],
+        test_metrics=entry["test_metrics"],
+    )
 
 
 def _entry(model: RiskModel, version: int, **more: Any) -> Entry:
     return {
-        _VERSION: version,
+        VERSION: version,
         "model_name": model.name,
         "model_type": model.kind,
-        "promoted_at": datetime.now(UTC).replace(tzinfo=None),
+        "promoted_at": _now(),
         "intercept": model.intercept,
         "validation_metrics": model.validation_metrics,
         "test_metrics": model.test_metrics,

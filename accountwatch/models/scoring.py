@@ -11,7 +11,7 @@ from accountwatch.functions.features import DERIVED_FEATURES
 from accountwatch.functions.literals import sql_double, sql_name, sql_text
 from accountwatch.functions.numeric import sigmoid
 from accountwatch.models.model import BOOSTED, FOREST, LINEAR, RiskModel, Term
-from accountwatch.models.trees import sum_of_trees, tree_count
+from accountwatch.models.trees import tree_count, tree_sums
 from accountwatch.operators.features import add_features
 from accountwatch.operators.predictions import with_bands
 from accountwatch.operators.whatif import stress_fully
@@ -24,10 +24,10 @@ def probability(spark: SparkSession, model: RiskModel) -> Column:
     if model.kind == LINEAR:
         return sigmoid(linear_margin(model))
     if model.kind == FOREST:
-        return sum_of_trees(spark, model.nodes, model.terms) / tree_count(model.nodes)
+        return tree_sums(spark, model.nodes, model.terms)[0] / tree_count(model.nodes)
     if model.kind == BOOSTED:
-        return sigmoid(model.intercept + sum_of_trees(spark, model.nodes, model.terms))
-    raise ValueError(f"Model {model.name!r} is of type {model.kind!r}, which cannot be applied here")
+        return sigmoid(model.intercept + tree_sums(spark, model.nodes, model.terms)[0])
+    raise ValueError(f"Model {model.name!r} is of type {model.kind!r}, which cannot be applied here; roll it back")
 
 
 def linear_margin(model: RiskModel) -> Column:

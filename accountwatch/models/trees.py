@@ -22,10 +22,11 @@ def tree_count(nodes: pa.Table) -> int:
     return len(nodes["tree_no"].unique())
 
 
-def sum_of_trees(spark: SparkSession, nodes: pa.Table, terms: Sequence[Term]) -> Column:
-    """The sum of all trees' values, over rows that went through ``add_features``.
+def tree_sums(spark: SparkSession, nodes: pa.Table, terms: Sequence[Term], blanked: Sequence[str] = ()) -> Column:
+    """An array of sums of all trees' values: for the row as it is, then as if each ``blanked`` feature were missing.
 
-    A row goes to a node's left child if its value of the node's term is at most ``cut``, else to the right.
+    The rows must have gone through ``add_features``. A row goes to a node's left child if its value of the node's
+    term is at most ``cut``, else to the right.
     """
     tested = set(nodes["term_no"].unique().to_pylist())
     terms = [term for term in terms if term.term_no in tested] or terms[:1]
@@ -34,11 +35,13 @@ def sum_of_trees(spark: SparkSession, nodes: pa.Table, terms: Sequence[Term]) ->
         (features.index(term.feature), term.category if term.is_indicator else None, term.fill, term.center, term.scale)
         for term in terms
     ]
+    fills = [(term.fill - term.center) / term.scale for term in terms]
+    variants = [[], *([place for place, term in enumerate(terms) if term.feature == name] for name in blanked)]
     ensemble = spark.sparkContext.broadcast(_as_arrays(nodes, terms))
 
     # The function takes the plain features, so that several models share one transfer of them. It refers to nothing
     # of this package, so executors need only NumPy and Arrow.
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def descend(*columns: pa.Array) -> pa.Array:
         rows = np.arange(len(columns[0]))
         values = np.empty((len(recipes), len(rows)))
@@ -48,14 +51,18 @@ def sum_of_trees(spark: SparkSession, nodes: pa.Table, terms: Sequence[Term]) ->
 
         roots, depths, position, cut, children, leaf_value = ensemble.value
         start = position * len(rows)
-        total = np.zeros(len(rows))
-        for root, depth in zip(roots, depths, strict=True):
-            node = root
-            for _ in range(depth):
-                goes_right = values.take(start.take(node) + rows) > cut.take(node)
-                node = children.take(2 * node + goes_right)
-            total += leaf_value.take(node)
-        return pa.array(total)
+        totals = np.zeros((len(variants), len(rows)))
+        for total, filled in zip(totals, variants, strict=True):
+            actual = values[filled]
+            values[filled] = np.array(fills)[filled, None]
+            for root, depth in zip(roots, depths, strict=True):
+                node = root
+                for _ in range(depth):
+                    goes_right = values.take(start.take(node) + rows) > cut.take(node)
+                    node = children.take(2 * node + goes_right)
+                total += leaf_value.take(node)
+            values[filled] = actual
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(variants), totals.T.ravel())
 
     return descend(*features)
 

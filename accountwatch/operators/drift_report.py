@@ -97,13 +97,18 @@ def summarise_drift(report: DataFrame, batch_sizes: DataFrame, baseline_rows: in
     )
 
 
-def drift_flags(report: DataFrame) -> DataFrame:
+def drift_flags(report: DataFrame, by: Sequence[str] = (BATCH,)) -> DataFrame:
     """Per batch, the worst index and the number of report rows marked high; a category's row counts too."""
-    return report.groupBy(BATCH).agg(
+    return report.groupBy(*by).agg(
         F.expr("nvl(max(psi_score), 0D) AS max_psi"), F.expr("count_if(drift_severity = 'high') AS high_drift_flags")
     )
 
 
+def without_drift_flags(rows: DataFrame) -> DataFrame:
+    """Add the columns of ``drift_flags`` as null, for when drift has not been measured."""
+    return rows.selectExpr("*", "double(null) AS max_psi", "bigint(null) AS high_drift_flags")
+
+
 def largest_drift(report: DataFrame, count: int = 10) -> DataFrame:
     """Each batch's report rows with the largest index. Indices that differ only by rounding noise tie."""
     order = [F.round("psi_score", 9).desc(), "feature", "metric_type", "category"]

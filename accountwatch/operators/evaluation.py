@@ -65,7 +65,9 @@ def confusion_counts(scores: DataFrame, keys: Sequence[str], threshold: float =
     return scores.groupBy(*keys).agg(*cells)
 
 
-def sweep_thresholds(scores: DataFrame, splits: Sequence[str] = HELD_OUT, grid: range = THRESHOLD_GRID) -> DataFrame:
+def sweep_thresholds(
+    scores: DataFrame, splits: Sequence[str] = HELD_OUT, grid: range = THRESHOLD_GRID, keys: Sequence[str] = (MODEL,)
+) -> DataFrame:
     """One row per model and threshold, with each split's confusion counts and rounded metrics as ``<split>_<name>``."""
     conditions, remaining, metrics = {}, {}, {}
     for split in splits:
@@ -75,18 +77,18 @@ def sweep_thresholds(scores: DataFrame, splits: Sequence[str] = HELD_OUT, grid:
         remaining[f"{split}_tn"] = F.expr(f"{split}_fp_total - {split}_fp")
         remaining[f"{split}_rows"] = F.expr(f"{split}_tp_total + {split}_fp_total")
         metrics.update(rounded(classification_metrics(f"{split}_")))
-    counts = counts_from_thresholds(scores.where(F.col("split").isin(*splits)), [MODEL], PROBABILITY, grid, conditions)
+    counts = counts_from_thresholds(scores.where(F.col("split").isin(*splits)), keys, PROBABILITY, grid, conditions)
     return counts.withColumns(remaining).withColumns(metrics)
 
 
-def best_thresholds(sweep: DataFrame) -> DataFrame:
+def best_thresholds(sweep: DataFrame, keys: Sequence[str] = (MODEL,)) -> DataFrame:
     """Each model's row of the sweep with the best validation F1, then recall, then precision.
 
     The default threshold is given up only for a strictly better one; among equally good others the lowest wins.
     """
     merit = [F.desc(f"validation_{metric}") for metric in ("f1", "recall", "precision")]
     order = [*merit, (F.col("threshold") == DEFAULT_THRESHOLD).desc(), "threshold"]
-    return top_rows(sweep, [MODEL], order, 1).drop("rank_no")
+    return top_rows(sweep, keys, order, 1).drop("rank_no")
 
 
 def tuned_confusion_matrix(scores: DataFrame) -> DataFrame:

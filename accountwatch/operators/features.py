@@ -7,7 +7,6 @@ from accountwatch.functions.features import derived_features
 from accountwatch.functions.literals import sql_name
 from accountwatch.functions.numeric import finite
 from accountwatch.schema import INPUT_TYPES
-from accountwatch.session import expect_wide_expressions
 
 # Stands in for a categorical input that a file does not have at all.
 UNKNOWN_CATEGORY = "unknown"
@@ -32,5 +31,4 @@ def complete_inputs(accounts: DataFrame) -> DataFrame:
 
 def add_features(accounts: DataFrame) -> DataFrame:
     """The accounts with complete, cleaned inputs and the nine derived features. Nothing is imputed."""
-    expect_wide_expressions(accounts.sparkSession)
     return complete_inputs(null_non_finite(accounts)).withColumns(derived_features())

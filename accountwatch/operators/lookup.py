@@ -65,6 +65,11 @@ def collect_bounded(rows: DataFrame, limit: int, subject: str) -> pa.Table:
     return table
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows would take if they were fetched."""
+    return rows.select(_total_bytes(rows)).collect()[0][0]
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the size of the rows: eight bytes a value, plus the text of those that vary in length."""
     varying = (sql_name(name) for name, kind in rows.dtypes if kind in ("string", "binary") or kind.endswith(">"))

@@ -51,29 +51,29 @@ def with_previous(standing: DataFrame) -> DataFrame:
     )
 
 
-def scoring_figures(banded: DataFrame) -> DataFrame:
-    """Per batch: the rows scored, those in the high band, and the mean probability."""
-    return banded.groupBy(BATCH).agg(
+def scoring_figures(banded: DataFrame, by: str = BATCH) -> DataFrame:
+    """Per batch, or other group: the rows scored, those in the high band, and the mean probability."""
+    return banded.groupBy(by).agg(
         F.expr(f"count({PROBABILITY}) AS accounts_scored"),
         F.expr(f"count_if({BAND} = 'high') AS high_risk"),
         F.expr(f"avg({PROBABILITY}) AS mean_probability"),
     )
 
 
-def band_counts(banded: DataFrame) -> DataFrame:
+def band_counts(banded: DataFrame, by: str = BATCH) -> DataFrame:
     """The count and share of all three bands in each batch, empty ones included."""
     counts = ", ".join(f"'{name}', count_if({BAND} = '{name}')" for name in BAND_NAMES)
-    batches = banded.groupBy(BATCH).agg(F.expr(f"map({counts}) AS counts"), F.expr(f"count({BAND}) AS total"))
-    bands = batches.selectExpr(BATCH, "total", f"explode(counts) AS ({BAND}, predictions)")
-    return bands.select(BATCH, BAND, "predictions", share("predictions", "total").alias("share"))
+    batches = banded.groupBy(by).agg(F.expr(f"map({counts}) AS counts"), F.expr(f"count({BAND}) AS total"))
+    bands = batches.selectExpr(by, "total", f"explode(counts) AS ({BAND}, predictions)")
+    return bands.select(by, BAND, "predictions", share("predictions", "total").alias("share"))
 
 
-def action_workload(banded: DataFrame) -> DataFrame:
+def action_workload(banded: DataFrame, by: str = BATCH) -> DataFrame:
     """Each batch's predictions and distinct accounts per recommended action, ranked from the largest."""
     counts = F.expr("count(*) AS predictions"), F.expr(f"count(DISTINCT {ID}) AS accounts")
-    workload = banded.where(f"{PROBABILITY} IS NOT NULL").groupBy(BATCH, BAND).agg(*counts)
-    ranked = top_rows(workload, [BATCH], [F.desc("predictions"), BAND], len(BAND_NAMES))
-    return ranked.select(BATCH, BAND, recommended_action(BAND).alias(ACTION), "predictions", "accounts", "rank_no")
+    workload = banded.where(f"{PROBABILITY} IS NOT NULL").groupBy(by, BAND).agg(*counts)
+    ranked = top_rows(workload, [by], [F.desc("predictions"), BAND], len(BAND_NAMES))
+    return ranked.select(by, BAND, recommended_action(BAND).alias(ACTION), "predictions", "accounts", "rank_no")
 
 
 def contenders(predictions: DataFrame, key: str, count: int = TOP_RISKS) -> DataFrame:
@@ -87,9 +87,9 @@ def contenders(predictions: DataFrame, key: str, count: int = TOP_RISKS) -> Data
     return Lookup.of(bars).join_to(predictions, [BATCH]).where(f"{PROBABILITY} >= _bar").select(predictions.columns)
 
 
-def riskiest(predictions: DataFrame, tie_break: str, count: int = TOP_RISKS) -> DataFrame:
+def riskiest(predictions: DataFrame, tie_break: str, count: int = TOP_RISKS, by: str = BATCH) -> DataFrame:
     """Each batch's predictions with the highest probability, with their ``rank_no``."""
-    ranked = top_rows(predictions, [BATCH], [F.desc_nulls_last(PROBABILITY), tie_break], count)
+    ranked = top_rows(predictions, [by], [F.desc_nulls_last(PROBABILITY), tie_break], count)
     return ranked.where(f"{PROBABILITY} IS NOT NULL")
 
 

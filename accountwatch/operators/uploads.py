@@ -7,16 +7,18 @@ parsed by as many tasks as hold its lines.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountwatch.functions.csv import all_numbers, parse_number, split_fields, unless_missing
+from accountwatch.functions.csv import MISSING_SPELLINGS, all_numbers, parse_number, split_fields, unless_missing
 from accountwatch.operators.features import UNKNOWN_CATEGORY, null_non_finite
 from accountwatch.operators.lookup import Lookup
 from accountwatch.operators.ordering import number_rows
 from accountwatch.operators.reshape import computed_once
 from accountwatch.schema import CATEGORICAL_INPUTS, ID, INPUTS, LABEL, NUMERIC_INPUTS, REQUIRED_INPUTS
-from accountwatch.session import expect_wide_expressions
 
 UPLOAD = "upload_id"
 
+# The names of a file's columns beyond the known ones, and a line's fields for them.
+EXTRAS = ("extra_names", "extra_values")
+
 # The form of the ids that rows get when their file has none.
 GENERATED_ID = "UPLOAD-%06d"
 
@@ -28,7 +30,6 @@ class Uploads:
     """The lines of any number of uploaded files. Their headers are read once, for all that is asked of them."""
 
     def __init__(self, lines: DataFrame) -> None:
-        expect_wide_expressions(lines.sparkSession)
         self._lines = lines
         self._headers = Lookup.of(_headers(lines))
 
@@ -81,7 +82,7 @@ class Uploads:
         return good.selectExpr(UPLOAD, "line_no", "absent AS completed_columns", *categories, *NUMERIC_INPUTS)
 
     def accepted(self) -> DataFrame:
-        """``parsed`` for the files that have all inputs, keeping the text of bad lines as ``line``.
+        """``parsed`` for the files that have all inputs, with their ``EXTRAS`` and the text of bad lines as ``line``.
 
         If a file has no id column, each line gets an id from its position among the file's data lines.
         """
@@ -89,13 +90,17 @@ class Uploads:
         nameless = self._headers.where(f"absent = 0 AND at.{ID} IS NULL")
         to_number = nameless.join_to(self._lines.where(_IS_DATA), [UPLOAD], "left_semi")
         numbered = nameless.join_to(number_rows(to_number, ["line_no"], "position", [UPLOAD]), [UPLOAD])
-        return _parse(named.unionByName(numbered, allowMissingColumns=True)).selectExpr(
+        parsed = _parse(named.unionByName(numbered, allowMissingColumns=True))
+        fields = F.expr("transform(extra_at, place -> get(fields, place))")
+        values = F.transform(fields, lambda field: F.when(~field.isin(*MISSING_SPELLINGS), field))
+        return parsed.withColumn("extra_values", values).selectExpr(
             UPLOAD,
             "line_no",
             "status",
             "if(status = 'ok', null, line) AS line",
             f"if(position IS NULL, {ID}, format_string('{GENERATED_ID}', position)) AS {ID}",
             *INPUTS,
+            *EXTRAS,
         )
 
     def _data_lines(self, of_files: str = "true") -> DataFrame:
@@ -105,12 +110,20 @@ class Uploads:
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: the header's ``width``, the position of each known column ``at``, and how many inputs are ``absent``.
 
-    Positions count from 0 and are null for absent columns. Of two columns with one name the first counts.
+    Positions count from 0 and are null for absent columns. Of two columns with one name the first counts. The other
+    columns are listed in ``extra_names``, with their positions in ``extra_at``.
     """
     text = f"if(startswith(line, '{_BYTE_ORDER_MARK}'), substr(line, 2), line)"
     names = lines.where("line_no = 1").select(UPLOAD, split_fields(text).alias("names"))
-    positions = (f"int(nullif(array_position(names, '{name}'), 0)) - 1 AS {name}" for name in (ID, *INPUTS, LABEL))
-    located = names.selectExpr(UPLOAD, "nvl(array_size(names), 0) AS width", f"struct({', '.join(positions)}) AS at")
+    known = (ID, *INPUTS, LABEL)
+    positions = (f"int(nullif(array_position(names, '{name}'), 0)) - 1 AS {name}" for name in known)
+    located = names.selectExpr(
+        UPLOAD,
+        "nvl(array_size(names), 0) AS width",
+        f"struct({', '.join(positions)}) AS at",
+        f"array_except(names, array{known}) AS extra_names",
+        "transform(extra_names, name -> int(array_position(names, name)) - 1) AS extra_at",
+    )
     return located.withColumn("absent", F.expr(" + ".join(f"int(at.{name} IS NULL)" for name in INPUTS)))
 
 

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of account tables.
 
-Every query takes ``(spark, data_dir)`` and returns a DataFrame. Queries that run a job write into a fresh folder
-under ``spark.checkpoint.dir``. Each ``*_sql`` module states the results of its neighbour in plain DuckDB SQL, which
-the tests compare with Spark's.
+Every query takes ``(spark, data_dir)`` and returns a DataFrame. Queries that run a job keep its tables and models in
+``output``, or without one in a fresh folder under ``spark.checkpoint.dir``. Each ``*_sql`` module states the results
+of its neighbour in plain DuckDB SQL, which the tests compare with Spark's.
 """

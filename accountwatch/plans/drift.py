@@ -71,10 +71,11 @@ def top_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_report.largest_drift(drift_report.feature_report(*_sides(spark, data_dir)))
 
 
-def drift_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_monitoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The weekly drift report: means, stability indices, category shares and the spread of the predictions."""
+    output = output or new_folder(spark, "monitoring")
     sources = (table_path(data_dir, table) for table in ("account_snapshots", "scoring_batches", "prediction_log"))
-    return monitor_drift(spark, *sources, new_folder(spark, "monitoring"))
+    return monitor_drift(spark, *sources, output)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from accountwatch.functions.metrics import CONFUSION_CELLS
-from accountwatch.jobs.evaluate import evaluate_holdout
+from accountwatch.jobs.evaluate import evaluate_holdout, rank_inputs
 from accountwatch.jobs.promote import promote_champion
 from accountwatch.models.registry import Registry
 from accountwatch.models.scoring import add_probability
@@ -43,9 +43,10 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.tuned_confusion_matrix(_scores(spark, data_dir))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc(spark: SparkSession, data_dir: str, pair_type: str = "bigint") -> DataFrame:
     """The exact area under the ROC curve of each candidate and split, with the pair counts behind it."""
-    pairs = (f"try_cast({name} AS bigint) AS {name}" for name in ("won_pairs", "tied_pairs"))
+    overflow = "raise_error('From billions of rows a group, the pair counts need pair_type decimal(38, 0)')"
+    pairs = (f"nvl(try_cast({name} AS {pair_type}), {overflow}) AS {name}" for name in ("won_pairs", "tied_pairs"))
     areas = roc.roc_auc(_scores(spark, data_dir), MODEL_AND_SPLIT)
     return areas.selectExpr(*MODEL_AND_SPLIT, "positives", "negatives", *pairs, "roc_auc")
 
@@ -88,14 +89,21 @@ def fairness_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_rates_by_group(scored, ("region", "customer_segment", "contract_type"), model.threshold)
 
 
-def holdout_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluation_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The production model's metrics on the labelled accounts, at its stored threshold."""
-    return evaluate_holdout(spark, data_dir, table_path(data_dir, "account_snapshots"), new_folder(spark, "evaluation"))
+    output = output or new_folder(spark, "evaluation")
+    return evaluate_holdout(spark, data_dir, table_path(data_dir, "account_snapshots"), output)
 
 
-def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The 18 inputs, ranked by how much ROC-AUC the production model loses when each is shuffled."""
+    output = output or new_folder(spark, "importance")
+    return rank_inputs(spark, data_dir, table_path(data_dir, "account_snapshots"), output)
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A copy of the registry after the champion of the held-out scores has been promoted into it."""
-    output = new_folder(spark, "promotion")
+    output = output or new_folder(spark, "promotion")
     registry = Registry(spark, data_dir).copy_to(f"{output}/registry")
     scores = table_path(data_dir, "holdout_scores")
     return promote_champion(spark, scores, registry.folder, output, run_id=scores)

@@ -29,6 +29,7 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.feature_histograms(read_table(spark, data_dir, "account_snapshots"))
 
 
-def eda_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numeric inputs ranked by correlation with the label, after writing all exploration tables."""
-    return explore_snapshot(spark, table_path(data_dir, "account_snapshots"), new_folder(spark, "exploration"))
+    output = output or new_folder(spark, "exploration")
+    return explore_snapshot(spark, table_path(data_dir, "account_snapshots"), output)

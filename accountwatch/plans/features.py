@@ -31,9 +31,10 @@ def rule_risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.add_rule_label(checkpoint(rule_risk_score(spark, data_dir)))
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An exact 60/20/20 split of the labelled accounts with the same share of high risk in each part."""
-    stored = prepare.split_snapshot(spark, table_path(data_dir, "account_snapshots"), new_folder(spark, "splits"))
+    output = output or new_folder(spark, "splits")
+    stored = prepare.split_snapshot(spark, table_path(data_dir, "account_snapshots"), output)
     return stored.select(ID, LABEL, "split")
 
 
@@ -42,30 +43,31 @@ def stable_hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.hash_split(read_table(spark, data_dir, "account_snapshots")).select(ID, "bucket", "split")
 
 
-def numeric_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_fit_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The median, mean and spread with which the snapshot's numeric features are imputed and scaled."""
+    output = output or new_folder(spark, "preprocessing")
     statistics = preprocessing.numeric_statistics(read_table(spark, data_dir, "account_snapshots"))
-    return write_table(statistics, new_folder(spark, "preprocessing"), preprocessing.STATISTICS_TABLE)
+    return write_table(statistics, output, preprocessing.STATISTICS_TABLE)
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The snapshot's categories with their one-hot slots, and the one of each input that stands in for null."""
+    output = output or new_folder(spark, "preprocessing")
     categories = preprocessing.vocabulary(read_table(spark, data_dir, "account_snapshots"))
-    return write_table(categories, new_folder(spark, "preprocessing"), preprocessing.VOCABULARY_TABLE)
+    return write_table(categories, output, preprocessing.VOCABULARY_TABLE)
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 numeric features of every batch row, imputed and standardised by the snapshot's statistics."""
     statistics = preprocessing.numeric_statistics(read_table(spark, data_dir, "account_snapshots"))
-    terms = preprocessing.numeric_terms(preprocessing.fetch_fitted(statistics))
+    terms = preprocessing.numeric_terms(statistics.toArrow())
     return preprocessing.scale_features(read_table(spark, data_dir, "scoring_batches"), terms, ["row_id"])
 
 
 def onehot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical inputs of every batch row as indicators of the snapshot's categories."""
     categories = preprocessing.vocabulary(read_table(spark, data_dir, "account_snapshots"))
-    terms = preprocessing.indicator_terms(preprocessing.fetch_fitted(categories))
-    return preprocessing.encode_categories(read_table(spark, data_dir, "scoring_batches"), terms, ["row_id"])
+    return preprocessing.encode_categories(read_table(spark, data_dir, "scoring_batches"), categories, ["row_id"])
 
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +80,10 @@ def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_prep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_prep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Model-ready vectors for all three splits of the snapshot, preprocessed as the train rows dictate."""
-    return prepare.prepare_features(spark, table_path(data_dir, "account_snapshots"), new_folder(spark, "features"))
+    output = output or new_folder(spark, "features")
+    return prepare.prepare_features(spark, table_path(data_dir, "account_snapshots"), output)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,20 +61,25 @@ def ticket_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.support_measures(read_table(spark, data_dir, "support_tickets"))
 
 
-def account_snapshot_assembly(spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 31)) -> DataFrame:
+def account_snapshot_assembly(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 31), output: str | None = None
+) -> DataFrame:
     """The 18 inputs per account as of a date, from contract history and tickets."""
+    output = output or new_folder(spark, "assembly")
     sources = (table_path(data_dir, table) for table in ("account_contracts", "support_tickets"))
-    return datasets.assemble_batch(spark, *sources, new_folder(spark, "assembly"), as_of)
+    return datasets.assemble_batch(spark, *sources, output, as_of)
 
 
-def scoring_batch_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_batch_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A repeatable random batch of snapshot accounts under fresh ids, for trial scoring."""
-    return datasets.draw_trial_batch(spark, table_path(data_dir, "account_snapshots"), new_folder(spark, "sample"))
+    output = output or new_folder(spark, "sample")
+    return datasets.draw_trial_batch(spark, table_path(data_dir, "account_snapshots"), output)
 
 
-def whatif_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def whatif_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The support and usage figures of a stressed copy of the batches."""
-    stressed = datasets.stress_batches(spark, table_path(data_dir, "scoring_batches"), new_folder(spark, "whatif"))
+    output = output or new_folder(spark, "whatif")
+    stressed = datasets.stress_batches(spark, table_path(data_dir, "scoring_batches"), output)
     return stressed.select("row_id", BATCH, "shifted", *STRESSED_INPUTS)
 
 

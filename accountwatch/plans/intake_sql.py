@@ -44,9 +44,9 @@ PARSED_UPLOADS = f"""{_FILES},
         SELECT *, CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN len(fields) > len(header) THEN 'too_many_fields'
                        WHEN {_UNREADABLE} THEN 'bad_number' ELSE 'ok' END AS status
         FROM texts),
-    parsed AS (SELECT upload_id, line_no, status, {_VALUES}, header, absent FROM judged)"""
+    parsed AS (SELECT upload_id, line_no, status, {_VALUES}, header, absent, fields FROM judged)"""
 
-UPLOAD_PARSE = f"WITH {PARSED_UPLOADS} SELECT * EXCLUDE (header, absent) FROM parsed"
+UPLOAD_PARSE = f"WITH {PARSED_UPLOADS} SELECT * EXCLUDE (header, absent, fields) FROM parsed"
 
 UPLOAD_FILE_CHECKS = f"""
     WITH {_FILES}

@@ -1,31 +1,62 @@
 """Applying the stored models to batches and uploads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from accountwatch.jobs import dashboard, score
+from accountwatch.jobs import dashboard, review, rollback, score
 from accountwatch.models import explanation, scoring
 from accountwatch.models.model import TREE_KINDS
-from accountwatch.models.registry import Registry
-from accountwatch.schema import BATCH, ID, PROBABILITY
+from accountwatch.models.registry import VERSION, Registry
+from accountwatch.operators.uploads import UPLOAD
+from accountwatch.schema import BATCH, ID, PREDICTION_COLUMNS, PROBABILITY
 from accountwatch.session import run_together
 from accountwatch.sources.readers import read_table, table_path
 from accountwatch.sources.workspace import new_folder
 
 
-def weekly_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every batch row with the production model's probability, its band and the recommended action."""
-    return score.score_batches(spark, table_path(data_dir, "scoring_batches"), new_folder(spark, "scoring"), data_dir)
+    output = output or new_folder(spark, "scoring")
+    return score.score_batches(spark, table_path(data_dir, "scoring_batches"), output, data_dir)
 
 
-def upload_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The predictions for the good lines of all uploaded files that have the required columns."""
-    return score.score_uploads(spark, table_path(data_dir, "upload_lines"), new_folder(spark, "uploads"), data_dir)
-
-
-def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    output = output or new_folder(spark, "uploads")
+    stored = score.score_uploads(spark, table_path(data_dir, "upload_lines"), output, data_dir)
+    return stored.select(UPLOAD, "line_no", *PREDICTION_COLUMNS)
+
+
+def upload_review_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each uploaded file's 25 riskiest lines with all their columns, beside the figures of the whole file."""
+    output = output or new_folder(spark, "review")
+    return review.review_uploads(spark, table_path(data_dir, "upload_lines"), output, data_dir)
+
+
+def model_rollback_job(
+    spark: SparkSession, data_dir: str, since: date = date(2025, 2, 17), output: str | None = None
+) -> DataFrame:
+    """All predictions after a copy of the registry went back to the model before, which rescored the later weeks."""
+    output = output or new_folder(spark, "rollback")
+    origin, batches = Registry(spark, data_dir), table_path(data_dir, "scoring_batches")
+    versions = origin.versions()
+    if len(versions) < 2:
+        raise ValueError(f"There is no earlier model in {data_dir} to roll back to")
+    registry, _ = run_together(
+        spark,
+        lambda: origin.copy_to(f"{output}/registry"),
+        lambda: score.score_batches(spark, batches, output, data_dir),
+    )
+    stored = rollback.roll_back_model(spark, registry.folder, batches, output, versions[-2], since)
+    return stored.select("row_id", BATCH, ID, VERSION, *PREDICTION_COLUMNS[1:], rollback.PREVIOUS_BAND)
+
+
+def dashboard_refresh_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each week's scoring figures and drift flags, with the production model's metrics."""
+    output = output or new_folder(spark, "dashboard")
     batches, snapshot = (table_path(data_dir, table) for table in ("scoring_batches", "account_snapshots"))
-    return dashboard.refresh_dashboard(spark, batches, snapshot, data_dir, new_folder(spark, "dashboard"))
+    return dashboard.refresh_dashboard(spark, batches, data_dir, output, snapshot)
 
 
 def tree_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The results of the scoring queries, in DuckDB SQL."""
 
+from accountwatch.functions.csv import MISSING_SPELLINGS
 from accountwatch.plans.drift_sql import FEATURE_REPORT
 from accountwatch.plans.intake_sql import PARSED_UPLOADS
 from accountwatch.plans.shared_sql import ACTION, PRODUCTION, band, cleaned, linear_scores, term_values
-from accountwatch.schema import INPUTS, METRICS
+from accountwatch.schema import ID, INPUTS, LABEL, METRICS
 
 _DELIVERED = f"""
     round(p, 6) AS risk_probability, {band("risk_probability")} AS risk_category, {ACTION} AS recommended_action"""
@@ -21,6 +22,19 @@ UPLOAD_PREDICTIONS = f"""
         if(list_contains(header, 'customer_id'), customer_id, printf('UPLOAD-%06d', place)) AS customer_id, {_DELIVERED}
     FROM good JOIN {linear_scores("good", "upload_id, line_no")} USING (upload_id, line_no)"""
 
+UPLOAD_REVIEW = f"""
+    WITH {PARSED_UPLOADS}
+    SELECT scored.*, {", ".join(INPUTS)},
+        list_filter(header, lambda name, place: list_position(header, name) = place
+            AND NOT list_contains({[ID, *INPUTS, LABEL]}, name)) AS extra_names,
+        [if(list_contains({list(MISSING_SPELLINGS)}, field), NULL, field)
+            FOR field IN [fields[list_position(header, name)] FOR name IN extra_names]] AS extra_values,
+        row_number() OVER (PARTITION BY upload_id ORDER BY risk_probability DESC, line_no)::INT AS rank_no,
+        count(*) OVER upload AS accounts_scored, count(*) FILTER (risk_category = 'high') OVER upload AS high_risk,
+        avg(risk_probability) OVER upload AS mean_probability
+    FROM ({UPLOAD_PREDICTIONS}) scored JOIN parsed USING (upload_id, line_no)
+    WINDOW upload AS (PARTITION BY upload_id) QUALIFY rank_no <= 25"""
+
 _PANEL = ", ".join(f"(SELECT coalesce(test_metrics.{name}, 0) FROM {PRODUCTION}) AS {name}" for name in METRICS)
 
 DASHBOARD_OVERVIEW = f"""
@@ -60,6 +74,19 @@ CHAMPION_CHALLENGER = f"""
     WHERE ours.model_version = (SELECT model_version FROM {PRODUCTION}) AND theirs.model_version <> ours.model_version
     GROUP BY ALL"""
 
+ROLLED_BACK_PREDICTIONS = f"""
+    WITH earlier AS (
+        FROM (SELECT * FROM {linear_scores("scoring_batches", "row_id", "model_registry")}
+              UNION ALL SELECT * FROM ({TREE_MODEL_SCORING}))
+        WHERE model_version = (
+            SELECT model_version FROM model_registry ORDER BY promoted_at DESC, model_version DESC LIMIT 1 OFFSET 1)),
+    chosen AS (
+        SELECT row_id, batch_date, customer_id, batch_date >= DATE '2025-02-17' AS rescored,
+            if(rescored, model_version, (SELECT model_version FROM {PRODUCTION})) AS version,
+            if(rescored, earlier.p, risk_probability) AS p, if(rescored, risk_category, NULL) AS previous_category
+        FROM ({WEEKLY_PREDICTIONS}) JOIN earlier USING (row_id))
+    SELECT row_id, batch_date, customer_id, version AS model_version, {_DELIVERED}, previous_category FROM chosen"""
+
 _STRESSED = f"""(
     SELECT * REPLACE (
         coalesce(support_ticket_count, 0) + 4 AS support_ticket_count,

@@ -28,7 +28,9 @@ _SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. The library also works in any other classic session."""
     builder = SparkSession.builder.appName("accountwatch").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    expect_wide_expressions(spark)
+    return spark
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
@@ -45,7 +47,8 @@ def expect_wide_expressions(spark: SparkSession) -> None:
     """Have Spark split a stage whose generated code would be too large to run fast, unless the session has chosen.
 
     A model or a row of CSV fields can fuse into one method of over 8,000 bytes, which the JVM only interprets,
-    several times slower. The setting changes no result.
+    several times slower. The setting changes no result. Jobs make it as they open their input; plain transformations
+    leave the session alone.
     """
     _set_unless_chosen(spark, "spark.sql.codegen.hugeMethodLimit", 8000)
 

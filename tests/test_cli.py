@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from accountwatch.cli import JOBS, STREAMS, main
+from accountwatch.models.registry import Registry
 from accountwatch.schema import LABEL, PREDICTION_COLUMNS
 from accountwatch.streaming.band_counts import read_band_counts
 from tests.support import made_up_accounts, run_sql, store, store_csv
@@ -49,6 +50,11 @@ def test_a_ready_made_query_is_run_by_name(spark, awkward_tables, tmp_path):
     assert main([*arguments, "read_table"]) == 1
 
 
+def test_a_ready_made_job_keeps_its_model_in_the_output(spark, awkward_tables, tmp_path):
+    assert main(["query", "--tables", awkward_tables, "--output", str(tmp_path), "--name", "train_logistic"]) == 0
+    assert Registry(spark, f"{tmp_path}/model").production().name == "logistic_regression"
+
+
 def test_a_stream_runs_until_its_feed_is_used_up(spark, awkward_tables, tmp_path):
     store(tmp_path / "feed", "prediction_log", run_sql("FROM prediction_log", awkward_tables).to_pylist())
     assert main(["stream-bands", "--prediction-log", f"{tmp_path}/feed", "--output", f"{tmp_path}/out"]) == 0

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
-from accountwatch.jobs import current_risk, score
+from accountwatch.jobs import current_risk, inputs, score
 from accountwatch.jobs.dashboard import refresh_dashboard
 from accountwatch.jobs.datasets import assemble_batch
 from accountwatch.jobs.evaluate import evaluate_holdout
@@ -16,10 +16,14 @@ from accountwatch.jobs.explore import explore_snapshot
 from accountwatch.jobs.ingest import ingest_snapshot
 from accountwatch.jobs.monitor import monitor_drift
 from accountwatch.jobs.promote import promote_champion
+from accountwatch.jobs.review import review_uploads
+from accountwatch.jobs.rollback import roll_back_model
+from accountwatch.models.registry import Registry
+from accountwatch.models.scoring import score_accounts
 from accountwatch.plans import drift_sql, exploration_sql, portfolio_sql
 from accountwatch.plans.scoring_sql import WEEKLY_PREDICTIONS
 from accountwatch.schema import BAND, BATCH, ID, LABEL, PREDICTION_COLUMNS, PROBABILITY
-from accountwatch.sources.readers import table_path
+from accountwatch.sources.readers import read_table, table_path
 from accountwatch.validation import InvalidDataError
 from tests.awkward import WEEKS
 from tests.support import assert_matches_sql, made_up_accounts, records_of, run_sql, stop, store, store_csv
@@ -79,6 +83,49 @@ def test_rescoring_a_week_replaces_that_week_only(spark, awkward_tables, table,
     assert {row[BAND] for row in rebanded if row[BATCH] == WEEKS[1]} == {"medium"}
 
 
+def test_an_undated_batch_is_not_doubled_by_a_rerun_on_the_next_day(spark, awkward_tables, tmp_path, monkeypatch):
+    source = store_csv(tmp_path / "batch.csv", made_up_accounts(20))
+    for day in WEEKS[:2]:
+        for module in (inputs, score):
+            monkeypatch.setattr(module, "today", day.replace)
+        stored = records_of(score.score_batches(spark, source, f"{tmp_path}/out", awkward_tables))
+        assert Counter(row[BATCH] for row in stored) == {WEEKS[0]: 20}
+
+
+def test_fractional_counts_and_line_breaks_are_scored_beside_whole_counts(spark, awkward_tables, tmp_path):
+    (account,) = made_up_accounts(1)
+    fractional = store_csv(tmp_path / "a.csv", [account | {"account_age_months": 12.5, "region": "a\nb"}], (ID,))
+    score.score_batches(spark, fractional, f"{tmp_path}/out", awkward_tables, batch_date=WEEKS[0])
+    whole = store(tmp_path, "scoring_batches", [account | {"account_age_months": 12, BATCH: WEEKS[1]}])
+    stored = records_of(score.score_batches(spark, whole, f"{tmp_path}/out", awkward_tables), BATCH)
+    assert [(row[ID], row["account_age_months"]) for row in stored] == [("UPLOAD-000001", 12.5), (account[ID], 12)]
+
+
+def test_a_rollback_rescores_the_later_weeks_once_however_often_it_is_run(
+    spark, awkward_tables, table, tmp_path, monkeypatch
+):
+    registry = Registry(spark, awkward_tables).copy_to(f"{tmp_path}/registry")
+    first = records_of(score.score_batches(spark, table("scoring_batches"), str(tmp_path), registry.folder), "row_id")
+
+    def run():
+        mended = roll_back_model(spark, registry.folder, table("scoring_batches"), str(tmp_path), 3, WEEKS[2])
+        return records_of(mended.select("row_id", "model_version", PROBABILITY, "previous_category"), "row_id")
+
+    replace_partitions = score.replace_partitions
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(score, "replace_partitions", lambda *args: stop(replace_partitions(*args)))
+        run()
+    mended = run()
+    assert run() == mended
+    assert registry.versions() == [7, 1, 2, 3]
+    assert json.loads((tmp_path / "registry/archive/version-2.json").read_text())["archived_at"].endswith("+00:00")
+
+    forest = score_accounts(read_table(spark, awkward_tables, "scoring_batches"), registry.model(3))
+    for row, old, new in zip(mended, first, records_of(forest, "row_id"), strict=True):
+        expected = (3, new[PROBABILITY], old[BAND]) if old[BATCH] >= WEEKS[2] else (2, old[PROBABILITY], None)
+        assert tuple(row.values())[1:] == expected
+
+
 @pytest.mark.parametrize("job", [score.score_batches, refresh_dashboard])
 def test_scoring_fails_clearly_and_writes_nothing(spark, awkward_tables, table, tmp_path, job):
     usual = {"source": table("scoring_batches"), "model": awkward_tables, "output": f"{tmp_path}/out"}
@@ -120,6 +167,20 @@ def test_uploaded_files_are_scored_rejected_or_quarantined(spark, awkward_tables
     assert '"1,200"' in bad["line"]
 
 
+def test_the_review_page_shows_drift_only_once_there_is_a_report(spark, awkward_tables, tmp_path):
+    upload = store_csv(tmp_path / "upload.csv", [account | {"owner": " Sam "} for account in made_up_accounts(40)])
+    report = spark.sql("FROM VALUES (0.3D, 'high'), (0.3D, 'high'), (null, 'low') AS t(psi_score, drift_severity)")
+    report.write.parquet(f"{tmp_path}/report")
+    for drift_report, flags in ((None, (None, None)), (f"{tmp_path}/report", (0.3, 2))):
+        top = records_of(review_uploads(spark, upload, f"{tmp_path}/out", awkward_tables, drift_report=drift_report))
+        (overview,) = records_of(spark.read.parquet(f"{tmp_path}/out/model_overview"))
+        assert (overview["max_psi"], overview["high_drift_flags"], overview["f1"]) == (*flags, 0.5)
+    assert [(row["extra_names"], row["extra_values"]) for row in top] == [(["owner"], [" Sam "])] * 25
+    assert spark.read.parquet(f"{tmp_path}/out/upload_predictions").where("monthly_spend > 0").count() == 40
+    for panel in ("band_counts", "action_summary"):
+        assert sum(row["predictions"] for row in records_of(spark.read.parquet(f"{tmp_path}/out/{panel}"))) == 40
+
+
 def test_a_file_that_is_uploaded_again_and_rejected_keeps_no_predictions(spark, awkward_tables, tmp_path):
     for without, count in (((), 3), (("region",), 0)):
         upload = store_csv(tmp_path / "upload.csv", made_up_accounts(3), without)
@@ -135,7 +196,7 @@ def test_assembled_batches_can_be_scored(spark, awkward_tables, table, tmp_path)
 
 
 def test_the_dashboard_panels(spark, awkward_tables, table, tmp_path):
-    refresh_dashboard(spark, table("scoring_batches"), table("account_snapshots"), awkward_tables, str(tmp_path))
+    refresh_dashboard(spark, table("scoring_batches"), awkward_tables, str(tmp_path), table("account_snapshots"))
     top = f"""SELECT *, row_number() OVER (PARTITION BY batch_date ORDER BY risk_probability DESC, row_id) AS rank_no
               FROM ({WEEKLY_PREDICTIONS}) QUALIFY rank_no <= 25"""
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/top_risks").drop("received_at"), top, awkward_tables)
@@ -145,10 +206,11 @@ def test_the_dashboard_panels(spark, awkward_tables, table, tmp_path):
         assert_matches_sql(stored.select(BATCH, BAND, "predictions"), counts, awkward_tables)
 
 
-def test_the_dashboard_takes_a_csv_batch_in_which_ids_repeat(spark, awkward_tables, table, tmp_path):
+def test_the_dashboard_takes_a_csv_batch_in_which_ids_repeat_and_needs_no_baseline(spark, awkward_tables, tmp_path):
     accounts = [account | {ID: ["ACC-1", None, account[ID]][n % 3]} for n, account in enumerate(made_up_accounts(300))]
     source = store_csv(tmp_path / "batch.csv", accounts)
-    refresh_dashboard(spark, source, table("account_snapshots"), awkward_tables, str(tmp_path))
+    (overview,) = records_of(refresh_dashboard(spark, source, awkward_tables, str(tmp_path)))
+    assert (overview["accounts_scored"], overview["max_psi"]) == (300, None)
     scored = records_of(score.score_batches(spark, source, str(tmp_path), awkward_tables), PROBABILITY)
     top = records_of(spark.read.parquet(f"{tmp_path}/top_risks"), "rank_no")
     assert [row[PROBABILITY] for row in top] == [row[PROBABILITY] for row in scored[:-26:-1]]
@@ -177,14 +239,25 @@ def test_exploration_writes_the_data_behind_every_chart(spark, awkward_tables, t
     assert spark.read.csv(f"{tmp_path}/risk_indicators", header=True).count() == 14
 
 
-def test_a_champion_from_elsewhere_is_registered_once_and_cannot_score(spark, table, tmp_path):
-    registry = f"{tmp_path}/registry"
+def test_a_champion_from_elsewhere_is_registered_once_and_cannot_score_until_a_rollback(
+    spark, awkward_tables, table, tmp_path
+):
+    registry = Registry(spark, awkward_tables).copy_to(f"{tmp_path}/registry")
     for _ in range(2):
-        (entry,) = records_of(promote_champion(spark, table("holdout_scores"), registry, str(tmp_path), "run 1"))
-    assert (entry["model_version"], entry["stage"]) == (1, "production")
+        stages = promote_champion(spark, table("holdout_scores"), registry.folder, str(tmp_path), "run 1")
+    (entry,) = records_of(stages.where("stage = 'production'"))
+    assert entry["model_version"] == 8
     assert json.loads((tmp_path / "champion_metrics.json").read_text())["best_model"] == entry["model_name"]
     with pytest.raises(ValueError, match="cannot be applied here"):
-        score.score_batches(spark, table("scoring_batches"), str(tmp_path), registry)
+        score.score_batches(spark, table("scoring_batches"), str(tmp_path), registry.folder)
+
+    registry.roll_back(2)
+    assert not score.score_batches(spark, table("scoring_batches"), str(tmp_path), registry.folder).isEmpty()
+    for version, message in ((8, "no stored model"), (99, "no model version 99")):
+        with pytest.raises((ValueError, FileNotFoundError), match=message):
+            roll_back_model(spark, registry.folder, table("scoring_batches"), str(tmp_path), version, WEEKS[0])
+    assert registry.versions() == [3, 7, 1, 8, 2]
+    assert not (tmp_path / "rollbacks").exists()
 
 
 def test_monitoring_again_replaces_the_report_and_its_side_tables(spark, awkward_tables, table, tmp_path):
@@ -200,6 +273,15 @@ def test_monitoring_again_replaces_the_report_and_its_side_tables(spark, awkward
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), sql, awkward_tables)
 
 
+def test_monitoring_fewer_weeks_leaves_none_of_an_earlier_run(spark, table, tmp_path):
+    baseline, log, output = table("account_snapshots"), table("prediction_log"), f"{tmp_path}/out"
+    monitor_drift(spark, baseline, table("scoring_batches"), log, output)
+    one_week = store(tmp_path, "scoring_batches", [row | {BATCH: WEEKS[1]} for row in made_up_accounts(30)])
+    report = monitor_drift(spark, baseline, one_week, log, output)
+    for stored in (report, spark.read.parquet(f"{output}/monitoring_summary")):
+        assert {row[BATCH] for row in records_of(stored)} == {WEEKS[1]}
+
+
 def test_monitoring_checks_the_columns_of_the_predictions(spark, table, tmp_path):
     predictions = store_csv(tmp_path / "predictions.csv", [{ID: "a", PROBABILITY: 0.5}])
     with pytest.raises(InvalidDataError, match="Prediction data lacks .*: risk_category, recommended_action"):

@@ -2,8 +2,9 @@
 
 import pytest
 
+from accountwatch.operators.features import add_features
 from accountwatch.session import expect_wide_expressions, run_together, size_shuffles
-from tests.support import stop
+from tests.support import frame, stop
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -23,6 +24,13 @@ def test_settings_that_the_session_has_chosen_are_kept(spark, configured):
     assert (spark.conf.get(PARTITIONS), spark.conf.get("spark.sql.codegen.hugeMethodLimit")) == ("5", "9999")
 
 
+def test_a_plain_transformation_leaves_the_session_alone(spark, configured):
+    configured("spark.sql.codegen.hugeMethodLimit", None)
+    settings = spark.conf.getAll
+    add_features(frame(spark, "account_snapshots", []))
+    assert spark.conf.getAll == settings
+
+
 def test_actions_answer_in_order_and_one_failure_lets_the_others_finish(spark):
     assert run_together(spark, spark.range(9).count, spark.range(2).count) == [9, 2]
     finished = []

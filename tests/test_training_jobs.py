@@ -5,16 +5,21 @@ from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from accountwatch.jobs import cycle, refit
+from accountwatch.jobs import cycle, refit, retrain
+from accountwatch.jobs.cross_validate import cross_validate
 from accountwatch.jobs.evaluate import evaluate_holdout
 from accountwatch.jobs.prepare import prepare_features
+from accountwatch.jobs.promote import promote_champion
 from accountwatch.jobs.retrain import retrain_on_drift
+from accountwatch.jobs.score import score_batches
 from accountwatch.jobs.train import train_and_promote
 from accountwatch.models.model import RiskModel, Term
 from accountwatch.models.preprocessing import Preprocessing
 from accountwatch.models.registry import Registry
 from accountwatch.models.training import LOGISTIC_REGRESSION
+from accountwatch.operators.splits import hash_split
 from accountwatch.schema import BATCH, ID, LABEL, METRICS, PROBABILITY
 from tests.support import (
     QUICK_CANDIDATES,
@@ -25,6 +30,7 @@ from tests.support import (
     records_of,
     stop,
     store,
+    store_csv,
 )
 
 WEEKS = [date(2025, 1, 6) + timedelta(weeks=week) for week in range(6)]
@@ -75,11 +81,37 @@ def test_a_training_run_promotes_a_model_that_reproduces_its_metrics(spark, snap
 
     log = records_of(spark.read.parquet(f"{output}/runs"), "model_name")
     assert [run["experiment"] for run in log] == ["trial"] * 3
-    assert json.loads(log[1]["parameters"])["maxIter"] == 1500
+    boosted, logistic, forest = (json.loads(run["parameters"]) for run in log)
+    assert (logistic["maxIter"], logistic["regParam"], logistic["class_weighting"]) == (1500, 1 / 600, "balanced")
+    assert (boosted["class_weighting"], forest["class_weighting"], forest["seed"]) == ("none", "balanced", 42)
     assert all(run["validation_default_f1"] <= run["validation_f1"] for run in log)
     written = {path.name for path in tmp_path.iterdir()}
     assert written >= {"exploration", "scorecard", "confusion_matrix", "roc_curve", "model", "preprocessing"}
 
+    assert {path.name for path in (tmp_path / "candidates").iterdir()} == {card["model_name"] for card in cards}
+    promote_champion(spark, f"{output}/holdout_scores", f"{output}/live", f"{output}/y", "run", f"{output}/candidates")
+    promoted, trained = (Registry(spark, f"{output}/{name}").production() for name in ("live", "registry"))
+    assert promoted.fingerprint() == trained.fingerprint()
+    assert score_batches(spark, snapshot, f"{output}/y", f"{output}/live").count() == 1000
+
+
+def test_cross_validation_ignores_the_test_accounts_and_saves_models_that_reproduce_it(spark, snapshot, tmp_path):
+    dealt = hash_split(spark.read.parquet(snapshot))
+    testing = {row[ID] for row in records_of(dealt.where("split = 'test'"))}
+    spoilt = {"account_age_months": 12.5, "region": "Nowhere", LABEL: 1}
+    altered = [account | (spoilt if account[ID] in testing else {}) for account in made_up_accounts(1000)]
+    cards, again = (
+        records_of(cross_validate(spark, data, f"{tmp_path}/{name}", candidates=QUICK_CANDIDATES[2:]), "fold")
+        for name, data in (("plain", snapshot), ("altered", store_csv(tmp_path / "altered.csv", altered)))
+    )
+    assert again == [pytest.approx(card) for card in cards]
+    assert {card["train_rows"] + card["validation_rows"] for card in cards} == {1000 - len(testing)}
+
+    dealt.where("split <> 'test' AND bucket % 3 = 1").write.parquet(f"{tmp_path}/fold")
+    saved = f"{tmp_path}/plain/models/fold-1/{cards[1]['model_name']}"
+    (redone,) = records_of(evaluate_holdout(spark, saved, f"{tmp_path}/fold", f"{tmp_path}/x", cards[1]["threshold"]))
+    assert all(redone[name] == cards[1][name] for name in ("tp", "fp", "fn", "tn", "recall", "f1", "roc_auc"))
+
 
 def test_a_cycle_resumes_at_the_first_unfinished_stage_even_days_later(spark, snapshot, tmp_path, monkeypatch):
     batches, _ = history(tmp_path)
@@ -101,6 +133,16 @@ def test_a_cycle_resumes_at_the_first_unfinished_stage_even_days_later(spark, sn
     assert {(week["champion"], week["holdout_f1"]) for week in weeks} == {(model.name, model.test_metrics["f1"])}
 
 
+def test_a_cycle_takes_up_a_newly_landed_week_without_a_second_model(spark, snapshot, tmp_path):
+    for count, week in enumerate(WEEKS[:2], start=1):
+        store(tmp_path / "landing", "scoring_batches", [row | {BATCH: week} for row in made_up_accounts(50)], str(week))
+        figures = cycle.run_cycle(
+            spark, snapshot, f"{tmp_path}/landing", f"{tmp_path}/cycle", candidates=[LOGISTIC_REGRESSION]
+        )
+        assert [row[BATCH] for row in records_of(figures, BATCH)] == WEEKS[:count]
+    assert Registry(spark, f"{tmp_path}/cycle/registry").versions() == [1]
+
+
 def test_refits_see_only_earlier_outcomes_and_are_kept_on_restart(spark, snapshot, tmp_path, monkeypatch):
     def run(name, flip_from=None):
         sources = history(tmp_path / name, flip_from)
@@ -133,3 +175,24 @@ def test_high_drift_retrains_once_and_becomes_the_baseline(spark, snapshot, tmp_
     promoted = f"{tmp_path}/a/registry"
     replay = records_of(retrain_on_drift(spark, *sources, promoted, f"{tmp_path}/b", [LOGISTIC_REGRESSION]))
     assert not any(week["promoted"] for week in replay)
+
+
+def test_retraining_that_stops_between_two_alarms_does_not_fit_the_first_again(
+    spark, awkward_tables, snapshot, tmp_path, monkeypatch
+):
+    batches, outcomes = history(tmp_path)
+    lower_usage = F.expr(f"product_usage_score / if({BATCH} = '{WEEKS[5]}', 9, 1)")
+    spark.read.parquet(batches).withColumn("product_usage_score", lower_usage).write.parquet(f"{tmp_path}/twice")
+
+    def run():
+        sources = (snapshot, f"{tmp_path}/twice", outcomes, awkward_tables)
+        return records_of(retrain_on_drift(spark, *sources, f"{tmp_path}/out", [LOGISTIC_REGRESSION]), BATCH)
+
+    fits = iter([retrain.fit_candidates, stop, retrain.fit_candidates])
+    monkeypatch.setattr(retrain, "fit_candidates", lambda *args: next(fits)(*args))
+    with pytest.raises(InterruptedError):
+        run()
+    assert Registry(spark, f"{tmp_path}/out/registry").versions()[-1] == 8
+    log = run()
+    assert [week["retrained"] for week in log] == [False, False, False, True, False, True]
+    assert (log[3]["promoted"], log[4]["production_version"]) == (True, 8)
