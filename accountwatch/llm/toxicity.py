@@ -34,14 +34,17 @@ class Ftrl(NamedTuple):
     """A feature's learning rate is ``alpha / (beta + the root of its summed squared gradients)``.
 
     ``l1`` and ``l2`` are the penalties; with ``l1`` at least ``epochs``, no single document can give a feature a
-    weight. A pattern lists the positions of its words: (0, 1) is a bigram, and (0, 2) a pair that skips one word.
+    weight. Each step hides the share ``dropout`` of an example's features, so that an insult learns to count by
+    itself, and not just in company. A pattern lists the positions of its words: (0, 1) is a bigram, and (0, 2) a
+    pair that skips one word.
     """
 
-    alpha: float = 12.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 12.0
     l2: float = 0.1
-    epochs: int = 6
+    epochs: int = 12
+    dropout: float = 0.5
     patterns: Patterns = ((0,), (0, 1), (0, 2), (0, 3))
 
 
@@ -124,10 +127,14 @@ def learn_weights(texts: pa.Array, labels: np.ndarray, settings: Ftrl) -> tuple[
     def weights_of(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (pull.clip(-settings.l1, settings.l1) - pull) / ((settings.beta + root) / settings.alpha + settings.l2)
 
+    random = np.random.default_rng(len(examples))
     pulls, roots = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
     for _ in range(settings.epochs):
-        for places, label in zip(examples, labels, strict=True):
-            places = places.astype(np.intp)
+        for example, label in zip(examples, labels, strict=True):
+            shown = random.random(len(example), np.float32) >= settings.dropout
+            # The constant feature sorts first, and is never hidden.
+            shown[:1] = True
+            places = example[shown].astype(np.intp)
             pull, root = pulls[places], roots[places]
             weights = weights_of(pull, root)
             gradient = sigmoid(weights.sum()) - label

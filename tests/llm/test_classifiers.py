@@ -14,7 +14,14 @@ from accountwatch.llm import queries
 from accountwatch.llm.boosting import Boosting, fit_boosted_trees
 from accountwatch.llm.learning import labelled_sample
 from accountwatch.llm.quality import STATISTICS, fit_quality_model, score_quality, text_statistics
-from accountwatch.llm.toxicity import Ftrl, fit_toxicity_model, learn_weights, score_toxicity, text_features
+from accountwatch.llm.toxicity import (
+    Ftrl,
+    ToxicityModel,
+    fit_toxicity_model,
+    learn_weights,
+    score_toxicity,
+    text_features,
+)
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents_of, prose, utf8, with_clashing_columns
 from tests.support import pairwise_auc, records_of, sigmoid
 
@@ -69,7 +76,7 @@ def test_learning_follows_the_published_update_rule():
     draw = random.Random(9)
     labels = np.array([draw.random() < 0.3 for _ in range(80)], float)
     texts = utf8(prose(draw, 12) + " grumblewort" * int(label) for label in labels)
-    rule = Ftrl(alpha=0.5, l1=2.0, l2=0.3, epochs=2)
+    rule = Ftrl(alpha=0.5, l1=2.0, l2=0.3, epochs=2, dropout=0.0)
     z, n = defaultdict(float), defaultdict(float)
 
     def weight(i):
@@ -87,6 +94,15 @@ def test_learning_follows_the_published_update_rule():
     assert 0 < len(expected) < len(z) / 50
 
 
+def test_insults_that_were_only_seen_in_company_count_by_themselves():
+    draw = random.Random(2)
+    insults = [f"grumble{letter}" for letter in "abcdefgh"]
+    labels = np.arange(2000) % 4 == 0
+    texts = utf8(" ".join([prose(draw, 20), *draw.sample(insults, 3 * int(label))]) for label in labels)
+    model = ToxicityModel(Ftrl().patterns, *learn_weights(texts, labels.astype(float), Ftrl()))
+    assert model.probability(utf8(insults)).min() > 0.7 > model.probability(utf8([prose(draw, 20)])).max()
+
+
 def test_the_sample_is_bounded_repeatable_and_skips_unusable_labels(spark, corpus):
     documents, labels = corpus
     drawn = labelled_sample(documents, labels, "toxic", 50, seed=1)
