@@ -1,7 +1,5 @@
 """What the text classifiers share: a bounded sample of labelled documents, and the logistic function."""
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +9,11 @@ from accountwatch.operators.ordering import latest
 from accountwatch.sources.workspace import checkpoint
 
 
-class Sample(NamedTuple):
-    """``size`` rows of ``text``, its 0/1 ``label``, and a random ``draw`` that puts them in a repeatable order."""
-
-    rows: DataFrame
-    size: int
-
-
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int) -> Sample:
-    """The labelled documents, or a uniform sample of ``max_rows`` of them, with their whole texts.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int) -> DataFrame:
+    """The labelled documents, or a uniform sample of ``max_rows`` of them: whole ``text`` and 0/1 ``label``.
 
-    A label other than 0 or 1 is ignored, and so is one without a document. Of a document's several labels the
-    greatest counts, and of rows that share an id only one.
+    A random ``draw`` puts them in a repeatable order. A label other than 0 or 1 is ignored, and so is one without a
+    document. Of a document's several labels the greatest counts, and of rows that share an id only one.
     """
     if max_rows < 1:
         raise ValueError(f"A sample needs at least one row, but may have {max_rows}")
@@ -35,7 +26,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     likely = drawn.where((F.col("draw") / 2.0**64 + 0.5) * total <= 2 * max_rows + 100)
     chosen = F.broadcast(checkpoint(likely.orderBy("draw", "doc_id").limit(max_rows)))
     rows = latest(documents.select("doc_id", "text").join(chosen, "doc_id"), ["doc_id"], ["text"])
-    return Sample(rows.select("draw", "label", "text"), min(total, max_rows))
+    return rows.select("draw", "label", "text")
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from accountwatch.llm.learning import labelled_sample, sigmoid
 from accountwatch.llm.texts import code_points, find_runs, fold_letter, map_texts, share, slices, translate
-from accountwatch.operators.lookup import collect_bounded
+from accountwatch.operators.lookup import collect_bounded, size_in_bytes
+from accountwatch.sources.workspace import checkpoint
 
 # The weights are broadcast, so their number is checked.
 MAX_WEIGHTS = 1 << 20
@@ -34,16 +35,16 @@ class Ftrl(NamedTuple):
     """A feature's learning rate is ``alpha / (beta + the root of its summed squared gradients)``.
 
     ``l1`` and ``l2`` are the penalties; with ``l1`` at least ``epochs``, no single document can give a feature a
-    weight. Each step hides the share ``dropout`` of an example's features, so that an insult learns to count by
-    itself, and not just in company. A pattern lists the positions of its words: (0, 1) is a bigram, and (0, 2) a
-    pair that skips one word.
+    weight. With ``dropout``, the features that got one go through as many epochs again, while each step hides that
+    share of them; so an insult learns to count by itself, and not just in company. A pattern lists the positions of
+    its words: (0, 1) is a bigram, and (0, 2) a pair that skips one word.
     """
 
-    alpha: float = 4.0
+    alpha: float = 12.0
     beta: float = 1.0
-    l1: float = 12.0
+    l1: float = 6.0
     l2: float = 0.1
-    epochs: int = 12
+    epochs: int = 6
     dropout: float = 0.5
     patterns: Patterns = ((0,), (0, 1), (0, 2), (0, 3))
 
@@ -76,26 +77,26 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_rows: int = 48_000,
-    learner_rows: int = 8_000,
+    max_rows: int = 50_000,
+    learner_bytes: int = 32 << 20,
     settings: Ftrl = DEFAULT_FTRL,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn a 0/1 label from the texts of at most ``max_rows`` labelled documents, as ``labelled_sample`` draws them.
 
-    FTRL learns from one example after another, so the sample is dealt among learners of about ``learner_rows``
-    documents each. They run as tasks, and their weights are averaged. Without labels every score is one half.
+    FTRL learns from one example after another, so the sample is dealt among learners of about ``learner_bytes`` of
+    text each. They run as tasks, and their weights are averaged. Without labels every score is one half.
     """
     sample = labelled_sample(documents, labels, label, max_rows, seed)
-    learners = max(1, math.ceil(sample.size / learner_rows))
+    sample = checkpoint(sample.withColumn("text", F.expr("binary(nvl(text, ''))")))
+    learners = max(1, math.ceil(size_in_bytes(sample) / learner_bytes))
 
     def learn(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by("draw")
         features, weights = learn_weights(examples["text"].combine_chunks(), examples["label"].to_numpy(), settings)
         return pa.table({"feature": features, "weight": weights})
 
-    learner = f"pmod(draw, {learners}) AS learner"
-    dealt = sample.rows.selectExpr(learner, "draw", "label", "binary(nvl(text, '')) AS text")
+    dealt = sample.withColumn("learner", F.pmod("draw", F.lit(learners)))
     learned = dealt.groupBy("learner").applyInArrow(learn, "feature bigint, weight double")
     # Decimals add up to the same value in any order, so a rerun gives the very same model.
     mean = F.expr(f"double(sum(cast(weight AS decimal(24, 12)))) / {learners} AS weight")
@@ -127,19 +128,23 @@ def learn_weights(texts: pa.Array, labels: np.ndarray, settings: Ftrl) -> tuple[
     def weights_of(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (pull.clip(-settings.l1, settings.l1) - pull) / ((settings.beta + root) / settings.alpha + settings.l2)
 
-    random = np.random.default_rng(len(examples))
     pulls, roots = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
-    for _ in range(settings.epochs):
-        for example, label in zip(examples, labels, strict=True):
-            shown = random.random(len(example), np.float32) >= settings.dropout
-            # The constant feature sorts first, and is never hidden.
-            shown[:1] = True
-            places = example[shown].astype(np.intp)
-            pull, root = pulls[places], roots[places]
-            weights = weights_of(pull, root)
-            gradient = sigmoid(weights.sum()) - label
-            roots[places] = grown = np.sqrt(root * root + gradient * gradient)
-            pulls[places] = pull + gradient - (grown - root) / settings.alpha * weights
+
+    def learn_from(places: np.ndarray, label: float) -> None:
+        pull, root = pulls[places], roots[places]
+        weights = weights_of(pull, root)
+        gradient = sigmoid(weights.sum()) - label
+        roots[places] = grown = np.sqrt(root * root + gradient * gradient)
+        pulls[places] = pull + gradient - (grown - root) / settings.alpha * weights
+
+    steps = list(zip(examples, labels, strict=True)) * settings.epochs
+    for places, label in steps:
+        learn_from(places.astype(np.intp), label)
+    if settings.dropout:
+        random = np.random.default_rng(len(examples))
+        chance_shown = np.where(vocabulary == _CONSTANT, 1, (weights_of(pulls, roots) != 0) * (1 - settings.dropout))
+        for places, label in steps:
+            learn_from(places[random.random(len(places)) < chance_shown[places]], label)
     weights = weights_of(pulls, roots)
     return vocabulary[weights != 0].astype(np.int64), weights[weights != 0]
 

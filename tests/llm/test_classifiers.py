@@ -107,14 +107,14 @@ def test_the_sample_is_bounded_repeatable_and_skips_unusable_labels(spark, corpu
     documents, labels = corpus
     drawn = labelled_sample(documents, labels, "toxic", 50, seed=1)
     again = labelled_sample(documents.union(documents), labels.repartition(3), "toxic", 50, seed=1)
-    assert drawn.size == drawn.rows.count() == 50
-    assert records_of(drawn.rows, "draw") == records_of(again.rows, "draw")
+    assert drawn.count() == 50
+    assert records_of(drawn, "draw") == records_of(again, "draw")
     odd = spark.sql("FROM VALUES (1, 0), (1, 1), (2, null), (3, 7), (null, 1), (999, 1) AS t(doc_id, toxic)")
-    assert [row["label"] for row in records_of(labelled_sample(documents, odd, "toxic", 50, seed=1).rows)] == [1]
+    assert [row["label"] for row in records_of(labelled_sample(documents, odd, "toxic", 50, seed=1))] == [1]
 
 
 def test_several_learners_find_the_insult_even_at_the_end_of_a_very_long_text(spark, corpus):
-    model = fit_toxicity_model(*corpus, learner_rows=100)
+    model = fit_toxicity_model(*corpus, learner_bytes=50_000)
     assert len(model.features) < 100
     long = "plain words " * 200_000
     scores = records_of(score_toxicity(documents_of(spark, enumerate([long, long + "Grumblewort!"])), model), "doc_id")
