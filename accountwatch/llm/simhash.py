@@ -54,12 +54,14 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     grouped = _components(documents, shingle_words, max_distance)
     verdicts = grouped.groupBy("document", F.expr("document.doc_id <=> component_id AS stays")).count()
     contested = Lookup.of(verdicts.where("count > 1 OR NOT stays").drop("count"))
+    # Where the texts have to be shuffled, a hash join at least spares them the sort.
+    method = "broadcast" if contested.small else "shuffle_hash"
     keyed = pack(documents, document=document_key())
-    kept = contested.join_to(keyed, ["document"], "left_anti")
+    kept = keyed.join(contested.frame.hint(method), "document", "left_anti")
 
-    repeated = contested.where("stays")
-    if not repeated.frame.isEmpty():
-        copies = repeated.join_to(keyed, ["document"], "left_semi")
+    repeated = contested.frame.where("stays")
+    if not repeated.isEmpty():
+        copies = keyed.join(repeated.hint(method), "document", "left_semi")
         kept = kept.unionByName(top_rows(copies, ["document"], [F.xxhash64(F.to_json("row"))], 1).drop("rank_no"))
     return unpack(kept)
 

@@ -13,6 +13,7 @@ from accountwatch.llm.components import connected_components
 from accountwatch.llm.queries import simhash_groups
 from accountwatch.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from accountwatch.llm.vantage import ShardMap, near_pairs
+from accountwatch.operators import lookup
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents_of, prose, with_clashing_columns
 from tests.support import records_of
 
@@ -114,7 +115,9 @@ def test_odd_rows_are_grouped(spark, odd_rows):
     assert sorted(map(tuple, near_duplicate_groups(documents).collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_one_row_of_each_group_stays(spark, odd_rows):
+@pytest.mark.parametrize("small_rows", [lookup.MAX_SMALL_ROWS, 0])
+def test_one_row_of_each_group_stays_with_or_without_broadcasts(spark, odd_rows, monkeypatch, small_rows):
+    monkeypatch.setattr(lookup, "MAX_SMALL_ROWS", small_rows)
     kept = records_of(drop_near_duplicates(with_clashing_columns(documents_of(spark, odd_rows))), "doc_id")
     assert [row["doc_id"] for row in kept] == [0, 3, 4, 5, 6, 8, None]
     assert_clashing_columns_kept(kept)
