@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from accountwatch.llm import queries
 from accountwatch.llm.decontamination import drop_contaminated
 from accountwatch.llm.frames import pack, unpack
-from accountwatch.llm.mixing import repeat_copies
+from accountwatch.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from accountwatch.llm.sharding import assign_shards
 from accountwatch.llm.simhash import drop_near_duplicates
 from accountwatch.llm.toxicity import score_toxicity
@@ -37,7 +37,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its share of the words. Copies keep their id."""
     packed = pack(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
-    return unpack(repeat_copies(queries.mixed(packed)))
+    weights = cyclic_weights(docs, queries.SOURCE_WEIGHTS)
+    return unpack(repeat_copies(mix_sources(packed, weights, queries.MIX_VOLUME, queries.MAX_COPIES)))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
