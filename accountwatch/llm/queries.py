@@ -80,7 +80,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, with the target of its source."""
     documents = read(spark, data_dir, "documents")
-    return mixed(documents).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    mixed = mix_sources(documents, cyclic_weights(documents, SOURCE_WEIGHTS), MIX_VOLUME, MAX_COPIES)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +108,6 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity_model(read(spark, data_dir, "documents"), labels)
 
 
-def mixed(documents: DataFrame) -> DataFrame:
-    """The documents with their copies in a mix of 150% of all words, in which the sources weigh 5, 2, 1 in turn."""
-    return mix_sources(documents, cyclic_weights(documents, SOURCE_WEIGHTS), MIX_VOLUME, MAX_COPIES)
-
-
 def _verdict(held_out: str, threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int")
     return [F.col("doc_id"), F.expr(held_out).alias("held_out"), F.col("score"), predicted.alias("predicted")]
