@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from accountwatch.llm.frames import document_key, pack, unpack
 from accountwatch.operators.lookup import Lookup
-from accountwatch.operators.ordering import number_rows, rank_summary, running_totals
+from accountwatch.operators.ordering import rank_summary, running_totals, top_rows
 from accountwatch.sources.workspace import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _CHANCE = "least(1D, scale * appeal)"
 _UNCERTAIN = f"{_CHANCE} > 0 AND {_CHANCE} < 1"
-_PARETO_RANK = f"draw / (1 - draw) / ({_CHANCE} / (1 - {_CHANCE}))"
+_UNIFORM = f"((shiftrightunsigned(xxhash64(draw, attempt), 12) + 0.5D) / {2**52}D)"
+_PARETO_RANK = f"{_UNIFORM} / (1 - {_UNIFORM}) / ({_CHANCE} / (1 - {_CHANCE}))"
 
 
 def mix_sources(
@@ -27,6 +28,7 @@ def mix_sources(
     volume: float = 1.0,
     max_copies: int = 2,
     size_bias: float = 1.0,
+    attempts: int = 8,
     seed: int = 42,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document go into the mix.
@@ -35,23 +37,24 @@ def mix_sources(
     stops at ``max_copies`` times its ``source_size``, and the excess is shared among the others by weight. Every
     document first gets as many whole copies as its source's target holds. The words still missing come from one more
     copy of a sample of fixed size, in which a document's chance is proportional to its ``size`` in words to the power
-    of ``size_bias``. At 1 the longest documents are certain, which keeps the words ``taken`` close to the target; at
-    0 all documents have the same chance.
+    of ``size_bias``: at 1 the longest documents are certain, and at 0 all have the same chance. A fixed number of
+    documents has a varying number of words, so of ``attempts`` independent samples each source keeps the one whose
+    words ``taken`` come nearest to its target.
 
     A null source is a source like any other. One without a positive weight gets nothing, and of several weights the
     greatest counts. Null and blank texts have size 0 and get only the whole copies. Rows equal in id and text are
     drawn together. The result depends on the seed, never on the partitioning. An empty table stays empty, and
     columns named like the results are replaced.
     """
-    if not (volume >= 0 and max_copies >= 1 and size_bias >= 0):
-        raise ValueError("volume and size_bias must not be negative, and max_copies must be at least 1")
-    sized = pack(documents, origin=_origin(), size=word_count("text"), draw=_uniform_draw(seed))
+    if not (volume >= 0 and size_bias >= 0 and min(max_copies, attempts) >= 1):
+        raise ValueError("volume and size_bias must not be negative, and max_copies and attempts must be at least 1")
+    sized = pack(documents, origin=_origin(), size=word_count("text"), draw=F.xxhash64(F.lit(seed), document_key()))
     sized = sized.withColumn("appeal", F.when(F.col("size") > 0, F.pow("size", F.lit(size_bias))).otherwise(0.0))
     marks = checkpoint(sized.drop("row"))
 
     lengths = Lookup.of(marks.groupBy("origin", "size", "appeal").count()).frame
     designs = Lookup.of(_sampling_designs(lengths, _targets(lengths, weights, volume, max_copies)))
-    decided = Lookup.of(designs.frame.join(_last_ranks(marks, designs), "origin", "left"))
+    decided = Lookup.of(designs.frame.join(_best_samples(marks, designs, attempts), "origin", "left"))
 
     drawn = f"CASE WHEN {_UNCERTAIN} THEN nvl({_PARETO_RANK} <= last_rank, false) ELSE {_CHANCE} = 1 END"
     mixed = decided.join_to(sized, ["origin"]).withColumn("copies", F.expr(f"int(whole) + int({drawn})"))
@@ -81,10 +84,6 @@ def _origin() -> Column:
     return F.struct(F.col("source").alias("source"))
 
 
-def _uniform_draw(seed: int) -> Column:
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 12) + 0.5) / 2.0**52
-
-
 def _targets(lengths: DataFrame, weights: DataFrame, volume: float, max_copies: int) -> DataFrame:
     """Each source's target is the lesser of its ceiling and ``level`` times its weight, at the level that fits.
 
@@ -107,7 +106,7 @@ def _targets(lengths: DataFrame, weights: DataFrame, volume: float, max_copies:
 
 
 def _sampling_designs(lengths: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: the ``whole`` copies, the ``scale`` from appeal to chance, and the ``sample_size``.
+    """Per source: the ``whole`` copies, the ``scale`` from appeal to chance, and the sample's size and words.
 
     The scale makes the expected words equal the missing ones, with chances stopping at 1; it is found like the level
     of the targets. A source has one row per distinct size here, at most the square root of twice its words.
@@ -119,12 +118,19 @@ def _sampling_designs(lengths: DataFrame, targets: DataFrame) -> DataFrame:
     scale = F.expr("greatest(max(bound) OVER (PARTITION BY origin), 0)")
     scaled = rows.withColumn("bound", bound).withColumn("scale", scale)
     sample_size = F.expr(f"bigint(round(sum(if({_UNCERTAIN}, count * {_CHANCE}, 0)))) AS sample_size")
-    return scaled.groupBy("origin", "source_size", "target", "whole", "scale").agg(sample_size)
+    sample_words = F.expr(f"target - whole * source_size - sum(if({_CHANCE} = 1, count * size, 0)) AS sample_words")
+    return scaled.groupBy("origin", "source_size", "target", "whole", "scale").agg(sample_size, sample_words)
 
 
-def _last_ranks(marks: DataFrame, designs: Lookup) -> DataFrame:
-    """The Pareto rank of the last document in each source's sample. A large source is ranked slice by slice."""
+def _best_samples(marks: DataFrame, designs: Lookup, attempts: int) -> DataFrame:
+    """Each source's best ``attempt``, and the Pareto rank of the last document in that sample.
+
+    A document's rank is its random odds divided by its odds of inclusion. A large source is ranked slice by slice.
+    """
     uncertain = designs.join_to(marks, ["origin"]).where(_UNCERTAIN)
-    ranked = uncertain.selectExpr("origin", "sample_size", f"{_PARETO_RANK} AS last_rank")
-    numbered = number_rows(ranked, ["last_rank"], "place", ["origin"])
-    return numbered.where("place = sample_size").select("origin", "last_rank")
+    tried = uncertain.withColumn("attempt", F.expr(f"explode(sequence(1, {attempts:d}))"))
+    ranked = tried.selectExpr("origin", "attempt", "size", "sample_size", "sample_words", f"{_PARETO_RANK} AS rank")
+    summed = running_totals(ranked, ["origin", "attempt"], ["rank"], {"place": "1", "words": "size"})
+    samples = summed.where("place = sample_size")
+    nearest = top_rows(samples, ["origin"], [F.expr("abs(words - sample_words)"), "attempt"], 1)
+    return nearest.selectExpr("origin", "attempt", "rank AS last_rank")

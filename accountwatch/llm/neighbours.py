@@ -179,7 +179,7 @@ def _closest(queries: pa.Table, rows: pa.Table, width: int, k: int, *carried: st
         bar = np.partition(rough, -min(k, len(rows)), axis=1)[:, -min(k, len(rows)), None]
         query, row = np.nonzero(rough > bar - _ROUNDING)
         query += start
-        score = _products(asking, query, stored, row)
+        score = _products(asking, query, stored, row).clip(-1, 1)
         order = np.lexsort((row_ids[row], -score, query))
         leading = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         parts.append((query[leading], row[leading], score[leading]))

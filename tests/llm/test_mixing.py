@@ -14,7 +14,7 @@ from accountwatch.operators import lookup
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents_of, plan_of, with_clashing_columns
 from tests.support import records_of
 
-DRAW = "(shiftrightunsigned(xxhash64(42, doc_id, xxhash64(text)), 12) + 0.5D) / pow(2, 52)"
+DRAW = "(shiftrightunsigned(xxhash64(xxhash64(42, doc_id, xxhash64(text)), attempt), 12) + 0.5D) / pow(2, 52)"
 
 
 def reshared(total, weights, ceilings):
@@ -33,7 +33,7 @@ def documents(spark):
     draw = random.Random(7)
     sources = draw.choices(["B", "a", "b", "z", "é", "￿", "😀", None], [3, 8, 6, 1, 2, 3, 1, 2], k=900)
     rows = [(number, "w " * int(draw.lognormvariate(3, 1) + 1), source) for number, source in enumerate(sources)]
-    return documents_of(spark, rows).withColumn("u", F.expr(DRAW))
+    return documents_of(spark, rows).withColumn("u", F.expr(f"transform(sequence(1, 8), attempt -> {DRAW})"))
 
 
 @pytest.mark.parametrize("size_bias", [0, 1])
@@ -53,9 +53,10 @@ def test_each_source_takes_whole_copies_and_then_its_lowest_pareto_ranks(documen
         whole = target // total
         chance = reshared(target - whole * total, size ** (1.0 + size_bias), size) / size
         uncertain = np.flatnonzero((chance > 0) & (chance < 1))
-        rank = (u / (1 - u))[uncertain] * (1 - chance[uncertain]) / chance[uncertain]
+        ranks = (u / (1 - u))[uncertain].T * (1 - chance[uncertain]) / chance[uncertain]
+        samples = uncertain[np.argsort(ranks)[:, : round(chance[uncertain].sum())]]
         expected = whole + (chance == 1)
-        expected[uncertain[np.argsort(rank)[: round(chance[uncertain].sum())]]] += 1
+        expected[min(samples, key=lambda sample: abs(expected @ size + size[sample].sum() - target))] += 1
         assert copies.tolist() == expected.tolist()
         assert all(row["target"] == pytest.approx(target) and row["source_size"] == total for row in rows)
 
@@ -93,5 +94,5 @@ def test_the_sample_corpus_comes_near_its_targets(spark, medium_tables):
     mix = source_mix(spark, medium_tables).toPandas()
     sources = mix.groupby(["source_size", "target"], as_index=False).agg(taken=("taken", "sum"), most=("size", "max"))
     assert sources["target"].sum() == pytest.approx(1.5 * mix["size"].sum())
-    assert ((sources["taken"] - sources["target"]).abs() <= sources["most"]).all()
+    assert ((sources["taken"] - sources["target"]).abs() <= sources["most"] / 2).all()
     assert (mix["taken"] <= 2 * mix["size"]).all()
