@@ -5,6 +5,8 @@ stage before it kept. All but the last return just the columns that they were gi
 what becomes of null and empty texts, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from accountwatch.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from accountwatch.llm.sharding import assign_shards
 from accountwatch.llm.simhash import drop_near_duplicates
 from accountwatch.llm.toxicity import score_toxicity
+from accountwatch.session import build_session, size_shuffles
+from accountwatch.sources.files import total_bytes
+from accountwatch.sources.readers import table_path
 from accountwatch.sources.workspace import new_folder
 
 
@@ -68,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    spark = build_session()
+    size_shuffles(spark, total_bytes(spark, table_path(options.tables, "documents")))
+    run(spark, options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
