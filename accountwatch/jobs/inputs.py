@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,6 @@ from accountwatch.operators.uploads import GENERATED_ID, UPLOAD
 from accountwatch.schema import BATCH, ID, LABEL, PREDICTION_COLUMNS, PROBABILITY, REQUIRED_INPUTS
 from accountwatch.session import run_together
 from accountwatch.sources.readers import holds_csv, read_source
-from accountwatch.sources.records import frame_of
 from accountwatch.sources.workspace import checkpoint
 from accountwatch.validation import InvalidDataError, LabelCounts, check_training_data, require_columns
 
@@ -86,7 +86,7 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = checkpoint(numbered.selectExpr(f"{file_name} AS {UPLOAD}", "line_no", "value AS line"))
 
     # A file without any line gets a blank header, so that it is reported as empty instead of overlooked.
-    uploads = frame_of(spark, [{UPLOAD: name} for name in names], {UPLOAD: "string"})
+    uploads = spark.createDataFrame(pa.table({UPLOAD: names}))
     blank = uploads.join(lines.where("line_no = 1"), UPLOAD, "left_anti")
     return lines.unionByName(blank.selectExpr(UPLOAD, "1L AS line_no", "'' AS line"))
 

@@ -81,7 +81,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     """Spread each hot key over several tasks, and give each of them a copy of the key's lookup rows."""
     salts = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts")).where("_salts > 1")
     hot = F.broadcast(checkpoint(salts.orderBy(F.desc("_salts")).limit(HOT_KEYS)))
-    salt = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts"), F.lit(0))
+    hashable = (sql_name(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_salts"), F.lit(0))
     spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     return spread.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
