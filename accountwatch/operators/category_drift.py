@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accountwatch.functions.numeric import share
 from accountwatch.functions.stability import category_label, psi_term, severity
-from accountwatch.operators.lookup import settle
+from accountwatch.operators.lookup import Lookup
 from accountwatch.operators.reshape import FEATURE_NO, feature_name, stack_texts
 from accountwatch.session import run_together
 
@@ -22,44 +22,26 @@ def count_categories(categories: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return categories.groupBy(*by, FEATURE_NO, "category").count()
 
 
-def compare_counts(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def compare_counts(baseline: Lookup, current: Lookup, by: Sequence[str] = ()) -> DataFrame:
     """From both sides' ``count_categories``: the rows and shares of every category that either side has."""
     keys = [*by, FEATURE_NO]
-    before = baseline.withColumnRenamed("count", "reference_rows")
-    after = current.withColumnRenamed("count", "current_rows")
-    totals = after.groupBy(*keys).agg(F.sum("current_rows").alias("current_total"))
-    baseline_totals = before.groupBy(FEATURE_NO).agg(F.sum("reference_rows").alias("reference_total"))
-
     # Every period lists the baseline's categories, so that one that has vanished shows with share 0.
-    expected = before.join(baseline_totals, FEATURE_NO).join(totals, FEATURE_NO)
-    both = expected.join(after.join(totals, keys), [*keys, "current_total", "category"], "full")
-    return both.select(
-        *keys,
-        "category",
-        F.expr("nvl(reference_rows, 0) AS reference_rows"),
-        F.expr("nvl(current_rows, 0) AS current_rows"),
-        share("reference_rows", "reference_total").alias("reference_share"),
-        share("current_rows", "current_total").alias("current_share"),
-    )
+    before = Lookup(_with_shares(baseline, (), "reference"), baseline.small)
+    expected = before.with_totals(current.frame.select(*keys).distinct(), [FEATURE_NO])
+    both = expected.join(_with_shares(current, by, "current"), [*keys, "category"], "full")
+    return both.fillna(0, ["reference_rows", "current_rows", "reference_share", "current_share"])
 
 
 def category_shares(
     baseline: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """``compare_counts`` of two tables, each of which is read once."""
-    before, after = run_together(
-        baseline.sparkSession,
-        lambda: settle(count_categories(labelled_categories(baseline, features))),
-        lambda: settle(count_categories(labelled_categories(current, features, by), by)),
-    )
-    return compare_counts(before, after, by)
+    return compare_counts(*_count_both(baseline, current, features, by), by)
 
 
 def category_psi(shares: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Reduce compared shares to one stability index per period and feature."""
     scored = shares.groupBy(*by, FEATURE_NO).agg(
-        F.expr("count(*) AS categories"),
-        F.expr("count_if(reference_rows = 0) AS new_categories"),
         F.expr("sum(reference_rows) AS reference_rows"),
         F.expr("sum(current_rows) AS current_rows"),
         F.sum(psi_term(F.col("reference_share"), F.col("current_share"))).alias("psi_score"),
@@ -70,5 +52,46 @@ def category_psi(shares: DataFrame, features: Sequence[str], by: Sequence[str] =
 def categorical_drift(
     baseline: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The stability index of each feature in each period of ``current``, with new and vanished categories."""
-    return category_psi(category_shares(baseline, current, features, by), features, by)
+    """The stability index of each feature in each period of ``current``, with new and vanished categories.
+
+    The vanished ones are not listed period by period. They add what the whole baseline would if it vanished, less
+    the part of the categories that are still there.
+    """
+    before, after = _count_both(baseline, current, features, by)
+    expected = _with_shares(before, (), "reference")
+    reference_share = F.expr("nvl(reference_share, 0D)")
+    if_vanished = F.sum(psi_term(reference_share, F.lit(0.0)))
+    whole = expected.groupBy(FEATURE_NO).agg(F.count("*").alias("known"), if_vanished.alias("all_gone"))
+    found = _with_shares(after, by, "current").join(expected, [FEATURE_NO, "category"], "left")
+    present = found.groupBy(*by, FEATURE_NO).agg(
+        F.expr("count(reference_rows) AS seen"),
+        F.expr("count_if(reference_rows IS NULL) AS new_categories"),
+        F.expr("sum(current_rows) AS current_rows"),
+        F.sum(psi_term(reference_share, F.col("current_share"))).alias("of_present"),
+        if_vanished.alias("seen_gone"),
+    )
+    scored = present.join(whole, FEATURE_NO, "left").withColumn("feature", feature_name(features)).selectExpr(
+        *by,
+        "feature",
+        "nvl(known, 0) + new_categories AS categories",
+        "new_categories",
+        "current_rows",
+        "of_present + if(seen < known, all_gone - seen_gone, 0D) AS psi_score",
+    )
+    return scored.withColumn("drift_severity", severity("psi_score"))
+
+
+def _count_both(baseline: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str]) -> list[Lookup]:
+    return run_together(
+        baseline.sparkSession,
+        lambda: Lookup.settled(count_categories(labelled_categories(baseline, features))),
+        lambda: Lookup.settled(count_categories(labelled_categories(current, features, by), by)),
+    )
+
+
+def _with_shares(counts: Lookup, by: Sequence[str], side: str) -> DataFrame:
+    keys = [*by, FEATURE_NO]
+    totals = counts.frame.groupBy(*keys).agg(F.sum("count").alias("total"))
+    return counts.with_totals(totals, keys).select(
+        *keys, "category", F.col("count").alias(f"{side}_rows"), share("count", "total").alias(f"{side}_share")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 from accountwatch.functions.bands import BAND_NAMES, DEFAULT_BANDS, Bands
 from accountwatch.functions.stability import severity
 from accountwatch.operators.category_drift import categorical_drift, category_psi, category_shares
-from accountwatch.operators.lookup import settle
+from accountwatch.operators.lookup import Lookup, settle
 from accountwatch.operators.numeric_drift import numeric_drift
 from accountwatch.operators.ordering import top_rows
 from accountwatch.operators.predictions import delivered_once
@@ -165,9 +165,9 @@ def _numeric_rows(baseline: DataFrame, current: DataFrame, watched: Watched, by:
 
 def _categorical_rows(baseline: DataFrame, current: DataFrame, watched: Watched, by: Sequence[str]) -> DataFrame:
     keys = [*by, FEATURE_NO]
-    shares = settle(category_shares(baseline, current, watched.categorical, by))
-    indices = category_psi(shares, watched.categorical, by).select(*keys, "feature", "psi_score")
-    changes = shares.join(indices, keys).selectExpr(
+    shares = Lookup.settled(category_shares(baseline, current, watched.categorical, by))
+    indices = category_psi(shares.frame, watched.categorical, by).select(*keys, "feature", "psi_score")
+    changes = shares.with_totals(indices, keys).selectExpr(
         "*",
         "'category_distribution_change' AS metric_type",
         "reference_share AS reference_value",

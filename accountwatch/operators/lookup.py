@@ -38,6 +38,14 @@ class Lookup:
         small = size.get["rows"] <= MAX_SMALL_ROWS and size.get["bytes"] <= MAX_SMALL_BYTES
         return cls(stored.coalesce(1) if small else stored, small)
 
+    @classmethod
+    def settled(cls, summary: DataFrame) -> Self:
+        """``of``, where a small summary is fetched as one partition of known size, which spares later shuffles."""
+        measured = cls.of(summary)
+        if not measured.small:
+            return measured
+        return cls(summary.sparkSession.createDataFrame(measured.frame.toArrow(), summary.schema).coalesce(1), True)
+
     def where(self, condition: str | Column) -> Self:
         """A part of this lookup, without computing or measuring it again."""
         return type(self)(self.frame.where(condition), self.small)
@@ -48,13 +56,14 @@ class Lookup:
             return rows.join(F.broadcast(self.frame), list(keys), how)
         return _salted_join(rows, self.frame, list(keys), how)
 
+    def with_totals(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join totals over a few keys to this frame. If it is large, each of these keys is hot."""
+        return self.frame.join(totals, list(keys)) if self.small else self.of(totals).join_to(self.frame, keys)
+
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary once for several uses. A small one gets a single partition, which spares later shuffles."""
-    measured = Lookup.of(summary)
-    if not measured.small:
-        return measured.frame
-    return summary.sparkSession.createDataFrame(measured.frame.toArrow(), summary.schema).coalesce(1)
+    """Compute a summary once for several uses."""
+    return Lookup.settled(summary).frame
 
 
 def collect_bounded(rows: DataFrame, limit: int, subject: str) -> pa.Table:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accountwatch.functions.stability import severity
 from accountwatch.jobs.inputs import read_training_data
 from accountwatch.operators.category_drift import category_psi, compare_counts, labelled_categories
-from accountwatch.operators.lookup import settle
+from accountwatch.operators.lookup import Lookup
 from accountwatch.operators.numeric_drift import Bins, quantile_bins
 from accountwatch.operators.reshape import FEATURE_NO
 from accountwatch.schema import BATCH, CATEGORICAL_INPUTS, NUMERIC_INPUTS, REQUIRED_INPUTS
@@ -27,10 +27,10 @@ def start_drift(scoring_batches: DataFrame, baseline: str, output: str, interval
     require_columns(scoring_batches.columns, (BATCH, *REQUIRED_INPUTS), "Scoring feed")
     accounts, _ = read_training_data(spark, baseline, "Drift baseline")
     bins = quantile_bins(accounts, NUMERIC_INPUTS)
-    expected = settle(_cell_counts(accounts, bins, []))
+    expected = Lookup.settled(_cell_counts(accounts, bins, []))
 
     def store(counts: DataFrame, number: int) -> None:
-        shares = compare_counts(expected, settle(checkpoint(counts)), [BATCH])
+        shares = compare_counts(expected, Lookup.settled(checkpoint(counts)), [BATCH])
         indices = category_psi(shares, REQUIRED_INPUTS, [BATCH]).selectExpr(
             BATCH, "feature", "current_rows", "if(reference_rows > 0 AND current_rows > 0, psi_score, 0D) AS psi_score"
         )
