@@ -94,9 +94,11 @@ def _build_index(corpus: DataFrame, hashing: CrossPolytopes, k: int) -> Index:
     def assign(embeddings: pa.Array) -> pa.Array:
         return as_lists(hashing.assign(_units(embeddings, hashing.width)))
 
-    copies = Window.partitionBy(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).orderBy("vec_id")
-    leading = corpus.withColumn("copy_no", F.dense_rank().over(copies)).where(f"copy_no <= {k + 1:d}")
-    return Index(hashing, checkpoint(leading.drop("copy_no").distinct().withColumn("buckets", assign("embedding"))))
+    digested = corpus.selectExpr("*", "xxhash64(embedding) AS low", "xxhash64(1, embedding) AS high")
+    copies = Window.partitionBy("low", "high").orderBy("vec_id")
+    numbered = digested.withColumn("copy_no", F.dense_rank().over(copies)).where(f"copy_no <= {k + 1:d}")
+    leading = numbered.withColumn("previous", F.lag("vec_id").over(copies)).where("NOT (vec_id <=> previous)")
+    return Index(hashing, checkpoint(leading.select("vec_id", "embedding", assign("embedding").alias("buckets"))))
 
 
 def _probed_buckets(hashing: CrossPolytopes, probes: int) -> Column:
