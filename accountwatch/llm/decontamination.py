@@ -1,6 +1,7 @@
 """Finding documents that quote a benchmark, word for word or nearly, so that they can be kept out of training."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,7 @@ def flag_contaminated(
     closest passage. ``Matching`` defines a match; case, punctuation and spacing never matter, and none is missed.
 
     The benchmark is broadcast in blocks of ``block_bytes``, rounded up to a whole item. The documents are read once
-    for each block, and never shuffled.
+    for each block. With a single block they are never shuffled.
 
     Null and empty texts match nothing, on either side. Repeated items count once, and one without an id is reported
     as -1. Repeated documents stay, an empty table stays empty, an empty benchmark flags nothing, and columns named
@@ -53,14 +54,17 @@ def drop_contaminated(
 def _with_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
     if not (0 <= matching.error_rate < 1 and 1 <= matching.q <= matching.passage_length / 2 and block_bytes > 0):
         raise ValueError("error_rate must lie in [0, 1), q between 1 and half a passage, and a block must have bytes")
-    searched = pack(documents, matches=F.array().cast(_MATCHES))
-    for number, index in enumerate(_indexes(benchmark, matching, block_bytes)):
-        if number:
-            # Finishing each block before the next keeps one index at a time in a task.
-            searched = checkpoint(searched)
-        more = F.sort_array(F.concat("matches", _matches_in(documents.sparkSession, index)))
-        searched = searched.withColumn("text", F.col("row.text")).select("row", more.alias("matches"))
-    return searched
+    searches = (_matches_in(documents.sparkSession, index) for index in _indexes(benchmark, matching, block_bytes))
+    content = F.struct(F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"))
+    searched = pack(documents, content=content, matches=next(searches, F.array().cast(_MATCHES)))
+
+    # Each further block is finished before the next is fetched, and leaves only its matches behind.
+    further = [checkpoint(documents.select(content.alias("content"), F.explode(search))) for search in searches]
+    if not further:
+        return searched
+    by_text = reduce(lambda left, right: left.union(right), further).distinct().groupBy("content")
+    joined = Lookup.of(by_text.agg(F.collect_list("col").alias("more"))).join_to(searched, ["content"], "left")
+    return joined.withColumn("matches", F.expr("sort_array(matches || nvl(more, array()))"))
 
 
 def _indexes(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Iterator[PassageIndex]:
