@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "Ünï cödé ΟΔΟΣ İstanbul 東京 😀", "a\x00b c d\x1ce\u0085f"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "Ünï cödé ΟΔΟΣ İstanbul 東京 😀", "a\x00b\u00a0c\u2003d\x1ce\u0085f"]
 
 # Names that the operators use on the way, and some that SQL would trip over.
 CLASHING_NAMES = ("row", "document", "origin", "draw", "arc", "lane", "rank", "node", "lines", "count", "a.b", "`")

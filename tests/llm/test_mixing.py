@@ -31,7 +31,7 @@ def reshared(total, weights, ceilings):
 @pytest.fixture(scope="module")
 def documents(spark):
     draw = random.Random(7)
-    sources = draw.choices(["B", "a", "b", "z", "é", "￿", "😀", None], [3, 8, 6, 1, 2, 3, 1, 2], k=900)
+    sources = draw.choices(["B", "a", "b", "z", "é", "\uffff", "😀", None], [3, 8, 6, 1, 2, 3, 1, 2], k=900)
     rows = [(number, "w " * int(draw.lognormvariate(3, 1) + 1), source) for number, source in enumerate(sources)]
     return documents_of(spark, rows).withColumn("u", F.expr(f"transform(sequence(1, 8), attempt -> {DRAW})"))
 

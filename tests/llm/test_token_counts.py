@@ -33,7 +33,7 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
 def test_random_texts_count_as_the_library_encodes_them(file, monkeypatch):
     monkeypatch.setattr(token_counts, "MAX_REMEMBERED_WORDS", 50)
     draw = random.Random(5)
-    pieces = [*"aeSt ' \t\n.!1²ßΣİ́ \x1c\x00😀東", "the", "'ll", "'T", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
+    pieces = [*"aeSt ' \t\n.!1²ßΣİ\u0301\u00a0\x1c\x00😀東", "the", "'ll", "'T", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(1500)]
     texts += ["".join(chr(draw.randrange(0xD800)) for _ in range(20)) for _ in range(300)]
     counter = TokenCounter.load(FOLDER / file)
