@@ -6,7 +6,7 @@ import pytest
 
 from accountwatch.cli import JOBS, STREAMS, main
 from accountwatch.models.registry import Registry
-from accountwatch.schema import LABEL, PREDICTION_COLUMNS
+from accountwatch.schema import ID, LABEL, PREDICTION_COLUMNS
 from accountwatch.streaming.band_counts import read_band_counts
 from tests.support import made_up_accounts, run_sql, store, store_csv
 
@@ -55,6 +55,19 @@ def test_a_ready_made_job_keeps_its_model_in_the_output(spark, awkward_tables, t
     assert Registry(spark, f"{tmp_path}/model").production().name == "logistic_regression"
 
 
+def test_an_undated_csv_batch_is_rolled_back(spark, awkward_tables, tmp_path):
+    registry = Registry(spark, awkward_tables).copy_to(f"{tmp_path}/registry").folder
+    batch = store_csv(tmp_path / "batch.csv", made_up_accounts(30) * 2, without=(ID, LABEL))
+    commands = [
+        f"score --model {registry} --source {batch}",
+        f"rollback --registry {registry} --batches {batch} --version 1 --since 2025-01-06",
+    ]
+    assert [main([*command.split(), "--csv", "--output", f"{tmp_path}/out"]) for command in commands] == [0, 0]
+    before, after = exported(tmp_path / "out/score.csv"), exported(tmp_path / "out/rollback.csv")
+    assert {row[ID]: row["previous_category"] for row in after} == {row[ID]: row["risk_category"] for row in before}
+    assert [row["model_version"] for row in after] == ["1"] * 60
+
+
 def test_a_stream_runs_until_its_feed_is_used_up(spark, awkward_tables, tmp_path):
     store(tmp_path / "feed", "prediction_log", run_sql("FROM prediction_log", awkward_tables).to_pylist())
     assert main(["stream-bands", "--prediction-log", f"{tmp_path}/feed", "--output", f"{tmp_path}/out"]) == 0
