@@ -6,7 +6,8 @@ matrix products inside a task, which passes on just each query's best.
 
 import logging
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import replace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ _log = logging.getLogger(__name__)
 # A bucket with more components than this, of rows or of queries, is cut into a grid of blocks.
 BLOCK_COMPONENTS = 1 << 21
 
+# Shuffling a vector into a Python worker takes about as long as this many cosines of a matrix product.
+COSINES_PER_MOVE = 1000
+
+_FEWEST_TABLES = 2
 _COSINES_AT_ONCE = 1 << 21
 # Matrix products round differently from place to place, so whatever comes this close is measured again.
 _ROUNDING = 1e-12
@@ -37,6 +42,11 @@ class Index(NamedTuple):
     hashing: CrossPolytopes
     rows: DataFrame
 
+    def first_tables(self, tables: int) -> Self:
+        """The same rows in only so many of the tables."""
+        hashing = replace(self.hashing, signs=self.hashing.signs[:tables])
+        return self._replace(hashing=hashing, rows=self.rows.withColumn("buckets", F.slice("buckets", 1, tables)))
+
 
 def nearest_neighbours(
     corpus: DataFrame,
@@ -53,9 +63,9 @@ def nearest_neighbours(
     score is the exact cosine in double precision, and ties go to the smaller id. A query gets fewer than ``k`` rows
     only if there are no more candidates.
 
-    How many buckets a query probes is fitted to the data: ``sample_size`` queries are also answered by brute force,
-    and the probes are the fewest that find the share ``recall`` of their neighbours. More ``tables`` need fewer
-    comparisons for that, but each shuffles the corpus once.
+    The search is fitted to the data: ``sample_size`` queries are also answered by brute force, and it uses as many of
+    the ``tables``, and probes in each, as find the share ``recall`` of their neighbours at the least cost. More tables
+    need fewer comparisons, but each shuffles the corpus once, so they pay as the queries and buckets grow.
 
     Rows without an id take no part, nor do vectors that are null or zero or hold a null or non-finite component.
     Shorter vectors count as padded with zeros. Repeated rows count once, other columns are ignored, and an empty
@@ -64,13 +74,18 @@ def nearest_neighbours(
     if min(k, tables, sample_size) < 1 or not 0 < recall <= 1:
         raise ValueError("k, tables and sample_size must be positive, and recall must lie in (0, 1]")
     corpus, queries = _usable(corpus), checkpoint(_usable(queries))
-    both = corpus.selectExpr("size(embedding) AS size").union(queries.selectExpr("size(embedding)"))
-    total, dimensions = both.selectExpr("count(*)", "nvl(max(size), 1)").first()
+    both = corpus.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
+    rows, asking, dimensions = both.selectExpr("count_if(NOT asks)", "count_if(asks)", "max(size(embedding))").first()
     # About as many buckets as a bucket has rows balances the probes against the comparisons.
-    index = _build_index(corpus, CrossPolytopes.draw(dimensions, tables, total.bit_length() // 2, seed), k)
+    hashing = CrossPolytopes.draw(dimensions or 1, tables, (rows + asking).bit_length() // 2, seed)
+    index = _build_index(corpus, hashing, k)
 
     sample = queries.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding").limit(sample_size).toArrow()
-    probed = queries.withColumn("buckets", _probed_buckets(index.hashing, _fit_probes(index, sample, k, recall)))
+    probe_cost = asking / max(rows, 1) + asking / hashing.buckets / COSINES_PER_MOVE
+    used, probes = cheapest_search(hashing, *_true_neighbours(index, sample, k), recall, probe_cost)
+    _log.info("Probing %d of %d buckets in each of %d tables", probes, hashing.buckets, used)
+    index = index.first_tables(used)
+    probed = queries.withColumn("buckets", _probed_buckets(index.hashing, probes))
     found = checkpoint(_search(index, checkpoint(probed), k))
 
     answered = found.where(f"rank = {k:d}").selectExpr("query_id AS vec_id")
@@ -82,6 +97,31 @@ def nearest_neighbours(
     return _best(found.union(widened).drop("rank"), k).select(found.columns)
 
 
+def cheapest_search(
+    hashing: CrossPolytopes, units: np.ndarray, asker: np.ndarray, homes: np.ndarray, recall: float, probe_cost: float
+) -> tuple[int, int]:
+    """How many tables, and probes in each, find the share ``recall`` of some true neighbours at the least cost.
+
+    A neighbour is given by its ``asker``, a position among the queries' ``units``, and its ``homes`` in all tables. A
+    table costs 1, and ``probe_cost`` more for each probe that the queries make in it.
+    """
+    tables = np.arange(min(_FEWEST_TABLES, hashing.tables), hashing.tables + 1)
+    if not len(asker):
+        return int(tables[0]), 1
+    tried = 2
+    while True:
+        order = hashing.probe(units, tried)
+        misses = (order[query] != home[:, None] for query, home in zip(asker, homes, strict=True))
+        # A neighbour that is still missing counts as found by the next probe, so no cost is ever overrated.
+        found_at = 1 + np.array([np.logical_and.accumulate(missed, axis=1).sum(axis=1) for missed in misses])
+        earliest = np.minimum.accumulate(found_at, axis=1)[:, tables - 1]
+        probes = np.quantile(earliest, recall, axis=0, method="inverted_cdf")
+        best = np.argmin(tables * (1 + probes * probe_cost))
+        if probes[best] <= tried:
+            return int(tables[best]), int(probes[best])
+        tried *= 2
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> nvl(abs(double(x)) < double('inf'), false)) AND exists(embedding, x -> x <> 0)"
     return vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite}")
@@ -109,28 +149,17 @@ def _probed_buckets(hashing: CrossPolytopes, probes: int) -> Column:
     return probe("embedding")
 
 
-def _fit_probes(index: Index, sample: pa.Table, k: int, recall: float) -> int:
-    """The fewest probes per table with which the sample's queries reach the wanted share of their true neighbours."""
-    hashing = index.hashing
+def _true_neighbours(index: Index, sample: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sample's unit vectors and, for each of their nearest rows, its query's position and its own buckets."""
+    width = index.hashing.width
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest(sample, pa.table(batch), hashing.width, k, "buckets").to_batches()
+            yield from _closest(sample, pa.table(batch), width, k, "buckets").to_batches()
 
     truth = _best(index.rows.mapInArrow(brute_force, f"{_FOUND}, buckets array<bigint>"), k).toArrow()
-    if not len(truth):
-        return 1
     asker = pc.index_in(truth["query_id"], sample["vec_id"].combine_chunks()).to_numpy()
-    homes = np.array(truth["buckets"].to_pylist())[:, :, None]
-    units = _units(sample["embedding"], hashing.width)
-    probes, reached = 1, np.zeros(1)
-    while reached[-1] < recall:
-        probes *= 2
-        met = (hashing.probe(units, probes)[asker] == homes).any(axis=1)
-        reached = np.logical_or.accumulate(met, axis=1).mean(axis=0)
-    probes = int(np.searchsorted(reached, recall)) + 1
-    _log.info("Probing %d of %d buckets gives recall %.3f on the sample", probes, hashing.buckets, reached[probes - 1])
-    return probes
+    return _units(sample["embedding"], width), asker, np.array(truth["buckets"].to_pylist())
 
 
 def _search(index: Index, queries: DataFrame, k: int) -> DataFrame:

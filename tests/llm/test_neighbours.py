@@ -9,7 +9,7 @@ import pytest
 
 from accountwatch.llm import neighbours
 from accountwatch.llm.cross_polytope import CrossPolytopes, hadamard
-from accountwatch.llm.neighbours import nearest_neighbours
+from accountwatch.llm.neighbours import cheapest_search, nearest_neighbours
 from accountwatch.llm.queries import embedding_neighbours
 from tests.llm.support import with_clashing_columns
 from tests.support import records_of
@@ -54,6 +54,21 @@ def test_probing_starts_at_home_and_ends_with_every_bucket():
     assert (np.sort(order.reshape(50, -1)) == np.arange(3 * 1024)).all()
 
 
+@pytest.mark.parametrize("recall", [0.9, 1])
+def test_the_search_is_the_cheapest_with_its_recall_and_takes_more_tables_as_probes_get_dear(recall):
+    hashing = CrossPolytopes.draw(dimensions=16, tables=6, bucket_bits=8, seed=1)
+    random = np.random.default_rng(5)
+    queries, asker = units(random.normal(size=(41, 16))), np.repeat(np.arange(41), 3)
+    homes = hashing.assign(units(queries[asker] + random.normal(scale=0.25, size=(123, 16))))
+    met = hashing.probe(queries, 256)[asker] == homes[:, :, None]
+    enough = [(t, p) for t in range(2, 7) for p in range(1, 257) if met[:, :t, :p].any(axis=(1, 2)).mean() >= recall]
+
+    chosen = {cost: cheapest_search(hashing, queries, asker, homes, recall, cost) for cost in (0.001, 0.11, 100)}
+    for cost, search in chosen.items():
+        assert search == min((tables * (1 + probes * cost), tables, probes) for tables, probes in enough)[1:]
+    assert chosen[0.001][0] == 2 < chosen[100][0]
+
+
 def test_recall_holds_for_queries_outside_the_sample(spark):
     vectors = np.random.default_rng(3).normal(size=(3000, 24)) * np.linspace(0.1, 9, 3000)[:, None]
     corpus = vectors_of(spark, enumerate(vectors.tolist()))
