@@ -5,7 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accountwatch.llm.frames import pack, unpack
+
 UNKNOWN_ROLE = "unknown"
+TURNS_PER_PART = 4096
+
+_RESULTS = ("prompt_turns", "prompt", "chosen", "rejected", "chosen_mask", "rejected_mask", "trainable")
 
 
 class ChatTemplate(NamedTuple):
@@ -20,63 +25,92 @@ class ChatTemplate(NamedTuple):
 CHATML = ChatTemplate()
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = 4096
-) -> DataFrame:
-    """Pair two tables of turns (``conv_id``, ``turn``, ``role``, ``text``) by conversation, and render each pair.
+def format_pairs(pairs: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Render rows that hold both sides, as arrays ``chosen`` and ``rejected`` of ``role`` and ``text``. No shuffle.
+
+    The ``prompt`` holds the ``prompt_turns`` leading turns in which both sides agree. ``chosen`` and ``rejected``
+    become what follows on each side, so prompt and completion add up to the whole conversation. ``chosen_mask`` and
+    ``rejected_mask`` list the spans of a completion that carry loss: the text and end mark of each turn of the trained
+    role, in characters from 0 with the end excluded. A row is ``trainable`` if both masks have a span.
+
+    Equal sides give empty completions, and a side that is null or empty gives an empty prompt. A null text is empty
+    and a null role is "unknown". Repeated rows and other columns stay, but columns named like the results are
+    replaced. An empty table stays empty.
+    """
 
-    The ``prompt`` holds the ``prompt_turns`` leading turns in which both sides agree in number, role and text.
-    ``chosen`` and ``rejected`` hold what follows on each side, so prompt and completion add up to the whole
-    conversation. ``chosen_mask`` and ``rejected_mask`` list the spans of a completion that carry loss: the text and
-    end mark of each turn of the trained role, in characters from 0 with the end excluded. A row is ``trainable`` if
-    both masks have a span.
+    def side(name: str) -> Column:
+        return F.coalesce(F.transform(name, lambda turn: F.struct(*_content(turn["role"], turn["text"]))), F.array())
 
-    A pair is one row with ``part`` 0, unless its turn numbers reach ``turns_per_part``. Then it continues in further
-    parts, whose texts add up in order, so that no task has to hold a runaway conversation.
+    packed = pack(pairs, chosen=side("chosen"), rejected=side("rejected"), forked=F.lit(False))
+    return unpack(_formatted(packed, template), *_RESULTS)
 
-    Equal sides give empty completions, and a side that is absent gives an empty prompt. A null text is empty, a null
-    role is "unknown", a null turn number comes first, and null ids form one conversation. Repeated rows count once;
-    different turns with one number are ordered by role and text. Other columns are ignored, and empty tables give
-    no rows.
+
+def format_preferences(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Pair two tables of turns by conversation, in pieces as ``gather_turns`` forms them, and ``format_pieces``.
+
+    Turns agree if their number, role and text do. A side that is absent gives an empty prompt.
     """
-    if turns_per_part < 1:
-        raise ValueError(f"A part needs at least one turn, but has {turns_per_part}")
-    turns = _turns(chosen, True, turns_per_part).unionByName(_turns(rejected, False, turns_per_part))
-    sides = turns.groupBy("piece").agg(
-        F.expr("sort_array(collect_set(entry) FILTER (WHERE is_chosen)) AS better"),
-        F.expr("sort_array(collect_set(entry) FILTER (WHERE NOT is_chosen)) AS worse"),
+    better, worse = (_entries(side, turns_per_part) for side in (chosen, rejected))
+    entries = better.withColumn("is_chosen", F.lit(True)).unionByName(worse.withColumn("is_chosen", F.lit(False)))
+    pieces = entries.groupBy("piece").agg(
+        F.expr("sort_array(collect_set(entry) FILTER (WHERE is_chosen)) AS chosen"),
+        F.expr("sort_array(collect_set(entry) FILTER (WHERE NOT is_chosen)) AS rejected"),
     )
-    agreeing = "array_position(zip_with(better, worse, (one, other) -> one <=> other) || array(false), false) - 1"
-    shared = F.expr(f"int(if(forked, 0, {agreeing}))")
-    pairs = sides.join(_parts_after_fork(turns), "piece", "left").withColumn("prompt_turns", shared)
-
-    better, worse = (F.expr(f"slice({side}, prompt_turns + 1, size({side}))") for side in ("better", "worse"))
-    rendered = pairs.select(
-        "piece.*",
-        "prompt_turns",
-        _render(F.expr("slice(better, 1, prompt_turns)"), template).alias("prompt"),
-        _render(better, template).alias("chosen"),
-        _render(worse, template).alias("rejected"),
-        _loss_spans(better, template).alias("chosen_mask"),
-        _loss_spans(worse, template).alias("rejected_mask"),
-    )
-    return rendered.withColumn("trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
+    return format_pieces(pieces, template)
 
 
-def _turns(side: DataFrame, is_chosen: bool, turns_per_part: int) -> DataFrame:
-    return side.selectExpr(
-        f"struct(conv_id, greatest(turn div {turns_per_part:d}, 0) AS part) AS piece",
-        f"struct(turn, nvl(role, '{UNKNOWN_ROLE}') AS role, nvl(text, '') AS text) AS entry",
-        f"{is_chosen} AS is_chosen",
-    )
+def gather_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: the ordered ``turns`` of each ``piece``.
+
+    A piece is named by ``conv_id`` and ``part``. A conversation is all in part 0, unless its turn numbers reach
+    ``turns_per_part``. Then it continues in further parts, so that no task has to hold a runaway conversation.
+
+    A null text is empty, a null role is "unknown", a null turn number comes first, and null ids form one
+    conversation. Repeated rows count once; different turns with one number are ordered by role and text. Other
+    columns are ignored, and an empty table gives no rows.
+    """
+    return _entries(turns, turns_per_part).groupBy("piece").agg(F.sort_array(F.collect_set("entry")).alias("turns"))
+
 
+def format_pieces(pieces: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """``format_pairs`` for conversations in parts: rows of ``piece`` with gathered turns ``chosen`` and ``rejected``.
 
-def _parts_after_fork(turns: DataFrame) -> DataFrame:
-    """The parts before which the two sides have already differed. Only hashes of the turns are shuffled."""
-    hashed = turns.groupBy("piece", F.xxhash64("entry")).agg(F.expr("min(is_chosen) = max(is_chosen) AS one_sided"))
-    parts = hashed.groupBy("piece").agg(F.max("one_sided").alias("differs"))
+    Each piece gives one row with its ``conv_id`` and ``part``. The prompt ends in the first part in which the sides
+    differ, so the parts' texts add up in order. Only one flag per piece is shuffled to find that part.
+    """
     earlier = Window.partitionBy("piece.conv_id").orderBy("piece.part").rowsBetween(Window.unboundedPreceding, -1)
-    return parts.select("piece", F.max("differs").over(earlier).alias("forked")).where("forked")
+    flags = pieces.selectExpr("piece", "NOT (chosen <=> rejected) AS differs")
+    forks = flags.select("piece", F.max("differs").over(earlier).alias("forked")).where("forked")
+    joined = pieces.select("piece", "chosen", "rejected").join(forks.hint("shuffle_hash"), "piece", "left")
+    return _formatted(joined, template).select("piece.*", *_RESULTS)
+
+
+def _entries(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    if turns_per_part < 1:
+        raise ValueError(f"A part needs at least one turn, but has {turns_per_part}")
+    piece = F.expr(f"struct(conv_id, greatest(turn div {turns_per_part:d}, 0) AS part) AS piece")
+    return turns.select(piece, F.struct("turn", *_content(F.col("role"), F.col("text"))).alias("entry"))
+
+
+def _content(role: Column, text: Column) -> tuple[Column, Column]:
+    return F.coalesce(role, F.lit(UNKNOWN_ROLE)).alias("role"), F.coalesce(text, F.lit("")).alias("text")
+
+
+def _formatted(sides: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Replace the turns by the results. Sides that have ``forked`` before these turns share none of them."""
+    agreeing = "array_position(zip_with(chosen, rejected, (one, other) -> one <=> other) || array(false), false) - 1"
+    better, worse = (F.expr(f"slice({side}, prompt_turns + 1, size({side}))") for side in ("chosen", "rejected"))
+    texts = {
+        "prompt": _render(F.expr("slice(chosen, 1, prompt_turns)"), template),
+        "chosen": _render(better, template),
+        "rejected": _render(worse, template),
+        "chosen_mask": _loss_spans(better, template),
+        "rejected_mask": _loss_spans(worse, template),
+    }
+    rendered = sides.withColumn("prompt_turns", F.expr(f"int(if(forked, 0, {agreeing}))")).withColumns(texts)
+    return rendered.withColumn("trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
 
 
 def _header(turn: Column, template: ChatTemplate) -> Column:

@@ -7,8 +7,8 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
-from accountwatch.llm.preferences import ChatTemplate, format_preferences
-from tests.llm.support import plan_of, with_clashing_columns
+from accountwatch.llm.preferences import ChatTemplate, format_pairs, format_pieces, format_preferences, gather_turns
+from tests.llm.support import assert_clashing_columns_kept, plan_of, with_clashing_columns
 from tests.support import records_of
 
 SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
@@ -74,5 +74,42 @@ def test_odd_conversations_have_defined_results(spark):
     ]
 
 
+def test_rows_that_hold_both_sides_are_formatted_where_they_lie(spark):
+    question, answer = ("user", "q"), ("assistant", "a")
+    pairs = [
+        (1, [question, answer, question], [question, ("assistant", None), question]),
+        (2, [(None, "x"), None], [("unknown", "x"), (None, "")]),
+        (3, None, [answer]),
+        *[(4, [], [])] * 2,
+    ]
+    turns = "array<struct<role: string, text: string>>"
+    rows = spark.createDataFrame(pairs, f"id int, chosen {turns}, rejected {turns}")
+    result = format_pairs(with_clashing_columns(rows, "prompt", "forked"), PLAIN)
+    assert not re.search("Exchange|EvalPython", plan_of(result))
+    found = records_of(result, "id")
+    assert [(row["prompt"], row["chosen"], row["rejected"], row["trainable"]) for row in found] == [
+        ("<user>q;", "<assistant>a;<user>q;", "<assistant>;<user>q;", True),
+        ("<unknown>x;<unknown>;", "", "", False),
+        ("", "", "<assistant>a;", False),
+        *[("", "", "", False)] * 2,
+    ]
+    assert (masked(found[0], "chosen"), masked(found[0], "rejected"), found[0]["forked"]) == (["a;"], [";"], "mine")
+    assert_clashing_columns_kept(found)
+    assert format_pairs(rows.limit(0)).collect() == []
+
+
+def test_gathered_turns_are_shuffled_once_and_a_fork_ends_the_prompt_for_all_later_parts(spark):
+    gathered = gather_turns(turns_of(spark, [(None, turn, "user", str(turn)) for turn in range(6)] * 2), 2)
+    pieces = gathered.selectExpr("piece", "turns AS chosen", "filter(turns, entry -> entry.turn <> 3) AS rejected")
+    result = format_pieces(pieces, PLAIN)
+    assert sorted((row.part, row.prompt, row.chosen, row.rejected) for row in result.collect()) == [
+        (0, "<user>0;<user>1;", "", ""),
+        (1, "<user>2;", "<user>3;", ""),
+        (2, "", "<user>4;<user>5;", "<user>4;<user>5;"),
+    ]
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert (final_plan.count("partial_collect_set"), final_plan.count("ReusedExchange")) == (1, 1)
+
+
 def test_empty_tables_give_no_rows(spark):
     assert format_preferences(turns_of(spark, []), turns_of(spark, [])).collect() == []
