@@ -1,8 +1,11 @@
 """Pearson correlations in which each pair of columns uses all rows that have both values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountwatch.functions.literals import sql_name, sql_text
@@ -10,16 +13,15 @@ from accountwatch.functions.numeric import finite
 from accountwatch.operators.ordering import rank_summary
 from accountwatch.operators.reshape import FEATURE_NO, feature_name, stack_numbers
 from accountwatch.schema import LABEL
+from accountwatch.sources.workspace import checkpoint
 
 
 def pearson(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Each group's complete ``pairs`` and their ``correlation``, which is null unless both sides vary."""
     complete = rows.selectExpr(*keys, f"if({y} IS NULL, null, {x}) AS x", f"if({x} IS NULL, null, {y}) AS y")
     ratio = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    defined = f"min(x) < max(x) AND min(y) < max(y) AND abs({ratio}) < double('inf')"
-    return complete.groupBy(*keys).agg(
-        F.expr("count(x) AS pairs"), F.expr(f"if({defined}, greatest(-1D, least(1D, {ratio})), null) AS correlation")
-    )
+    correlation = _where_defined(ratio, "min(x) < max(x) AND min(y) < max(y)")
+    return complete.groupBy(*keys).agg(F.expr("count(x) AS pairs"), correlation)
 
 
 def label_correlations(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -29,15 +31,23 @@ def label_correlations(rows: DataFrame, features: Sequence[str], by: Sequence[st
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The correlation of every column with every column. Only one triangle is computed, and then mirrored."""
-    width = len(columns)
-    triangle = ", ".join(str(a * width + b) for a in range(width) for b in range(a, width))
-    values = F.array(*(finite(f"double({sql_name(name)})") for name in columns)).alias("numbers")
-    cells = rows.select(values).selectExpr("numbers", f"explode(array({triangle})) AS cell")
-    half = pearson(cells, ["cell"], f"numbers[int(cell DIV {width})]", f"numbers[cell % {width}]")
+    """The correlation of every column with every column. Only one triangle is computed, and then mirrored.
+
+    The rows are read once and never shuffled. A pair's spread is that within the Arrow batches plus that between
+    them, so no large sums are subtracted from each other.
+    """
+    moments = checkpoint(_batch_moments(rows, columns))
+    means = moments.groupBy("x", "y").agg(*(F.expr(f"sum(n * {v}_mean) / sum(n) AS {v}_centre") for v in "xy"))
+
+    def scatter(v: str, w: str) -> str:
+        return f"sum({v}{w} + n * ({v}_mean - {v}_centre) * ({w}_mean - {w}_centre))"
+
+    ratio = f"try_divide({scatter('x', 'y')}, sqrt({scatter('x', 'x')}) * sqrt({scatter('y', 'y')}))"
+    correlation = _where_defined(ratio, "min(x_min) < max(x_max) AND min(y_min) < max(y_max)")
+    half = moments.join(F.broadcast(means), ["x", "y"]).groupBy("x", "y").agg(F.sum("n").alias("pairs"), correlation)
 
     names = f"array({', '.join(map(sql_text, columns))})"
-    named = half.selectExpr("*", f"{names}[int(cell DIV {width})] AS a", f"{names}[cell % {width}] AS b")
+    named = half.selectExpr("*", f"{names}[x] AS a", f"{names}[y] AS b")
     return named.selectExpr(
         "explode(if(a = b, map(a, b), map(a, b, b, a))) AS (feature_a, feature_b)",
         "pairs",
@@ -50,3 +60,36 @@ def rank_indicators(correlations: DataFrame, charted: int = 10) -> DataFrame:
     strength = F.round(F.abs("correlation"), 9).desc_nulls_last()
     ranked = rank_summary(correlations, [strength, "feature"], "rank_no")
     return ranked.withColumn("charted", F.col("rank_no") <= charted)
+
+
+def _where_defined(ratio: str, both_vary: str) -> Column:
+    defined = f"{both_vary} AND abs({ratio}) < double('inf')"
+    return F.expr(f"if({defined}, greatest(-1D, least(1D, {ratio})), null) AS correlation")
+
+
+def _batch_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per Arrow batch and pair of columns ``x`` <= ``y``: the count, ranges, means and scatter of its complete rows."""
+    measures = ("x_min", "x_max", "x_mean", "y_min", "y_max", "y_mean", "xx", "xy", "yy")
+    schema = pa.schema({"x": pa.int32(), "y": pa.int32(), "n": pa.int64(), **dict.fromkeys(measures, pa.float64())})
+
+    # These two refer to nothing of this package, so executors need only NumPy and Arrow.
+    def measure(x: np.ndarray, y: np.ndarray) -> dict[str, float]:
+        complete = ~(np.isnan(x) | np.isnan(y))
+        x, y = x[complete], y[complete]
+        if not len(x):
+            return {"n": 0}
+        x_mean, y_mean = x.mean(), y.mean()
+        dx, dy = x - x_mean, y - y_mean
+        found = (x.min(), x.max(), x_mean, y.min(), y.max(), y_mean, (dx * dx).sum(), (dx * dy).sum(), (dy * dy).sum())
+        return {"n": len(x), **dict(zip(measures, found, strict=True))}
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            pairs = combinations_with_replacement(range(len(values)), 2)
+            with np.errstate(over="ignore", invalid="ignore"):
+                summaries = [{"x": x, "y": y, **measure(values[x], values[y])} for x, y in pairs]
+            yield pa.RecordBatch.from_pylist(summaries, schema)
+
+    numbers = rows.select(*(finite(f"double({sql_name(name)})").alias(f"_{at}") for at, name in enumerate(columns)))
+    return numbers.mapInArrow(summarise, f"x int, y int, n bigint, {', '.join(f'{name} double' for name in measures)}")
