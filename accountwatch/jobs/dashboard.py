@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountwatch.functions.bands import DEFAULT_BANDS, Bands
-from accountwatch.jobs.inputs import read_batches, read_training_data
+from accountwatch.jobs.inputs import read_batches, read_drift_report, read_training_data
 from accountwatch.models.model import RiskModel
 from accountwatch.models.registry import Registry
 from accountwatch.models.scoring import score_accounts
@@ -36,12 +36,16 @@ def refresh_dashboard(
     medium_threshold: float = DEFAULT_BANDS.medium,
     high_threshold: float = DEFAULT_BANDS.high,
     batch_date: date | None = None,
+    drift_report: str | None = None,
 ) -> DataFrame:
     """Score the batches with the production model and write one table for each dashboard panel.
 
     The panels are ``band_counts``, ``top_risks``, ``action_summary`` and the returned ``overview``: per batch the
-    scoring figures, the drift flags against ``baseline`` (null without one), and the ``model_panel``.
+    scoring figures, the drift flags and the ``model_panel``. The flags are measured against a ``baseline``, or taken
+    from a stored ``drift_report``, which spares two scans of the batches. They are null where neither covers a batch.
     """
+    if baseline is not None and drift_report is not None:
+        raise ValueError("Drift flags come from a baseline or from a drift report, not from both")
     bands = Bands(medium_threshold, high_threshold)
     production, batches, accounts = run_together(
         spark,
@@ -50,13 +54,14 @@ def refresh_dashboard(
         lambda: None if baseline is None else read_training_data(spark, baseline, "Drift baseline")[0],
     )
     require_rows(batches, "Scoring data")
+    stored = None if drift_report is None else read_drift_report(spark, drift_report)
 
-    flags, figures = run_together(
-        spark,
-        lambda: None if accounts is None else settle(drift_flags(feature_report(accounts, batches))),
-        lambda: _write_scoring_panels(batches, production, bands, output),
-    )
-    overview = without_drift_flags(figures) if flags is None else figures.join(flags, BATCH)
+    def find_flags() -> DataFrame | None:
+        report = stored if accounts is None else feature_report(accounts, batches)
+        return None if report is None else settle(drift_flags(report))
+
+    flags, figures = run_together(spark, find_flags, lambda: _write_scoring_panels(batches, production, bands, output))
+    overview = without_drift_flags(figures) if flags is None else figures.join(flags, BATCH, "left")
     return write_table(overview.withColumns(model_panel(production)), output, "overview")
 
 

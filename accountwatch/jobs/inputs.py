@@ -1,5 +1,6 @@
 """Reading and checking the inputs that several jobs share. Each may be a Parquet table or CSV files."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from urllib.parse import unquote
 
@@ -13,7 +14,7 @@ from accountwatch.operators.predictions import delivered_once, with_bands
 from accountwatch.operators.uploads import GENERATED_ID, UPLOAD
 from accountwatch.schema import BATCH, ID, LABEL, PREDICTION_COLUMNS, PROBABILITY, REQUIRED_INPUTS
 from accountwatch.session import run_together
-from accountwatch.sources.readers import holds_csv, read_source
+from accountwatch.sources.readers import holds_csv, read_source, require_source
 from accountwatch.sources.workspace import checkpoint
 from accountwatch.validation import InvalidDataError, LabelCounts, check_training_data, require_columns
 
@@ -55,6 +56,14 @@ def read_predictions(spark: SparkSession, path: str, batch_date: date | None = N
     return with_bands(checkpoint(delivered_once(rows)))
 
 
+def read_drift_report(spark: SparkSession, path: str, by: Sequence[str] = (BATCH,)) -> DataFrame:
+    """The report that a monitoring job has stored, which must have the columns ``by``."""
+    require_source(spark, path, "Drift report")
+    report = spark.read.parquet(path)
+    require_columns(report.columns, (*by, "psi_score", "drift_severity"), "Drift report")
+    return report
+
+
 def read_history(spark: SparkSession, data: str, batches: str, outcomes: str) -> list[DataFrame]:
     """What retraining draws on: the labelled snapshot, the past batches and their outcomes."""
     return run_together(

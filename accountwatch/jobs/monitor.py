@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from accountwatch.jobs.inputs import read_batches, read_predictions, read_training_data
-from accountwatch.operators.drift_report import feature_report, in_reading_order, prediction_report, summarise_drift
+from accountwatch.operators.drift_report import (
+    feature_report,
+    in_reading_order,
+    prediction_figures,
+    prediction_report,
+    summarise_drift,
+)
 from accountwatch.operators.lookup import settle
 from accountwatch.operators.predictions import band_counts, probability_histogram
 from accountwatch.schema import BATCH
@@ -30,19 +36,19 @@ def monitor_drift(
         lambda: read_batches(spark, current, batch_date),
         lambda: read_predictions(spark, predictions, batch_date),
     )
-    sizes = settle(batches.groupBy(BATCH).count())
-    require_rows(sizes, "Scoring data")
+    require_rows(batches, "Scoring data")
 
-    features, shift, *_ = run_together(
+    features, figures, *_ = run_together(
         spark,
         lambda: settle(feature_report(accounts, batches)),
-        lambda: settle(prediction_report(banded, sizes)),
+        lambda: settle(prediction_figures(banded)),
         lambda: write_table(probability_histogram(banded), output, "prediction_histogram"),
         lambda: write_table(band_counts(banded), output, "band_counts"),
     )
+    shift = prediction_report(figures, features)
     report, _ = run_together(
         spark,
         lambda: write_table(in_reading_order(features, shift), output, "drift_report", BATCH),
-        lambda: write_table(summarise_drift(features, sizes, labels.rows), output, SUMMARY_TABLE),
+        lambda: write_table(summarise_drift(features, labels.rows), output, SUMMARY_TABLE),
     )
     return report

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accountwatch.functions.bands import DEFAULT_BANDS
 from accountwatch.jobs.dashboard import model_panel
+from accountwatch.jobs.inputs import read_drift_report
 from accountwatch.jobs.score import score_uploads
 from accountwatch.models.registry import Registry
 from accountwatch.operators.drift_report import drift_flags, without_drift_flags
@@ -11,9 +12,7 @@ from accountwatch.operators.predictions import action_workload, band_counts, ris
 from accountwatch.operators.uploads import EXTRAS, UPLOAD
 from accountwatch.schema import INPUTS, PREDICTION_COLUMNS
 from accountwatch.session import run_together
-from accountwatch.sources.readers import require_source
 from accountwatch.sources.writers import write_table
-from accountwatch.validation import require_columns
 
 
 def review_uploads(
@@ -31,7 +30,10 @@ def review_uploads(
     ``top_risks``: an upload's 25 riskiest lines with all their columns, beside the figures of the whole upload. No
     labelled data is needed. The overview's drift flags come from ``drift_report``, and are null without one.
     """
-    flags = without_drift_flags(spark.sql("SELECT 1")) if drift_report is None else _flags_of(spark, drift_report)
+    if drift_report is None:
+        flags = without_drift_flags(spark.sql("SELECT 1"))
+    else:
+        flags = drift_flags(read_drift_report(spark, drift_report, by=()), by=())
     predictions = score_uploads(spark, source, output, model, medium_threshold, high_threshold)
     overview = flags.select("max_psi", "high_drift_flags").withColumns(model_panel(Registry(spark, model).production()))
 
@@ -46,10 +48,3 @@ def review_uploads(
         lambda: write_table(overview, output, "model_overview"),
     )
     return stored
-
-
-def _flags_of(spark: SparkSession, drift_report: str) -> DataFrame:
-    require_source(spark, drift_report, "Drift report")
-    report = spark.read.parquet(drift_report)
-    require_columns(report.columns, ("psi_score", "drift_severity"), "Drift report")
-    return drift_flags(report, by=())

@@ -53,7 +53,8 @@ def feature_report(
     """The report rows of every watched column and period, with ``feature_no`` for the order of the columns.
 
     ``metric_type`` is 'numeric_mean_and_psi' for a numeric column's means and index, 'categorical_psi' for a
-    categorical column's index, and 'category_distribution_change' for the shares of each of its categories.
+    categorical column's index, and 'category_distribution_change' for the shares of each of its categories. Every row
+    has some category, so the 'categorical_psi' rows also tell the size of their period, in ``current_rows``.
     """
     watched = watched or shared_features(baseline, current)
     parts = []
@@ -63,33 +64,43 @@ def feature_report(
         parts.append(lambda: _categorical_rows(baseline, current, watched, by))
     if not parts:
         raise ValueError("The two tables share no column that could be watched for drift")
-    return reduce(lambda left, right: left.unionByName(right), run_together(baseline.sparkSession, *parts))
+    reports = run_together(baseline.sparkSession, *parts)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), reports)
 
 
-def prediction_report(predictions: DataFrame, batches: DataFrame) -> DataFrame:
-    """The mean probability and the three band shares of each batch in ``batches``, even one without predictions."""
+def prediction_figures(predictions: DataFrame) -> DataFrame:
+    """The ``mean`` probability of each batch, and its share of every band."""
     shares = (F.expr(f"avg(double({BAND} = '{band}')) AS {band}") for band in BAND_NAMES)
-    figures = predictions.groupBy(BATCH).agg(F.avg(PROBABILITY).alias("mean"), *shares)
+    return predictions.groupBy(BATCH).agg(F.avg(PROBABILITY).alias("mean"), *shares)
+
+
+def prediction_report(figures: DataFrame, features: DataFrame) -> DataFrame:
+    """The ``prediction_figures`` as report rows for each batch of a ``feature_report``, even one without any."""
     lines = [f"'prediction_distribution_shift', '{PROBABILITY}', 'mean', mean"]
     lines += [f"'prediction_category_share', '{BAND}', '{band}', nvl({band}, 0D)" for band in BAND_NAMES]
     stacked = f"stack({len(lines)}, {', '.join(lines)}) AS (metric_type, feature, category, current_value)"
-    return _as_report(batches.select(BATCH).join(figures, BATCH, "left").selectExpr(BATCH, stacked), [BATCH])
+    batches = features.select(BATCH).distinct()
+    return _as_report(batches.join(figures, BATCH, "left").selectExpr(BATCH, stacked), [BATCH])
 
 
 def in_reading_order(features: DataFrame, predictions: DataFrame) -> DataFrame:
     """Both reports as one, batch by batch: each feature followed by its categories, and the predictions last."""
-    report = features.unionByName(predictions, allowMissingColumns=True).hint("rebalance", BATCH)
+    report = features.drop("current_rows").unionByName(predictions, allowMissingColumns=True).hint("rebalance", BATCH)
     return report.sortWithinPartitions(BATCH, F.asc_nulls_last(FEATURE_NO), "metric_type", "category").drop(FEATURE_NO)
 
 
-def summarise_drift(report: DataFrame, batch_sizes: DataFrame, baseline_rows: int) -> DataFrame:
-    """One line per batch of a ``feature_report``: the worst index, its status, and the columns that drifted."""
+def summarise_drift(report: DataFrame, baseline_rows: int) -> DataFrame:
+    """One line per batch: its size, the worst index, its status, and the columns that drifted.
+
+    ``report`` is a ``feature_report`` that watches at least one categorical column.
+    """
     features = report.where("metric_type IN ('numeric_mean_and_psi', 'categorical_psi')")
-    worst = features.groupBy(BATCH).agg(F.max("psi_score").alias("max_psi"), _flagged("high"), _flagged("moderate"))
-    return worst.join(batch_sizes, BATCH).select(
+    largest = (F.max("current_rows").alias("current_rows"), F.max("psi_score").alias("max_psi"))
+    worst = features.groupBy(BATCH).agg(*largest, _flagged("high"), _flagged("moderate"))
+    return worst.select(
         BATCH,
         F.lit(baseline_rows).cast("bigint").alias("reference_rows"),
-        F.col("count").alias("current_rows"),
+        "current_rows",
         "max_psi",
         severity("max_psi").alias("drift_status"),
         "high_features",
@@ -166,16 +177,16 @@ def _numeric_rows(baseline: DataFrame, current: DataFrame, watched: Watched, by:
 def _categorical_rows(baseline: DataFrame, current: DataFrame, watched: Watched, by: Sequence[str]) -> DataFrame:
     keys = [*by, FEATURE_NO]
     shares = Lookup.settled(category_shares(baseline, current, watched.categorical, by))
-    indices = category_psi(shares.frame, watched.categorical, by).select(*keys, "feature", "psi_score")
-    changes = shares.with_totals(indices, keys).selectExpr(
+    indices = category_psi(shares.frame, watched.categorical, by)
+    changes = shares.with_totals(indices.select(*keys, "feature", "psi_score"), keys).selectExpr(
         "*",
         "'category_distribution_change' AS metric_type",
         "reference_share AS reference_value",
         "current_share AS current_value",
         "current_share - reference_share AS absolute_change",
     )
-    overall = indices.selectExpr("*", "'categorical_psi' AS metric_type")
-    rows = _as_report(overall, keys).unionByName(_as_report(changes, keys))
+    overall = _as_report(indices.selectExpr("*", "'categorical_psi' AS metric_type"), [*keys, "current_rows"])
+    rows = overall.unionByName(_as_report(changes, keys), allowMissingColumns=True)
     return rows.withColumn(FEATURE_NO, F.col(FEATURE_NO) + len(watched.numeric))
 
 

@@ -63,7 +63,7 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's drift in one line: row counts, the worst index, its status and the flagged inputs."""
     snapshot, batches = _sides(spark, data_dir)
     report, snapshot_rows = run_together(spark, lambda: drift_report.feature_report(snapshot, batches), snapshot.count)
-    return drift_report.summarise_drift(report, batches.groupBy(BATCH).count(), snapshot_rows)
+    return drift_report.summarise_drift(report, snapshot_rows)
 
 
 def top_drift(spark: SparkSession, data_dir: str) -> DataFrame:

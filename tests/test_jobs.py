@@ -21,7 +21,7 @@ from accountwatch.jobs.rollback import roll_back_model
 from accountwatch.models.registry import Registry
 from accountwatch.models.scoring import score_accounts
 from accountwatch.plans import drift_sql, exploration_sql, portfolio_sql
-from accountwatch.plans.scoring_sql import WEEKLY_PREDICTIONS
+from accountwatch.plans.scoring_sql import DASHBOARD_OVERVIEW, WEEKLY_PREDICTIONS
 from accountwatch.schema import BAND, BATCH, ID, LABEL, PREDICTION_COLUMNS, PROBABILITY
 from accountwatch.sources.readers import read_table, table_path
 from accountwatch.validation import InvalidDataError
@@ -282,6 +282,20 @@ def test_monitoring_fewer_weeks_leaves_none_of_an_earlier_run(spark, table, tmp_
         assert {row[BATCH] for row in records_of(stored)} == {WEEKS[1]}
 
 
+def test_the_dashboard_takes_its_flags_from_a_stored_report_where_that_covers_a_week(
+    spark, awkward_tables, table, tmp_path
+):
+    report, batches, output = f"{tmp_path}/report", table("scoring_batches"), f"{tmp_path}/out"
+    rows = spark.createDataFrame(run_sql(drift_sql.DRIFT_REPORT, awkward_tables))
+    rows.where(rows[BATCH] != WEEKS[0]).write.partitionBy(BATCH).parquet(report)
+    unknown = (f"if({BATCH} = '{WEEKS[0]}', null, {name}) AS {name}" for name in ("max_psi", "high_drift_flags"))
+    expected = f"SELECT * REPLACE ({', '.join(unknown)}) FROM ({DASHBOARD_OVERVIEW})"
+    overview = refresh_dashboard(spark, batches, awkward_tables, output, drift_report=report)
+    assert_matches_sql(overview, expected, awkward_tables)
+    with pytest.raises(ValueError, match="not from both"):
+        refresh_dashboard(spark, batches, awkward_tables, output, table("account_snapshots"), drift_report=report)
+
+
 def test_monitoring_checks_the_columns_of_the_predictions(spark, table, tmp_path):
     predictions = store_csv(tmp_path / "predictions.csv", [{ID: "a", PROBABILITY: 0.5}])
     with pytest.raises(InvalidDataError, match="Prediction data lacks .*: risk_category, recommended_action"):
