@@ -22,8 +22,10 @@ from accountwatch.sources.workspace import checkpoint
 
 _log = logging.getLogger(__name__)
 
-# A bucket with more components than this, of rows or of queries, is cut into a grid of blocks.
+# A bucket with more components than this, of rows or of queries, is cut into a grid of blocks. So is one with
+# several times the usual rows, as a cluster of near copies gives.
 BLOCK_COMPONENTS = 1 << 21
+CROWDING = 3
 
 # Shuffling a vector into a Python worker takes about as long as this many cosines of a matrix product.
 COSINES_PER_MOVE = 1000
@@ -37,10 +39,11 @@ _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Index(NamedTuple):
-    """The hash tables, and ``rows`` of ``vec_id``, ``embedding`` and its ``buckets`` in them."""
+    """The hash tables, ``rows`` of ``vec_id``, ``embedding`` and its ``buckets`` in them, and a bucket's mean rows."""
 
     hashing: CrossPolytopes
     rows: DataFrame
+    bucket_rows: int
 
     def first_tables(self, tables: int) -> Self:
         """The same rows in only so many of the tables."""
@@ -78,7 +81,7 @@ def nearest_neighbours(
     rows, asking, dimensions = both.selectExpr("count_if(NOT asks)", "count_if(asks)", "max(size(embedding))").first()
     # About as many buckets as a bucket has rows balances the probes against the comparisons.
     hashing = CrossPolytopes.draw(dimensions or 1, tables, (rows + asking).bit_length() // 2, seed)
-    index = _build_index(corpus, hashing, k)
+    index = Index(hashing, _hashed(corpus, hashing, k), 1 + rows // hashing.buckets)
 
     sample = queries.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding").limit(sample_size).toArrow()
     probe_cost = asking / max(rows, 1) + asking / hashing.buckets / COSINES_PER_MOVE
@@ -127,7 +130,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite}")
 
 
-def _build_index(corpus: DataFrame, hashing: CrossPolytopes, k: int) -> Index:
+def _hashed(corpus: DataFrame, hashing: CrossPolytopes, k: int) -> DataFrame:
     """Hash every distinct vector. Its copies tie, so the k + 1 smallest ids stand for all of them in any answer."""
 
     @F.arrow_udf("array<bigint>")
@@ -138,7 +141,7 @@ def _build_index(corpus: DataFrame, hashing: CrossPolytopes, k: int) -> Index:
     copies = Window.partitionBy("low", "high").orderBy("vec_id")
     numbered = digested.withColumn("copy_no", F.dense_rank().over(copies)).where(f"copy_no <= {k + 1:d}")
     leading = numbered.withColumn("previous", F.lag("vec_id").over(copies)).where("NOT (vec_id <=> previous)")
-    return Index(hashing, checkpoint(leading.select("vec_id", "embedding", assign("embedding").alias("buckets"))))
+    return checkpoint(leading.select("vec_id", "embedding", assign("embedding").alias("buckets")))
 
 
 def _probed_buckets(hashing: CrossPolytopes, probes: int) -> Column:
@@ -168,10 +171,11 @@ def _search(index: Index, queries: DataFrame, k: int) -> DataFrame:
     by_bucket = ("vec_id", "embedding", "explode(buckets) AS bucket")
     stored, asked = index.rows.selectExpr(*by_bucket), queries.selectExpr(*by_bucket)
 
-    def block_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("bucket").agg(F.ceil(F.count("*") * width / BLOCK_COMPONENTS).alias(f"{name}_blocks"))
+    def block_counts(side: DataFrame, name: str, most: float) -> DataFrame:
+        return side.groupBy("bucket").agg(F.ceil(F.count("*") / most).alias(f"{name}_blocks"))
 
-    grid = Lookup.of(block_counts(stored, "row").join(block_counts(asked, "query"), "bucket"))
+    row_blocks = block_counts(stored, "row", min(BLOCK_COMPONENTS / width, CROWDING * index.bucket_rows))
+    grid = Lookup.of(row_blocks.join(block_counts(asked, "query", BLOCK_COMPONENTS / width), "bucket"))
 
     def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
         dealt = grid.join_to(side, ["bucket"]).selectExpr(

@@ -76,10 +76,11 @@ def test_recall_holds_for_queries_outside_the_sample(spark):
     assert 0.92 <= checked_recall(found, vectors, range(0, 3000, 5)) < 1
 
 
-def test_a_vector_that_fills_a_third_of_the_rows_is_searched_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 8 * 40)
+@pytest.mark.parametrize(("spread", "block_components"), [(0, 8 * 40), (0.01, neighbours.BLOCK_COMPONENTS)])
+def test_a_vector_that_fills_a_third_of_the_rows_is_searched_in_blocks(spark, monkeypatch, spread, block_components):
+    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", block_components)
     vectors = np.random.default_rng(4).normal(size=(900, 8))
-    vectors[::3] = vectors[0]
+    vectors[::3] = vectors[0] + spread * vectors[::3]
     corpus = vectors_of(spark, enumerate(vectors.tolist()))
     found = nearest_neighbours(corpus, corpus.where("vec_id % 4 = 0"), tables=3, recall=1)
     assert checked_recall(found, vectors, range(0, 900, 4)) == 1
