@@ -10,6 +10,7 @@ from accountwatch.llm.frames import pack, unpack
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 4096
 
+_TURNS_AT_ONCE = 256
 _RESULTS = ("prompt_turns", "prompt", "chosen", "rejected", "chosen_mask", "rejected_mask", "trainable")
 
 
@@ -102,14 +103,13 @@ def _formatted(sides: DataFrame, template: ChatTemplate) -> DataFrame:
     """Replace the turns by the results. Sides that have ``forked`` before these turns share none of them."""
     agreeing = "array_position(zip_with(chosen, rejected, (one, other) -> one <=> other) || array(false), false) - 1"
     better, worse = (F.expr(f"slice({side}, prompt_turns + 1, size({side}))") for side in ("chosen", "rejected"))
-    texts = {
+    added = {
         "prompt": _render(F.expr("slice(chosen, 1, prompt_turns)"), template),
-        "chosen": _render(better, template),
-        "rejected": _render(worse, template),
         "chosen_mask": _loss_spans(better, template),
         "rejected_mask": _loss_spans(worse, template),
     }
-    rendered = sides.withColumn("prompt_turns", F.expr(f"int(if(forked, 0, {agreeing}))")).withColumns(texts)
+    masked = sides.withColumn("prompt_turns", F.expr(f"int(if(forked, 0, {agreeing}))")).withColumns(added)
+    rendered = masked.withColumns({"chosen": _render(better, template), "rejected": _render(worse, template)})
     return rendered.withColumn("trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
 
 
@@ -136,4 +136,13 @@ def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
         return F.struct(end.alias("end"), spans.alias("spans"))
 
     nothing = F.expr("struct(0 AS end, cast(array() AS array<struct<start: int, end: int>>) AS spans)")
-    return F.aggregate(turns, nothing, advance)["spans"]
+
+    # Appending copies the whole list, so a long conversation's spans are gathered a block of turns at a time.
+    def add_block(so_far: Column, first: Column) -> Column:
+        def joined(block: Column) -> Column:
+            return F.struct(block["end"].alias("end"), F.concat(so_far["spans"], block["spans"]).alias("spans"))
+
+        opening = F.struct(so_far["end"].alias("end"), nothing["spans"].alias("spans"))
+        return F.aggregate(F.slice(turns, first + 1, _TURNS_AT_ONCE), opening, advance, joined)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns), F.lit(_TURNS_AT_ONCE)), nothing, add_block)["spans"]

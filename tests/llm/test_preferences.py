@@ -98,6 +98,13 @@ def test_rows_that_hold_both_sides_are_formatted_where_they_lie(spark):
     assert format_pairs(rows.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("count", [256, 30_000])
+def test_every_answer_of_a_long_conversation_is_masked(spark, count):
+    turns = f"transform(sequence(1, {count}), n -> struct(if(n % 2 = 0, 'assistant', 'user') AS role, hex(n) AS text))"
+    (row,) = records_of(format_pairs(spark.sql(f"SELECT {turns} AS chosen, slice(chosen, 2, 1) AS rejected"), PLAIN))
+    assert masked(row, "chosen") == [f"{number:X};" for number in range(2, count + 1, 2)]
+
+
 def test_gathered_turns_are_shuffled_once_and_a_fork_ends_the_prompt_for_all_later_parts(spark):
     gathered = gather_turns(turns_of(spark, [(None, turn, "user", str(turn)) for turn in range(6)] * 2), 2)
     pieces = gathered.selectExpr("piece", "turns AS chosen", "filter(turns, entry -> entry.turn <> 3) AS rejected")
