@@ -14,7 +14,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from accountwatch.llm.texts import code_points, fold_letter, rows_of, translate
+from accountwatch.llm.texts import code_points, fold_letter, pieces, rows_of, translate
 
 HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 1 << 12
@@ -111,12 +111,12 @@ class PassageIndex:
 
     def search(self, texts: pa.Array) -> list[list[Match]]:
         """The matches in each UTF-8 text, in characters of the original. Overlapping ones of an item are merged."""
-        symbols, bounds, origin = plain_texts(texts)
         spans = set()
-        for bands in self._promising_bands(symbols, bounds):
-            for row, passage, start, end, edits in self._align(symbols, bounds, *bands).tolist():
-                span = (int(origin[start]), int(origin[end - 1]) + 1, edits)
-                spans.update((row, item_id, *span) for item_id in self.items[passage])
+        for first_row, symbols, bounds, origin in self._overlapping_pieces(texts):
+            for bands in self._promising_bands(symbols, bounds):
+                for row, passage, start, end, edits in self._align(symbols, bounds, *bands).tolist():
+                    span = (int(origin[start]), int(origin[end - 1]) + 1, edits)
+                    spans.update((first_row + row, item_id, *span) for item_id in self.items[passage])
 
         found: list[list[Match]] = [[] for _ in range(len(texts))]
         for row, item_id, start, end, edits in sorted(spans):
@@ -132,6 +132,21 @@ class PassageIndex:
         """Diagonals are counted in cells of this many, so that the diagonals of any match lie in two neighbours."""
         return max(1, int(self.budgets.max()))
 
+    @property
+    def _longest_match(self) -> int:
+        return self.symbols.shape[1] + self._cell_width
+
+    def _overlapping_pieces(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """The first row and ``plain_texts`` of each piece. The pieces of one text overlap by a whole match."""
+        last_symbols = last_origin = None
+        for piece in pieces(texts):
+            symbols, bounds, origin = plain_texts(piece.texts)
+            if piece.start:
+                symbols, origin = np.append(last_symbols, symbols), np.append(last_origin, piece.start + origin)
+                bounds = np.array([0, len(symbols)])
+            yield piece.row, symbols, bounds, origin
+            last_symbols, last_origin = symbols[-self._longest_match :], origin[-self._longest_match :]
+
     def _promising_bands(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Batches of the row, passage and first diagonal of every band of two cells that holds enough hits."""
         width = self._cell_width
@@ -156,7 +171,7 @@ class PassageIndex:
         firsts = self.slot_starts[slots[places]]
         counts = self.slot_starts[slots[places] + 1] - firsts
         before = np.cumulative_sum(counts, dtype=np.int64, include_initial=True)
-        longest_match = self.symbols.shape[1] + self._cell_width
+        longest_match = self._longest_match
 
         start = 0
         while start < len(places):

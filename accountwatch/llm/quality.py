@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from accountwatch.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from accountwatch.llm.learning import labelled_sample
-from accountwatch.llm.texts import as_lists, code_points, find_runs, map_texts, share, translate
+from accountwatch.llm.texts import Piece, Runs, as_lists, code_points, find_runs, map_texts, pieces, share, translate
 
 CHARACTER_KINDS = ("line_break", "space", "lower", "upper", "digit", "stop", "pause", "exclamation", "symbol")
 _LINE_BREAK, _SPACE, _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE, _EXCLAMATION, _SYMBOL = range(len(CHARACTER_KINDS))
@@ -64,19 +64,20 @@ def score_quality(documents: DataFrame, model: BoostedTrees) -> DataFrame:
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of ``STATISTICS`` for each UTF-8 text. Words lie between white space, and empty lines do not count."""
-    points, offsets = code_points(texts)
-    kinds = translate(points, _kind_of)
     rows = len(texts)
-    cells = np.repeat(np.arange(rows) * len(CHARACTER_KINDS), np.diff(offsets)) + kinds
-    by_kind = np.bincount(cells, minlength=rows * len(CHARACTER_KINDS)).reshape(rows, len(CHARACTER_KINDS))
+    by_kind, scans = np.zeros((rows, len(CHARACTER_KINDS)), np.int64), []
+    for piece in pieces(texts, separator=b"\n"):
+        counts, *runs = _scan(piece)
+        by_kind[piece.row : piece.row + len(counts)] += counts
+        scans.append(runs)
     by_kind[:, _LINE_BREAK] -= 1
+    words, lines, closed_lines = map(Runs.joined, zip(*scans, strict=True))
+    scans.clear()
 
-    words = find_runs((points * (kinds > _SPACE)).astype(np.uint32), offsets)
-    lines = find_runs((points * (kinds > _LINE_BREAK)).astype(np.uint32), offsets)
     together = words.row[:-1] == words.row[1:]
     pairs = (words.digest[:-1] * np.uint64(3) + words.digest[1:])[together]
 
-    characters = np.diff(offsets) - 1
+    characters = by_kind.sum(axis=1)
     word_count, line_count = np.bincount(words.row, minlength=rows), np.bincount(lines.row, minlength=rows)
     per_word = (
         np.bincount(words.row, words.length, rows),
@@ -87,7 +88,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     per_line = (
         np.bincount(lines.row, lines.length, rows),
         _repeats(lines.row, lines.digest, rows)[0],
-        np.bincount(lines.row, kinds[lines.end - 1] == _STOP, rows),
+        np.bincount(closed_lines.row, minlength=rows),
     )
     return np.column_stack(
         [
@@ -100,6 +101,23 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _scan(piece: Piece) -> tuple[np.ndarray, Runs, Runs, Runs]:
+    """A piece's characters counted by row and kind, its words, its lines, and those lines that end in a stop."""
+    points, offsets = code_points(piece.texts)
+    kinds = translate(points, _kind_of)
+    rows = len(piece.texts)
+    cells = np.repeat(np.arange(rows) * len(CHARACTER_KINDS), np.diff(offsets)) + kinds
+    counts = np.bincount(cells, minlength=rows * len(CHARACTER_KINDS)).reshape(rows, len(CHARACTER_KINDS))
+
+    def runs_above(kind: int) -> Runs:
+        runs = find_runs((points * (kinds > kind)).astype(np.uint32), offsets)
+        return runs._replace(row=piece.row + runs.row)
+
+    lines = runs_above(_LINE_BREAK)
+    closed = kinds[lines.end - 1] == _STOP
+    return counts, runs_above(_SPACE), lines, Runs(*(values[closed] for values in lines))
+
+
 def _kind_of(character: str) -> int:
     if character.isspace():
         return _LINE_BREAK if character == "\n" else _SPACE

@@ -1,9 +1,10 @@
 """Running NumPy over a column of texts: a bounded slice of texts at a time, as one array of code points."""
 
+import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 19
 
 # Counted for every row, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -27,6 +29,19 @@ class Runs(NamedTuple):
     length: np.ndarray
     digest: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The runs of several pieces. Their ends still count within each piece."""
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+class Piece(NamedTuple):
+    """Whole ``texts`` from ``row`` on, or a part of the long text in that row, from character ``start``."""
+
+    row: int
+    start: int
+    texts: pa.Array
+
 
 def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """Apply a function to the UTF-8 bytes of ``text``, with null as empty, slice by slice."""
@@ -45,6 +60,26 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[pa.Array]:
     return [texts[start:end] for start, end in pairwise(cuts)]
 
 
+def pieces(texts: pa.Array, separator: bytes = rb"\s") -> Iterator[Piece]:
+    """The UTF-8 texts in order, with a long one cut at the next ``separator`` after every ``PIECE_BYTES``.
+
+    The separator is one ASCII character. It is left out, and the line feed of ``code_points`` takes its place.
+    """
+    cuts, following = re.compile(separator), 0
+    for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > PIECE_BYTES).tolist():
+        if following < row:
+            yield Piece(following, 0, texts[following:row])
+        text, offset, start = memoryview(texts[row].as_buffer()), 0, 0
+        while offset <= len(text):
+            cut = cuts.search(text, offset + PIECE_BYTES)
+            part = bytes(text[offset : cut.start() if cut else None])
+            yield Piece(row, start, pa.array([part], pa.binary()))
+            offset, start = offset + len(part) + 1, start + len(part.decode(errors="replace")) + 1
+        following = row + 1
+    if following < len(texts) or not following:
+        yield Piece(following, 0, texts[following:])
+
+
 def share[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a dataclass field by field, and return what fetches it in a task, where its class may be unknown."""
     kind, fields = type(model), spark.sparkContext.broadcast(vars(model))

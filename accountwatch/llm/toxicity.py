@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountwatch.llm.learning import labelled_sample, sigmoid
-from accountwatch.llm.texts import code_points, find_runs, fold_letter, map_texts, share, slices, translate
+from accountwatch.llm.texts import code_points, find_runs, fold_letter, map_texts, pieces, share, slices, translate
 from accountwatch.operators.lookup import collect_bounded, size_in_bytes
 from accountwatch.sources.workspace import checkpoint
 
@@ -156,18 +156,21 @@ def text_features(texts: pa.Array, patterns: Patterns) -> list[np.ndarray]:
 
 
 def _occurrences(texts: pa.Array, patterns: Patterns) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows and hashes of all features, pattern by pattern."""
-    points, offsets = code_points(texts)
-    words = find_runs(translate(points, fold_letter), offsets)
+    """The rows and hashes of all features. A piece's last words open the next one, so no cut loses a pattern."""
     yield np.arange(len(texts)), np.full(len(texts), _CONSTANT)
-    for pattern in patterns:
-        count = max(len(words.row) - pattern[-1], 0)
-        mixed = np.zeros(count, np.uint64)
-        for position in pattern:
-            mixed += words.digest[position:][:count] * np.uint64(pow(_PATTERN_MULTIPLIER, position, 1 << 64))
-        row = words.row[:count]
-        within = row == words.row[pattern[-1] :]
-        yield row[within], (mixed >> 32).view(np.int64)[within]
+    carried = 1 + max(pattern[-1] for pattern in patterns)
+    rows, digests = np.empty(0, np.int64), np.empty(0, np.uint64)
+    for piece in pieces(texts):
+        points, offsets = code_points(piece.texts)
+        words = find_runs(translate(points, fold_letter), offsets)
+        rows, digests = np.append(rows[-carried:], piece.row + words.row), np.append(digests[-carried:], words.digest)
+        for pattern in patterns:
+            count = max(len(rows) - pattern[-1], 0)
+            mixed = np.zeros(count, np.uint64)
+            for position in pattern:
+                mixed += digests[position:][:count] * np.uint64(pow(_PATTERN_MULTIPLIER, position, 1 << 64))
+            within = rows[:count] == rows[pattern[-1] :]
+            yield rows[:count][within], (mixed >> 32).view(np.int64)[within]
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
