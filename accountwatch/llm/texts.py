@@ -48,11 +48,19 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, slice_byte
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
+        results = pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
+        release_memory()
+        return results
 
     return over_texts(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine. Python workers outlive their tasks, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[pa.Array]:
     """Cut between whole texts, so that a slice holds at most ``slice_bytes`` beyond its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)

@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountwatch.llm.learning import labelled_sample, sigmoid
-from accountwatch.llm.texts import code_points, find_runs, fold_letter, map_texts, pieces, share, slices, translate
+from accountwatch.llm.texts import (
+    code_points,
+    find_runs,
+    fold_letter,
+    map_texts,
+    pieces,
+    release_memory,
+    share,
+    slices,
+    translate,
+)
 from accountwatch.operators.lookup import collect_bounded, size_in_bytes
 from accountwatch.sources.workspace import checkpoint
 
@@ -94,6 +104,8 @@ def fit_toxicity_model(
     def learn(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by("draw")
         features, weights = learn_weights(examples["text"].combine_chunks(), examples["label"].to_numpy(), settings)
+        del examples
+        release_memory()
         return pa.table({"feature": features, "weight": weights})
 
     dealt = sample.withColumn("learner", F.pmod("draw", F.lit(learners)))
