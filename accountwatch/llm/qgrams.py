@@ -2,13 +2,14 @@
 
 A passage of m characters has m - q + 1 q-grams, and an edit spoils at most q of them. So a match with k edits shares
 at least m + 1 - q(k + 1) q-grams with it, all on k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991; Rasmussen,
-Stoye and Myers, 2006). Bands with fewer hits are dismissed without losing any match.
+Stoye and Myers, 2006). Bands with fewer hits are dismissed without losing any match. In the others, the alignment
+grows from the hits to both sides, so a match may begin and end anywhere in an item.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,36 +18,44 @@ import pyarrow as pa
 from accountwatch.llm.texts import code_points, fold_letter, pieces, rows_of, translate
 
 HITS_AT_ONCE = 1 << 20
-BANDS_AT_ONCE = 1 << 12
+SEEDS_AT_ONCE = 1 << 11
 
 _OUTSIDE = 0xFFFFFFFF
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CELL_BITS = 36
+_STEPS_AT_ONCE = 12
+
+# A reported span takes in a further edit only if that makes it longer by more than this.
+_EDIT_COST = 3
 
 
 class Matching(NamedTuple):
     """What counts as a match, in characters of texts without case in which one space separates the words.
 
-    An item is cut into passages of about ``passage_length`` that overlap by half; a shorter item is one passage, and
-    one below ``min_length`` is too common to be evidence. A passage of m characters may differ by ``error_rate``
-    times m edits, but by fewer than m / q, so that a q-gram survives.
+    Every stretch of an item, at any offset, from ``passage_length`` to just under twice that is a passage. One of m
+    characters may differ by ``error_rate`` times m edits, but by fewer than m / q, so that a q-gram survives. A longer
+    quotation within the error rate always holds a passage that is within it too. A shorter item is one passage, and
+    one below ``min_length`` is too common to be evidence.
     """
 
     error_rate: float = 0.1
     q: int = 8
-    passage_length: int = 100
+    passage_length: int = 70
     min_length: int = 20
 
     def budget(self, length: int) -> int:
         """The edits that a passage of this length may differ by."""
         return min(int(self.error_rate * length + 1e-9), length // self.q - 1)
 
-    def passages(self, length: int) -> list[tuple[int, int]]:
-        """Where the passages of an item of this length start and end."""
+    def passage_lengths(self, length: int) -> range:
+        """The lengths of the passages of an item of this length."""
         if length < max(self.min_length, self.q):
-            return []
-        halves = 2 * max(1, round(length / self.passage_length))
-        return [(half * length // halves, (half + 2) * length // halves) for half in range(halves - 1)]
+            return range(0)
+        return range(min(length, self.passage_length), min(length + 1, 2 * self.passage_length))
+
+    def hits_needed(self, length: int) -> int:
+        """The fewest q-grams that a match shares with an item of this length."""
+        return min(size + 1 - self.q * (self.budget(size) + 1) for size in self.passage_lengths(length))
 
 
 class Match(NamedTuple):
@@ -60,18 +69,21 @@ class Match(NamedTuple):
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """The distinct passages of some items, and a hash table from q-grams to their places in the passages."""
+    """Distinct items end to end, each closed by a 0, and a hash table from q-grams to their places in them."""
 
     q: int
+    passage_length: int
+    budgets: np.ndarray
     items: list[list[int]]
     symbols: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
-    budgets: np.ndarray
+    needed: np.ndarray
     slot_shift: int
     occupied: np.ndarray
     slot_starts: np.ndarray
     gram_hash: np.ndarray
-    gram_passage: np.ndarray
+    gram_item: np.ndarray
     gram_offset: np.ndarray
 
     @classmethod
@@ -80,43 +92,47 @@ class PassageIndex:
         symbols, bounds, _ = plain_texts(texts)
         owners: dict[bytes, set[int]] = defaultdict(set)
         for item_id, (first, last) in zip(item_ids, pairwise(bounds), strict=True):
-            for start, end in matching.passages(last - first - 1):
-                owners[symbols[first + start : first + end].tobytes()].add(item_id)
+            if matching.passage_lengths(last - first - 1):
+                owners[symbols[first:last].tobytes()].add(item_id)
         if not owners:
             return None
 
-        passages = [np.frombuffer(passage, np.uint32) for passage in owners]
-        lengths = np.array([len(passage) for passage in passages])
-        inside = np.arange(lengths.max()) < lengths[:, None]
-        padded = np.zeros(inside.shape, np.uint32)
-        padded[inside] = np.concatenate(passages)
-        passage, offset = np.nonzero(inside[:, matching.q - 1 :])
-        hashes = _gram_hashes(padded.ravel(), matching.q)[passage * padded.shape[1] + offset]
+        symbols = np.frombuffer(b"".join(owners), np.uint32)
+        lengths = np.array([len(text) // symbols.itemsize - 1 for text in owners], np.int64)
+        starts = np.cumulative_sum(lengths + 1, include_initial=True)
+        item = np.repeat(np.arange(len(owners), dtype=np.int32), lengths + 1)
+        offset = (np.arange(len(symbols)) - starts[item]).astype(np.int32)
+        places = np.flatnonzero(offset + matching.q <= lengths[item])
+        hashes = _gram_hashes(symbols, matching.q)[places]
         order = np.argsort(hashes, kind="stable")
         slot_bits = min(24, (8 * len(hashes)).bit_length())
         counts = np.bincount(hashes >> (32 - slot_bits), minlength=1 << slot_bits)
+        needed = {length: matching.hits_needed(length) for length in set(lengths.tolist())}
         return cls(
             q=matching.q,
+            passage_length=matching.passage_length,
+            budgets=np.array([matching.budget(length) for length in range(2 * matching.passage_length)]),
             items=[sorted(ids) for ids in owners.values()],
-            symbols=padded,
+            symbols=symbols,
+            starts=starts,
             lengths=lengths,
-            budgets=np.array([matching.budget(length) for length in lengths]),
+            needed=np.array([needed[length] for length in lengths.tolist()]),
             slot_shift=32 - slot_bits,
             occupied=counts > 0,
             slot_starts=np.cumulative_sum(counts, dtype=np.int32, include_initial=True),
             gram_hash=hashes[order],
-            gram_passage=passage[order].astype(np.int32),
-            gram_offset=offset[order].astype(np.int32),
+            gram_item=item[places[order]],
+            gram_offset=offset[places[order]],
         )
 
     def search(self, texts: pa.Array) -> list[list[Match]]:
         """The matches in each UTF-8 text, in characters of the original. Overlapping ones of an item are merged."""
         spans = set()
-        for first_row, symbols, bounds, origin in self._overlapping_pieces(texts):
-            for bands in self._promising_bands(symbols, bounds):
-                for row, passage, start, end, edits in self._align(symbols, bounds, *bands).tolist():
+        for first_row, own, symbols, bounds, origin in self._overlapping_pieces(texts):
+            for seeds in self._seeds(symbols, bounds, own):
+                for row, item, start, end, edits in self._align(symbols, bounds, seeds).tolist():
                     span = (int(origin[start]), int(origin[end - 1]) + 1, edits)
-                    spans.update((first_row + row, item_id, *span) for item_id in self.items[passage])
+                    spans.update((first_row + row, item_id, *span) for item_id in self.items[item])
 
         found: list[list[Match]] = [[] for _ in range(len(texts))]
         for row, item_id, start, end, edits in sorted(spans):
@@ -134,34 +150,44 @@ class PassageIndex:
 
     @property
     def _longest_match(self) -> int:
-        return self.symbols.shape[1] + self._cell_width
+        return len(self.budgets) + self._cell_width
+
+    def _overlapping_pieces(self, texts: pa.Array) -> Iterator[tuple[int, range, *tuple[np.ndarray, ...]]]:
+        """The first row, own places and ``plain_texts`` of each piece.
 
-    def _overlapping_pieces(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """The first row and ``plain_texts`` of each piece. The pieces of one text overlap by a whole match."""
+        The pieces of one text overlap. Each place is owned by one of them, which has a whole match on either side.
+        """
         last_symbols = last_origin = None
-        for piece in pieces(texts):
+        margin = self._longest_match
+        for piece, following in pairwise(chain(pieces(texts), [None])):
             symbols, bounds, origin = plain_texts(piece.texts)
+            first = 0
             if piece.start:
                 symbols, origin = np.append(last_symbols, symbols), np.append(last_origin, piece.start + origin)
-                bounds = np.array([0, len(symbols)])
-            yield piece.row, symbols, bounds, origin
-            last_symbols, last_origin = symbols[-self._longest_match :], origin[-self._longest_match :]
-
-    def _promising_bands(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """Batches of the row, passage and first diagonal of every band of two cells that holds enough hits."""
-        width = self._cell_width
-        # Counting each text this much further on keeps any band from holding hits of two texts.
-        gap = self.symbols.shape[1] + 2 * width
+                bounds, first = np.array([0, len(symbols)]), len(last_symbols) - margin
+            last = len(symbols) - margin if following and following.start else len(symbols)
+            yield piece.row, range(first, last), symbols, bounds, origin
+            last_symbols, last_origin = symbols[-2 * margin :], origin[-2 * margin :]
+
+    def _seeds(self, symbols: np.ndarray, bounds: np.ndarray, own: range) -> Iterator[np.ndarray]:
+        """Batches of the row, place, item and offset of the hits to align from, in bands of two cells with enough hits.
+
+        Consecutive hits lead to the same alignment, so a run is seeded at its start and then once per passage length.
+        """
         for place, gram in self._hits(symbols):
-            diagonal = place + (rows_of(place, bounds) + 1) * gap - self.gram_offset[gram]
-            keys = (self.gram_passage[gram].astype(np.int64) << _CELL_BITS) | (diagonal // width)
+            item, offset = self.gram_item[gram], self.gram_offset[gram]
+            keys = (item.astype(np.int64) << _CELL_BITS) | ((place + len(self.symbols) - offset) // self._cell_width)
             cells, hits = np.unique(keys, return_counts=True)
             hits[:-1] += hits[1:] * (np.diff(cells) == 1)
-            needed = self.lengths + 1 - self.q * (self.budgets + 1)
-            passage, cell = np.divmod(cells[hits >= needed[cells >> _CELL_BITS]], 1 << _CELL_BITS)
-            row = np.searchsorted(bounds + np.arange(len(bounds)) * gap, cell * width, side="right") - 1
-            bands = np.stack([row, passage, cell * width - (row + 1) * gap])
-            yield from (bands[:, start : start + BANDS_AT_ONCE] for start in range(0, len(row), BANDS_AT_ONCE))
+            bands = np.append(-2, cells[hits >= self.needed[cells >> _CELL_BITS]])
+            inside = np.flatnonzero(keys - bands[np.searchsorted(bands, keys, side="right") - 1] <= 1)
+
+            place, item, offset = place[inside], item[inside], offset[inside]
+            row = rows_of(place, bounds)
+            opening = (place == bounds[row]) | (symbols[place - 1] != self.symbols[self.starts[item] + offset - 1])
+            usable = (place >= own.start) & (place < own.stop) & (place + self.q < bounds[row + 1])
+            seeds = np.stack([row, place, item, offset])[:, usable & (opening | (offset % self.passage_length == 0))]
+            yield from (seeds[:, start : start + SEEDS_AT_ONCE] for start in range(0, seeds.shape[1], SEEDS_AT_ONCE))
 
     def _hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in the text with the indexed q-grams that they equal, in batches that overlap by a whole match."""
@@ -183,33 +209,71 @@ class PassageIndex:
             yield place[equal], gram[equal]
             start = end
 
-    def _align(
-        self, symbols: np.ndarray, bounds: np.ndarray, row: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
-    ) -> np.ndarray:
-        """Align all passages with their bands at once; return (row, passage, start, end, edits) of those in budget.
+    def _align(self, symbols: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The (row, item, start, end, edits) of the seeds that lie in a passage within its budget.
 
-        A band is widened by a cell on either side, as far as a match can stray from its hits. Each entry of the table
-        holds its edits times the band's width plus the diagonal on which its alignment began.
+        Every way to share the edits between the two sides of a seed is tried.
+        """
+        row, place, item, offset = seeds
+        in_item, in_text = self.starts[item] + offset, bounds[row + 1] - 1 - place
+        left, before = self._extend(symbols, -1, place - 1, place - bounds[row], in_item - 1, offset)
+        right, after = self._extend(symbols, 1, place, in_text, in_item, self.lengths[item] - offset)
+
+        shortest = np.minimum(self.lengths[item], self.passage_length)
+        seed = np.flatnonzero(left[-1] + right[-1] >= shortest)
+        on_left, on_right = np.indices((len(left), len(right))).reshape(2, -1, 1)
+        length, edits = left[on_left, seed] + right[on_right, seed], on_left + on_right
+        valid = (length >= shortest[seed]) & (edits <= self.budgets.take(length, mode="clip"))
+        best = np.where(valid, length - _EDIT_COST * edits, -np.inf).argmax(axis=0)
+        start, end = place[seed] - before[on_left[best, 0], seed], place[seed] + after[on_right[best, 0], seed]
+        start, end = start + (symbols[start] == 0), end - (symbols[end - 1] == 0)
+        fewest = np.where(valid, edits, edits.max()).min(axis=0)
+        return np.column_stack([row[seed], item[seed], start, end, fewest])[valid.any(axis=0)]
+
+    def _extend(
+        self,
+        symbols: np.ndarray,
+        direction: int,
+        text_from: np.ndarray,
+        text_room: np.ndarray,
+        item_from: np.ndarray,
+        item_room: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By number of edits and seed: the most characters of the item that align one way, and those of the text.
+
+        The table has a lane for each diagonal in reach, and holds edits times the number of lanes. A seed is let go
+        once it has used up its item or the largest budget.
         """
-        width, lengths = 4 * self._cell_width, self.lengths[passage]
-        first = diagonal - self._cell_width
-        places = first + np.arange(lengths.max() + width)[:, None]
-        low, high = bounds[row], bounds[row + 1] - 1
-        window = np.where((places >= low) & (places < high), symbols.take(places, mode="clip"), _OUTSIDE)
-
-        lanes = np.arange(width)[:, None]
-        table = np.repeat(lanes, len(row), axis=1)
-        final = table.copy()
-        for step, wanted in enumerate(self.symbols[passage, : lengths.max()].T):
-            skipping_passage = table[1:] + width
-            table += width * (window[step : step + width] != wanted)
-            np.minimum(table[:-1], skipping_passage, out=table[:-1])
-            table = np.minimum.accumulate(table - width * lanes) + width * lanes
-            np.copyto(final, table, where=lengths == step + 1)
-
-        edits, began = np.divmod(final.min(axis=0), width)
-        start, end = np.maximum(first + began, low), np.minimum(first + final.argmin(axis=0) + lengths, high)
-        return np.column_stack([row, passage, start, end, edits])[edits <= self.budgets[passage]]
+        most, longest = int(self.budgets.max()), len(self.budgets) - 1
+        width = 2 * most + 1
+        lanes = np.arange(width, dtype=np.min_scalar_type(-width * (longest + 2 * width)))[:, None]
+        edit, alive = lanes.dtype.type(width), np.arange(len(text_from))
+        table = np.repeat(abs(lanes - most) * edit, len(alive), axis=1)
+        of_item, of_text = np.zeros((2, most + 1, len(alive)), np.int64)
+
+        for first in range(0, longest, _STEPS_AT_ONCE):
+            steps = np.arange(first, min(first + _STEPS_AT_ONCE, longest))[:, None]
+            ahead = np.arange(first - most, first + len(steps) + most)[:, None]
+            window = symbols.take(text_from[alive] + direction * ahead, mode="clip")
+            window[(ahead < 0) | (ahead >= text_room[alive])] = _OUTSIDE
+            closest = np.empty((len(steps), len(alive)), table.dtype)
+            for step, wanted in enumerate(self.symbols.take(item_from[alive] + direction * steps, mode="clip")):
+                skipping_item = table[1:] + edit
+                table += edit * (window[step : step + width] != wanted)
+                np.minimum(table[:-1], skipping_item, out=table[:-1])
+                for skipped in (1 << bit for bit in range(most.bit_length())):
+                    np.minimum(table[skipped:], table[:-skipped] + skipped * edit, out=table[skipped:])
+                closest[step] = (table + lanes).min(axis=0)
+
+            edits = np.where(steps < item_room[alive], closest // edit, most + 1)
+            step, seed = np.nonzero((edits <= most) & (np.diff(edits, axis=0, append=most + 1) != 0))
+            furthest = edits[step, seed], alive[seed]
+            of_item[furthest] = first + step + 1
+            of_text[furthest] = first + step + 1 + closest[step, seed] % edit - most
+            alive, table = alive[edits[-1] <= most], table.compress(edits[-1] <= most, axis=1)
+            if not len(alive):
+                break
+        return np.maximum.accumulate(of_item), np.maximum.accumulate(of_text)
 
 
 def plain_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,14 +27,21 @@ def plain(text):
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def fewest_edits(passage, text):
-    """The edit distance from the passage to the closest part of the text, by the whole table."""
-    letters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for letter in passage:
-        row = np.minimum(row + 1, np.append(len(passage), row[:-1] + (letters != letter)))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+def fewest_edits(item, text, matching):
+    """The fewest edits of any long enough stretch of the item that is within its budget, by whole tables, or None."""
+    wanted, letters, steps = np.array(list(item), "U1"), np.array(list(text), "U1"), np.arange(len(text) + 1)
+    shortest = max(matching.min_length, min(len(item), matching.passage_length))
+    rows, found = np.zeros((len(item), len(text) + 1), int), []
+    for length in range(1, len(item) + 1):
+        rows = rows[: len(item) + 1 - length]
+        replacing = rows[:, :-1] + (letters != wanted[length - 1 :, None])
+        rows = np.minimum(rows + 1, np.insert(replacing, 0, length, axis=1))
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        if rows.min() > matching.budget(len(item)):
+            break
+        if length >= shortest and rows.min() <= matching.budget(length):
+            found.append(int(rows.min()))
+    return min(found, default=None)
 
 
 def corrupted(draw, text, edits):
@@ -61,16 +68,33 @@ def test_exactly_the_passages_within_their_budget_are_found(matching, hits_at_on
         for percent in (0, 4, 8, 10, 10, 11, 12, 14, 20, 23, 30)
     ]
     texts += [items[2][:45], items[2][45:]]
+    parts = [items[3][draw.randrange(100) :][:length] for length in range(60, 160, 2)]
+    texts += [f"{prose(draw, 3)} {corrupted(draw, part, len(part) // 9)} {prose(draw, 3)}" for part in parts]
     found = PassageIndex.build(range(len(items)), utf8(items), matching).search(utf8(texts))
 
-    passages = [(number, item[a:b]) for number, item in enumerate(items) for a, b in matching.passages(len(item))]
     for text, matches in zip(texts, found, strict=True):
-        distances = [(fewest_edits(passage, plain(text)), number, len(passage)) for number, passage in passages]
-        expected = {number: edits for edits, number, size in sorted(distances)[::-1] if edits <= matching.budget(size)}
+        distances = [fewest_edits(item, plain(text), matching) for item in items]
+        expected = {number: edits for number, edits in enumerate(distances) if edits is not None}
         assert {match.item_id: match.edits for match in sorted(matches, key=lambda match: -match.edits)} == expected
     assert 5 <= sum(map(bool, found)) < len(texts)
 
 
+@pytest.mark.parametrize("words", [18, 60])
+@pytest.mark.parametrize("length", [70, 100])
+def test_a_quotation_is_found_at_every_offset(words, length):
+    item = plain(prose(random.Random(words), words))
+    quotations = [item[start : start + length].strip() for start in range(len(item) - length + 1)]
+    found = PassageIndex.build([1], utf8([item]), Matching()).search(utf8(f"123 {text} 456" for text in quotations))
+    assert len(found) > 10
+    assert found == [[(1, 4, 4 + len(text), 0)] for text in quotations]
+
+
+def test_a_longer_quotation_may_have_all_its_edits_in_the_middle():
+    item = plain(prose(random.Random(4), 60)).replace(" ", "")
+    texts = [item[20:65] + "x" * edits + item[65 + edits : 120] for edits in (10, 12)]
+    assert PassageIndex.build([1], utf8([item]), Matching()).search(utf8(texts)) == [[(1, 0, 100, 10)], []]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_quotations_are_located_among_odd_rows(spark, block_bytes):
     draw = random.Random(11)
