@@ -4,10 +4,12 @@ A feature says that a word, a word n-gram or a skip-gram occurs in a text, not h
 insult counts as much in a long text as in a short one. The L1 penalty leaves nearly all features without weight.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+import os
+import tempfile
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import pairwise
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,14 @@ from accountwatch.llm.texts import (
     slices,
     translate,
 )
-from accountwatch.operators.lookup import collect_bounded, size_in_bytes
-from accountwatch.sources.workspace import checkpoint
+from accountwatch.operators.lookup import collect_bounded
 
 # The weights are broadcast, so their number is checked.
 MAX_WEIGHTS = 1 << 20
 
+# The sample's features are counted in ranges of hashes that hold about this many.
+FEATURES_AT_ONCE = 1 << 24
+
 # The feature that every text has; its weight is the intercept.
 _CONSTANT = 0
 
@@ -83,36 +87,54 @@ class ToxicityModel:
         return sigmoid(np.bincount(row, self.weights[place], len(texts)))
 
 
+class _Examples:
+    """Labelled arrays of 32-bit numbers, kept in a file so that only one at a time is in memory."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file = file
+        self._entries: list[tuple[int, int, float]] = []
+
+    def __len__(self) -> int:
+        return len(self._entries)
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, float]]:
+        for position, size, label in self._entries:
+            self._file.seek(position)
+            yield np.frombuffer(self._file.read(size), np.uint32), label
+
+    def append(self, values: np.ndarray, label: float) -> None:
+        self._entries.append((self._file.seek(0, os.SEEK_END), self._file.write(values), label))
+
+    def shrink(self, number: int, values: np.ndarray) -> None:
+        """Overwrite an example with at most as many values as it had."""
+        position, _, label = self._entries[number]
+        self._entries[number] = (self._file.seek(position), self._file.write(values), label)
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 50_000,
-    learner_bytes: int = 32 << 20,
     settings: Ftrl = DEFAULT_FTRL,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn a 0/1 label from the texts of at most ``max_rows`` labelled documents, as ``labelled_sample`` draws them.
 
-    FTRL learns from one example after another, so the sample is dealt among learners of about ``learner_bytes`` of
-    text each. They run as tasks, and their weights are averaged. Without labels every score is one half.
+    FTRL learns from one example after another, and its L1 penalty has to see all evidence for a feature at once. So
+    the whole sample streams through one task, whatever its size. Without labels every score is one half.
     """
-    sample = labelled_sample(documents, labels, label, max_rows, seed)
-    sample = checkpoint(sample.withColumn("text", F.expr("binary(nvl(text, ''))")))
-    learners = max(1, math.ceil(size_in_bytes(sample) / learner_bytes))
 
-    def learn(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("draw")
-        features, weights = learn_weights(examples["text"].combine_chunks(), examples["label"].to_numpy(), settings)
-        del examples
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labelled = ((batch["text"], batch["label"].to_numpy()) for batch in batches)
+        features, weights = learn_from_batches(labelled, settings)
         release_memory()
-        return pa.table({"feature": features, "weight": weights})
+        yield pa.record_batch({"feature": features, "weight": weights})
 
-    dealt = sample.withColumn("learner", F.pmod("draw", F.lit(learners)))
-    learned = dealt.groupBy("learner").applyInArrow(learn, "feature bigint, weight double")
-    # Decimals add up to the same value in any order, so a rerun gives the very same model.
-    mean = F.expr(f"double(sum(cast(weight AS decimal(24, 12)))) / {learners} AS weight")
-    model = collect_bounded(learned.groupBy("feature").agg(mean), MAX_WEIGHTS, "weights; raise l1").sort_by("feature")
+    sample = labelled_sample(documents, labels, label, max_rows, seed)
+    ordered = sample.repartition(1).sortWithinPartitions("draw").selectExpr("label", "binary(nvl(text, '')) AS text")
+    learned = ordered.mapInArrow(learn, "feature bigint, weight double")
+    model = collect_bounded(learned, MAX_WEIGHTS, "weights; raise l1").sort_by("feature")
     return ToxicityModel(settings.patterns, model["feature"].to_numpy(), model["weight"].to_numpy())
 
 
@@ -129,13 +151,28 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def learn_weights(texts: pa.Array, labels: np.ndarray, settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
     """Run FTRL-proximal over the examples in their order; return the features that end with a weight, and those."""
-    examples = [features for part in slices(texts) for features in text_features(part, settings.patterns)]
+    return learn_from_batches([(texts, labels)], settings)
+
+
+def learn_from_batches(batches: Iterable[tuple[pa.Array, np.ndarray]], settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
+    """``learn_weights`` with one state for all batches of texts and labels. Their features wait in a temporary file."""
+    with tempfile.TemporaryFile() as file:
+        examples = _Examples(file)
+        for texts, labels in batches:
+            found = (features for part in slices(texts) for features in text_features(part, settings.patterns))
+            for features, label in zip(found, labels, strict=True):
+                examples.append(features, label)
+        release_memory()
+        return _learn(examples, settings)
+
+
+def _learn(examples: _Examples, settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
     # A gradient is less than 1 in size, so a feature that is met no more than l1 times cannot get a weight.
     vocabulary = _met_more_than(int(settings.l1 / settings.epochs), examples)
-    for number, features in enumerate(examples):
+    for number, (features, _) in enumerate(examples):
         place = np.searchsorted(vocabulary, features)
         inside = place < len(vocabulary)
-        examples[number] = place[inside][vocabulary[place[inside]] == features[inside]].astype(np.int32)
+        examples.shrink(number, place[inside][vocabulary[place[inside]] == features[inside]].astype(np.uint32))
 
     def weights_of(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (pull.clip(-settings.l1, settings.l1) - pull) / ((settings.beta + root) / settings.alpha + settings.l2)
@@ -149,13 +186,15 @@ def learn_weights(texts: pa.Array, labels: np.ndarray, settings: Ftrl) -> tuple[
         roots[places] = grown = np.sqrt(root * root + gradient * gradient)
         pulls[places] = pull + gradient - (grown - root) / settings.alpha * weights
 
-    steps = list(zip(examples, labels, strict=True)) * settings.epochs
-    for places, label in steps:
-        learn_from(places.astype(np.intp), label)
+    def steps() -> Iterator[tuple[np.ndarray, float]]:
+        return ((places.astype(np.intp), label) for _ in range(settings.epochs) for places, label in examples)
+
+    for places, label in steps():
+        learn_from(places, label)
     if settings.dropout:
         random = np.random.default_rng(len(examples))
         chance_shown = np.where(vocabulary == _CONSTANT, 1, (weights_of(pulls, roots) != 0) * (1 - settings.dropout))
-        for places, label in steps:
+        for places, label in steps():
             learn_from(places[random.random(len(places)) < chance_shown[places]], label)
     weights = weights_of(pulls, roots)
     return vocabulary[weights != 0].astype(np.int64), weights[weights != 0]
@@ -190,10 +229,17 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) != 0]
 
 
-def _met_more_than(times: int, examples: list[np.ndarray]) -> np.ndarray:
-    features = np.concatenate(examples)
-    features.sort()
-    later = features[times:]
-    frequent = later == features[: len(later)]
-    frequent[:-1] &= later[:-1] != later[1:]
-    return later[frequent]
+def _met_more_than(times: int, examples: _Examples) -> np.ndarray:
+    def within(low: int, high: int) -> np.ndarray:
+        first, last, gathered = np.uint32(low), np.uint32(high - 1), bytearray()
+        for found, _ in examples:
+            gathered += found[found.searchsorted(first) : found.searchsorted(last, side="right")].tobytes()
+        features = np.frombuffer(gathered, np.uint32)
+        features.sort()
+        later = features[times:]
+        frequent = later == features[: len(later)]
+        frequent[:-1] &= later[:-1] != later[1:]
+        return later[frequent]
+
+    ranges = 1 + sum(len(found) for found, _ in examples) // FEATURES_AT_ONCE
+    return np.concatenate([within(*edges) for edges in pairwise((step << 32) // ranges for step in range(ranges + 1))])

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from accountwatch.llm import queries
+from accountwatch.llm import queries, toxicity
 from accountwatch.llm.boosting import Boosting, fit_boosted_trees
 from accountwatch.llm.learning import labelled_sample
 from accountwatch.llm.quality import STATISTICS, fit_quality_model, score_quality, text_statistics
@@ -18,6 +18,7 @@ from accountwatch.llm.toxicity import (
     Ftrl,
     ToxicityModel,
     fit_toxicity_model,
+    learn_from_batches,
     learn_weights,
     score_toxicity,
     text_features,
@@ -113,8 +114,33 @@ def test_the_sample_is_bounded_repeatable_and_skips_unusable_labels(spark, corpu
     assert [row["label"] for row in records_of(labelled_sample(documents, odd, "toxic", 50, seed=1))] == [1]
 
 
-def test_several_learners_find_the_insult_even_at_the_end_of_a_very_long_text(spark, corpus):
-    model = fit_toxicity_model(*corpus, learner_bytes=50_000)
+def test_very_long_clean_texts_leave_the_recall_of_rare_insults_unchanged(spark):
+    # The insults are made up, and each is in only four labelled texts.
+    draw = random.Random(7)
+    insults = [f"grumble{number}" for number in range(30)]
+    toxic = [f"{prose(draw, 8)} {insult}" for insult in insults * 4]
+    ordinary = documents_of(spark, enumerate(toxic + [prose(draw, 8) for _ in range(880)]))
+    long = spark.range(1000, 1004).selectExpr("id AS doc_id", "repeat('plain words ', 850000) AS text", "'' AS source")
+    labels = spark.range(1004).selectExpr("id AS doc_id", f"int(id < {len(toxic)}) AS toxic")
+
+    def caught(documents):
+        return np.count_nonzero(fit_toxicity_model(documents, labels).probability(utf8(insults)) >= 0.7)
+
+    assert caught(ordinary.union(long)) == caught(ordinary) == len(insults)
+
+
+def test_batches_and_counting_ranges_change_no_weight(monkeypatch):
+    draw = random.Random(8)
+    labels = (np.arange(200) % 4 == 0).astype(float)
+    texts = utf8(prose(draw, 12) + " grumblewort" * int(label) for label in labels)
+    whole = learn_weights(texts, labels, Ftrl())
+    monkeypatch.setattr(toxicity, "FEATURES_AT_ONCE", 500)
+    batches = ((texts[start : start + 7], labels[start : start + 7]) for start in range(0, 200, 7))
+    assert np.array_equal(learn_from_batches(batches, Ftrl()), whole)
+
+
+def test_the_insult_is_found_even_at_the_end_of_a_very_long_text(spark, corpus):
+    model = fit_toxicity_model(*corpus)
     assert len(model.features) < 100
     long = "plain words " * 200_000
     scores = records_of(score_toxicity(documents_of(spark, enumerate([long, long + "Grumblewort!"])), model), "doc_id")
