@@ -1,5 +1,6 @@
 """Finding documents that quote a benchmark, word for word or nearly, so that they can be kept out of training."""
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,6 +22,8 @@ BLOCK_BYTES = 4 << 20
 
 UNKNOWN_ITEM = -1
 
+_LOG = logging.getLogger(__name__)
+
 _MATCHES = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 _ARROW_MATCH = pa.struct({"item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()})
 
@@ -38,7 +41,7 @@ def flag_contaminated(
 
     Null and empty texts match nothing, on either side. Repeated items count once, and one without an id is reported
     as -1. Repeated documents stay, an empty table stays empty, an empty benchmark flags nothing, and columns named
-    like the results are replaced.
+    like the results are replaced. Items without a letter or digit cannot be searched; a logged warning counts them.
     """
     searched = _with_matches(documents, benchmark, matching, block_bytes)
     return unpack(searched.withColumn("contaminated", F.size("matches") > 0), "contaminated", "matches")
@@ -72,10 +75,15 @@ def _indexes(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Iter
     summed = running_totals(items.distinct(), [], ["item_id", "text"], {"bytes": "octet_length(text)"})
     block = f"(bytes - octet_length(text)) div {block_bytes:d} AS block"
     blocks = Lookup.of(summed.selectExpr(block, "item_id", "binary(text) AS text")).frame
+    unsearched = benchmark.where("nvl(text, '') = ''").select("item_id", "text").distinct().count()
     for number in range(blocks.selectExpr("nvl(max(block) + 1, 0)").first()[0]):
         table = blocks.where(f"block = {number}").toArrow()
+        unsearched += table.num_rows
         if index := PassageIndex.build(table["item_id"].to_pylist(), table["text"].combine_chunks(), matching):
+            unsearched -= index.indexed_rows
             yield index
+    if unsearched:
+        _LOG.warning("Benchmark items not searched, as they have no letter or digit: %d", unsearched)
 
 
 def _matches_in(spark: SparkSession, index: PassageIndex) -> Column:

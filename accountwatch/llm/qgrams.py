@@ -15,7 +15,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from accountwatch.llm.texts import code_points, fold_letter, pieces, rows_of, translate
+from accountwatch.llm.texts import Piece, code_points, fold_letter, pieces, rows_of, translate
 
 HITS_AT_ONCE = 1 << 20
 SEEDS_AT_ONCE = 1 << 11
@@ -35,7 +35,7 @@ class Matching(NamedTuple):
     Every stretch of an item, at any offset, from ``passage_length`` to just under twice that is a passage. One of m
     characters may differ by ``error_rate`` times m edits, but by fewer than m / q, so that a q-gram survives. A longer
     quotation within the error rate always holds a passage that is within it too. A shorter item is one passage, and
-    one below ``min_length`` is too common to be evidence.
+    one below ``min_length`` or ``q`` occurs in running text by chance, so it matches only whole lines that equal it.
     """
 
     error_rate: float = 0.1
@@ -69,12 +69,18 @@ class Match(NamedTuple):
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Distinct items end to end, each closed by a 0, and a hash table from q-grams to their places in them."""
+    """Distinct items end to end, each closed by a 0, and a hash table from q-grams to their places in them.
+
+    Items without passages are kept apart in ``short_items``, which leads from their symbols to their ids.
+    """
 
     q: int
     passage_length: int
+    short_length: int
     budgets: np.ndarray
     items: list[list[int]]
+    short_items: dict[bytes, list[int]]
+    indexed_rows: int
     symbols: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
@@ -88,13 +94,16 @@ class PassageIndex:
 
     @classmethod
     def build(cls, item_ids: Sequence[int], texts: pa.Array, matching: Matching) -> Self | None:
-        """Index UTF-8 items, unless none is long enough to have a passage."""
+        """Index UTF-8 items, unless none has a letter or digit."""
         symbols, bounds, _ = plain_texts(texts)
         owners: dict[bytes, set[int]] = defaultdict(set)
+        short_owners: dict[bytes, set[int]] = defaultdict(set)
         for item_id, (first, last) in zip(item_ids, pairwise(bounds), strict=True):
             if matching.passage_lengths(last - first - 1):
                 owners[symbols[first:last].tobytes()].add(item_id)
-        if not owners:
+            elif first < last:
+                short_owners[symbols[first:last].tobytes()].add(item_id)
+        if not owners and not short_owners:
             return None
 
         symbols = np.frombuffer(b"".join(owners), np.uint32)
@@ -111,8 +120,11 @@ class PassageIndex:
         return cls(
             q=matching.q,
             passage_length=matching.passage_length,
+            short_length=max(matching.min_length, matching.q),
             budgets=np.array([matching.budget(length) for length in range(2 * matching.passage_length)]),
             items=[sorted(ids) for ids in owners.values()],
+            short_items={text: sorted(ids) for text, ids in short_owners.items()},
+            indexed_rows=int(np.count_nonzero(np.diff(bounds))),
             symbols=symbols,
             starts=starts,
             lengths=lengths,
@@ -128,11 +140,11 @@ class PassageIndex:
     def search(self, texts: pa.Array) -> list[list[Match]]:
         """The matches in each UTF-8 text, in characters of the original. Overlapping ones of an item are merged."""
         spans = set()
-        for first_row, own, symbols, bounds, origin in self._overlapping_pieces(texts):
-            for seeds in self._seeds(symbols, bounds, own):
-                for row, item, start, end, edits in self._align(symbols, bounds, seeds).tolist():
-                    span = (int(origin[start]), int(origin[end - 1]) + 1, edits)
-                    spans.update((first_row + row, item_id, *span) for item_id in self.items[item])
+        for first_row, own, symbols, bounds, origin, lines in self._overlapping_pieces(texts):
+            matches = chain(self._quoted(symbols, bounds, own), self._equal_lines(symbols, bounds, own, lines))
+            for row, item_ids, start, end, edits in matches:
+                span = (int(origin[start]), int(origin[end - 1]) + 1, edits)
+                spans.update((first_row + row, item_id, *span) for item_id in item_ids)
 
         found: list[list[Match]] = [[] for _ in range(len(texts))]
         for row, item_id, start, end, edits in sorted(spans):
@@ -150,24 +162,44 @@ class PassageIndex:
 
     @property
     def _longest_match(self) -> int:
-        return len(self.budgets) + self._cell_width
+        return max(len(self.budgets) + self._cell_width, self.short_length + 1)
 
     def _overlapping_pieces(self, texts: pa.Array) -> Iterator[tuple[int, range, *tuple[np.ndarray, ...]]]:
-        """The first row, own places and ``plain_texts`` of each piece.
+        """The first row, own places, ``plain_texts`` and the places at which lines begin, of each piece.
 
         The pieces of one text overlap. Each place is owned by one of them, which has a whole match on either side.
         """
-        last_symbols = last_origin = None
+        last_symbols = last_origin = last_lines = None
         margin = self._longest_match
         for piece, following in pairwise(chain(pieces(texts), [None])):
             symbols, bounds, origin = plain_texts(piece.texts)
-            first = 0
+            lines, first = _line_numbers(piece, bounds, origin) if self.short_items else np.empty(0, int), 0
             if piece.start:
+                lines = np.append(last_lines, lines)
                 symbols, origin = np.append(last_symbols, symbols), np.append(last_origin, piece.start + origin)
                 bounds, first = np.array([0, len(symbols)]), len(last_symbols) - margin
             last = len(symbols) - margin if following and following.start else len(symbols)
-            yield piece.row, range(first, last), symbols, bounds, origin
-            last_symbols, last_origin = symbols[-2 * margin :], origin[-2 * margin :]
+            yield piece.row, range(first, last), symbols, bounds, origin, np.flatnonzero(np.diff(lines, prepend=-1))
+            last_symbols, last_origin, last_lines = (values[-2 * margin :] for values in (symbols, origin, lines))
+
+    def _quoted(self, symbols: np.ndarray, bounds: np.ndarray, own: range) -> Iterator[tuple]:
+        """The row, item ids, start, end and edits of the matches of passages."""
+        if not self.items:
+            return
+        for seeds in self._seeds(symbols, bounds, own):
+            for row, item, *span in self._align(symbols, bounds, seeds).tolist():
+                yield row, self.items[item], *span
+
+    def _equal_lines(self, symbols: np.ndarray, bounds: np.ndarray, own: range, lines: np.ndarray) -> Iterator[tuple]:
+        """The same for each line, or run of lines such as a whole text, that equals a short item."""
+        edges = np.append(lines, len(symbols))
+        for count in range(1, min(len(edges), self.short_length + 1)):
+            starts, ends = edges[:-count], edges[count:]
+            fitting = (ends - starts <= self.short_length) & (starts >= own.start) & (starts < own.stop)
+            starts, ends = starts[fitting], ends[fitting]
+            for row, start, end in np.column_stack([rows_of(starts, bounds), starts, ends]).tolist():
+                if end <= bounds[row + 1] and (item_ids := self.short_items.get(symbols[start:end].tobytes())):
+                    yield row, item_ids, start, end - 1, 0
 
     def _seeds(self, symbols: np.ndarray, bounds: np.ndarray, own: range) -> Iterator[np.ndarray]:
         """Batches of the row, place, item and offset of the hits to align from, in bands of two cells with enough hits.
@@ -290,6 +322,13 @@ def plain_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return folded.take(places), bounds, places - np.repeat(offsets[:-1], np.diff(bounds))
 
 
+def _line_numbers(piece: Piece, bounds: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """The line of every symbol of the piece's ``plain_texts``. The count runs on from one text to the next."""
+    points, offsets = code_points(piece.texts)
+    places = origin + np.repeat(offsets[:-1], np.diff(bounds))
+    return piece.line + np.searchsorted(np.flatnonzero(points == ord("\n")), places)
+
+
 def _gram_hashes(symbols: np.ndarray, q: int) -> np.ndarray:
     hashes = np.zeros(max(len(symbols) - q + 1, 0), np.uint32)
     for step in range(q):

@@ -36,11 +36,12 @@ class Runs(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """Whole ``texts`` from ``row`` on, or a part of the long text in that row, from character ``start``."""
+    """Whole ``texts`` from ``row`` on, or a part of that row's long text, from character ``start`` in ``line``."""
 
     row: int
     start: int
     texts: pa.Array
+    line: int = 0
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Column:
@@ -77,11 +78,12 @@ def pieces(texts: pa.Array, separator: bytes = rb"\s") -> Iterator[Piece]:
     for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > PIECE_BYTES).tolist():
         if following < row:
             yield Piece(following, 0, texts[following:row])
-        text, offset, start = memoryview(texts[row].as_buffer()), 0, 0
+        text, offset, start, line = memoryview(texts[row].as_buffer()), 0, 0, 0
         while offset <= len(text):
             cut = cuts.search(text, offset + PIECE_BYTES)
             part = bytes(text[offset : cut.start() if cut else None])
-            yield Piece(row, start, pa.array([part], pa.binary()))
+            yield Piece(row, start, pa.array([part], pa.binary()), line)
+            line += part.count(b"\n") + bool(cut and cut[0] == b"\n")
             offset, start = offset + len(part) + 1, start + len(part.decode(errors="replace")) + 1
         following = row + 1
     if following < len(texts) or not following:

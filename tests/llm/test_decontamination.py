@@ -108,6 +108,7 @@ def test_quotations_are_located_among_odd_rows(spark, block_bytes):
     found = records_of(flagged, "doc_id")
     at_the_end = (len(long) + 1, len(long) + 1 + len(second), 0)
     assert [(row["doc_id"], [tuple(m.values()) for m in row["matches"]]) for row in found if row["contaminated"]] == [
+        (3, [(5, 0, 1, 0)]),
         (10, [(1, 3, 3 + len(shouted), 0)]),
         (11, [(2, *at_the_end), (7, *at_the_end)]),
         *[(None, [(-1, 0, len(nameless), 0)])] * 2,
@@ -115,7 +116,31 @@ def test_quotations_are_located_among_odd_rows(spark, block_bytes):
     assert_clashing_columns_kept(found)
     kept = drop_contaminated(documents, benchmark_of(spark, items), block_bytes=block_bytes)
     assert kept.columns == documents.columns
-    assert [row["doc_id"] for row in records_of(kept, "doc_id")] == [0, 1, 2, 3, 4, 5, 12]
+    assert [row["doc_id"] for row in records_of(kept, "doc_id")] == [0, 1, 2, 4, 5, 12]
+
+
+@pytest.mark.parametrize("piece_bytes", [1 << 19, 1, 40])
+def test_a_short_item_matches_the_lines_that_equal_it(monkeypatch, piece_bytes):
+    monkeypatch.setattr("accountwatch.llm.texts.PIECE_BYTES", piece_bytes)
+    filler = "and so on " * 50
+    expected = {
+        "WHO  wrote it": [(0, 0, 13, 0)],
+        "Who\nwrote it?": [(0, 0, 12, 0)],
+        "問\n日本の首都はどこですか。\r\n答": [(1, 2, 13, 0)],
+        f"{filler}\n - Who wrote it? \n{filler}": [(0, 504, 516, 0)],
+        f"{filler}who wrote it\nwho wrote it {filler}": [],
+        "who wrote": [],
+        "it": [],
+        "": [],
+    }
+    index = PassageIndex.build([0, 1], utf8(["Who wrote it?", "日本の首都はどこですか？"]), Matching())
+    assert index.search(utf8(expected)) == list(expected.values())
+
+
+def test_items_that_cannot_be_searched_are_counted(spark, caplog):
+    benchmark = benchmark_of(spark, enumerate([None, "", "?!", "Why?"]))
+    assert drop_contaminated(documents_of(spark, enumerate(["why", "why not", "?!"])), benchmark).count() == 2
+    assert "not searched, as they have no letter or digit: 3" in caplog.text
 
 
 def test_empty_tables(spark):
