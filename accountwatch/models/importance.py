@@ -1,5 +1,7 @@
 """Which inputs a model's quality depends on: how much ROC-AUC it loses when one of them is shuffled."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from accountwatch.models.scoring import add_probability
 from accountwatch.operators.ordering import number_rows
 from accountwatch.operators.reshape import FEATURE_NO, feature_name
 from accountwatch.operators.roc import roc_auc
-from accountwatch.schema import ID, LABEL, REQUIRED_INPUTS
+from accountwatch.schema import ID, LABEL, PROBABILITY, REQUIRED_INPUTS
 from accountwatch.sources.workspace import checkpoint
 
 REPEATS = 5
@@ -16,6 +18,10 @@ SEED = 42
 
 _UNSHUFFLED = -1
 
+# Every account is scored some ninety times, so its bytes say little about the work of a task.
+_ACCOUNTS_PER_TASK = 20_000
+_SCORES_PER_RANGE = 250_000
+
 
 def permutation_importance(
     accounts: DataFrame, model: RiskModel, repeats: int = REPEATS, seed: int = SEED
@@ -27,7 +33,9 @@ def permutation_importance(
     """
     if repeats < 1:
         raise ValueError(f"Inputs have to be shuffled at least once, not {repeats} times")
-    areas = roc_auc(add_probability(_variants(accounts, repeats, seed), model), [FEATURE_NO, "repeat"])
+    size = accounts.count()
+    scores = add_probability(_variants(accounts, size, repeats, seed), model)
+    areas = roc_auc(scores, [FEATURE_NO, "repeat"], borders=_score_borders(accounts, size, model))
     # Averaging the exact pair counts gives an input that changes nothing exactly the unshuffled area.
     mean = "double(avg(2 * won_pairs + tied_pairs)) / (2D * max(positives) * max(negatives)) AS shuffled_auc"
     means = areas.groupBy(FEATURE_NO).agg(F.expr(mean))
@@ -44,7 +52,14 @@ def permutation_importance(
     )
 
 
-def _variants(accounts: DataFrame, repeats: int, seed: int) -> DataFrame:
+def _score_borders(accounts: DataFrame, size: int, model: RiskModel) -> list[float]:
+    """Borders of even ranges of the unshuffled scores. They only spread the work, and change no area."""
+    ranges = math.ceil(size / _SCORES_PER_RANGE)
+    shares = [number / ranges for number in range(1, ranges)]
+    return add_probability(accounts, model).approxQuantile(PROBABILITY, shares, 0.1 / ranges) if shares else []
+
+
+def _variants(accounts: DataFrame, size: int, repeats: int, seed: int) -> DataFrame:
     """Every account as it is, and for each repeat and input with that input taken from a donor.
 
     The accounts are numbered in several random orders. Whoever has an account's place in another order is its donor,
@@ -55,8 +70,11 @@ def _variants(accounts: DataFrame, repeats: int, seed: int) -> DataFrame:
     )
     drawn = copies.withColumn("draw", F.xxhash64(F.lit(seed), "repeat", "account"))
     numbered = checkpoint(number_rows(drawn, ["draw", f"account.{ID}"], "place", ["repeat"]).drop("draw"))
-    own = numbered.where("repeat = 0").selectExpr("place", "account AS own")
-    pairs = own.join(numbered.withColumnRenamed("account", "donor"), "place")
+    tasks = max(math.ceil(size / _ACCOUNTS_PER_TASK), accounts.sparkSession.sparkContext.defaultParallelism)
+    own = numbered.where("repeat = 0").selectExpr("place", "account AS own").repartition(tasks, "place")
+    donors = numbered.withColumnRenamed("account", "donor").repartition(tasks, "place")
+    # Spark underrates the size of the copies, and would broadcast all accounts by way of the driver.
+    pairs = own.hint("merge").join(donors, "place")
 
     shuffled = F.expr(f"explode(if(repeat = 0, array({_UNSHUFFLED}), sequence(0, {len(REQUIRED_INPUTS) - 1})))")
     inputs = (f"if({FEATURE_NO} = {n}, donor.{name}, own.{name}) AS {name}" for n, name in enumerate(REQUIRED_INPUTS))
