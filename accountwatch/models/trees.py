@@ -2,6 +2,10 @@
 
 A forest can have millions of nodes and trees of any depth, which is too much for one generated expression. So the
 nodes are broadcast as arrays, and each Arrow batch of rows descends a tree together, one level at a time.
+
+A row's value of a term is replaced by its rank among the term's cuts, and a node is one whole number: from the top,
+twice its number, the room above its cut's rank, and its term's place. Adding a row's rank to that room carries into the
+number just if the value exceeds the cut. So a step down takes two lookups, in arrays that fit the processor's cache.
 """
 
 from collections.abc import Sequence
@@ -16,8 +20,8 @@ from accountwatch.models.model import NODE_ORDER, Term
 
 LEAF = -1
 
-# The values of this many rows stay in the processor's cache while they descend all trees.
-_ROWS_AT_ONCE = 2_500
+# The ranks of this many rows stay in the processor's cache while they descend all trees.
+_ROWS_AT_ONCE = 10_000
 
 
 def tree_count(nodes: pa.Table) -> int:
@@ -47,45 +51,62 @@ def tree_sums(spark: SparkSession, nodes: pa.Table, terms: Sequence[Term], blank
     @F.arrow_udf("array<double>")
     def descend(*columns: pa.Array) -> pa.Array:
         size = len(columns[0])
-        values = np.empty((len(recipes), size))
+        cuts, place_bits, rank_bits, trees = ensemble.value
+        low_bits, place_mask = place_bits + rank_bits, (1 << place_bits) - 1
+
+        def rank(place: int, values: np.ndarray | float) -> np.ndarray:
+            return np.where(np.isnan(values), 0, np.searchsorted(cuts[place], values)) << place_bits
+
+        ranks = np.empty((len(recipes), size), dtype=np.min_scalar_type(-(1 << low_bits)))
         for place, (source, category, fill, center, scale) in enumerate(recipes):
             x = columns[source] if category is None else pc.equal(columns[source], category)
-            values[place] = (x.cast(pa.float64(), safe=False).fill_null(fill).to_numpy() - center) / scale
+            ranks[place] = rank(place, (x.cast(pa.float64(), safe=False).fill_null(fill).to_numpy() - center) / scale)
 
         totals = np.zeros((len(variants), size))
         for first in range(0, size, _ROWS_AT_ONCE):
             part = slice(first, first + _ROWS_AT_ONCE)
             for total, filled in zip(totals[:, part], variants, strict=True):
-                seen, rows = values[:, part].copy(), np.arange(len(total))
-                seen[filled] = np.array(fills)[filled, None]
-                for root, depth, position, cut, children, leaf_value in ensemble.value:
-                    node, start, links = root, position.astype(np.int64) * len(rows), children.astype(np.int64)
+                seen, rows = ranks[:, part].copy(), np.arange(len(total))
+                for place in filled:
+                    seen[place] = rank(place, fills[place])
+                for root, depth, children, leaf_value in trees:
+                    node, links = root, children.astype(np.int64)
                     for _ in range(depth):
-                        x = seen.take(start.take(node, mode="wrap") + rows, mode="wrap")
-                        node = links.take(node + node + (x > cut.take(node, mode="wrap")), mode="wrap")
-                    total += leaf_value.take(node)
+                        x = seen.take((node & place_mask) * len(rows) + rows, mode="wrap")
+                        node = links.take((node + x) >> low_bits, mode="wrap")
+                    total += leaf_value.take(node >> (low_bits + 1), mode="wrap")
         return pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * len(variants), totals.T.ravel())
 
     return descend(*features)
 
 
-def _as_arrays(nodes: pa.Table, terms: Sequence[Term]) -> list[tuple]:
-    """The trees in order. They are linked one at a time, so that a large forest needs little working memory."""
+def _as_arrays(nodes: pa.Table, terms: Sequence[Term]) -> tuple[list[np.ndarray], int, int, list[tuple]]:
+    """Each term's cuts, the bits that places and ranks take, and the trees in order.
+
+    They are linked one at a time, so that a large forest needs little working memory.
+    """
     nodes, term_numbers = nodes.sort_by(NODE_ORDER), np.array([term.term_no for term in terms])
+    tested, cut = (column.to_numpy() for column in nodes.group_by(["term_no", "cut"]).aggregate([]).columns)
+    cuts = [np.unique(cut[tested == number]) for number in term_numbers]
+    bits = (len(terms) - 1).bit_length(), max(map(len, cuts), default=0).bit_length()
     sizes = nodes["tree_no"].value_counts().field("counts").to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    return [_linked(nodes.slice(start, size), term_numbers) for start, size in zip(starts, sizes, strict=True)]
+    if sum(bits) + (2 * int(sizes.max(initial=0))).bit_length() > 63:
+        raise ValueError("The model has a tree with too many nodes for its number of terms and cuts")
+    trees = (nodes.slice(start, size) for start, size in zip(np.cumsum(sizes) - sizes, sizes, strict=True))
+    return cuts, *bits, [_linked(tree, term_numbers, cuts, *bits) for tree in trees]
 
 
-def _linked(tree: pa.Table, term_numbers: np.ndarray) -> tuple:
-    """Number the nodes through, and link them by these numbers. A leaf is its own child, so rows can rest in it."""
+def _linked(
+    tree: pa.Table, term_numbers: np.ndarray, cuts: Sequence[np.ndarray], place_bits: int, rank_bits: int
+) -> tuple:
+    """Number the nodes through, and list each one's packed children. A leaf is its own child, so rows rest in it."""
     column = {name: tree[name].to_numpy() for name in tree.column_names}
     inner = column["term_no"] != LEAF
 
     children = np.repeat(np.arange(len(tree), dtype=np.min_scalar_type(len(tree))), 2).reshape(-1, 2)
     for side, name in enumerate(("left_node", "right_node")):
         children[inner, side] = _find(column["node_no"], column[name][inner], "node")
-    position = np.zeros(len(tree), dtype=np.min_scalar_type(len(term_numbers)))
+    position, rank = np.zeros((2, len(tree)), dtype=np.int64)
     position[inner] = _find(term_numbers, column["term_no"][inner], "term")
     (root,) = level = _find(column["node_no"], np.array([0]), "root")
 
@@ -95,7 +116,13 @@ def _linked(tree: pa.Table, term_numbers: np.ndarray) -> tuple:
         if depth > len(tree):
             raise ValueError("The model's trees contain a cycle")
         level = np.unique(children[level])
-    return root, depth, position, column["cut"], children.ravel(), column["leaf_value"]
+
+    for place in np.unique(position[inner]):
+        own = np.flatnonzero(inner & (position == place))
+        rank[own] = np.searchsorted(cuts[place], column["cut"][own])
+    room = (1 << rank_bits) - 1 - rank
+    packed = (2 * np.arange(len(tree)) << rank_bits | room) << place_bits | position
+    return packed[root], depth, packed.astype(np.min_scalar_type(packed[-1]))[children.ravel()], column["leaf_value"]
 
 
 def _find(ascending: np.ndarray, wanted: np.ndarray, subject: str) -> np.ndarray:
